@@ -7,8 +7,13 @@ as a document (it raises N) but has no tokens.  Tokens follow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkfold.functions.text import distinct_word_set
+from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, sparse_dot,
+                                         sparse_norm)
+from sparkfold.operators import lsh
 from sparkfold.operators import tfidf as T
 from sparkfold.session import fresh_dir
 from sparkfold.sources.csv import write_single_csv
@@ -76,6 +81,84 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None =
     return T.tfidf_long(exported, terms, DOC)
 
 
+# --- near-duplicate search ------------------------------------------------
+
+WORD_HASHES = 50            # MinHash functions over word sets
+WORD_BAND_WIDTH = 5         # hashes per band: 10 bands
+WORD_SEED = 0
+NEAR_DUPLICATE_SIMILARITY = 0.8
+TFIDF_PLANES = 400          # random planes over the 99-term profiles
+TFIDF_BAND_WIDTH = 20       # signs per band: 20 bands
+TFIDF_SEED = 0
+TFIDF_DISTANCE = 0.05
+
+
+def review_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, words): sorted distinct non-empty tokens; empty sets and NULL text left out."""
+    docs = review_documents(spark, data_dir)
+    words = docs.select(DOC, distinct_word_set(TEXT).alias("words"))
+    return words.where(F.size("words") > 0)
+
+
+def word_buckets(hashes: int, width: int, seed: int):
+    coefficients = lsh.minhash_coefficients(hashes, seed)
+
+    def buckets(items: DataFrame, key: str = DOC) -> DataFrame:
+        members = F.transform("words", lsh.member_id)
+        signed = items.select(key, lsh.minhash_signature(members, coefficients).alias("_sig"))
+        return lsh.band_rows(signed, key, "_sig", hashes, width)
+    return buckets
+
+
+def review_near_duplicates(spark: SparkSession, data_dir: str,
+                           similarity: float = NEAR_DUPLICATE_SIMILARITY,
+                           hashes: int = WORD_HASHES, width: int = WORD_BAND_WIDTH) -> DataFrame:
+    """Pairs of reviews whose word sets have Jaccard similarity of at least ``similarity``."""
+    items = review_word_sets(spark, data_dir)
+    pairs = lsh.similarity_self_join(
+        items, DOC, ["words"], word_buckets(hashes, width, WORD_SEED),
+        lambda a, b: jaccard_similarity(a["words"], b["words"]),
+        lambda s: s >= F.lit(similarity), distance_name="jaccard", identical_value=1.0)
+    return pairs
+
+
+def review_tfidf_vectors(spark: SparkSession, data_dir: str,
+                         size: int = T.VOCABULARY_SIZE) -> DataFrame:
+    """(review_id, indices, values, norm): each review's TF-IDF profile as a sparse vector.
+
+    Index r - 1 holds the weight of the term of rank r; absent terms are zeros
+    and are not stored.  A review has at most ``size`` entries, so collecting
+    them per review is bounded.
+    """
+    tf, terms = _weights(spark, data_dir, size)
+    ranks = T.vocabulary_frame(spark, terms).select("term", "term_rank", "idf")
+    scored = tf.join(F.broadcast(ranks), "term").select(
+        DOC, (F.col("term_rank") - 1).alias("i"), (F.col("tf") * F.col("idf")).alias("v"))
+    entries = scored.groupBy(DOC).agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("_e"))
+    vectors = entries.select(DOC, F.col("_e.i").alias("indices"), F.col("_e.v").alias("values"))
+    return vectors.withColumn("norm", sparse_norm(F.col("values")))
+
+
+def _profile_distance(a: Column, b: Column) -> Column:
+    return cosine_distance(sparse_dot(a["indices"], a["values"], b["indices"], b["values"]),
+                           a["norm"], b["norm"])
+
+
+def review_similar_by_tfidf(spark: SparkSession, data_dir: str,
+                            threshold: float = TFIDF_DISTANCE, planes: int = TFIDF_PLANES,
+                            width: int = TFIDF_BAND_WIDTH) -> DataFrame:
+    """Pairs of reviews whose TF-IDF profiles are below ``threshold`` in cosine distance."""
+    items = review_tfidf_vectors(spark, data_dir).where(F.col("norm") > 0)
+
+    def buckets(rows: DataFrame, key: str = DOC) -> DataFrame:
+        signed = rows.select(key, lsh.hyperplane_signs("indices", "values", planes, TFIDF_SEED)
+                             .alias("_signs"))
+        return lsh.band_rows(signed, key, "_signs", planes, width)
+
+    return lsh.similarity_self_join(items, DOC, ["indices", "values", "norm"], buckets,
+                                    _profile_distance, lambda d: d < F.lit(threshold))
+
+
 # --- DuckDB statements of the same results ---------------------------------
 
 _TOKENS_CTE = r"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,65 @@ def test_matrix_columns_and_absent_documents(spark):
     wide = T.tfidf_wide(scores, terms, "doc")
     assert wide.columns == ["doc", "t_x", "t_doc_id"]
     assert sorted(r["doc"] for r in wide.collect()) == [1, 2]
+
+
+def _review_sets(spark, data_dir):
+    return {r["review_id"]: frozenset(r["words"]) for r in
+            R.review_word_sets(spark, data_dir).collect()}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_near_duplicates_against_brute_force(spark, request, which):
+    import itertools
+    data_dir = request.getfixturevalue(which)
+    sets = _review_sets(spark, data_dir)
+    truth = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.8:
+            truth[(a, b)] = j
+    rows = R.review_near_duplicates(spark, data_dir).collect()
+    got = {(r["review_id_a"], r["review_id_b"]): r["jaccard"] for r in rows}
+    assert len(got) == len(rows)
+    for pair, j in got.items():
+        assert pair in truth and j == pytest.approx(truth[pair], abs=1e-12)
+    assert all(p in got for p, j in truth.items() if j == 1.0)
+    assert sum(p in got for p in truth) >= 0.95 * len(truth)
+
+
+def test_same_text_always_pairs(spark, small_dir):
+    docs = R.review_documents(spark, small_dir).where("review is not null").collect()
+    by_text = {}
+    for r in docs:
+        by_text.setdefault(r["review"], []).append(r["review_id"])
+    copies = [sorted(ids) for ids in by_text.values() if len(ids) > 1]
+    got = {(r["review_id_a"], r["review_id_b"]) for r in
+           R.review_near_duplicates(spark, small_dir).collect()}
+    sets = _review_sets(spark, small_dir)
+    for ids in copies:
+        if ids[0] in sets:
+            assert (ids[0], ids[1]) in got
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_tfidf_similarity_against_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    wide, terms = R.review_tfidf_wide(spark, data_dir)
+    rows = wide.collect()
+    ids = np.array([r[0] for r in rows])
+    m = np.array([list(r)[1:] for r in rows], dtype=float)
+    norms = np.linalg.norm(m, axis=1)
+    keep = norms > 0
+    ids, m, norms = ids[keep], m[keep], norms[keep]
+    dist = 1.0 - (m @ m.T) / np.outer(norms, norms)
+    truth = {}
+    for i, j in zip(*np.triu_indices(len(ids), 1)):
+        if dist[i, j] < 0.05:
+            a, b = sorted((int(ids[i]), int(ids[j])))
+            truth[(a, b)] = max(0.0, float(dist[i, j]))
+    got = {(r["review_id_a"], r["review_id_b"]): r["distance"] for r in
+           R.review_similar_by_tfidf(spark, data_dir).collect()}
+    for pair, d in got.items():
+        assert pair in truth and d == pytest.approx(truth[pair], abs=1e-9)
+    assert all(p in got for p, d in truth.items() if d <= 1e-12)
+    assert sum(p in got for p in truth) >= 0.9 * len(truth)
