@@ -70,9 +70,10 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
             n, gram, cross = gram_statistics(rows, F.col("_x"), F.col("_y"), width)
             if n == 0:
                 raise ValueError("no rows with a label to fit")
-            for _ in range(updates):
-                weights = weights - step * (gram @ weights - cross)
-                _check_finite(weights)
+            with np.errstate(over="ignore", invalid="ignore"):
+                for _ in range(updates):
+                    weights = weights - step * (gram @ weights - cross)
+                    _check_finite(weights)
         else:
             shared_dir(dataset.sparkSession)
             projected = rows.checkpoint()

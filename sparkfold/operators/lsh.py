@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.operators.ranking import top_k_ranked
+from sparkfold.session import materialize
 
 # The MinHash modulus: a prime just below 2**31.
 MINHASH_PRIME = 2038074743
@@ -125,33 +126,33 @@ def candidate_pairs(buckets: DataFrame, key: str) -> DataFrame:
     return joined.select("_a", "_b").distinct()
 
 
-def copy_groups(items: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
-    """(key, rep): rep is the smallest key among items with identical content.
-
-    The group minimum is an aggregate with a map-side partial step, so a content
-    shared by a third of all items is reduced before the shuffle.
-    """
-    reps = items.groupBy(*content).agg(F.min(key).alias("_rep"))
-    return items.join(reps, list(content)).select(key, "_rep")
-
-
-def similarity_self_join(items: DataFrame, key: str, content: Sequence[str],
-                         bucket_rows: Callable[[DataFrame], DataFrame],
+def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], signature: str,
+                         signature_length: int, band_width: int,
                          distance: Callable[[Column, Column], Column],
                          keep: Callable[[Column], Column],
                          distance_name: str = "distance",
                          identical_value: float = 0.0) -> DataFrame:
     """Pairs (key_a < key_b) whose exact distance passes ``keep``.
 
-    ``items`` holds one row per key with the ``content`` columns; ``bucket_rows``
-    maps representative items to (key, band, band_key); ``distance(a, b)``
+    ``items`` holds one row per key with the ``content`` columns and a
+    ``signature`` array computed from the content; two items are candidates
+    when a band of ``band_width`` signature entries is equal.  ``distance(a, b)``
     receives two struct columns holding the content fields.  Items with
     identical content are paired with ``identical_value`` (0 for a distance,
     1 for a similarity) when ``keep`` accepts it.
+
+    The items are written once to the shared folder, so grouping, banding,
+    payloads and expansion all read them instead of recomputing their lineage.
     """
-    groups = copy_groups(items, key, content)
-    reps = items.join(groups.where(F.col(key) == F.col("_rep")).select(key), key)
-    cands = candidate_pairs(bucket_rows(reps), key)
+    items = materialize(items.select(key, *content, signature), "lsh-items")
+    # One representative (the smallest key) per distinct content; the minimum is
+    # combined map-side, so a content shared by a third of all items is cheap.
+    groups = items.groupBy(*content).agg(F.min(key).alias("_rep"),
+                                         F.first(signature).alias("_signature"))
+    reps = groups.select(F.col("_rep").alias(key), *content, "_signature")
+    members = items.join(groups.select(*content, "_rep"), list(content)).select(key, "_rep")
+    buckets = band_rows(reps, key, "_signature", signature_length, band_width)
+    cands = candidate_pairs(buckets, key)
     payload = reps.select(key, F.struct(*content).alias("_c"))
     scored = (cands
               .join(payload.select(F.col(key).alias("_a"), F.col("_c").alias("_ca")), "_a")
@@ -159,14 +160,15 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str],
               .select("_a", "_b", distance(F.col("_ca"), F.col("_cb")).alias("_d"))
               .where(keep(F.col("_d"))))
     # Expand representative pairs to every member pair.
-    members_a = groups.select(F.col(key).alias("_ia"), F.col("_rep").alias("_a"))
-    members_b = groups.select(F.col(key).alias("_ib"), F.col("_rep").alias("_b"))
+    members_a = members.select(F.col(key).alias("_ia"), F.col("_rep").alias("_a"))
+    members_b = members.select(F.col(key).alias("_ib"), F.col("_rep").alias("_b"))
     expanded = scored.join(members_a, "_a").join(members_b, "_b").select(
         F.least("_ia", "_ib").alias(f"{key}_a"), F.greatest("_ia", "_ib").alias(f"{key}_b"),
         F.col("_d").alias(distance_name))
-    # Items sharing a representative are identical: distance 0.
-    same = (groups.select(F.col(key).alias("_ia"), "_rep")
-            .join(groups.select(F.col(key).alias("_ib"), "_rep"), "_rep")
+    # Items sharing a representative are identical.  These pairs are part of the
+    # result itself, so their number is bounded by the output, not by a bucket.
+    same = (members.select(F.col(key).alias("_ia"), "_rep")
+            .join(members.select(F.col(key).alias("_ib"), "_rep"), "_rep")
             .where(F.col("_ia") < F.col("_ib"))
             .select(F.col("_ia").alias(f"{key}_a"), F.col("_ib").alias(f"{key}_b"),
                     F.lit(float(identical_value)).alias(distance_name)))
@@ -180,17 +182,19 @@ def _literal(value) -> Column:
     return F.lit(value)
 
 
-def nearest(items: DataFrame, key: str, query_key, bucket_rows: DataFrame,
-            distance: Callable[[Column, Column], Column], content: Sequence[str],
-            k: int) -> DataFrame:
-    """Up to k items sharing a bucket with the query, closest first (ties by key), ranked from 1.
+def nearest(items: DataFrame, key: str, query_key, signature: str, signature_length: int,
+            band_width: int, distance: Callable[[Column, Column], Column],
+            content: Sequence[str], k: int) -> DataFrame:
+    """Up to k items sharing a band with the query, closest first (ties by key), ranked from 1.
 
-    The query's buckets are one row per band, so they are broadcast into a semi
+    The query's bands are one row per band, so they are broadcast into a semi
     join; the query's own content (one item) becomes a literal; candidates are
     scored exactly and cut with an ordered limit.
     """
-    query_buckets = bucket_rows.where(F.col(key) == F.lit(query_key)).select("band", "band_key")
-    candidates = bucket_rows.join(F.broadcast(query_buckets), ["band", "band_key"], "left_semi") \
+    items = materialize(items.select(key, *content, signature), "lsh-items")
+    buckets = band_rows(items, key, signature, signature_length, band_width)
+    query_buckets = buckets.where(F.col(key) == F.lit(query_key)).select("band", "band_key")
+    candidates = buckets.join(F.broadcast(query_buckets), ["band", "band_key"], "left_semi") \
         .select(key).distinct()
     row = items.where(F.col(key) == F.lit(query_key)).select(*content).first()
     if row is None:

@@ -15,7 +15,7 @@ from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, sp
                                          sparse_norm)
 from sparkfold.operators import lsh
 from sparkfold.operators import tfidf as T
-from sparkfold.session import fresh_dir
+from sparkfold.session import fresh_dir, materialize, shuffle_partitions
 from sparkfold.sources.csv import write_single_csv
 from sparkfold.sources.tables import read_table
 
@@ -24,7 +24,15 @@ TEXT = "review"
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.distinct_documents(read_table(spark, data_dir, "hotel_reviews"), DOC, TEXT)
+    """Distinct reviews, hash-partitioned by review_id.
+
+    The explicit partition count (the session's shuffle partitions) keeps the
+    tokenising that follows spread over the cluster; de-duplication then needs
+    no further shuffle.
+    """
+    reviews = read_table(spark, data_dir, "hotel_reviews").select(DOC, TEXT)
+    spread_out = reviews.repartition(shuffle_partitions(spark), DOC)
+    return T.distinct_documents(spread_out, DOC, TEXT)
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +55,14 @@ def review_vocabulary(spark: SparkSession, data_dir: str,
 
 
 def _weights(spark: SparkSession, data_dir: str, size: int):
-    """Term frequencies plus the collected vocabulary (at most ``size`` rows)."""
+    """Term frequencies plus the collected vocabulary (at most ``size`` rows).
+
+    The term-frequency table feeds both the vocabulary and the weights, so it is
+    written to the shared folder once instead of being re-derived from the raw
+    text for each.
+    """
     docs = review_documents(spark, data_dir)
-    tf = T.term_frequency(docs, DOC, TEXT)
+    tf = materialize(T.term_frequency(docs, DOC, TEXT), "term-frequency")
     terms = T.collect_vocabulary(T.vocabulary(T.document_frequency(tf), docs.count(), size))
     return tf, terms
 
@@ -100,26 +113,18 @@ def review_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.where(F.size("words") > 0)
 
 
-def word_buckets(hashes: int, width: int, seed: int):
-    coefficients = lsh.minhash_coefficients(hashes, seed)
-
-    def buckets(items: DataFrame, key: str = DOC) -> DataFrame:
-        members = F.transform("words", lsh.member_id)
-        signed = items.select(key, lsh.minhash_signature(members, coefficients).alias("_sig"))
-        return lsh.band_rows(signed, key, "_sig", hashes, width)
-    return buckets
-
-
 def review_near_duplicates(spark: SparkSession, data_dir: str,
                            similarity: float = NEAR_DUPLICATE_SIMILARITY,
                            hashes: int = WORD_HASHES, width: int = WORD_BAND_WIDTH) -> DataFrame:
     """Pairs of reviews whose word sets have Jaccard similarity of at least ``similarity``."""
-    items = review_word_sets(spark, data_dir)
-    pairs = lsh.similarity_self_join(
-        items, DOC, ["words"], word_buckets(hashes, width, WORD_SEED),
+    coefficients = lsh.minhash_coefficients(hashes, WORD_SEED)
+    members = F.transform("words", lsh.member_id)
+    items = review_word_sets(spark, data_dir).withColumn(
+        "signature", lsh.minhash_signature(members, coefficients))
+    return lsh.similarity_self_join(
+        items, DOC, ["words"], "signature", hashes, width,
         lambda a, b: jaccard_similarity(a["words"], b["words"]),
         lambda s: s >= F.lit(similarity), distance_name="jaccard", identical_value=1.0)
-    return pairs
 
 
 def review_tfidf_vectors(spark: SparkSession, data_dir: str,
@@ -134,7 +139,10 @@ def review_tfidf_vectors(spark: SparkSession, data_dir: str,
     ranks = T.vocabulary_frame(spark, terms).select("term", "term_rank", "idf")
     scored = tf.join(F.broadcast(ranks), "term").select(
         DOC, (F.col("term_rank") - 1).alias("i"), (F.col("tf") * F.col("idf")).alias("v"))
-    entries = scored.groupBy(DOC).agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("_e"))
+    # An explicit partition count keeps the signature work that follows spread out.
+    spread_out = scored.repartition(shuffle_partitions(spark), DOC)
+    entries = spread_out.groupBy(DOC).agg(
+        F.array_sort(F.collect_list(F.struct("i", "v"))).alias("_e"))
     vectors = entries.select(DOC, F.col("_e.i").alias("indices"), F.col("_e.v").alias("values"))
     return vectors.withColumn("norm", sparse_norm(F.col("values")))
 
@@ -149,14 +157,9 @@ def review_similar_by_tfidf(spark: SparkSession, data_dir: str,
                             width: int = TFIDF_BAND_WIDTH) -> DataFrame:
     """Pairs of reviews whose TF-IDF profiles are below ``threshold`` in cosine distance."""
     items = review_tfidf_vectors(spark, data_dir).where(F.col("norm") > 0)
-
-    def buckets(rows: DataFrame, key: str = DOC) -> DataFrame:
-        signed = rows.select(key, lsh.hyperplane_signs("indices", "values", planes, TFIDF_SEED)
-                             .alias("_signs"))
-        return lsh.band_rows(signed, key, "_signs", planes, width)
-
-    return lsh.similarity_self_join(items, DOC, ["indices", "values", "norm"], buckets,
-                                    _profile_distance, lambda d: d < F.lit(threshold))
+    items = items.withColumn("signs", lsh.hyperplane_signs("indices", "values", planes, TFIDF_SEED))
+    return lsh.similarity_self_join(items, DOC, ["indices", "values", "norm"], "signs", planes,
+                                    width, _profile_distance, lambda d: d < F.lit(threshold))
 
 
 # --- DuckDB statements of the same results ---------------------------------

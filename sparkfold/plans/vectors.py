@@ -70,34 +70,29 @@ def vector_minhash_bands(spark: SparkSession, data_dir: str, coefficients=None,
     return lsh.band_rows(signed, "vec_id", "signature", len(coefficients), width)
 
 
-def minhash_buckets(coefficients, width: int, members: str = "members"):
-    """A function mapping items with a set column to their (key, band, band_key) rows."""
-    def buckets(items: DataFrame, key: str = "vec_id") -> DataFrame:
-        signed = items.select(key, lsh.minhash_signature(F.col(members), coefficients)
-                              .alias("_signature"))
-        return lsh.band_rows(signed, key, "_signature", len(coefficients), width)
-    return buckets
-
-
 def _jaccard_distance(a: Column, b: Column) -> Column:
     return F.lit(1.0) - jaccard_similarity(a["members"], b["members"])
 
 
-def vector_jaccard_join(spark: SparkSession, data_dir: str,
-                        threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+def _signed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     coefficients = lsh.minhash_coefficients(MINHASH_COUNT, MINHASH_SEED)
     items = _nonempty(vector_sets(spark, data_dir))
-    buckets = minhash_buckets(coefficients, MINHASH_BAND_WIDTH)
-    return lsh.similarity_self_join(items, "vec_id", ["members"], buckets, _jaccard_distance,
-                                    lambda d: d < F.lit(threshold))
+    return items.withColumn("signature", lsh.minhash_signature(F.col("members"), coefficients))
+
+
+def vector_jaccard_join(spark: SparkSession, data_dir: str,
+                        threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+    return lsh.similarity_self_join(
+        _signed_sets(spark, data_dir), "vec_id", ["members"], "signature", MINHASH_COUNT,
+        MINHASH_BAND_WIDTH, _jaccard_distance, lambda d: d < F.lit(threshold))
 
 
 def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    coefficients = lsh.minhash_coefficients(MINHASH_COUNT, MINHASH_SEED)
-    items = _nonempty(vector_sets(spark, data_dir))
-    query = items.agg(F.min("vec_id")).first()[0]
-    buckets = minhash_buckets(coefficients, MINHASH_BAND_WIDTH)(items)
-    return lsh.nearest(items, "vec_id", query, buckets, _jaccard_distance, ["members"], k)
+    """The query is the smallest vec_id with a non-empty set."""
+    items = _signed_sets(spark, data_dir)
+    query = vector_sets(spark, data_dir).where(F.size("members") > 0).agg(F.min("vec_id")).first()[0]
+    return lsh.nearest(items, "vec_id", query, "signature", MINHASH_COUNT, MINHASH_BAND_WIDTH,
+                       _jaccard_distance, ["members"], k)
 
 
 def vector_hyperplane_signatures(spark: SparkSession, data_dir: str,
@@ -119,12 +114,10 @@ def _cosine(a: Column, b: Column) -> Column:
                            a["norm"], b["norm"])
 
 
-def hyperplane_buckets(planes: int, width: int, seed: int):
-    def buckets(items: DataFrame, key: str = "vec_id") -> DataFrame:
-        signed = items.select(key, lsh.hyperplane_signs("indices", "values", planes, seed)
-                              .alias("_signs"))
-        return lsh.band_rows(signed, key, "_signs", planes, width)
-    return buckets
+def _signed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    items = cosine_items(feature_vectors(spark, data_dir))
+    return items.withColumn("signs", lsh.hyperplane_signs("indices", "values", COSINE_PLANES,
+                                                          PLANE_SEED))
 
 
 def vector_cosine_join(spark: SparkSession, data_dir: str,
@@ -137,18 +130,19 @@ def vector_cosine_join(spark: SparkSession, data_dir: str,
     """
     if threshold > 1.0:
         raise ValueError("cosine thresholds above 1 would pair every zero vector with all others")
-    items = cosine_items(feature_vectors(spark, data_dir)).where(F.col("norm") > 0)
-    buckets = hyperplane_buckets(COSINE_PLANES, COSINE_BAND_WIDTH, PLANE_SEED)
-    return lsh.similarity_self_join(items, "vec_id", ["indices", "values", "norm"], buckets,
-                                    _cosine, lambda d: d < F.lit(threshold))
+    items = _signed_vectors(spark, data_dir).where(F.col("norm") > 0)
+    return lsh.similarity_self_join(items, "vec_id", ["indices", "values", "norm"], "signs",
+                                    COSINE_PLANES, COSINE_BAND_WIDTH, _cosine,
+                                    lambda d: d < F.lit(threshold))
 
 
 def vector_cosine_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    items = cosine_items(feature_vectors(spark, data_dir))
-    query = items.where(F.col("norm") > 0).agg(F.min("vec_id")).first()[0]
-    buckets = hyperplane_buckets(COSINE_PLANES, COSINE_BAND_WIDTH, PLANE_SEED)(items)
-    return lsh.nearest(items, "vec_id", query, buckets, _cosine,
-                       ["indices", "values", "norm"], k)
+    """The query is the smallest vec_id with a non-zero value."""
+    nonzero = F.exists(F.col("values"), lambda v: v != F.lit(0.0))
+    query = read_table(spark, data_dir, "feature_vectors").where(nonzero) \
+        .agg(F.min("vec_id")).first()[0]
+    return lsh.nearest(_signed_vectors(spark, data_dir), "vec_id", query, "signs", COSINE_PLANES,
+                       COSINE_BAND_WIDTH, _cosine, ["indices", "values", "norm"], k)
 
 
 def cosine_pair_distances(pairs: DataFrame, vectors: DataFrame) -> DataFrame:

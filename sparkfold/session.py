@@ -76,3 +76,19 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the shared work folder and read it back.
+
+    Used where one intermediate table feeds several branches or actions: the
+    branches read the written table instead of recomputing its lineage, and the
+    files survive the loss of any executor.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
