@@ -39,9 +39,22 @@ def housing_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).where(_complete())
 
 
-def quarantine_incomplete(spark: SparkSession, data_dir: str, table: str, target: str) -> str:
-    read_table(spark, data_dir, table).where(~_complete()).write.mode("overwrite").parquet(target)
-    return target
+def holdout_evaluation(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
+    """Fit on the head of ``train``; report validation and test MSE; write side outputs.
+
+    Under ``output``: ``quarantine/train`` and ``quarantine/test`` hold rows with a
+    NULL feature or label, ``predictions`` one test prediction per line in
+    ``row_no`` order.
+    """
+    train.where(~_complete()).write.mode("overwrite").parquet(f"{output}/quarantine/train")
+    test.where(~_complete()).write.mode("overwrite").parquet(f"{output}/quarantine/test")
+    split = holdout_split(train.where(_complete()))
+    coefficients, intercept = fit_least_squares(split.where(F.col("split") == "fit"),
+                                                FEATURES, LABEL)
+    validation = _scored(split.where(F.col("split") == "validation"), coefficients, intercept)
+    scored_test = _scored(test.where(_complete()), coefficients, intercept)
+    write_lines(scored_test, "prediction", f"{output}/predictions", order="row_no")
+    return _mse(validation, "validation").unionByName(_mse(scored_test, "test"))
 
 
 def holdout_split(train: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
@@ -75,20 +88,10 @@ def _mse(df: DataFrame, name: str) -> DataFrame:
 
 
 def housing_ols_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validation and test MSE of the model fitted on the head of the training rows.
-
-    Side outputs under ``output``: ``quarantine/train`` and ``quarantine/test`` for
-    rows with a NULL, and ``predictions``, one test prediction per line in
-    ``row_no`` order.
-    """
+    """Validation and test MSE of the model fitted on the head of the training rows."""
     target = output or fresh_dir(spark, "housing-holdout")
-    quarantine_incomplete(spark, data_dir, "housing_train", f"{target}/quarantine/train")
-    quarantine_incomplete(spark, data_dir, "housing_test", f"{target}/quarantine/test")
-    split, coefficients, intercept = holdout_model(spark, data_dir)
-    validation = _scored(split.where(F.col("split") == "validation"), coefficients, intercept)
-    test = _scored(housing_rows(spark, data_dir, "housing_test"), coefficients, intercept)
-    write_lines(test, "prediction", f"{target}/predictions", order="row_no")
-    return _mse(validation, "validation").unionByName(_mse(test, "test"))
+    return holdout_evaluation(read_table(spark, data_dir, "housing_train"),
+                              read_table(spark, data_dir, "housing_test"), target)
 
 
 def housing_test_predictions(spark: SparkSession, data_dir: str,

@@ -26,10 +26,15 @@ def distinct_listings(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return listings.select("listing_id", *columns).dropDuplicates(["listing_id"])
 
 
+def prices_of(listings: DataFrame, *columns: str) -> DataFrame:
+    """One row per listing_id with ``price``, ``columns`` and ``value``, the parsed price."""
+    rows = listings.select("listing_id", "price", *columns).dropDuplicates(["listing_id"])
+    return rows.withColumn("value", parse_plain_decimal("price"))
+
+
 def listing_prices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Distinct listings with ``value``, the parsed price (NULL when not usable)."""
-    rows = distinct_listings(spark, data_dir, "price", *columns)
-    return rows.withColumn("value", parse_plain_decimal("price"))
+    return prices_of(read_table(spark, data_dir, "listings"), *columns)
 
 
 def price_moments(listings: DataFrame) -> DataFrame:

@@ -30,8 +30,12 @@ def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenising that follows spread over the cluster; de-duplication then needs
     no further shuffle.
     """
-    reviews = read_table(spark, data_dir, "hotel_reviews").select(DOC, TEXT)
-    spread_out = reviews.repartition(shuffle_partitions(spark), DOC)
+    return documents_of(read_table(spark, data_dir, "hotel_reviews"))
+
+
+def documents_of(reviews: DataFrame) -> DataFrame:
+    spark = reviews.sparkSession
+    spread_out = reviews.select(DOC, TEXT).repartition(shuffle_partitions(spark), DOC)
     return T.distinct_documents(spread_out, DOC, TEXT)
 
 
@@ -55,13 +59,17 @@ def review_vocabulary(spark: SparkSession, data_dir: str,
 
 
 def _weights(spark: SparkSession, data_dir: str, size: int):
+    return weights_of(read_table(spark, data_dir, "hotel_reviews"), size)
+
+
+def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE):
     """Term frequencies plus the collected vocabulary (at most ``size`` rows).
 
     The term-frequency table feeds both the vocabulary and the weights, so it is
     written to the shared folder once instead of being re-derived from the raw
     text for each.
     """
-    docs = review_documents(spark, data_dir)
+    docs = documents_of(reviews)
     tf = materialize(T.term_frequency(docs, DOC, TEXT), "term-frequency")
     terms = T.collect_vocabulary(T.vocabulary(T.document_frequency(tf), docs.count(), size))
     return tf, terms
@@ -75,8 +83,12 @@ def review_tfidf_scores(spark: SparkSession, data_dir: str,
 
 def review_tfidf_wide(spark: SparkSession, data_dir: str,
                       size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list]:
-    tf, terms = _weights(spark, data_dir, size)
-    scores = T.tfidf_scores(tf, T.vocabulary_frame(spark, terms), DOC)
+    return tfidf_wide_of(read_table(spark, data_dir, "hotel_reviews"), size)
+
+
+def tfidf_wide_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list]:
+    tf, terms = weights_of(reviews, size)
+    scores = T.tfidf_scores(tf, T.vocabulary_frame(reviews.sparkSession, terms), DOC)
     return T.tfidf_wide(scores, terms, DOC), terms
 
 
