@@ -61,6 +61,13 @@ def listing_price_moments_by_group(spark: SparkSession, data_dir: str) -> DataFr
     return moments(prices, "value", by=["neighbourhood_group"])
 
 
+def listing_price_moments_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price moments per host.  Hosts are heavily skewed (one may hold a tenth of all
+    listings); the moments aggregate combines each host map-side before the shuffle."""
+    prices = listing_prices(spark, data_dir, "host_id")
+    return moments(prices, "value", by=["host_id"])
+
+
 def listing_price_running_moments(spark: SparkSession, data_dir: str,
                                   rows_per_range: int = 2_000_000) -> DataFrame:
     """Summary of the first n usable prices in ``listing_id`` order, for every n."""
@@ -93,8 +100,8 @@ def listings_preview(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 # --- DuckDB statements of the same results ---------------------------------
 
 _PRICES_CTE = r"""
-distinct_listings AS (SELECT DISTINCT ON (listing_id) listing_id, neighbourhood_group, price
-                      FROM listings),
+distinct_listings AS (SELECT DISTINCT ON (listing_id) listing_id, host_id, neighbourhood_group,
+                             price FROM listings),
 trimmed AS (SELECT *, regexp_replace(price, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS t
             FROM distinct_listings),
 prices AS (SELECT *, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -115,6 +122,11 @@ SELECT neighbourhood_group, CAST(count(value) AS BIGINT) AS n, avg(value) AS mea
        var_pop(value) AS variance
 FROM prices GROUP BY neighbourhood_group"""
 
+LISTING_PRICE_MOMENTS_BY_HOST_SQL = f"""
+WITH {_PRICES_CTE}
+SELECT host_id, CAST(count(value) AS BIGINT) AS n, avg(value) AS mean, var_pop(value) AS variance
+FROM prices GROUP BY host_id"""
+
 LISTING_PRICE_RUNNING_MOMENTS_SQL = f"""
 WITH {_PRICES_CTE}
 SELECT listing_id, CAST(count(value) OVER w AS BIGINT) AS n, avg(value) OVER w AS mean,

@@ -14,6 +14,7 @@ from sparkfold.functions.text import distinct_word_set
 from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, sparse_dot,
                                          sparse_norm)
 from sparkfold.operators import lsh
+from sparkfold.operators.moments import moments
 from sparkfold.operators import tfidf as T
 from sparkfold.session import fresh_dir, materialize, shuffle_partitions
 from sparkfold.sources.csv import write_single_csv
@@ -106,6 +107,18 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None =
     return T.tfidf_long(exported, terms, DOC)
 
 
+def review_rating_moments_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and population variance of ratings per hotel over distinct reviews.
+
+    One hotel can hold a tenth of all reviews; the aggregate combines it map-side.
+    """
+    reviews = read_table(spark, data_dir, "hotel_reviews").select(DOC, "hotel_id", "rating")
+    distinct = reviews.dropDuplicates([DOC])
+    return moments(distinct.withColumn("rating", F.col("rating").cast("double")), "rating",
+                   by=["hotel_id"]).withColumnRenamed("mean", "mean_rating") \
+        .withColumnRenamed("variance", "rating_variance")
+
+
 # --- near-duplicate search ------------------------------------------------
 
 WORD_HASHES = 50            # MinHash functions over word sets
@@ -194,6 +207,12 @@ vocab AS (SELECT CAST(row_number() OVER (ORDER BY df DESC, term) AS INTEGER) AS
                  ln((SELECT count(*) FROM docs) / (df + 0.001)) AS idf
           FROM (SELECT * FROM dfs ORDER BY df DESC, term LIMIT 99))"""
 
+REVIEW_RATING_MOMENTS_BY_HOTEL_SQL = """
+WITH docs AS (SELECT DISTINCT ON (review_id) review_id, hotel_id, rating FROM hotel_reviews)
+SELECT hotel_id, CAST(count(rating) AS BIGINT) AS n, avg(rating) AS mean_rating,
+       var_pop(rating) AS rating_variance
+FROM docs GROUP BY hotel_id"""
+
 REVIEW_TOKENS_SQL = f"WITH {_TOKENS_CTE} SELECT review_id, position, token, n_tokens FROM toks"
 
 REVIEW_TERM_FREQUENCY_SQL = f"WITH {_TOKENS_CTE} SELECT review_id, term, occurrences, tf FROM tf"

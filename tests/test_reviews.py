@@ -21,6 +21,7 @@ CASES = [
     (R.review_vocabulary, R.REVIEW_VOCABULARY_SQL),
     (R.review_tfidf_scores, R.REVIEW_TFIDF_SCORES_SQL),
     (R.review_tfidf_matrix, R.REVIEW_TFIDF_MATRIX_SQL),
+    (R.review_rating_moments_by_hotel, R.REVIEW_RATING_MOMENTS_BY_HOTEL_SQL),
 ]
 
 
