@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.session import materialize
+
 RANGE_COL = "_range"
 
 
@@ -22,8 +24,11 @@ def with_order_ranges(df: DataFrame, order: str,
                       rows_per_range: int = 2_000_000) -> tuple[DataFrame, int, int]:
     """Add ``_range``: ranges are contiguous in ``order`` and hold about ``rows_per_range`` rows.
 
-    Returns the frame, the number of ranges and the number of rows.
+    Returns the frame, the number of ranges and the number of rows.  The input
+    is written once to the shared folder, because the count, the quantiles, the
+    per-range summary and the final pass all read it.
     """
+    df = materialize(df, "ordered-input")
     n = df.count()
     wanted = max(1, math.ceil(n / rows_per_range))
     if wanted == 1:

@@ -141,3 +141,14 @@ def test_housing_laws(spark, small_dir):
     assert preds.count() == result["test"]["rows"]
     gd = {r["term"]: r["coefficient"] for r in H.housing_gd_fit(spark, small_dir).collect()}
     assert set(gd) == set(coefficients)
+
+
+def test_duplicated_feature_and_width_mismatch(spark):
+    rows = [(float(i), float(i), 2.0 * i + 1.0) for i in range(20)]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    coefficients, intercept = fit_least_squares(df, ["a", "b"], "y")
+    assert all(math.isfinite(c) for c in coefficients) and math.isfinite(intercept)
+    assert coefficients[0] + coefficients[1] == pytest.approx(2.0, abs=1e-6)
+    wrong = spark.createDataFrame([([1.0, 2.0],)], "features array<double>")
+    with pytest.raises(Exception):
+        wrong.select(dot(F.col("features"), [1.0, 2.0, 3.0], 0.0)).collect()

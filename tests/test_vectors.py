@@ -169,3 +169,17 @@ def test_vector_expressions(spark):
     assert sets.select(jaccard_similarity(F.col("a"), F.col("b"))).first()[0] == 0.5
     vals = np.array([1.0, 2.0, 3.0])
     assert rows[0]["na"] == pytest.approx(float(np.linalg.norm(vals)))
+
+
+def test_threshold_is_strict(spark, tmp_path):
+    rows = [(1, 262144, [0, 1, 2], [1.0, 1.0, 1.0]), (2, 262144, [1, 2, 3], [1.0, 1.0, 1.0]),
+            (3, 262144, [], []), (4, 262144, [0, 1, 2], [2.0, 2.0, 2.0])]
+    spark.createDataFrame(rows, "vec_id long, size int, indices array<int>, values array<double>") \
+        .write.parquet(str(tmp_path / "feature_vectors.parquet"))
+    pairs = {(r["vec_id_a"], r["vec_id_b"]): r["distance"] for r in
+             V.vector_jaccard_join(spark, str(tmp_path)).collect()}
+    assert (1, 2) not in pairs                 # distance 0.5 equals the threshold
+    assert pairs[(1, 4)] == 0.0                # same set, different values
+    cosine = {(r["vec_id_a"], r["vec_id_b"]): r["distance"] for r in
+              V.vector_cosine_join(spark, str(tmp_path)).collect()}
+    assert cosine == {(1, 4): pytest.approx(0.0, abs=1e-12)}
