@@ -54,10 +54,20 @@ def merge_moments(summaries: DataFrame, n: str = "n", mean: str = "mean",
                            (F.col("_spread") / F.col("_total_n")).alias("variance"))
     if by:
         return result
-    # Always one row: n = 0 with NULL mean and variance when nothing was kept.
-    anchor = summaries.sparkSession.range(1).select(F.lit(0).alias("_all"))
-    return anchor.join(result, "_all", "left").select(
-        F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"), "mean", "variance")
+    return with_empty_default(result.drop("_all"))
+
+
+def with_empty_default(summary: DataFrame) -> DataFrame:
+    """The single summary row, or ``(0, NULL, NULL)`` when ``summary`` has no row.
+
+    A union with a lower-priority default row and one aggregate; no join.
+    """
+    spark = summary.sparkSession
+    default = spark.createDataFrame([(0, None, None, 0)],
+                                    "n long, mean double, variance double, _priority int")
+    rows = summary.select("n", "mean", "variance", F.lit(1).alias("_priority")).unionByName(default)
+    best = F.max_by(F.struct("n", "mean", "variance"), F.col("_priority")).alias("_best")
+    return rows.agg(best).select("_best.n", "_best.mean", "_best.variance")
 
 
 def _combine(n_a, mean_a, m2_a, n_b, mean_b, m2_b):

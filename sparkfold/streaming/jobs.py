@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkfold.functions.numeric import parse_plain_decimal
 from sparkfold.functions.tags import tag_array
 from sparkfold.functions.text import word_tokens
+from sparkfold.operators.moments import with_empty_default
 from sparkfold.sources.tables import ARTISTS, HOTEL_REVIEWS, LISTINGS
 from sparkfold.streaming.incremental import (current_result, file_stream, start_updates,
                                              use_disk_state)
@@ -57,11 +58,7 @@ def start_price_moments(spark: SparkSession, source: str, output: str, checkpoin
 
 def price_moments_result(spark: SparkSession, output: str) -> DataFrame:
     latest = current_result(spark, output, [], ["n", "mean", "variance"], MOMENTS)
-    anchor = spark.range(1).select(F.lit(0).alias("_k"))
-    joined = anchor.join(latest.withColumn("_k", F.lit(0)), "_k", "left")
-    return joined.select(F.coalesce("n", F.lit(0).cast("long")).alias("n"),
-                         F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
-                         F.when(F.col("n") > 0, F.col("variance")).alias("variance"))
+    return with_empty_default(latest)
 
 
 def start_document_frequency(spark: SparkSession, source: str, output: str, checkpoint: str,
