@@ -1,0 +1,43 @@
+"""Spark's ``xxhash64`` of integer columns, reproduced with numpy for use inside tasks.
+
+``xxhash64(a, b, c)`` in Spark starts from seed 42 and folds each 32-bit
+integer argument into the running hash with the 4-byte XXH64 step.  The
+functions here compute the same 64-bit values for whole arrays at once.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+# XXH64 prime constants.
+PRIME64_1 = np.uint64(0x9E3779B185EBCA87)
+PRIME64_2 = np.uint64(0xC2B2AE3D27D4EB4F)
+PRIME64_3 = np.uint64(0x165667B19E3779F9)
+PRIME64_5 = np.uint64(0x27D4EB2F165667C5)
+SPARK_HASH_SEED = 42
+
+
+def _rotate_left(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+
+def hash_int(values, seed) -> np.ndarray:
+    """XXH64 of each 32-bit integer in ``values`` with the given 64-bit seed(s)."""
+    with np.errstate(over="ignore"):
+        x = np.asarray(values, dtype=np.int64).astype(np.uint64) & np.uint64(0xFFFFFFFF)
+        h = np.asarray(seed, dtype=np.uint64) + PRIME64_5 + np.uint64(4)
+        h = h ^ (x * PRIME64_1)
+        h = _rotate_left(h, 23) * PRIME64_2 + PRIME64_3
+        h = h ^ (h >> np.uint64(33))
+        h = h * PRIME64_2
+        h = h ^ (h >> np.uint64(29))
+        h = h * PRIME64_3
+        return h ^ (h >> np.uint64(32))
+
+
+def spark_xxhash64(*columns) -> np.ndarray:
+    """Unsigned 64-bit value of Spark's ``xxhash64(c1, c2, ...)`` for integer arguments."""
+    h = np.uint64(SPARK_HASH_SEED)
+    for column in columns:
+        h = hash_int(column, h)
+    return h

@@ -24,8 +24,14 @@ import hashlib
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+from sparkfold.functions.hashing import spark_xxhash64
 
 from sparkfold.operators.ranking import top_k_ranked
 from sparkfold.session import materialize
@@ -118,6 +124,59 @@ def hyperplane_signs(indices: str, values: str, planes: int, seed: int = 0) -> C
     return F.expr(sql)
 
 
+def plane_signs(indices: np.ndarray, planes: int, seed: int) -> np.ndarray:
+    """(len(indices), planes) matrix of the +1/-1 plane entries at the given dimensions.
+
+    The same rule as ``hyperplane_signs``: bit (i mod 64) of xxhash64(seed, i div 64, j).
+    """
+    blocks = math.ceil(planes / 64)
+    hashes = np.stack([spark_xxhash64(np.full(len(indices), seed), np.full(len(indices), b),
+                                      indices) for b in range(blocks)], axis=1)
+    plane = np.arange(planes)
+    bits = (hashes[:, plane // 64] >> (plane % 64).astype(np.uint64)) & np.uint64(1)
+    return bits.astype(np.float64) * 2.0 - 1.0
+
+
+def _signs_of_batch(indices: pd.Series, values: pd.Series, planes: int, seed: int,
+                    rows_per_chunk: int = 512) -> pd.Series:
+    out = []
+    for start in range(0, len(indices), rows_per_chunk):
+        idx_part = indices.iloc[start:start + rows_per_chunk]
+        val_part = values.iloc[start:start + rows_per_chunk]
+        lengths = np.array([0 if a is None else len(a) for a in idx_part], dtype=np.int64)
+        dots = np.zeros((len(idx_part), planes))
+        if lengths.sum() > 0:
+            flat_idx = np.concatenate([a for a in idx_part if a is not None and len(a)])
+            flat_val = np.concatenate([np.asarray(a, dtype=np.float64)
+                                       for a in val_part if a is not None and len(a)])
+            unique, inverse = np.unique(flat_idx, return_inverse=True)
+            contributions = plane_signs(unique, planes, seed)[inverse] * flat_val[:, None]
+            starts = np.cumsum(lengths) - lengths
+            filled = lengths > 0
+            dots[filled] = np.add.reduceat(contributions, starts[filled], axis=0)
+        out.extend(np.where(dots >= 0, 1, -1).astype(np.int32))
+    return pd.Series(out)
+
+
+def hyperplane_signs_batched(indices: str, values: str, planes: int, seed: int = 0) -> Column:
+    """``hyperplane_signs`` computed on Arrow batches with numpy.
+
+    Each batch's distinct dimensions are hashed once, the plane entries form a
+    (entries x planes) matrix, and the dot products are segment sums: one
+    vectorised pass instead of planes x entries interpreted lambda calls.
+    Equal to ``hyperplane_signs`` except where a dot product rounds to either
+    side of exactly zero.
+    """
+    if planes < 1:
+        raise ValueError("at least one plane is required")
+
+    @pandas_udf(T.ArrayType(T.IntegerType()))
+    def signs(idx: pd.Series, val: pd.Series) -> pd.Series:
+        return _signs_of_batch(idx, val, planes, seed)
+
+    return signs(F.col(indices), F.col(values))
+
+
 def candidate_pairs(buckets: DataFrame, key: str) -> DataFrame:
     """Distinct (key_a, key_b), key_a < key_b, of items sharing some (band, band_key)."""
     a = buckets.select(F.col(key).alias("_a"), "band", "band_key")

@@ -182,7 +182,8 @@ def review_similar_by_tfidf(spark: SparkSession, data_dir: str,
                             width: int = TFIDF_BAND_WIDTH) -> DataFrame:
     """Pairs of reviews whose TF-IDF profiles are below ``threshold`` in cosine distance."""
     items = review_tfidf_vectors(spark, data_dir).where(F.col("norm") > 0)
-    items = items.withColumn("signs", lsh.hyperplane_signs("indices", "values", planes, TFIDF_SEED))
+    signs = lsh.hyperplane_signs_batched("indices", "values", planes, TFIDF_SEED)
+    items = items.withColumn("signs", signs)
     return lsh.similarity_self_join(items, DOC, ["indices", "values", "norm"], "signs", planes,
                                     width, _profile_distance, lambda d: d < F.lit(threshold))
 

@@ -98,7 +98,7 @@ def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHB
 def vector_hyperplane_signatures(spark: SparkSession, data_dir: str,
                                  planes: int = SIGNATURE_PLANES, seed: int = PLANE_SEED) -> DataFrame:
     vectors = feature_vectors(spark, data_dir)
-    return vectors.select("vec_id", lsh.hyperplane_signs("indices", "values", planes, seed)
+    return vectors.select("vec_id", lsh.hyperplane_signs_batched("indices", "values", planes, seed)
                           .alias("signs"))
 
 
@@ -116,8 +116,8 @@ def _cosine(a: Column, b: Column) -> Column:
 
 def _signed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     items = cosine_items(feature_vectors(spark, data_dir))
-    return items.withColumn("signs", lsh.hyperplane_signs("indices", "values", COSINE_PLANES,
-                                                          PLANE_SEED))
+    signs = lsh.hyperplane_signs_batched("indices", "values", COSINE_PLANES, PLANE_SEED)
+    return items.withColumn("signs", signs)
 
 
 def vector_cosine_join(spark: SparkSession, data_dir: str,

@@ -183,3 +183,11 @@ def test_threshold_is_strict(spark, tmp_path):
     cosine = {(r["vec_id_a"], r["vec_id_b"]): r["distance"] for r in
               V.vector_cosine_join(spark, str(tmp_path)).collect()}
     assert cosine == {(1, 4): pytest.approx(0.0, abs=1e-12)}
+
+
+def test_batched_signs_equal_expression_signs(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/feature_vectors.parquet")
+    expr = df.select("vec_id", lsh.hyperplane_signs("indices", "values", 130, 9).alias("s"))
+    batched = df.select("vec_id", lsh.hyperplane_signs_batched("indices", "values", 130, 9)
+                        .alias("s"))
+    assert dict(map(tuple, expr.collect())) == dict(map(tuple, batched.collect()))
