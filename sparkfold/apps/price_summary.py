@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     write_summary(moments(prices, "value"), args.output)
     if args.quarantine:
         rejected = prices.where(~is_plain_decimal(F.col("price"))).select("listing_id", "price")
-        rejected.write.mode("overwrite").parquet(args.quarantine)
+        rejected.write.parquet(args.quarantine)
 
 
 if __name__ == "__main__":

@@ -82,7 +82,7 @@ def listing_price_rejects(spark: SparkSession, data_dir: str,
     """Listings whose raw price is not usable, written to a quarantine folder."""
     target = quarantine or fresh_dir(spark, "price-quarantine")
     rejected = distinct_listings(spark, data_dir, "price").where(~is_plain_decimal("price"))
-    rejected.select("listing_id", "price").write.mode("overwrite").parquet(target)
+    rejected.select("listing_id", "price").write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -61,7 +61,7 @@ def sample_gd_saved_model_scoring(spark: SparkSession, data_dir: str,
     """Fit, save the fitted pipeline, reload it in a fresh session and score every sample."""
     target = location or fresh_dir(spark, "descent-model")
     fitted = Pipeline(stages=[descent()]).fit(samples(spark, data_dir))
-    fitted.write().overwrite().save(target)
+    fitted.write().save(target)
     fresh = spark.newSession()
     reloaded = PipelineModel.read().session(fresh).load(target)
     scored = reloaded.transform(samples(fresh, data_dir))
@@ -72,7 +72,7 @@ def sample_gd_saved_recipe_training(spark: SparkSession, data_dir: str,
                                     location: str | None = None) -> DataFrame:
     """Save the unfitted recipe, reload it, then fit it."""
     target = location or fresh_dir(spark, "descent-recipe")
-    Pipeline(stages=[descent()]).write().overwrite().save(target)
+    Pipeline(stages=[descent()]).write().save(target)
     recipe = Pipeline.read().session(spark).load(target)
     model = recipe.fit(samples(spark, data_dir)).stages[-1]
     assert isinstance(model, LinearDescentModel)

@@ -55,7 +55,7 @@ def vector_minhash_signatures(spark: SparkSession, data_dir: str, coefficients=N
     coefficients = coefficients or lsh.minhash_coefficients(MINHASH_COUNT, MINHASH_SEED)
     lsh.check_coefficients(coefficients)
     sets = vector_sets(spark, data_dir)
-    sets.where(F.size("members") == 0).select("vec_id").write.mode("overwrite") \
+    sets.where(F.size("members") == 0).select("vec_id").write \
         .parquet(rejected or fresh_dir(spark, "empty-sets"))
     return _nonempty(sets).select(
         "vec_id", lsh.minhash_signature(F.col("members"), coefficients).alias("signature"))

@@ -16,9 +16,24 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> Data
     """
     spark = df.sparkSession
     path = location or fresh_dir(spark, f"table-{name}")
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    drop_external(spark, name)
+    df.write.option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
+def drop_external(spark: SparkSession, name: str) -> None:
+    """Forget table ``name`` if it exists; its files stay where they are.
+
+    Only external tables are dropped: dropping a managed table would delete
+    data this library did not write.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"table {name!r} is {kind.lower()}; refusing to replace it")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)

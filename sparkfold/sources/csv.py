@@ -32,11 +32,12 @@ def csv_to_parquet(spark: SparkSession, source: str, target: str,
                    schema: T.StructType | None = None) -> DataFrame:
     """Convert a CSV export with a header into uncompressed Parquet at ``target``.
 
-    The target is overwritten, so a rerun replaces the output.  Returns the
-    rows read back from the Parquet files.
+    ``target`` must be a new folder: each run writes its own output and never
+    adds to or removes an earlier one.  Returns the rows read back from the
+    Parquet files.
     """
     frame = read_quoted_csv(spark, source, schema)
-    frame.write.mode("overwrite").option("compression", "none").parquet(target)
+    frame.write.option("compression", "none").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -68,7 +69,7 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True) -> str:
     One file means one writing task: only the final write is serial, the
     upstream stages keep their parallelism.
     """
-    (df.repartition(1).write.mode("overwrite").option("header", str(header).lower())
+    (df.repartition(1).write.option("header", str(header).lower())
      .option("escape", '"').csv(path))
     return path
 
@@ -80,5 +81,5 @@ def write_lines(df: DataFrame, column: str, path: str, order: str | None = None)
     name order, hold the lines in order without funnelling them through one task.
     """
     frame = df.orderBy(order) if order else df
-    frame.select(F.col(column).cast("string")).write.mode("overwrite").text(path)
+    frame.select(F.col(column).cast("string")).write.text(path)
     return path

@@ -6,6 +6,10 @@ each line is cut at every delimiter, missing trailing fields are NULL, extra
 fields are ignored, and ``\\N`` or an empty field reads as NULL.  A field that
 does not parse as the column's type (an INT column holding ``abc``) reads as
 NULL without touching the other fields of the line.
+
+Loading never deletes files: an overwrite writes the new rows to a fresh folder
+in the shared work folder and points the table there; an append adds files to
+the table's current folder.
 """
 
 from __future__ import annotations
@@ -15,6 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkfold.session import fresh_dir
+from sparkfold.sources.catalog import drop_external
+
 
 @dataclass(frozen=True)
 class DelimitedFormat:
@@ -38,7 +45,7 @@ def declare_delimited_table(spark: SparkSession, name: str, schema: T.StructType
                             location: str, fmt: DelimitedFormat = TEXT_TABLE) -> DataFrame:
     """Create (or re-create) table ``name`` over delimited text files at ``location``."""
     options = ", ".join(f"'{k}' '{_escape(v)}'" for k, v in fmt.options().items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external(spark, name)
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING csv "
               f"OPTIONS ({options}) LOCATION '{_escape(location)}'")
     return spark.table(name)
@@ -62,6 +69,11 @@ def load_into_table(spark: SparkSession, path: str, table: str, overwrite: bool
     """
     schema = spark.table(table).schema
     rows = read_delimited(spark, path, schema, fmt)
-    rows.write.insertInto(table, overwrite=overwrite)
+    if overwrite:
+        target = fresh_dir(spark, f"table-{table}")
+        rows.write.options(**fmt.options()).csv(target)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_escape(target)}'")
+    else:
+        rows.write.insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -1,15 +1,18 @@
 """Running a streaming aggregate into a folder of per-batch updates.
 
 Each micro-batch writes the rows that changed in it (``update`` output mode)
-to ``<output>/batch=<id>``.  A batch that is replayed after a failure
-overwrites its own folder, and the checkpoint records which input files were
-consumed, so a stopped job resumes without losing or double-counting rows.
+to a new folder ``<output>/batch=<id>/attempt=<uuid>``.  Every row holds a
+key's complete current value, not an increment, so a batch replayed after a
+failure only repeats identical rows, and nothing is ever deleted.  The
+checkpoint records which input files were consumed, so a stopped job resumes
+without losing or double-counting rows.
 The current result is, for every key, the row from the latest batch that
 touched it: a grouped ``max_by`` that scales with the number of keys.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch"
+ATTEMPT_COL = "attempt"
 ROCKSDB_PROVIDER = \
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,7 +48,7 @@ def start_updates(updates: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Start writing the update stream; with ``available_now`` it stops when input runs out."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH_COL}={batch_id}")
+        batch.write.parquet(f"{output}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -62,7 +66,9 @@ def current_result(spark: SparkSession, output: str, keys: Sequence[str],
                    values: Sequence[str], schema: T.StructType) -> DataFrame:
     """Latest row per key over all batch folders; empty when nothing was written yet."""
     try:
-        written = spark.read.schema(schema.add(BATCH_COL, T.LongType())).parquet(output)
+        full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
+                                             T.StructField(ATTEMPT_COL, T.StringType())])
+        written = spark.read.schema(full).parquet(output)
     except Exception:  # the folder does not exist before the first batch
         return spark.createDataFrame([], T.StructType(
             [f for f in schema.fields if f.name != BATCH_COL]))
