@@ -30,6 +30,12 @@ def as_array(df: DataFrame, column: str) -> Column:
     return F.col(column).cast(T.ArrayType(T.DoubleType()))
 
 
+def with_intercept(features: Column, first: bool = False) -> Column:
+    """The feature array with a constant 1.0 added last (or first)."""
+    one = F.lit(1.0)
+    return F.array_prepend(features, one) if first else F.array_append(features, one)
+
+
 def check_features(df: DataFrame, features: str, label: str | None = None) -> None:
     """Raise ``TypeError`` unless features is a numeric array or vector and label is numeric."""
     fields = {f.name: f.dataType for f in df.schema.fields}

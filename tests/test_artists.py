@@ -85,3 +85,25 @@ def test_separator_rules(spark, tmp_path):
     assert counts == {"rock": 3, "a;b": 1, "rock ": 1}
     names, expected = duckdb_rows(str(tmp_path), A.TAG_COUNTS_SQL)
     assert {r[0]: r[1] for r in expected} == counts
+
+
+def test_ties_and_metric_separation(spark, tmp_path):
+    # Made-up artists: two tie on plays, a third has the most listeners but fewer plays.
+    rows = [("m2", "rock; pop", 10, 50), ("m1", "rock", 20, 50), ("m3", "rock; jazz", 900, 5),
+            ("m4", "jazz", 1, None)]
+    df = spark.createDataFrame(
+        rows, "mbid string, tags_lastfm string, listeners_lastfm int, scrobbles_lastfm int")
+    df = df.select("mbid", F.lit("x").alias("artist_mb"), F.col("mbid").alias("artist_lastfm"),
+                   F.lit(None).cast("string").alias("country_mb"),
+                   F.lit("Ireland").alias("country_lastfm"),
+                   F.lit(None).cast("string").alias("tags_mb"), "tags_lastfm",
+                   "listeners_lastfm", "scrobbles_lastfm", F.lit("FALSE").alias("ambiguous_artist"))
+    df.write.parquet(str(tmp_path / "artists.parquet"))
+    leaders = {r["tag"]: r["mbid"] for r in A.tag_leaders_by_listeners(spark, str(tmp_path)).collect()}
+    assert leaders["rock"] == "m1"            # tie on plays: the smaller mbid leads
+    assert leaders["jazz"] == "m3"            # NULL plays never lead
+    top = A.top_artists_in_country(spark, str(tmp_path)).collect()
+    assert [r["mbid"] for r in top] == ["m1", "m2", "m3", "m4"]
+    assert A.top_artist_by_scrobbles(spark, str(tmp_path)).first()["mbid"] == "m1"
+    assert sorted(r["mbid"] for r in A.max_scrobble_artists(spark, str(tmp_path)).collect()) == \
+        ["m1", "m2"]

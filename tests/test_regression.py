@@ -152,3 +152,16 @@ def test_duplicated_feature_and_width_mismatch(spark):
     wrong = spark.createDataFrame([([1.0, 2.0],)], "features array<double>")
     with pytest.raises(Exception):
         wrong.select(dot(F.col("features"), [1.0, 2.0, 3.0], 0.0)).collect()
+
+
+def test_intercept_and_row_ids(spark):
+    from sparkfold.operators.ids import with_row_id
+    from sparkfold.operators.regression import with_intercept
+    df = spark.createDataFrame([([2.0, 3.0],)], "f array<double>")
+    row = df.select(with_intercept(F.col("f")).alias("a"),
+                    with_intercept(F.col("f"), first=True).alias("b")).first()
+    assert row["a"] == [2.0, 3.0, 1.0] and row["b"] == [1.0, 2.0, 3.0]
+    ids = with_row_id(spark.range(100).repartition(4))
+    first = sorted(r["row_id"] for r in ids.collect())
+    assert len(set(first)) == 100
+    assert first == sorted(r["row_id"] for r in ids.collect())
