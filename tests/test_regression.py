@@ -165,3 +165,51 @@ def test_intercept_and_row_ids(spark):
     first = sorted(r["row_id"] for r in ids.collect())
     assert len(set(first)) == 100
     assert first == sorted(r["row_id"] for r in ids.collect())
+
+
+def _housing_arrays(spark, data_dir, table):
+    rows = H.housing_rows(spark, data_dir, table).orderBy("row_no").collect()
+    x = np.array([[r[c] for c in H.FEATURES] for r in rows])
+    y = np.array([r[H.LABEL] for r in rows])
+    return np.array([r["row_no"] for r in rows]), x, y
+
+
+def _lstsq(x, y):
+    design = np.hstack([np.ones((len(x), 1)), x])
+    solution, *_ = np.linalg.lstsq(design, y, rcond=None)
+    return solution[0], solution[1:]
+
+
+def test_housing_against_numpy(spark, small_dir):
+    _, x, y = _housing_arrays(spark, small_dir, "housing_train")
+    intercept, coefficients = _lstsq(x, y)
+    fitted = {r["term"]: r["coefficient"] for r in H.housing_ols_fit(spark, small_dir).collect()}
+    assert fitted["intercept"] == pytest.approx(intercept, rel=1e-6, abs=1e-8)
+    for name, value in zip(H.FEATURES, coefficients):
+        assert fitted[name] == pytest.approx(value, rel=1e-6, abs=1e-8)
+    # Holdout: fit on positions 0..floor(0.8 n), validate on the rest, test on the test table.
+    last_fit = (4 * len(y)) // 5
+    h_intercept, h_coefficients = _lstsq(x[: last_fit + 1], y[: last_fit + 1])
+    validation = np.mean((y[last_fit + 1:] - (x[last_fit + 1:] @ h_coefficients + h_intercept)) ** 2)
+    test_ids, tx, ty = _housing_arrays(spark, small_dir, "housing_test")
+    predictions = tx @ h_coefficients + h_intercept
+    result = {r["split"]: r for r in H.housing_ols_holdout(spark, small_dir).collect()}
+    assert result["validation"]["rows"] == len(y) - last_fit - 1
+    assert result["validation"]["mse"] == pytest.approx(validation, rel=1e-6)
+    assert result["test"]["rows"] == len(ty)
+    assert result["test"]["mse"] == pytest.approx(np.mean((ty - predictions) ** 2), rel=1e-6)
+    got = {r["row_no"]: r["prediction"] for r in H.housing_test_predictions(spark, small_dir).collect()}
+    for row_no, value in zip(test_ids, predictions):
+        assert got[int(row_no)] == pytest.approx(value, rel=1e-6, abs=1e-8)
+
+
+def test_descent_against_numpy(spark, small_dir):
+    rows = S.samples(spark, small_dir).where("label is not null").collect()
+    x = np.hstack([np.array([r["features"] for r in rows]), np.ones((len(rows), 1))])
+    y = np.array([r["label"] for r in rows])
+    w = np.zeros(4)
+    for _ in range(199):
+        w = w - 0.8 * (x.T @ (x @ w - y)) / len(y)
+    got = S.sample_gd_fit(spark, small_dir).first()
+    assert np.allclose(got["weights"], w[:3], atol=1e-10)
+    assert got["bias"] == pytest.approx(w[3], abs=1e-10)
