@@ -1,6 +1,6 @@
 """Least-squares house-value model fitted on the head of the training file.
 
-    spark-submit -m sparkfold.apps.housing_holdout \\
+    spark-submit --py-files sparkfold.zip sparkfold/apps/housing_holdout.py \\
         --train <parquet> --test <parquet> --output <folder>
 
 Writes ``<output>/metrics`` (split, rows, mse as CSV with a header),

@@ -1,6 +1,6 @@
 """Count, mean and population variance of listing prices, written as one text line.
 
-    spark-submit --py-files sparkfold.zip -m sparkfold.apps.price_summary \\
+    spark-submit --py-files sparkfold.zip sparkfold/apps/price_summary.py \\
         --listings <listings parquet> --output <folder> [--quarantine <folder>]
 
 Listings are read with their declared schema and de-duplicated by listing_id;

@@ -1,6 +1,6 @@
 """TF-IDF matrix of reviews over the most widespread terms, exported as one CSV file.
 
-    spark-submit -m sparkfold.apps.tfidf_matrix \\
+    spark-submit --py-files sparkfold.zip sparkfold/apps/tfidf_matrix.py \\
         --reviews <hotel_reviews parquet> --output <folder> [--size 99]
 
 The CSV has a header: review_id, then one column per vocabulary term named
