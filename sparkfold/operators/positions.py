@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from sparkfold.session import materialize
 
 RANGE_COL = "_range"
+# Upper bound on the number of ranges, which bounds the per-range table that is
+# collected and broadcast (a few MB at most); beyond it ranges grow instead.
+MAX_RANGES = 50_000
 
 
 def with_order_ranges(df: DataFrame, order: str,
@@ -30,7 +33,7 @@ def with_order_ranges(df: DataFrame, order: str,
     """
     df = materialize(df, "ordered-input")
     n = df.count()
-    wanted = max(1, math.ceil(n / rows_per_range))
+    wanted = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
     if wanted == 1:
         return df.withColumn(RANGE_COL, F.lit(0)), 1, n
     probabilities = [i / wanted for i in range(1, wanted)]
