@@ -71,8 +71,13 @@ def minhash_signature(members: Column, coefficients: Sequence[tuple[int, int]])
         return lambda j: F.pmod((j.cast("long") + F.lit(1)) * F.lit(a) + F.lit(b),
                                 F.lit(MINHASH_PRIME))
 
-    return F.array(*[F.array_min(F.transform(members, universal_hash(a, b)))
-                     for a, b in coefficients])
+    # The members are bound once per row (a one-element transform acts as a let),
+    # so an expensive expression behind them is not re-evaluated for every hash.
+    def all_hashes(bound: Column) -> Column:
+        return F.array(*[F.array_min(F.transform(bound, universal_hash(a, b)))
+                         for a, b in coefficients])
+
+    return F.element_at(F.transform(F.array(members), all_hashes), 1)
 
 
 def member_id(term: Column) -> Column:
@@ -190,7 +195,8 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
                          distance: Callable[[Column, Column], Column],
                          keep: Callable[[Column], Column],
                          distance_name: str = "distance",
-                         identical_value: float = 0.0) -> DataFrame:
+                         identical_value: float = 0.0,
+                         item_filter: Column | None = None) -> DataFrame:
     """Pairs (key_a < key_b) whose exact distance passes ``keep``.
 
     ``items`` holds one row per key with the ``content`` columns and a
@@ -202,8 +208,10 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
 
     The items are written once to the shared folder, so grouping, banding,
     payloads and expansion all read them instead of recomputing their lineage.
+    ``item_filter`` (for example "the set is not empty") is applied to the
+    written items, so an expensive content expression is never evaluated twice.
     """
-    items = materialize(items.select(key, *content, signature), "lsh-items")
+    items = _written_items(items, key, content, signature, item_filter)
     # One representative (the smallest key) per distinct content; the minimum is
     # combined map-side, so a content shared by a third of all items is cheap.
     groups = items.groupBy(*content).agg(F.min(key).alias("_rep"),
@@ -241,16 +249,22 @@ def _literal(value) -> Column:
     return F.lit(value)
 
 
+def _written_items(items: DataFrame, key: str, content: Sequence[str], signature: str,
+                   item_filter: Column | None) -> DataFrame:
+    written = materialize(items.select(key, *content, signature), "lsh-items")
+    return written.where(item_filter) if item_filter is not None else written
+
+
 def nearest(items: DataFrame, key: str, query_key, signature: str, signature_length: int,
             band_width: int, distance: Callable[[Column, Column], Column],
-            content: Sequence[str], k: int) -> DataFrame:
+            content: Sequence[str], k: int, item_filter: Column | None = None) -> DataFrame:
     """Up to k items sharing a band with the query, closest first (ties by key), ranked from 1.
 
     The query's bands are one row per band, so they are broadcast into a semi
     join; the query's own content (one item) becomes a literal; candidates are
     scored exactly and cut with an ordered limit.
     """
-    items = materialize(items.select(key, *content, signature), "lsh-items")
+    items = _written_items(items, key, content, signature, item_filter)
     buckets = band_rows(items, key, signature, signature_length, band_width)
     query_buckets = buckets.where(F.col(key) == F.lit(query_key)).select("band", "band_key")
     candidates = buckets.join(F.broadcast(query_buckets), ["band", "band_key"], "left_semi") \

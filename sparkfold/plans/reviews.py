@@ -133,9 +133,12 @@ TFIDF_DISTANCE = 0.05
 
 def review_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, words): sorted distinct non-empty tokens; empty sets and NULL text left out."""
+    return _all_word_sets(spark, data_dir).where(F.size("words") > 0)
+
+
+def _all_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = review_documents(spark, data_dir)
-    words = docs.select(DOC, distinct_word_set(TEXT).alias("words"))
-    return words.where(F.size("words") > 0)
+    return docs.select(DOC, distinct_word_set(TEXT).alias("words"))
 
 
 def review_near_duplicates(spark: SparkSession, data_dir: str,
@@ -144,12 +147,13 @@ def review_near_duplicates(spark: SparkSession, data_dir: str,
     """Pairs of reviews whose word sets have Jaccard similarity of at least ``similarity``."""
     coefficients = lsh.minhash_coefficients(hashes, WORD_SEED)
     members = F.transform("words", lsh.member_id)
-    items = review_word_sets(spark, data_dir).withColumn(
+    items = _all_word_sets(spark, data_dir).withColumn(
         "signature", lsh.minhash_signature(members, coefficients))
     return lsh.similarity_self_join(
         items, DOC, ["words"], "signature", hashes, width,
         lambda a, b: jaccard_similarity(a["words"], b["words"]),
-        lambda s: s >= F.lit(similarity), distance_name="jaccard", identical_value=1.0)
+        lambda s: s >= F.lit(similarity), distance_name="jaccard", identical_value=1.0,
+        item_filter=F.size("words") > 0)
 
 
 def review_tfidf_vectors(spark: SparkSession, data_dir: str,
@@ -181,11 +185,11 @@ def review_similar_by_tfidf(spark: SparkSession, data_dir: str,
                             threshold: float = TFIDF_DISTANCE, planes: int = TFIDF_PLANES,
                             width: int = TFIDF_BAND_WIDTH) -> DataFrame:
     """Pairs of reviews whose TF-IDF profiles are below ``threshold`` in cosine distance."""
-    items = review_tfidf_vectors(spark, data_dir).where(F.col("norm") > 0)
     signs = lsh.hyperplane_signs_batched("indices", "values", planes, TFIDF_SEED)
-    items = items.withColumn("signs", signs)
+    items = review_tfidf_vectors(spark, data_dir).withColumn("signs", signs)
     return lsh.similarity_self_join(items, DOC, ["indices", "values", "norm"], "signs", planes,
-                                    width, _profile_distance, lambda d: d < F.lit(threshold))
+                                    width, _profile_distance, lambda d: d < F.lit(threshold),
+                                    item_filter=F.col("norm") > 0)
 
 
 # --- DuckDB statements of the same results ---------------------------------

@@ -75,16 +75,22 @@ def _jaccard_distance(a: Column, b: Column) -> Column:
 
 
 def _signed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sets with their signatures; empty sets are removed after the items are written."""
     coefficients = lsh.minhash_coefficients(MINHASH_COUNT, MINHASH_SEED)
-    items = _nonempty(vector_sets(spark, data_dir))
+    items = vector_sets(spark, data_dir)
     return items.withColumn("signature", lsh.minhash_signature(F.col("members"), coefficients))
 
 
+def _has_members() -> Column:
+    return F.size("members") > 0
+
+
 def vector_jaccard_join(spark: SparkSession, data_dir: str,
                         threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     return lsh.similarity_self_join(
         _signed_sets(spark, data_dir), "vec_id", ["members"], "signature", MINHASH_COUNT,
-        MINHASH_BAND_WIDTH, _jaccard_distance, lambda d: d < F.lit(threshold))
+        MINHASH_BAND_WIDTH, _jaccard_distance, lambda d: d < F.lit(threshold),
+        item_filter=_has_members())
 
 
 def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -92,7 +98,7 @@ def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHB
     items = _signed_sets(spark, data_dir)
     query = vector_sets(spark, data_dir).where(F.size("members") > 0).agg(F.min("vec_id")).first()[0]
     return lsh.nearest(items, "vec_id", query, "signature", MINHASH_COUNT, MINHASH_BAND_WIDTH,
-                       _jaccard_distance, ["members"], k)
+                       _jaccard_distance, ["members"], k, item_filter=_has_members())
 
 
 def vector_hyperplane_signatures(spark: SparkSession, data_dir: str,
@@ -130,10 +136,10 @@ def vector_cosine_join(spark: SparkSession, data_dir: str,
     """
     if threshold > 1.0:
         raise ValueError("cosine thresholds above 1 would pair every zero vector with all others")
-    items = _signed_vectors(spark, data_dir).where(F.col("norm") > 0)
-    return lsh.similarity_self_join(items, "vec_id", ["indices", "values", "norm"], "signs",
-                                    COSINE_PLANES, COSINE_BAND_WIDTH, _cosine,
-                                    lambda d: d < F.lit(threshold))
+    return lsh.similarity_self_join(_signed_vectors(spark, data_dir), "vec_id",
+                                    ["indices", "values", "norm"], "signs", COSINE_PLANES,
+                                    COSINE_BAND_WIDTH, _cosine, lambda d: d < F.lit(threshold),
+                                    item_filter=F.col("norm") > 0)
 
 
 def vector_cosine_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
