@@ -124,7 +124,8 @@ def hyperplane_signs(indices: str, values: str, planes: int, seed: int = 0) -> C
     sql = (f"element_at(transform(array({hashes}), hs -> "
            f"transform(sequence(0, {planes - 1}), i -> "
            f"IF(aggregate(zip_with(`{values}`, element_at(hs, CAST(i div 64 AS INT) + 1), "
-           f"(v, h) -> IF((shiftright(h, i % 64) & 1) = 1, CAST(v AS DOUBLE), -CAST(v AS DOUBLE))), "
+           f"(v, h) -> IF((shiftright(h, i % 64) & 1) = 1, "
+           f"CAST(v AS DOUBLE), -CAST(v AS DOUBLE))), "
            f"0D, (acc, x) -> acc + x) >= 0, 1, -1))), 1)")
     return F.expr(sql)
 

@@ -46,11 +46,14 @@ def merge_moments(summaries: DataFrame, n: str = "n", mean: str = "mean",
     kept = kept.select(*keys, F.col(n).cast("long").alias("_n"),
                        F.col(mean).cast("double").alias("_m"),
                        F.col(variance).cast("double").alias("_v"))
-    first = kept.groupBy(*keys).agg(
-        F.sum("_n").alias("_total_n"), (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("_total_m"))
+    weighted_mean = F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")
+    first = kept.groupBy(*keys).agg(F.sum("_n").alias("_total_n"),
+                                    weighted_mean.alias("_total_m"))
     spread = F.col("_n") * (F.col("_v") + (F.col("_m") - F.col("_total_m")) ** 2)
-    merged = kept.join(first, keys).groupBy(*keys, "_total_n", "_total_m").agg(F.sum(spread).alias("_spread"))
-    result = merged.select(*keys, F.col("_total_n").cast("long").alias("n"), F.col("_total_m").alias("mean"),
+    merged = kept.join(first, keys).groupBy(*keys, "_total_n", "_total_m") \
+        .agg(F.sum(spread).alias("_spread"))
+    result = merged.select(*keys, F.col("_total_n").cast("long").alias("n"),
+                           F.col("_total_m").alias("mean"),
                            (F.col("_spread") / F.col("_total_n")).alias("variance"))
     if by:
         return result

@@ -84,7 +84,8 @@ def mean_gradient(df: DataFrame, features: Column, label: Column, weights: Seque
 
     Rows with a NULL label are left out; no factor 2.  NULL when no row is kept.
     """
-    rows = df.where(label.isNotNull()).select(features.alias("_x"), label.cast("double").alias("_y"))
+    rows = df.where(label.isNotNull()).select(features.alias("_x"),
+                                              label.cast("double").alias("_y"))
     residual = dot(F.col("_x"), weights, bias) - F.col("_y")
     rows = rows.select("_x", residual.alias("_r"))
     parts = [F.avg(F.col("_r") * F.element_at("_x", i + 1)) for i in range(len(weights))]

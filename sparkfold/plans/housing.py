@@ -42,9 +42,9 @@ def housing_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def holdout_evaluation(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """Fit on the head of ``train``; report validation and test MSE; write side outputs.
 
-    ``output`` must not exist yet.  Under it: ``quarantine/train`` and ``quarantine/test`` hold rows with a
-    NULL feature or label, ``predictions`` one test prediction per line in
-    ``row_no`` order.
+    ``output`` must not exist yet.  Under it: ``quarantine/train`` and
+    ``quarantine/test`` hold rows with a NULL feature or label, ``predictions``
+    one test prediction per line in ``row_no`` order.
     """
     train.where(~_complete()).write.parquet(f"{output}/quarantine/train")
     test.where(~_complete()).write.parquet(f"{output}/quarantine/test")

@@ -96,13 +96,15 @@ def vector_jaccard_join(spark: SparkSession, data_dir: str,
 def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """The query is the smallest vec_id with a non-empty set."""
     items = _signed_sets(spark, data_dir)
-    query = vector_sets(spark, data_dir).where(F.size("members") > 0).agg(F.min("vec_id")).first()[0]
+    sets = vector_sets(spark, data_dir)
+    query = sets.where(F.size("members") > 0).agg(F.min("vec_id")).first()[0]
     return lsh.nearest(items, "vec_id", query, "signature", MINHASH_COUNT, MINHASH_BAND_WIDTH,
                        _jaccard_distance, ["members"], k, item_filter=_has_members())
 
 
 def vector_hyperplane_signatures(spark: SparkSession, data_dir: str,
-                                 planes: int = SIGNATURE_PLANES, seed: int = PLANE_SEED) -> DataFrame:
+                                 planes: int = SIGNATURE_PLANES,
+                                 seed: int = PLANE_SEED) -> DataFrame:
     vectors = feature_vectors(spark, data_dir)
     return vectors.select("vec_id", lsh.hyperplane_signs_batched("indices", "values", planes, seed)
                           .alias("signs"))
@@ -158,7 +160,8 @@ def cosine_pair_distances(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     a = items.select(F.col("vec_id").alias("vec_id_a"), content.alias("_a"))
     b = items.select(F.col("vec_id").alias("vec_id_b"), content.alias("_b"))
     joined = pairs.select("vec_id_a", "vec_id_b").join(a, "vec_id_a").join(b, "vec_id_b")
-    return joined.select("vec_id_a", "vec_id_b", _cosine(F.col("_a"), F.col("_b")).alias("distance"))
+    distance = _cosine(F.col("_a"), F.col("_b")).alias("distance")
+    return joined.select("vec_id_a", "vec_id_b", distance)
 
 
 def signature_agreement(pairs: DataFrame, signs: DataFrame) -> DataFrame:
