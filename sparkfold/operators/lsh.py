@@ -7,7 +7,10 @@ true pair; pairs can only be missed, never invented.
 
 Scale measures
 --------------
-* Signatures are computed row by row with array functions: no shuffle.
+* Signatures are computed row by row, with no shuffle: MinHash as JVM array
+  expressions (exact integer arithmetic), hyperplane signs as numpy on Arrow
+  batches (a matrix of plane entries per batch instead of planes x entries
+  interpreted lambda calls).
 * Items with identical content are collapsed to one representative before
   banding.  Without that, k exact copies would fill a bucket with k² candidate
   pairs; with it, copies cost one candidate each, and their pairs (all at
@@ -32,7 +35,6 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from sparkfold.functions.hashing import spark_xxhash64
-
 from sparkfold.operators.ranking import top_k_ranked
 from sparkfold.session import materialize
 
@@ -67,6 +69,7 @@ def minhash_signature(members: Column, coefficients: Sequence[tuple[int, int]])
     Members must be non-negative integers below P; products stay below 2**63.
     """
     check_coefficients(coefficients)
+
     def universal_hash(a: int, b: int):
         return lambda j: F.pmod((j.cast("long") + F.lit(1)) * F.lit(a) + F.lit(b),
                                 F.lit(MINHASH_PRIME))
