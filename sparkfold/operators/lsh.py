@@ -186,6 +186,43 @@ def hyperplane_signs_batched(indices: str, values: str, planes: int, seed: int =
     return signs(F.col(indices), F.col(values))
 
 
+def bounded_buckets(items: DataFrame, key: str, signature: str, signature_length: int,
+                    width: int, max_bucket: int) -> DataFrame:
+    """(key, band, band_key) rows where no bucket holds more than ``max_bucket`` items,
+    as far as the signature allows.
+
+    A bucket above the bound is split, not capped: each of its rows appends the
+    entries of the next band (cyclically) to its key, so only items that agree
+    on more hash values stay together.  Splitting repeats on buckets that are
+    still too large until the whole signature is in the key.  Every item keeps
+    every band; only the hash evidence needed to share a bucket grows, which is
+    the usual LSH trade of a little recall in very crowded buckets for a bounded
+    number of candidate pairs.  Without crowded buckets this costs one count
+    per band bucket.
+    """
+    count = band_count(signature_length, width)
+    all_bands = bands(F.col(signature), signature_length, width)
+    current = items.select(key, F.posexplode(all_bands).alias("band", "band_key"),
+                           all_bands.alias("_bands"))
+    current = current.withColumn("band", F.col("band").cast("int"))
+    settled = []
+    for depth in range(1, count + 1):
+        sizes = current.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("_size"))
+        crowded = sizes.where(F.col("_size") > max_bucket).select("band", "band_key")
+        if depth == count or crowded.isEmpty():
+            settled.append(current)
+            break
+        settled.append(current.join(crowded, ["band", "band_key"], "left_anti"))
+        extra = F.element_at(F.col("_bands"), F.pmod(F.col("band") + depth, F.lit(count)) + 1)
+        current = materialize(
+            current.join(crowded, ["band", "band_key"], "left_semi")
+            .withColumn("band_key", F.concat("band_key", extra)), "crowded-buckets")
+    result = settled[0]
+    for part in settled[1:]:
+        result = result.unionByName(part)
+    return result.select(key, "band", "band_key")
+
+
 def candidate_pairs(buckets: DataFrame, key: str) -> DataFrame:
     """Distinct (key_a, key_b), key_a < key_b, of items sharing some (band, band_key)."""
     a = buckets.select(F.col(key).alias("_a"), "band", "band_key")
@@ -200,7 +237,8 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
                          keep: Callable[[Column], Column],
                          distance_name: str = "distance",
                          identical_value: float = 0.0,
-                         item_filter: Column | None = None) -> DataFrame:
+                         item_filter: Column | None = None,
+                         max_bucket: int = 5000) -> DataFrame:
     """Pairs (key_a < key_b) whose exact distance passes ``keep``.
 
     ``items`` holds one row per key with the ``content`` columns and a
@@ -214,15 +252,18 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
     payloads and expansion all read them instead of recomputing their lineage.
     ``item_filter`` (for example "the set is not empty") is applied to the
     written items, so an expensive content expression is never evaluated twice.
+    Buckets are kept to ``max_bucket`` distinct items by ``bounded_buckets``, so
+    no bucket yields more than about max_bucket² / 2 candidate pairs.
     """
     items = _written_items(items, key, content, signature, item_filter)
     # One representative (the smallest key) per distinct content; the minimum is
     # combined map-side, so a content shared by a third of all items is cheap.
-    groups = items.groupBy(*content).agg(F.min(key).alias("_rep"),
-                                         F.first(signature).alias("_signature"))
+    groups = materialize(items.groupBy(*content).agg(F.min(key).alias("_rep"),
+                                                     F.first(signature).alias("_signature")),
+                         "lsh-groups")
     reps = groups.select(F.col("_rep").alias(key), *content, "_signature")
     members = items.join(groups.select(*content, "_rep"), list(content)).select(key, "_rep")
-    buckets = band_rows(reps, key, "_signature", signature_length, band_width)
+    buckets = bounded_buckets(reps, key, "_signature", signature_length, band_width, max_bucket)
     cands = candidate_pairs(buckets, key)
     payload = reps.select(key, F.struct(*content).alias("_c"))
     scored = (cands

@@ -191,3 +191,39 @@ def test_batched_signs_equal_expression_signs(spark, small_dir):
     batched = df.select("vec_id", lsh.hyperplane_signs_batched("indices", "values", 130, 9)
                         .alias("s"))
     assert dict(map(tuple, expr.collect())) == dict(map(tuple, batched.collect()))
+
+
+def test_crowded_buckets_are_split(spark, small_dir):
+    from sparkfold.plans.vectors import MINHASH_BAND_WIDTH, MINHASH_COUNT, _signed_sets
+    items = _signed_sets(spark, small_dir).where(F.size("members") > 0)
+    plain = lsh.band_rows(items, "vec_id", "signature", MINHASH_COUNT, MINHASH_BAND_WIDTH)
+    largest = plain.groupBy("band", "band_key").count().agg(F.max("count")).first()[0]
+    assert largest > 1
+    bounded = lsh.bounded_buckets(items, "vec_id", "signature", MINHASH_COUNT,
+                                  MINHASH_BAND_WIDTH, max_bucket=1)
+    sizes = bounded.groupBy("band", "band_key").count()
+    # Only items with identical signatures can still share a bucket.
+    signatures = {r["vec_id"]: tuple(r["signature"]) for r in items.collect()}
+    for row in bounded.join(sizes.where("count > 1"), ["band", "band_key"]).collect():
+        mates = [r["vec_id"] for r in bounded.where(
+            (F.col("band") == row["band"]) & (F.col("band_key") == F.lit(row["band_key"])))
+            .collect()]
+        assert len({signatures[m] for m in mates}) == 1
+    # Every item keeps one row per band.
+    assert bounded.count() == plain.count()
+
+
+def test_join_stays_exact_with_tiny_buckets(spark, small_dir):
+    from sparkfold.plans.vectors import (MINHASH_BAND_WIDTH, MINHASH_COUNT, _jaccard_distance,
+                                         _signed_sets)
+    rows = lsh.similarity_self_join(
+        _signed_sets(spark, small_dir), "vec_id", ["members"], "signature", MINHASH_COUNT,
+        MINHASH_BAND_WIDTH, _jaccard_distance, lambda d: d < F.lit(0.5),
+        item_filter=F.size("members") > 0, max_bucket=2).collect()
+    vecs = {k: _set(v) for k, v in _load(spark, small_dir).items()}
+    for r in rows:
+        a, b = vecs[r["vec_id_a"]], vecs[r["vec_id_b"]]
+        assert r["distance"] == pytest.approx(1.0 - len(a & b) / len(a | b), abs=1e-12)
+        assert r["distance"] < 0.5
+    pairs = {(r["vec_id_a"], r["vec_id_b"]) for r in rows}
+    assert len(pairs) == len(rows)
