@@ -25,19 +25,18 @@ TEXT = "review"
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct reviews, hash-partitioned by review_id.
-
-    The explicit partition count (the session's shuffle partitions) keeps the
-    tokenising that follows spread over the cluster; de-duplication then needs
-    no further shuffle.
-    """
+    """Distinct reviews, hash-partitioned by review_id."""
     return documents_of(read_table(spark, data_dir, "hotel_reviews"))
 
 
 def documents_of(reviews: DataFrame) -> DataFrame:
-    spark = reviews.sparkSession
-    spread_out = reviews.select(DOC, TEXT).repartition(shuffle_partitions(spark), DOC)
-    return T.distinct_documents(spread_out, DOC, TEXT)
+    """De-duplicate by review_id.
+
+    The de-duplication combines copies map-side before its shuffle, so a review
+    id repeated in a third of all rows never reaches one task whole; term
+    counting afterwards reuses the resulting partitioning.
+    """
+    return T.distinct_documents(reviews, DOC, TEXT)
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
