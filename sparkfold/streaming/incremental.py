@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,13 +66,13 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 def current_result(spark: SparkSession, output: str, keys: Sequence[str],
                    values: Sequence[str], schema: T.StructType) -> DataFrame:
     """Latest row per key over all batch folders; empty when nothing was written yet."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
+                                         T.StructField(ATTEMPT_COL, T.StringType())])
     try:
-        full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
-                                             T.StructField(ATTEMPT_COL, T.StringType())])
         written = spark.read.schema(full).parquet(output)
-    except Exception:  # the folder does not exist before the first batch
-        return spark.createDataFrame([], T.StructType(
-            [f for f in schema.fields if f.name != BATCH_COL]))
+    except AnalysisException:
+        # The output folder does not exist before the first batch is written.
+        return spark.createDataFrame([], schema)
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_latest")
     grouped = written.groupBy(*keys) if keys else written
     return grouped.agg(latest).select(*keys, *[f"_latest.{v}" for v in values])
