@@ -15,6 +15,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,28 @@ def use_disk_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def drop_repeats_in_partition(df: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` already appeared earlier in the same partition; no shuffle.
+
+    Streaming de-duplication sends every copy of a key to one task; running this
+    stateless step first means at most one copy per key and input partition
+    crosses the network, so a key repeated in a third of all rows stays cheap.
+    """
+    def first_occurrences(batches):
+        seen: set = set()
+        for batch in batches:
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            _, first = np.unique(keys, return_index=True)
+            first.sort()
+            fresh = [i for i in first.tolist() if keys[i] not in seen]
+            seen.update(keys[fresh].tolist())
+            mask = np.zeros(len(keys), dtype=bool)
+            mask[fresh] = True
+            yield batch.filter(pa.array(mask))
+
+    return df.mapInArrow(first_occurrences, df.schema)
+
+
 def start_updates(updates: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Start writing the update stream; with ``available_now`` it stops when input runs out."""

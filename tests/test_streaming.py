@@ -63,3 +63,13 @@ def test_document_frequency_resume_with_late_repeats(spark, tmp_path, tiny_dir):
 def test_empty_stream_result(spark, tmp_path):
     assert tuple(jobs.price_moments_result(spark, str(tmp_path / "none")).first()) == (0, None, None)
     assert jobs.tag_counts_result(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_drop_repeats_in_partition(spark):
+    from sparkfold.streaming.incremental import drop_repeats_in_partition
+    rows = [(1, "a"), (2, "b"), (1, "a"), (3, "c"), (2, "b"), (1, "a")]
+    df = spark.createDataFrame(rows, "k long, v string").coalesce(1)
+    kept = drop_repeats_in_partition(df, "k").collect()
+    assert sorted(map(tuple, kept)) == [(1, "a"), (2, "b"), (3, "c")]
+    spread = spark.createDataFrame(rows, "k long, v string").repartition(3)
+    assert {r["k"] for r in drop_repeats_in_partition(spread, "k").collect()} == {1, 2, 3}
