@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from sparkfold.functions.text import word_tokens
 from sparkfold.operators.ranking import top_k_ranked
 
+# Added to the document frequency inside idf = ln(N / (df + eps)).
 IDF_EPSILON = 0.001
+# Number of terms kept in the vocabulary (the terms with the highest df).
 VOCABULARY_SIZE = 99
 
 

@@ -123,11 +123,11 @@ def review_rating_moments_by_hotel(spark: SparkSession, data_dir: str) -> DataFr
 WORD_HASHES = 50            # MinHash functions over word sets
 WORD_BAND_WIDTH = 5         # hashes per band: 10 bands
 WORD_SEED = 0
-NEAR_DUPLICATE_SIMILARITY = 0.8
+NEAR_DUPLICATE_SIMILARITY = 0.8   # pairs with Jaccard similarity at least this
 TFIDF_PLANES = 400          # random planes over the 99-term profiles
 TFIDF_BAND_WIDTH = 20       # signs per band: 20 bands
 TFIDF_SEED = 0
-TFIDF_DISTANCE = 0.05
+TFIDF_DISTANCE = 0.05       # pairs with cosine distance below this
 
 
 def review_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:

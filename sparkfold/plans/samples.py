@@ -12,8 +12,10 @@ from sparkfold.operators.regression import dot, mean_gradient
 from sparkfold.session import fresh_dir
 from sparkfold.sources.tables import read_table
 
+# Descent settings: step size and iteration count (iterations - 1 updates).
 STEP = 0.8
 ITERATIONS = 200
+# The linear model planted in the samples' labels: weights in feature order, then bias.
 PLANTED_WEIGHTS = [1.5, 0.3, -0.7]
 PLANTED_BIAS = -1.0
 
