@@ -13,7 +13,8 @@ performs ``maxIter - 1`` updates, with no early stop.
 For squared loss ``g = G w - c`` with ``G = XᵀX/n`` and ``c = Xᵀy/n``; both come
 from one distributed aggregate, after which every update is a small
 matrix-vector product.  Inputs wider than ``GRAM_FEATURE_LIMIT`` features
-aggregate the gradient once per update over a checkpointed projection instead.
+aggregate the gradient once per update over a projection written once to the
+shared folder instead.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.session import shared_dir
+from sparkfold.session import materialize
 from sparkfold.operators.regression import (GRAM_FEATURE_LIMIT, as_array, check_features, dot,
                                             feature_width, gram_statistics, mean_gradient)
 
@@ -75,8 +76,7 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
                     weights = weights - step * (gram @ weights - cross)
                     _check_finite(weights)
         else:
-            shared_dir(dataset.sparkSession)
-            projected = rows.checkpoint()
+            projected = materialize(rows, "descent-rows")
             for _ in range(updates):
                 grad = mean_gradient(projected, F.col("_x"), F.col("_y"),
                                      weights[:-1].tolist(), float(weights[-1])).first()[0]
