@@ -19,6 +19,7 @@ from sparkfold.sources.tables import HOUSING
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, fit and evaluate, and write metrics, predictions and quarantine."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--train", required=True)
     parser.add_argument("--test", required=True)

@@ -23,6 +23,7 @@ from sparkfold.sources.tables import LISTINGS
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, summarise prices and write the summary line (and rejects)."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--listings", required=True)
     parser.add_argument("--output", required=True)

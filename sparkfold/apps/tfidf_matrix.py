@@ -19,6 +19,7 @@ from sparkfold.sources.tables import HOTEL_REVIEWS
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, build the TF-IDF matrix and write it as one CSV file."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--reviews", required=True)
     parser.add_argument("--output", required=True)

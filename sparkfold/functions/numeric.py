@@ -23,6 +23,7 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_whitespace(text: Column | str) -> Column:
+    """The text without leading and trailing white space."""
     return F.regexp_replace(_col(text), EDGE_WHITESPACE, "")
 
 

@@ -26,6 +26,7 @@ def _col(c: Column | str) -> Column:
 
 
 def normalize_text(text: Column | str) -> Column:
+    """Collapse white space, delete non-word characters, trim and lower-case."""
     collapsed = F.regexp_replace(_col(text), WHITESPACE_RUN, " ")
     stripped = F.regexp_replace(collapsed, NON_WORD_RUN, "")
     return F.lower(F.trim(stripped))

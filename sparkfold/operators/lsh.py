@@ -56,6 +56,7 @@ def minhash_coefficients(count: int, seed: int = 0) -> list[tuple[int, int]]:
 
 
 def check_coefficients(coefficients: Sequence[tuple[int, int]]) -> None:
+    """Raise ``ValueError`` unless every pair satisfies 1 <= a <= P-1 and 0 <= b <= P-2."""
     if not coefficients:
         raise ValueError("at least one hash pair is required")
     for a, b in coefficients:
@@ -89,6 +90,7 @@ def member_id(term: Column) -> Column:
 
 
 def band_count(signature_length: int, width: int) -> int:
+    """Number of bands, ceil(m / width); the last band may be shorter."""
     if width < 1:
         raise ValueError("band width must be at least 1")
     return math.ceil(signature_length / width)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +118,3 @@ def gram_statistics(df: DataFrame, features: Column, label: Column,
             gram[i, j] = gram[j, i] = row[f"g_{i}_{j}"] / n
         cross[i] = row[f"c_{i}"] / n
     return n, gram, cross
-
-
-def vectors(df: DataFrame, features: Column) -> Column:
-    return array_to_vector(features)

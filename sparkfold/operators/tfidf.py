@@ -74,6 +74,7 @@ def collect_vocabulary(vocab: DataFrame) -> list[tuple[int, str, float]]:
 
 
 def vocabulary_frame(spark, terms: list[tuple[int, str, float]]) -> DataFrame:
+    """The collected vocabulary as a small frame (term_rank, term, idf)."""
     return spark.createDataFrame(terms, "term_rank int, term string, idf double")
 
 
@@ -115,4 +116,5 @@ def tfidf_long(wide: DataFrame, terms: list[tuple[int, str, float]], doc: str) -
 
 
 def idf_value(n_docs: int, doc_freq: int, eps: float = IDF_EPSILON) -> float:
+    """ln(N / (df + eps)) for one term."""
     return math.log(n_docs / (doc_freq + eps))

@@ -28,6 +28,7 @@ def by_plays() -> list:
 
 
 def artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists table with its declared schema."""
     return read_table(spark, data_dir, "artists")
 
 
@@ -40,21 +41,27 @@ def artist_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- single artists -------------------------------------------------------
 
 def top_artist_by_scrobbles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-played artist: (mbid, artist_lastfm, scrobbles_lastfm), one row.
+
+    NULL plays sort last and ties go to the smallest mbid, so the answer is unique."""
     return top_k(artists(spark, data_dir).select(*ARTIST_COLS), by_plays(), 1)
 
 
 def max_scrobble_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist whose plays equal the largest value, ties included (no rows if all are NULL)."""
     return rows_at_max(artists(spark, data_dir).select(*ARTIST_COLS), "scrobbles_lastfm")
 
 
 def top_artists_in_country(spark: SparkSession, data_dir: str, country: str = "Ireland",
                            k: int = 5) -> DataFrame:
+    """The k most-played artists whose country_lastfm equals ``country`` exactly, ranked from 1."""
     candidates = artists(spark, data_dir).where(F.col("country_lastfm") == country)
     ranked = top_k_ranked(candidates.select(*ARTIST_COLS), by_plays(), k)
     return ranked.select("rank", *ARTIST_COLS)
 
 
 def top_artists_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most-played artists of every non-NULL country_lastfm, ranked from 1 within it."""
     rows = artists(spark, data_dir).where(F.col("country_lastfm").isNotNull())
     ranked = top_per_group(rows.select("country_lastfm", *ARTIST_COLS),
                            ["country_lastfm"], by_plays(), k)
@@ -62,6 +69,7 @@ def top_artists_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> D
 
 
 def artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of artists and the largest plays and listeners (NULL when none is known)."""
     return artists(spark, data_dir).agg(
         F.count(F.lit(1)).cast("long").alias("artists"),
         F.max("scrobbles_lastfm").alias("max_scrobbles"),
@@ -78,10 +86,12 @@ def artist_tags_exploded(spark: SparkSession, data_dir: str,
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: occurrences over all artists (repeats count) and distinct artists carrying it."""
     return tag_occurrences(artist_tags(spark, data_dir), "mbid")
 
 
 def tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: listeners and plays summed over every occurrence, as BIGINT (0 if all NULL)."""
     return tag_sums(artist_tags(spark, data_dir),
                     {"listeners": "listeners_lastfm", "scrobbles": "scrobbles_lastfm"})
 
@@ -101,14 +111,17 @@ def _top_tag(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
 
 
 def top_tag_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag with the most occurrences (ties by smallest tag); no row when no artist has tags."""
     return _top_tag(spark, data_dir, "occurrences")
 
 
 def top_tag_by_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag with the largest summed listeners (ties by smallest tag)."""
     return _top_tag(spark, data_dir, "listeners")
 
 
 def top_tag_by_scrobbles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag with the largest summed plays (ties by smallest tag)."""
     return _top_tag(spark, data_dir, "scrobbles")
 
 
@@ -148,16 +161,19 @@ def tag_leaders_by_count(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def tag_leaders_by_listeners(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Leaders of the k tags with the most summed listeners; leaders are still chosen by plays."""
     chosen = chosen_tags(spark, data_dir, "listeners", k)
     return leaders_of(artist_tags(spark, data_dir), chosen)
 
 
 def tag_leaders_by_scrobbles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Leaders of the k tags with the most summed plays."""
     chosen = chosen_tags(spark, data_dir, "scrobbles", k)
     return leaders_of(artist_tags(spark, data_dir), chosen)
 
 
 def tag_leaders_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-played artist of every tag (NULL plays last, ties by mbid) and its plays."""
     return group_leader(artist_tags(spark, data_dir), ["tag"], "scrobbles_lastfm", "mbid",
                         ["artist_lastfm"], "max_scrobbles")
 

@@ -32,10 +32,12 @@ def _complete() -> Column:
 
 
 def feature_array() -> Column:
+    """The eight district features as one ARRAY<DOUBLE> column, in FEATURES order."""
     return F.array(*[F.col(c) for c in FEATURES])
 
 
 def housing_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Rows of ``table`` with every feature and the label present."""
     return read_table(spark, data_dir, table).where(_complete())
 
 
@@ -66,11 +68,13 @@ def holdout_split(train: DataFrame, rows_per_range: int = 2_000_000) -> DataFram
 
 
 def housing_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_no, position, split) for every complete training row."""
     split = holdout_split(housing_rows(spark, data_dir, "housing_train"))
     return split.select("row_no", "position", "split")
 
 
 def holdout_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[float], float]:
+    """The split training rows and the least-squares model fitted on the fit part."""
     split = holdout_split(housing_rows(spark, data_dir, "housing_train"))
     coefficients, intercept = fit_least_squares(split.where(F.col("split") == "fit"),
                                                 FEATURES, LABEL)
@@ -112,6 +116,7 @@ def _coefficient_rows(spark: SparkSession, coefficients, intercept) -> DataFrame
 
 
 def housing_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients on all complete training rows, one row per term."""
     coefficients, intercept = fit_least_squares(housing_rows(spark, data_dir, "housing_train"),
                                                 FEATURES, LABEL)
     return _coefficient_rows(spark, coefficients, intercept)
@@ -124,6 +129,7 @@ GIVEN_COEFFICIENTS = [0.4, 0.01, -0.1, 0.6, 0.0, 0.0, -0.4, -0.4]
 
 def linear_model_mse(spark: SparkSession, data_dir: str, intercept: float = GIVEN_INTERCEPT,
                      coefficients=tuple(GIVEN_COEFFICIENTS)) -> DataFrame:
+    """Rows scored and mean squared error of a fixed linear model on the complete test rows."""
     test = _scored(housing_rows(spark, data_dir, "housing_test"), list(coefficients), intercept)
     return _mse(test, "test").select("rows", "mse")
 

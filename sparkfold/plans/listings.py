@@ -38,6 +38,7 @@ def listing_prices(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def price_moments(listings: DataFrame) -> DataFrame:
+    """Count, mean and population variance of the parsed prices of distinct listings."""
     return moments(listings, "value")
 
 
@@ -53,10 +54,12 @@ def listing_price_moments(spark: SparkSession, data_dir: str,
 
 
 def listing_price_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of usable prices over distinct listings."""
     return moments(listing_prices(spark, data_dir), "value", with_variance=False)
 
 
 def listing_price_moments_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price moments per neighbourhood group; groups without a usable price get n = 0."""
     prices = listing_prices(spark, data_dir, "neighbourhood_group")
     return moments(prices, "value", by=["neighbourhood_group"])
 
@@ -94,6 +97,7 @@ def merge_summary_files(spark: SparkSession, source: str, output: str | None = N
 
 
 def listings_preview(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Any k rows of the listings table, as stored, to check that a load worked."""
     return read_table(spark, data_dir, "listings").limit(k)
 
 

@@ -40,19 +40,23 @@ def documents_of(reviews: DataFrame) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, position, token, n_tokens) for every token of every distinct review."""
     return T.tokens(review_documents(spark, data_dir), DOC, TEXT)
 
 
 def review_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, term, occurrences, tf) before any vocabulary cut; tf sums to 1 per review."""
     return T.term_frequency(review_documents(spark, data_dir), DOC, TEXT)
 
 
 def review_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(term, df): the number of distinct reviews containing each term."""
     return T.document_frequency(review_term_frequency(spark, data_dir))
 
 
 def review_vocabulary(spark: SparkSession, data_dir: str,
                       size: int = T.VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` terms with the highest document frequency, with rank, df and idf."""
     docs = review_documents(spark, data_dir)
     n_docs = docs.count()
     return T.vocabulary(T.document_frequency(T.term_frequency(docs, DOC, TEXT)), n_docs, size)
@@ -77,16 +81,19 @@ def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE):
 
 def review_tfidf_scores(spark: SparkSession, data_dir: str,
                         size: int = T.VOCABULARY_SIZE) -> DataFrame:
+    """(review_id, term, tf, idf, tfidf) for every review and vocabulary term it contains."""
     tf, terms = _weights(spark, data_dir, size)
     return T.tfidf_scores(tf, T.vocabulary_frame(spark, terms), DOC)
 
 
 def review_tfidf_wide(spark: SparkSession, data_dir: str,
                       size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list]:
+    """The wide TF-IDF matrix of the reviews and the vocabulary it is built on."""
     return tfidf_wide_of(read_table(spark, data_dir, "hotel_reviews"), size)
 
 
 def tfidf_wide_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list]:
+    """The wide TF-IDF matrix of a reviews frame and the vocabulary (rank, term, idf)."""
     tf, terms = weights_of(reviews, size)
     scores = T.tfidf_scores(tf, T.vocabulary_frame(reviews.sparkSession, terms), DOC)
     return T.tfidf_wide(scores, terms, DOC), terms

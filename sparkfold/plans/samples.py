@@ -21,10 +21,12 @@ PLANTED_BIAS = -1.0
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression samples with their declared schema."""
     return read_table(spark, data_dir, "regression_samples")
 
 
 def descent(step: float = STEP, iterations: int = ITERATIONS) -> LinearDescentRegressor:
+    """An unfitted descent estimator over the samples' columns."""
     return LinearDescentRegressor(featuresCol="features", labelCol="label",
                                   predictionCol="prediction", stepSize=step, maxIter=iterations)
 
@@ -35,24 +37,28 @@ def _model_row(spark: SparkSession, weights, bias) -> DataFrame:
 
 
 def sample_gd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and bias fitted by full-batch descent (rows with a NULL label left out)."""
     model = descent().fit(samples(spark, data_dir))
     return _model_row(spark, model.getWeights(), model.getBias())
 
 
 def sample_mean_gradient(spark: SparkSession, data_dir: str,
                          weights=(0.5, 0.5, 0.5), bias: float = 0.0) -> DataFrame:
+    """The mean squared-loss gradient at the given weights and bias (bias entry last)."""
     rows = samples(spark, data_dir)
     return mean_gradient(rows, F.col("features"), F.col("label"), list(weights), bias)
 
 
 def sample_linear_predict(spark: SparkSession, data_dir: str, weights=tuple(PLANTED_WEIGHTS),
                           bias: float = PLANTED_BIAS) -> DataFrame:
+    """Every sample scored with the given model, its label kept unchanged."""
     rows = samples(spark, data_dir)
     return rows.select("sample_id", "label",
                        dot(F.col("features"), list(weights), bias).alias("prediction"))
 
 
 def sample_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact least-squares weights and bias (rows with a NULL label left out)."""
     rows = samples(spark, data_dir).where(F.col("label").isNotNull())
     coefficients, intercept = fit_least_squares(rows, "features", "label")
     return _model_row(spark, coefficients, intercept)

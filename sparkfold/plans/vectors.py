@@ -63,6 +63,7 @@ def vector_minhash_signatures(spark: SparkSession, data_dir: str, coefficients=N
 
 def vector_minhash_bands(spark: SparkSession, data_dir: str, coefficients=None,
                          width: int = MINHASH_BAND_WIDTH) -> DataFrame:
+    """(vec_id, band, band_key) of every vector with a non-empty set."""
     coefficients = coefficients or lsh.minhash_coefficients(MINHASH_COUNT, MINHASH_SEED)
     sets = _nonempty(vector_sets(spark, data_dir))
     signed = sets.select("vec_id",
@@ -87,6 +88,7 @@ def _has_members() -> Column:
 
 def vector_jaccard_join(spark: SparkSession, data_dir: str,
                         threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+    """Pairs (vec_id_a < vec_id_b) below ``threshold`` in Jaccard distance, with exact distance."""
     return lsh.similarity_self_join(
         _signed_sets(spark, data_dir), "vec_id", ["members"], "signature", MINHASH_COUNT,
         MINHASH_BAND_WIDTH, _jaccard_distance, lambda d: d < F.lit(threshold),
@@ -105,6 +107,7 @@ def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHB
 def vector_hyperplane_signatures(spark: SparkSession, data_dir: str,
                                  planes: int = SIGNATURE_PLANES,
                                  seed: int = PLANE_SEED) -> DataFrame:
+    """(vec_id, signs): one +1/-1 per hash-defined plane for every vector."""
     vectors = feature_vectors(spark, data_dir)
     return vectors.select("vec_id", lsh.hyperplane_signs_batched("indices", "values", planes, seed)
                           .alias("signs"))
@@ -185,6 +188,7 @@ SELECT vec_id, [{entries}] AS signature FROM entries WHERE x <> 0 GROUP BY vec_i
 
 
 def minhash_bands_sql(coefficients, width: int) -> str:
+    """Bands of the signatures, with the hash pairs written in as literals."""
     count = lsh.band_count(len(coefficients), width)
     slices = ", ".join(f"signature[{b * width + 1}:{min(b * width + width, len(coefficients))}]"
                        for b in range(count))

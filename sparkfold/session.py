@@ -91,4 +91,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

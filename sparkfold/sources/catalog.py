@@ -36,4 +36,5 @@ def drop_external(spark: SparkSession, name: str) -> None:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether ``name`` is a table in the session catalog."""
     return spark.catalog.tableExists(name)

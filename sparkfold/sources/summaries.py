@@ -18,6 +18,7 @@ def _text(c: str) -> Column:
 
 def summary_lines(df: DataFrame, n: str = "n", mean: str = "mean",
                   variance: str | None = "variance") -> DataFrame:
+    """One text line per summary row: n, mean and variance joined by single spaces."""
     parts = [_text(n), _text(mean)] + ([_text(variance)] if variance else [])
     return df.select(F.concat_ws(" ", *parts).alias("value"))
 

@@ -92,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet location of table ``name`` under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

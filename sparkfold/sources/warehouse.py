@@ -57,6 +57,7 @@ def _escape(text: str) -> str:
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
                    fmt: DelimitedFormat = TEXT_TABLE) -> DataFrame:
+    """Read delimited text with ``schema`` under the table format rules."""
     return spark.read.options(**fmt.options()).schema(schema).csv(path)
 
 

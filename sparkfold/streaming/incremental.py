@@ -82,6 +82,7 @@ def start_updates(updates: DataFrame, output: str, checkpoint: str,
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish and re-raise its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

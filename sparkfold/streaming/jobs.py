@@ -30,6 +30,7 @@ DOC_FREQ = T.StructType([T.StructField("term", T.StringType()), T.StructField("d
 def start_tag_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                      files_per_batch: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
+    """Tag occurrence counts kept current as artist files arrive in ``source``."""
     artists = file_stream(spark, source, ARTISTS, files_per_batch)
     tags = artists.select(F.explode(tag_array("tags_lastfm")).alias("tag"))
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -37,6 +38,7 @@ def start_tag_counts(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def tag_counts_result(spark: SparkSession, output: str) -> DataFrame:
+    """The current (tag, occurrences) table."""
     return current_result(spark, output, ["tag"], ["occurrences"], TAG_COUNTS)
 
 
@@ -59,6 +61,7 @@ def start_price_moments(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def price_moments_result(spark: SparkSession, output: str) -> DataFrame:
+    """The current (n, mean, variance); (0, NULL, NULL) before any usable price."""
     latest = current_result(spark, output, [], ["n", "mean", "variance"], MOMENTS)
     return with_empty_default(latest)
 
@@ -81,4 +84,5 @@ def start_document_frequency(spark: SparkSession, source: str, output: str, chec
 
 
 def document_frequency_result(spark: SparkSession, output: str) -> DataFrame:
+    """The current (term, df) table."""
     return current_result(spark, output, ["term"], ["df"], DOC_FREQ)
