@@ -25,19 +25,27 @@ from __future__ import annotations
 
 import hashlib
 import math
+import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from sparkfold.functions import hashing
 from sparkfold.functions.hashing import spark_xxhash64
 from sparkfold.operators.ranking import top_k_ranked
 from sparkfold.session import materialize
 
+# The numpy kernels below run in Python workers.  Shipping this module and the
+# hashing module by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(hashing)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The MinHash modulus: a prime just below 2**31.
 MINHASH_PRIME = 2038074743
 

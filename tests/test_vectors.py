@@ -227,3 +227,24 @@ def test_join_stays_exact_with_tiny_buckets(spark, small_dir):
         assert r["distance"] < 0.5
     pairs = {(r["vec_id_a"], r["vec_id_b"]) for r in rows}
     assert len(pairs) == len(rows)
+
+
+def test_signature_udf_runs_where_workers_cannot_import_the_package(tmp_path):
+    import os
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys\n"
+        f"sys.path.insert(0, {root!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from sparkfold.operators import lsh\n"
+        "spark = SparkSession.builder.master('local[2]')"
+        ".config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "df = spark.createDataFrame([([1, 5], [1.0, -2.0])], 'i array<int>, v array<double>')\n"
+        "print(df.select(lsh.hyperplane_signs_batched('i', 'v', 8, 0)).first()[0])\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), env=env,
+                          capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.strip().startswith("[")
