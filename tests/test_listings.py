@@ -99,3 +99,24 @@ def test_preview(spark, tiny_dir):
     assert table.columns == L.listings_preview(spark, tiny_dir).columns
     for r in rows:
         assert table.where(F.col("listing_id") == r["listing_id"]).count() >= 1
+
+
+def test_merge_property_any_grouping(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = st.lists(st.tuples(st.integers(0, 5),
+                                st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False)),
+                      min_size=1, max_size=60)
+
+    @settings(max_examples=12, deadline=None)
+    @given(values)
+    def check(rows):
+        df = spark.createDataFrame(rows, "g int, v double")
+        direct = moments(df, "v").first()
+        merged = merge_moments(moments(df, "v", by=["g"])).first()
+        assert merged["n"] == direct["n"]
+        assert math.isclose(merged["mean"], direct["mean"], rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(merged["variance"], direct["variance"], rel_tol=1e-6, abs_tol=1e-3)
+
+    check()
