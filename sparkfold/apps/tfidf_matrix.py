@@ -24,11 +24,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--reviews", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--size", type=int, default=VOCABULARY_SIZE)
+    parser.add_argument("--files", type=int, default=1,
+                        help="number of CSV part files (one by default)")
     args = parser.parse_args(argv)
     spark = build_session("tfidf-matrix")
     reviews = spark.read.schema(HOTEL_REVIEWS).parquet(args.reviews)
     wide, _ = tfidf_wide_of(reviews, args.size)
-    write_single_csv(wide, args.output)
+    write_single_csv(wide, args.output, files=args.files)
 
 
 if __name__ == "__main__":

@@ -100,15 +100,15 @@ def tfidf_wide_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[Da
 
 
 def review_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None = None,
-                        size: int = T.VOCABULARY_SIZE) -> DataFrame:
-    """Wide TF-IDF matrix written as one CSV file; returned in long form.
+                        size: int = T.VOCABULARY_SIZE, files: int = 1) -> DataFrame:
+    """Wide TF-IDF matrix written as one CSV file (or ``files`` files); returned in long form.
 
-    The long form is read back from the written file, so it shows exactly what
+    The long form is read back from the written files, so it shows exactly what
     was exported: (review_id, term_rank, term, tfidf) with 0.0 for absent terms.
     """
     wide, terms = review_tfidf_wide(spark, data_dir, size)
     target = output or fresh_dir(spark, "tfidf-matrix")
-    write_single_csv(wide, target)
+    write_single_csv(wide, target, files=files)
     exported = spark.read.option("header", "true").schema(wide.schema).csv(target)
     return T.tfidf_long(exported, terms, DOC)
 

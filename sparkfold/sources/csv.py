@@ -63,13 +63,13 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
     return frame.select(F.array(*values[:-1]).alias("features"), values[-1].alias("label"))
 
 
-def write_single_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Write ``df`` as one CSV part file with a header; returns the folder.
+def write_single_csv(df: DataFrame, path: str, header: bool = True, files: int = 1) -> str:
+    """Write ``df`` as ``files`` CSV part files (one by default) with a header; returns the folder.
 
     One file means one writing task: only the final write is serial, the
-    upstream stages keep their parallelism.
+    upstream stages keep their parallelism.  Large exports should pass more files.
     """
-    (df.repartition(1).write.option("header", str(header).lower())
+    (df.repartition(files).write.option("header", str(header).lower())
      .option("escape", '"').csv(path))
     return path
 
