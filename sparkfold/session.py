@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Where a local session without spark.checkpoint.dir keeps its work folder
+# (the core setting cannot change once the session runs).
+LOCAL_WORK_DIR_KEY = "sparkfold.localWorkDir"
 
 
 def build_session(app_name: str = "sparkfold", master: str | None = None,
@@ -39,20 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and side outputs.
 
     Read from ``spark.checkpoint.dir``.  When it is unset and Spark runs in local
-    mode, a fresh temporary folder is created and registered as the checkpoint
-    directory; on a cluster an unset value is an error.
+    mode, a fresh temporary folder is created once per session; on a cluster an
+    unset value is an error.
     """
-    base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(LOCAL_WORK_DIR_KEY, None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="sparkfold-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        spark.conf.set(LOCAL_WORK_DIR_KEY, base)
     return base.rstrip("/")
 
 
@@ -72,10 +71,12 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     Large inputs already arrive as many splits and are left alone; a small file
     read as one split would otherwise run its per-row work in a single task.
     """
-    cores = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = minimum or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
