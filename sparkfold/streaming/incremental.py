@@ -70,15 +70,30 @@ def drop_repeats_in_partition(df: DataFrame, key: str) -> DataFrame:
 
 
 def start_updates(updates: DataFrame, output: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start writing the update stream; with ``available_now`` it stops when input runs out."""
+                  available_now: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
+    """Start writing the update stream; with ``available_now`` it stops when input runs out.
+
+    ``state_partitions`` sets how many partitions the query's state is kept in.
+    A stream fixes that number in its checkpoint when it first starts, so it is
+    taken from the session only at start and the session setting is restored.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(f"{output}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = updates.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -29,12 +29,13 @@ DOC_FREQ = T.StructType([T.StructField("term", T.StringType()), T.StructField("d
 
 def start_tag_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                      files_per_batch: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Tag occurrence counts kept current as artist files arrive in ``source``."""
     artists = file_stream(spark, source, ARTISTS, files_per_batch)
     tags = artists.select(F.explode(tag_array("tags_lastfm")).alias("tag"))
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("occurrences"))
-    return start_updates(counts, output, checkpoint, available_now)
+    return start_updates(counts, output, checkpoint, available_now, state_partitions)
 
 
 def tag_counts_result(spark: SparkSession, output: str) -> DataFrame:
@@ -44,7 +45,8 @@ def tag_counts_result(spark: SparkSession, output: str) -> DataFrame:
 
 def start_price_moments(spark: SparkSession, source: str, output: str, checkpoint: str,
                         files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Moments of usable prices over distinct listing ids seen so far.
 
     A listing counts once even when its repeat arrives in a later batch: the
@@ -57,7 +59,7 @@ def start_price_moments(spark: SparkSession, source: str, output: str, checkpoin
     values = distinct.select(parse_plain_decimal("price").alias("value"))
     summary = values.agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
                          F.var_pop("value").alias("variance"))
-    return start_updates(summary, output, checkpoint, available_now)
+    return start_updates(summary, output, checkpoint, available_now, state_partitions)
 
 
 def price_moments_result(spark: SparkSession, output: str) -> DataFrame:
@@ -68,7 +70,8 @@ def price_moments_result(spark: SparkSession, output: str) -> DataFrame:
 
 def start_document_frequency(spark: SparkSession, source: str, output: str, checkpoint: str,
                              files_per_batch: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Per-term document frequencies of distinct reviews, late arrivals included.
 
     No watermark: a review counts whenever it arrives, and its repeat never
@@ -80,7 +83,7 @@ def start_document_frequency(spark: SparkSession, source: str, output: str, chec
     distinct = rows.dropDuplicates(["review_id"])
     terms = distinct.select(F.explode(F.array_distinct(word_tokens("review"))).alias("term"))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return start_updates(counts, output, checkpoint, available_now)
+    return start_updates(counts, output, checkpoint, available_now, state_partitions)
 
 
 def document_frequency_result(spark: SparkSession, output: str) -> DataFrame:

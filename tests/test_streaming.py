@@ -73,3 +73,16 @@ def test_drop_repeats_in_partition(spark):
     assert sorted(map(tuple, kept)) == [(1, "a"), (2, "b"), (3, "c")]
     spread = spark.createDataFrame(rows, "k long, v string").repartition(3)
     assert {r["k"] for r in drop_repeats_in_partition(spread, "k").collect()} == {1, 2, 3}
+
+
+def test_state_partitions_do_not_leak_into_the_session(spark, tmp_path, tiny_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    df = spark.read.parquet(f"{tiny_dir}/artists.parquet")
+    df.write.parquet(str(tmp_path / "in" / "part0"))
+    query = jobs.start_tag_counts(spark, f"{tmp_path}/in/*", str(tmp_path / "out"),
+                                  str(tmp_path / "ckpt"), state_partitions=3)
+    run_until_caught_up(query)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    got = {r["tag"]: r["occurrences"] for r in jobs.tag_counts_result(spark, str(tmp_path / "out")).collect()}
+    want = {r["tag"]: r["occurrences"] for r in A.tag_counts(spark, tiny_dir).collect()}
+    assert got == want
