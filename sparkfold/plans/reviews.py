@@ -16,7 +16,7 @@ from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, sp
 from sparkfold.operators import lsh
 from sparkfold.operators.moments import moments
 from sparkfold.operators import tfidf as T
-from sparkfold.session import fresh_dir, materialize, shuffle_partitions
+from sparkfold.session import fresh_dir, materialize, partitions_for_rows
 from sparkfold.sources.csv import write_single_csv
 from sparkfold.sources.tables import read_table
 
@@ -63,7 +63,8 @@ def review_vocabulary(spark: SparkSession, data_dir: str,
 
 
 def _weights(spark: SparkSession, data_dir: str, size: int):
-    return weights_of(read_table(spark, data_dir, "hotel_reviews"), size)
+    tf, terms, _ = _weights_and_count(read_table(spark, data_dir, "hotel_reviews"), size)
+    return tf, terms
 
 
 def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE):
@@ -73,10 +74,16 @@ def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE):
     written to the shared folder once instead of being re-derived from the raw
     text for each.
     """
+    tf, terms, _ = _weights_and_count(reviews, size)
+    return tf, terms
+
+
+def _weights_and_count(reviews: DataFrame, size: int):
     docs = documents_of(reviews)
     tf = materialize(T.term_frequency(docs, DOC, TEXT), "term-frequency")
-    terms = T.collect_vocabulary(T.vocabulary(T.document_frequency(tf), docs.count(), size))
-    return tf, terms
+    n_docs = docs.count()
+    terms = T.collect_vocabulary(T.vocabulary(T.document_frequency(tf), n_docs, size))
+    return tf, terms, n_docs
 
 
 def review_tfidf_scores(spark: SparkSession, data_dir: str,
@@ -170,12 +177,13 @@ def review_tfidf_vectors(spark: SparkSession, data_dir: str,
     and are not stored.  A review has at most ``size`` entries, so collecting
     them per review is bounded.
     """
-    tf, terms = _weights(spark, data_dir, size)
+    tf, terms, n_docs = _weights_and_count(read_table(spark, data_dir, "hotel_reviews"), size)
     ranks = T.vocabulary_frame(spark, terms).select("term", "term_rank", "idf")
     scored = tf.join(F.broadcast(ranks), "term").select(
         DOC, (F.col("term_rank") - 1).alias("i"), (F.col("tf") * F.col("idf")).alias("v"))
-    # An explicit partition count keeps the signature work that follows spread out.
-    spread_out = scored.repartition(shuffle_partitions(spark), DOC)
+    # An explicit partition count, sized by the number of reviews, keeps the
+    # signature work that follows spread out (adaptive coalescing would not).
+    spread_out = scored.repartition(partitions_for_rows(spark, n_docs), DOC)
     entries = spread_out.groupBy(DOC).agg(
         F.array_sort(F.collect_list(F.struct("i", "v"))).alias("_e"))
     vectors = entries.select(DOC, F.col("_e.i").alias("indices"), F.col("_e.v").alias("values"))

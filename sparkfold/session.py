@@ -8,6 +8,7 @@ runs in local mode and the setting is absent.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -91,6 +92,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def partitions_for_rows(spark: SparkSession, rows: int, rows_per_partition: int = 20_000) -> int:
+    """Partitions for CPU-heavy per-row work: about one per ``rows_per_partition`` rows,
+    at least one per core and at most the session's shuffle partitions."""
+    ceiling = shuffle_partitions(spark)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        cores = 1
+    wanted = max(cores, math.ceil(rows / rows_per_partition))
+    return max(1, min(ceiling, wanted))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's ``spark.sql.shuffle.partitions``."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
