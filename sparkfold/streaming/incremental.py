@@ -8,6 +8,8 @@ checkpoint records which input files were consumed, so a stopped job resumes
 without losing or double-counting rows.
 The current result is, for every key, the row from the latest batch that
 touched it: a grouped ``max_by`` that scales with the number of keys.
+``compact_updates`` writes that result as a snapshot; later reads start from
+the newest snapshot and only read the batches after it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch"
 ATTEMPT_COL = "attempt"
+SNAPSHOT_COL = "upto"
+# Snapshots live in a folder whose name starts with "_", which Spark's file
+# listing skips, so reading the batch folders never picks them up.
+SNAPSHOTS = "_snapshots"
 ROCKSDB_PROVIDER = \
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -103,16 +109,66 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def current_result(spark: SparkSession, output: str, keys: Sequence[str],
-                   values: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Latest row per key over all batch folders; empty when nothing was written yet."""
+def _read_updates(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame | None:
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
                                          T.StructField(ATTEMPT_COL, T.StringType())])
     try:
-        written = spark.read.schema(full).parquet(output)
+        return spark.read.schema(full).parquet(output)
     except AnalysisException:
         # The output folder does not exist before the first batch is written.
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, output: str,
+                     schema: T.StructType) -> tuple[int, DataFrame] | None:
+    """The newest compacted snapshot as (last batch it covers, rows), if any."""
+    full = T.StructType(schema.fields + [T.StructField(SNAPSHOT_COL, T.LongType()),
+                                         T.StructField(ATTEMPT_COL, T.StringType())])
+    try:
+        snapshots = spark.read.schema(full).parquet(f"{output}/{SNAPSHOTS}")
+    except AnalysisException:
+        return None
+    upto = snapshots.agg(F.max(SNAPSHOT_COL)).first()[0]
+    if upto is None:
+        return None
+    return upto, snapshots.where(F.col(SNAPSHOT_COL) == upto).drop(ATTEMPT_COL)
+
+
+def current_result(spark: SparkSession, output: str, keys: Sequence[str],
+                   values: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Latest row per key; empty when nothing was written yet.
+
+    With a compacted snapshot, only the snapshot and the batch folders after it
+    are read (the partition filter prunes the older folders).
+    """
+    updates = _read_updates(spark, output, schema)
+    if updates is None:
         return spark.createDataFrame([], schema)
+    snapshot = _latest_snapshot(spark, output, schema)
+    rows = updates.select(*schema.fieldNames(), BATCH_COL)
+    if snapshot is not None:
+        upto, snapshot_rows = snapshot
+        rows = rows.where(F.col(BATCH_COL) > upto).unionByName(
+            snapshot_rows.withColumnRenamed(SNAPSHOT_COL, BATCH_COL))
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_latest")
-    grouped = written.groupBy(*keys) if keys else written
+    grouped = rows.groupBy(*keys) if keys else rows
     return grouped.agg(latest).select(*keys, *[f"_latest.{v}" for v in values])
+
+
+def compact_updates(spark: SparkSession, output: str, keys: Sequence[str],
+                    values: Sequence[str], schema: T.StructType) -> int | None:
+    """Write the current result as a snapshot covering every batch written so far.
+
+    Returns the last batch the snapshot covers (None when there is nothing yet).
+    Earlier folders are left in place; readers stop reading them.
+    """
+    updates = _read_updates(spark, output, schema)
+    if updates is None:
+        return None
+    upto = updates.agg(F.max(BATCH_COL)).first()[0]
+    if upto is None:
+        return None
+    result = current_result(spark, output, keys, values, schema)
+    target = f"{output}/{SNAPSHOTS}/{SNAPSHOT_COL}={upto}/{ATTEMPT_COL}={uuid.uuid4().hex}"
+    result.write.parquet(target)
+    return upto

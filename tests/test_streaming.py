@@ -86,3 +86,26 @@ def test_state_partitions_do_not_leak_into_the_session(spark, tmp_path, tiny_dir
     got = {r["tag"]: r["occurrences"] for r in jobs.tag_counts_result(spark, str(tmp_path / "out")).collect()}
     want = {r["tag"]: r["occurrences"] for r in A.tag_counts(spark, tiny_dir).collect()}
     assert got == want
+
+
+def test_compaction_keeps_results(spark, tmp_path, tiny_dir):
+    from sparkfold.streaming.incremental import compact_updates
+    df = spark.read.parquet(f"{tiny_dir}/artists.parquet")
+    slices = _split(df, 4)
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, piece in enumerate(slices[:2]):
+        piece.write.parquet(f"{source}/part{i}")
+    run_until_caught_up(jobs.start_tag_counts(spark, f"{source}/*", out, ckpt, files_per_batch=1))
+    before = {r["tag"]: r["occurrences"] for r in jobs.tag_counts_result(spark, out).collect()}
+    upto = compact_updates(spark, out, ["tag"], ["occurrences"], jobs.TAG_COUNTS)
+    assert upto is not None
+    after = {r["tag"]: r["occurrences"] for r in jobs.tag_counts_result(spark, out).collect()}
+    assert after == before
+    for i, piece in enumerate(slices[2:], start=2):
+        piece.write.parquet(f"{source}/part{i}")
+    run_until_caught_up(jobs.start_tag_counts(spark, f"{source}/*", out, ckpt, files_per_batch=1))
+    got = {r["tag"]: r["occurrences"] for r in jobs.tag_counts_result(spark, out).collect()}
+    want = {r["tag"]: r["occurrences"] for r in A.tag_counts(spark, tiny_dir).collect()}
+    assert got == want
+    moments_out = str(tmp_path / "none")
+    assert compact_updates(spark, moments_out, [], ["n", "mean", "variance"], jobs.MOMENTS) is None
