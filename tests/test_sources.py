@@ -77,3 +77,12 @@ def test_summary_lines_round_trip(spark):
     path = write_summary(df, fresh_dir(spark, "summary-test"))
     back = sorted(tuple(r) for r in read_summaries(spark, path).collect())
     assert back == [(0, None, None), (3, 1.0 / 3.0, 2.0 / 7.0)]
+
+
+def test_partitions_for_rows(spark):
+    from sparkfold.session import partitions_for_rows, shuffle_partitions
+    cores = spark.sparkContext.defaultParallelism
+    ceiling = shuffle_partitions(spark)
+    assert partitions_for_rows(spark, 10) == min(ceiling, cores)
+    assert partitions_for_rows(spark, 10**12) == ceiling
+    assert 1 <= partitions_for_rows(spark, 0) <= ceiling
