@@ -313,11 +313,14 @@ def _written_items(items: DataFrame, key: str, content: Sequence[str], signature
 def nearest(items: DataFrame, key: str, query_key, signature: str, signature_length: int,
             band_width: int, distance: Callable[[Column, Column], Column],
             content: Sequence[str], k: int, item_filter: Column | None = None) -> DataFrame:
-    """Up to k items sharing a band with the query, closest first (ties by key), ranked from 1.
-
-    The query's bands are one row per band, so they are broadcast into a semi
-    join; the query's own content (one item) becomes a literal; candidates are
-    scored exactly and cut with an ordered limit.
+    """The k items closest to the query (ties by key), ranked from 1, with exact distances.
+
+    Candidates are the items sharing a band with the query: its bands are one
+    row per band, so they are broadcast into a semi join; the query's own
+    content (one item) becomes a literal; candidates are scored exactly and cut
+    with an ordered limit.  When the bands yield fewer than k items, every item
+    is scored instead: distances to one query are a single linear pass, so the
+    answer is then the exact top k rather than a short list.
     """
     items = _written_items(items, key, content, signature, item_filter)
     buckets = band_rows(items, key, signature, signature_length, band_width)
@@ -331,4 +334,8 @@ def nearest(items: DataFrame, key: str, query_key, signature: str, signature_len
     scored = items.join(candidates, key).select(
         key, distance(F.struct(*content), query).alias("distance"))
     order = [F.col("distance").asc(), F.col(key).asc()]
-    return top_k_ranked(scored, order, k).select("rank", key, "distance")
+    found = top_k_ranked(scored, order, k).select("rank", key, "distance")
+    if found.count() >= k:
+        return found
+    everyone = items.select(key, distance(F.struct(*content), query).alias("distance"))
+    return top_k_ranked(everyone, order, k).select("rank", key, "distance")

@@ -86,7 +86,7 @@ def test_neighbours(spark, small_dir, job, measure):
         query = min(nonzero)
         dist = {k: _cos(vecs[query], v) for k, v in vecs.items()}
     rows = job(spark, small_dir).collect()
-    assert 1 <= len(rows) <= 10
+    assert len(rows) == min(10, len(dist))
     ranked = sorted(rows, key=lambda r: r["rank"])
     assert [r["rank"] for r in ranked] == list(range(1, len(rows) + 1))
     for r in ranked:
