@@ -12,6 +12,7 @@ from sparkfold.llm.simhash import simhash_groups
 from sparkfold.llm.texts import read_table, tokenizer_file, whole_text
 from sparkfold.llm.token_counts import count_tokens
 from sparkfold.llm.toxicity import fit_toxicity, toxicity_score
+from sparkfold.llm.vectors import similar_vectors
 
 TOKEN_LIMIT = 1024
 
@@ -26,6 +27,11 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"))
 
 
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.98 or more inside their label."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch of every document and of its text with the next document's start as second half."""
     return edited_fingerprints(read_table(spark, data_dir, "documents"))
