@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sparkfold.llm.fingerprints import edited_fingerprints
 from sparkfold.llm.packing import pack_documents
 from sparkfold.llm.pieces import decode_pieces, encode_pieces
+from sparkfold.llm.private_data import KINDS, fit_private_tagger, private_spans
 from sparkfold.llm.simhash import simhash_groups
+from sparkfold.llm.text_scores import score_texts
 from sparkfold.llm.texts import read_table, tokenizer_file, whole_text
 from sparkfold.llm.token_counts import count_tokens
 from sparkfold.llm.toxicity import fit_toxicity, toxicity_score
@@ -17,6 +19,25 @@ from sparkfold.llm.vectors import similar_vectors
 TOKEN_LIMIT = 1024
 
 
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data.
+
+    The counts and the digest cover the spans of the plain rules; ``spans`` has
+    all, with those that the tagger adds.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", private_spans(whole_text(), fit_private_tagger(docs)).alias("found")) \
+        .select("doc_id", "found", F.filter("found", lambda s: s["rule"]).alias("base"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("found").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document, learned from six sevenths of them."""
+    return score_texts(read_table(spark, data_dir, "documents"), split_off(7, 2))
+
+
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text decoded from them, as digests."""
     model = tokenizer_file("piece_bpe_32k.model")

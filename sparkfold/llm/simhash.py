@@ -168,4 +168,5 @@ def one_per_group(docs: DataFrame, *, width: int = 3, max_bits: int = 3) -> Data
     without a doc_id stay, as nothing names them.
     """
     kept = simhash_groups(docs, width=width, max_bits=max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns) \
+        .union(docs.where("doc_id is null"))
