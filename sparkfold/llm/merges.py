@@ -7,6 +7,7 @@ import numpy as np
 # Multiplier that joins two symbol ids in one key; larger than any id in use.
 _WIDTH = 1 << 22
 _NO_RANK = np.iinfo(np.int64).max
+_SLOT_BITS = 19  # of the hash table over the pairs; vocabularies have some 50,000
 
 
 class PairTable:
@@ -22,6 +23,16 @@ class PairTable:
         order = np.argsort(left * _WIDTH + right)
         self.keys = (left * _WIDTH + right)[order]
         self.merged = merged[order]
+        self.slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+        waiting = np.arange(len(self.keys))
+        slot = self._slot(self.keys)
+        while len(waiting):
+            free = np.flatnonzero(self.slots[slot] < 0)
+            taken, first = np.unique(slot[free], return_index=True)
+            self.slots[taken] = waiting[free[first]]
+            rest = np.ones(len(waiting), bool)
+            rest[free[first]] = False
+            waiting, slot = waiting[rest], (slot[rest] + 1) % len(self.slots)
         self.rank = np.append(rank[order], _NO_RANK)
         best = np.full(max(left.max(), right.max(), merged.max()) + 1, _NO_RANK)
         np.minimum.at(best, left, rank)
@@ -31,10 +42,22 @@ class PairTable:
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The row of each pair, or the row after the last where the pair cannot merge."""
         keys = left * _WIDTH + right
-        row = np.searchsorted(self.keys, keys)
-        row[self.keys[np.minimum(row, len(self.keys) - 1)] != keys] = len(self.keys)
+        slot = self._slot(keys)
+        row = self.slots[slot].astype(np.int64)
+        other = np.flatnonzero((row >= 0) & (self.keys[row] != keys))
+        slot = slot[other]
+        while len(other):  # taken by another pair: look at the next slot
+            slot = (slot + 1) % len(self.slots)
+            row[other] = found = self.slots[slot]
+            on = (found >= 0) & (self.keys[found] != keys[other])
+            other, slot = other[on], slot[on]
+        row[row < 0] = len(self.keys)
         return row
 
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
 
 def merge_rounds(symbols: np.ndarray, lengths: np.ndarray, table: PairTable) -> tuple[np.ndarray, np.ndarray]:
     """Merge every word until no pair remains.

@@ -62,22 +62,31 @@ class WordTokenizer:
         return [b"".join([known[c] for c in row]) for row in rows]
 
     def _learn(self, chunks: set[str]) -> None:
-        own, other = {}, []
+        # Most chunks are a word, or a word with a comma or full stop behind it.
+        words, ended, own, other = {}, {}, {}, []
         for chunk in chunks:
-            if chunk.isascii() or (max(chunk) < "Ā"):
-                if not self.special.search(chunk):
-                    own[chunk] = self.split(chunk.lower())
-                    continue
-            other.append(chunk)
-        ids = self._merged(list({t for tokens in own.values() for t in tokens}))
-        self.known.update((chunk, b"".join([ids[t] for t in tokens])) for chunk, tokens in own.items())
+            if not (chunk.isascii() or max(chunk) < "Ā"):
+                other.append(chunk)
+            elif chunk.isalpha():
+                words[chunk] = chunk.lower()
+            elif chunk.endswith((",", ".")) and chunk[:-1].isalpha():
+                ended[chunk] = chunk[:-1].lower()
+            elif self.special.search(chunk):
+                other.append(chunk)
+            else:
+                own[chunk] = self.split(chunk.lower())
+        ids = self._merged(list({",", ".", *words.values(), *ended.values(), *(t for ts in own.values() for t in ts)}))
+        known = self.known
+        known.update(zip(words, map(ids.__getitem__, words.values())))
+        for chunk, word in ended.items():
+            known[chunk] = ids[word] + ids[chunk[-1]]
+        for chunk, tokens in own.items():
+            known[chunk] = b"".join([ids[t] for t in tokens])
         for chunk in other:
             coded = self.library.encode(chunk, add_special_tokens=False)
-            self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
+            known[chunk] = np.array(coded.ids, "<u4").tobytes()
 
     def _merged(self, words: list[str]) -> dict[str, bytes]:
-        if not words:
-            return {}
         data = [w.encode() for w in words]
         lengths = np.array([len(d) for d in data])
         codes = np.frombuffer(b"".join(data), np.uint8)
