@@ -29,7 +29,7 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", private_spans(whole_text(), fit_private_tagger(docs)).alias("found")) \
         .select("doc_id", "found", F.filter("found", lambda s: s["rule"]).alias("base"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("found").alias("spans"))
 
 
