@@ -28,8 +28,10 @@ def trim_whitespace(text: Column | str) -> Column:
 
 
 def is_plain_decimal(text: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number; false for NULL."""
-    return F.coalesce(trim_whitespace(text).rlike(PLAIN_DECIMAL), F.lit(False))
+    """True when the trimmed text is a plain decimal number that a DOUBLE can hold; false for NULL."""
+    trimmed = trim_whitespace(text)
+    finite = F.abs(trimmed.try_cast("double")) < F.lit(float("inf"))
+    return F.coalesce(trimmed.rlike(PLAIN_DECIMAL) & finite, F.lit(False))
 
 
 def parse_plain_decimal(text: Column | str) -> Column:

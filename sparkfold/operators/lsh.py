@@ -11,6 +11,7 @@ Scale measures
   expressions (exact integer arithmetic), hyperplane signs as numpy on Arrow
   batches (a matrix of plane entries per batch instead of planes x entries
   interpreted lambda calls).
+* Every bucket keeps all its items; its pairs are spread over several tasks.
 * Items with identical content are collapsed to one representative before
   banding.  Without that, k exact copies would fill a bucket with k² candidate
   pairs; with it, copies cost one candidate each, and their pairs (all at
@@ -36,14 +37,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from sparkfold.functions import hashing
-from sparkfold.functions.hashing import spark_xxhash64
 from sparkfold.operators.ranking import top_k_ranked
 from sparkfold.session import materialize
 
-# The numpy kernels below run in Python workers.  Shipping this module and the
-# hashing module by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(hashing)
+# The numpy kernels below run in Python workers.  Shipping this module by value means
+# executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The MinHash modulus: a prime just below 2**31.
@@ -118,127 +116,100 @@ def band_rows(df: DataFrame, key: str, signature: str, signature_length: int,
     return exploded.select(key, F.col("band").cast("int").alias("band"), "band_key")
 
 
+# A dot product this close to zero, relative to the sum of its absolute terms, counts as
+# zero: rounding then never decides a sign, and scaling a vector never changes one.
+ZERO_DOT = 1e-12
+
+
+def _signs(values: pd.Series, entries: Callable[[int, int], np.ndarray], planes: int,
+           rows_per_chunk: int = 512) -> pd.Series:
+    """Signs of each vector; ``entries(start, stop)`` gives the plane entries (entries x planes)
+    at the stored dimensions of those rows, one row after another."""
+    out = []
+    for start in range(0, len(values), rows_per_chunk):
+        part = values.iloc[start:start + rows_per_chunk]
+        lengths = np.array([0 if v is None else len(v) for v in part], dtype=np.int64)
+        dots = np.zeros((len(part), planes))
+        if lengths.sum() > 0:
+            flat = np.concatenate([np.asarray(v, dtype=np.float64) for v in part
+                                   if v is not None and len(v)])
+            filled = lengths > 0
+            starts = (np.cumsum(lengths) - lengths)[filled]
+            terms = entries(start, start + len(part)) * flat[:, None]
+            slack = ZERO_DOT * np.add.reduceat(np.abs(flat), starts)
+            dots[filled] = np.add.reduceat(terms, starts, axis=0) + slack[:, None]
+        out.extend(np.where(dots >= 0, 1, -1).astype(np.int32))
+    return pd.Series(out)
+
+
 def hyperplane_signs(indices: str, values: str, planes: int, seed: int = 0) -> Column:
     """ARRAY<INT> of ``planes`` signs: +1 when the dot product with plane i is >= 0, else -1.
 
     ``indices`` and ``values`` name the columns of a sparse vector.  Plane i has
     entry +1 at dimension j when bit (i mod 64) of ``xxhash64(seed, i div 64, j)``
     is set and -1 otherwise, so one hash serves 64 planes and no plane is ever
-    materialised.  Only stored entries are visited: the cost is planes x entries,
-    whatever the dimension.  A vector with no non-zero entry gets all +1.
+    materialised.  Spark computes the hashes; the dot products are segment sums on
+    Arrow batches.  A vector with no non-zero entry gets all +1.
     """
     if planes < 1:
         raise ValueError("at least one plane is required")
     blocks = math.ceil(planes / 64)
-    hashes = "array(" + ", ".join(
-        f"transform(`{indices}`, j -> xxhash64({int(seed)}, {b}, j))" for b in range(blocks)) + ")"
-    # The hash arrays are bound once per row (a one-element transform acts as a
-    # let), so the per-plane loop reads them instead of recomputing them.
-    sql = (f"element_at(transform(array({hashes}), hs -> "
-           f"transform(sequence(0, {planes - 1}), i -> "
-           f"IF(aggregate(zip_with(`{values}`, element_at(hs, CAST(i div 64 AS INT) + 1), "
-           f"(v, h) -> IF((shiftright(h, i % 64) & 1) = 1, "
-           f"CAST(v AS DOUBLE), -CAST(v AS DOUBLE))), "
-           f"0D, (acc, x) -> acc + x) >= 0, 1, -1))), 1)")
-    return F.expr(sql)
-
-
-def plane_signs(indices: np.ndarray, planes: int, seed: int) -> np.ndarray:
-    """(len(indices), planes) matrix of the +1/-1 plane entries at the given dimensions.
-
-    The same rule as ``hyperplane_signs``: bit (i mod 64) of xxhash64(seed, i div 64, j).
-    """
-    blocks = math.ceil(planes / 64)
-    hashes = np.stack([spark_xxhash64(np.full(len(indices), seed), np.full(len(indices), b),
-                                      indices) for b in range(blocks)], axis=1)
     plane = np.arange(planes)
-    bits = (hashes[:, plane // 64] >> (plane % 64).astype(np.uint64)) & np.uint64(1)
-    return bits.astype(np.float64) * 2.0 - 1.0
 
+    @pandas_udf(T.ArrayType(T.IntegerType()))
+    def signs(val: pd.Series, *hashes: pd.Series) -> pd.Series:
+        def entries(start: int, stop: int) -> np.ndarray:
+            flat = np.stack([np.concatenate([h for h in column.iloc[start:stop] if h is not None])
+                             for column in hashes], axis=1).astype(np.int64).view(np.uint64)
+            bits = (flat[:, plane // 64] >> (plane % 64).astype(np.uint64)) & np.uint64(1)
+            return bits.astype(np.float64) * 2.0 - 1.0
 
-def _signs_of_batch(indices: pd.Series, values: pd.Series, planes: int, seed: int,
-                    rows_per_chunk: int = 512) -> pd.Series:
-    out = []
-    for start in range(0, len(indices), rows_per_chunk):
-        idx_part = indices.iloc[start:start + rows_per_chunk]
-        val_part = values.iloc[start:start + rows_per_chunk]
-        lengths = np.array([0 if a is None else len(a) for a in idx_part], dtype=np.int64)
-        dots = np.zeros((len(idx_part), planes))
-        if lengths.sum() > 0:
-            flat_idx = np.concatenate([a for a in idx_part if a is not None and len(a)])
-            flat_val = np.concatenate([np.asarray(a, dtype=np.float64)
-                                       for a in val_part if a is not None and len(a)])
-            unique, inverse = np.unique(flat_idx, return_inverse=True)
-            contributions = plane_signs(unique, planes, seed)[inverse] * flat_val[:, None]
-            starts = np.cumsum(lengths) - lengths
-            filled = lengths > 0
-            dots[filled] = np.add.reduceat(contributions, starts[filled], axis=0)
-        out.extend(np.where(dots >= 0, 1, -1).astype(np.int32))
-    return pd.Series(out)
+        return _signs(val, entries, planes)
 
+    return signs(F.col(values), *[F.transform(indices, lambda j: F.xxhash64(F.lit(seed), F.lit(b), j))
+                                  for b in range(blocks)])
 
-def hyperplane_signs_batched(indices: str, values: str, planes: int, seed: int = 0) -> Column:
-    """``hyperplane_signs`` computed on Arrow batches with numpy.
 
-    Each batch's distinct dimensions are hashed once, the plane entries form a
-    (entries x planes) matrix, and the dot products are segment sums: one
-    vectorised pass instead of planes x entries interpreted lambda calls.
-    Equal to ``hyperplane_signs`` except where a dot product rounds to either
-    side of exactly zero.
-    """
-    if planes < 1:
-        raise ValueError("at least one plane is required")
+def given_plane_signs(indices: str, values: str, planes: np.ndarray) -> Column:
+    """`hyperplane_signs` for planes given as a matrix (planes x dimension) of +1 and -1."""
+    planes = np.asarray(planes, dtype=np.int8)
+    if planes.ndim != 2 or not len(planes) or not (np.abs(planes) == 1).all():
+        raise ValueError("planes must be a matrix of +1 and -1 with at least one row")
 
     @pandas_udf(T.ArrayType(T.IntegerType()))
     def signs(idx: pd.Series, val: pd.Series) -> pd.Series:
-        return _signs_of_batch(idx, val, planes, seed)
+        return _signs(val, lambda start, stop: planes[:, np.concatenate(
+            [i for i in idx.iloc[start:stop] if i is not None]).astype(np.int64)].T, len(planes))
 
     return signs(F.col(indices), F.col(values))
 
 
-def bounded_buckets(items: DataFrame, key: str, signature: str, signature_length: int,
-                    width: int, max_bucket: int) -> DataFrame:
-    """(key, band, band_key) rows where no bucket holds more than ``max_bucket`` items,
-    as far as the signature allows.
+# Tasks over which the pairs of one bucket or copy group are spread.
+PAIR_SALTS = 8
+
 
-    A bucket above the bound is split, not capped: each of its rows appends the
-    entries of the next band (cyclically) to its key, so only items that agree
-    on more hash values stay together.  Splitting repeats on buckets that are
-    still too large until the whole signature is in the key.  Every item keeps
-    every band; only the hash evidence needed to share a bucket grows, which is
-    the usual LSH trade of a little recall in very crowded buckets for a bounded
-    number of candidate pairs.  Without crowded buckets this costs one count
-    per band bucket.
+def pairs_within(rows: DataFrame, key: str, group: Sequence[str]) -> DataFrame:
+    """(_a, _b, *group) with _a < _b for all rows that share ``group``.
+
+    One side carries a salt and the other is repeated for every salt, the same way
+    for every group: the pairs of a large group are spread over several tasks, and
+    none is lost.
     """
-    count = band_count(signature_length, width)
-    all_bands = bands(F.col(signature), signature_length, width)
-    current = items.select(key, F.posexplode(all_bands).alias("band", "band_key"),
-                           all_bands.alias("_bands"))
-    current = current.withColumn("band", F.col("band").cast("int"))
-    settled = []
-    for depth in range(1, count + 1):
-        sizes = current.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("_size"))
-        crowded = sizes.where(F.col("_size") > max_bucket).select("band", "band_key")
-        if depth == count or crowded.isEmpty():
-            settled.append(current)
-            break
-        settled.append(current.join(crowded, ["band", "band_key"], "left_anti"))
-        extra = F.element_at(F.col("_bands"), F.pmod(F.col("band") + depth, F.lit(count)) + 1)
-        current = materialize(
-            current.join(crowded, ["band", "band_key"], "left_semi")
-            .withColumn("band_key", F.concat("band_key", extra)), "crowded-buckets")
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
-    return result.select(key, "band", "band_key")
+    a = rows.select(F.col(key).alias("_a"), *group,
+                    F.pmod(F.xxhash64(key), F.lit(PAIR_SALTS)).alias("_salt"))
+    b = rows.select(F.col(key).alias("_b"), *group,
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PAIR_SALTS - 1).cast("long"))).alias("_salt"))
+    return a.join(b, [*group, "_salt"]).where(F.col("_a") < F.col("_b")).drop("_salt")
 
 
 def candidate_pairs(buckets: DataFrame, key: str) -> DataFrame:
-    """Distinct (key_a, key_b), key_a < key_b, of items sharing some (band, band_key)."""
-    a = buckets.select(F.col(key).alias("_a"), "band", "band_key")
-    b = buckets.select(F.col(key).alias("_b"), "band", "band_key")
-    joined = a.join(b, ["band", "band_key"]).where(F.col("_a") < F.col("_b"))
-    return joined.select("_a", "_b").distinct()
+    """Distinct (_a, _b), _a < _b, of items sharing some (band, band_key).
+
+    Only the key and a 64-bit hash of the bucket are shuffled; a hash collision
+    adds a candidate, which the exact distance rejects.
+    """
+    hashed = buckets.select(key, F.xxhash64("band", "band_key").alias("_bucket"))
+    return pairs_within(hashed, key, ["_bucket"]).select("_a", "_b").distinct()
 
 
 def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], signature: str,
@@ -247,8 +218,7 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
                          keep: Callable[[Column], Column],
                          distance_name: str = "distance",
                          identical_value: float = 0.0,
-                         item_filter: Column | None = None,
-                         max_bucket: int = 5000) -> DataFrame:
+                         item_filter: Column | None = None) -> DataFrame:
     """Pairs (key_a < key_b) whose exact distance passes ``keep``.
 
     ``items`` holds one row per key with the ``content`` columns and a
@@ -262,8 +232,6 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
     payloads and expansion all read them instead of recomputing their lineage.
     ``item_filter`` (for example "the set is not empty") is applied to the
     written items, so an expensive content expression is never evaluated twice.
-    Buckets are kept to ``max_bucket`` distinct items by ``bounded_buckets``, so
-    no bucket yields more than about max_bucket² / 2 candidate pairs.
     """
     items = _written_items(items, key, content, signature, item_filter)
     # One representative (the smallest key) per distinct content; the minimum is
@@ -273,7 +241,7 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
                          "lsh-groups")
     reps = groups.select(F.col("_rep").alias(key), *content, "_signature")
     members = items.join(groups.select(*content, "_rep"), list(content)).select(key, "_rep")
-    buckets = bounded_buckets(reps, key, "_signature", signature_length, band_width, max_bucket)
+    buckets = band_rows(reps, key, "_signature", signature_length, band_width)
     cands = candidate_pairs(buckets, key)
     payload = reps.select(key, F.struct(*content).alias("_c"))
     scored = (cands
@@ -289,53 +257,29 @@ def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], sig
         F.col("_d").alias(distance_name))
     # Items sharing a representative are identical.  These pairs are part of the
     # result itself, so their number is bounded by the output, not by a bucket.
-    same = (members.select(F.col(key).alias("_ia"), "_rep")
-            .join(members.select(F.col(key).alias("_ib"), "_rep"), "_rep")
-            .where(F.col("_ia") < F.col("_ib"))
-            .select(F.col("_ia").alias(f"{key}_a"), F.col("_ib").alias(f"{key}_b"),
-                    F.lit(float(identical_value)).alias(distance_name)))
+    same = pairs_within(members, key, ["_rep"]).select(
+        F.col("_a").alias(f"{key}_a"), F.col("_b").alias(f"{key}_b"),
+        F.lit(float(identical_value)).alias(distance_name))
     same = same.where(keep(F.col(distance_name)))
     return expanded.unionByName(same)
 
 
-def _literal(value) -> Column:
-    if isinstance(value, (list, tuple)):
-        return F.array(*[_literal(v) for v in value])
-    return F.lit(value)
-
-
 def _written_items(items: DataFrame, key: str, content: Sequence[str], signature: str,
                    item_filter: Column | None) -> DataFrame:
     written = materialize(items.select(key, *content, signature), "lsh-items")
     return written.where(item_filter) if item_filter is not None else written
 
 
-def nearest(items: DataFrame, key: str, query_key, signature: str, signature_length: int,
-            band_width: int, distance: Callable[[Column, Column], Column],
-            content: Sequence[str], k: int, item_filter: Column | None = None) -> DataFrame:
+def nearest(items: DataFrame, key: str, distance: Callable[[Column, Column], Column],
+            content: Sequence[str], k: int, can_ask: Column) -> DataFrame:
     """The k items closest to the query (ties by key), ranked from 1, with exact distances.
 
-    Candidates are the items sharing a band with the query: its bands are one
-    row per band, so they are broadcast into a semi join; the query's own
-    content (one item) becomes a literal; candidates are scored exactly and cut
-    with an ordered limit.  When the bands yield fewer than k items, every item
-    is scored instead: distances to one query are a single linear pass, so the
-    answer is then the exact top k rather than a short list.
+    The query is the item with the smallest key that fulfils ``can_ask``; without
+    one there are no rows.  Distances to one query are a single pass over the
+    items: the query's row is broadcast, and the result is an ordered limit.
     """
-    items = _written_items(items, key, content, signature, item_filter)
-    buckets = band_rows(items, key, signature, signature_length, band_width)
-    query_buckets = buckets.where(F.col(key) == F.lit(query_key)).select("band", "band_key")
-    candidates = buckets.join(F.broadcast(query_buckets), ["band", "band_key"], "left_semi") \
-        .select(key).distinct()
-    row = items.where(F.col(key) == F.lit(query_key)).select(*content).first()
-    if row is None:
-        raise ValueError(f"query {query_key!r} is not among the items")
-    query = F.struct(*[_literal(row[c]).cast(items.schema[c].dataType).alias(c) for c in content])
-    scored = items.join(candidates, key).select(
-        key, distance(F.struct(*content), query).alias("distance"))
-    order = [F.col("distance").asc(), F.col(key).asc()]
-    found = top_k_ranked(scored, order, k).select("rank", key, "distance")
-    if found.count() >= k:
-        return found
-    everyone = items.select(key, distance(F.struct(*content), query).alias("distance"))
-    return top_k_ranked(everyone, order, k).select("rank", key, "distance")
+    query = items.where(can_ask).orderBy(key).limit(1).select(F.struct(*content).alias("_query"))
+    scored = items.join(F.broadcast(query), F.lit(True)).select(
+        key, distance(F.struct(*content), F.col("_query")).alias("distance"))
+    return top_k_ranked(scored, [F.col("distance").asc(), F.col(key).asc()], k) \
+        .select("rank", key, "distance")

@@ -18,7 +18,6 @@ idf.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,8 +112,3 @@ def tfidf_long(wide: DataFrame, terms: list[tuple[int, str, float]], doc: str) -
                       for r, t, _ in terms])
     return wide.select(doc, F.explode(cells).alias("_c")).select(
         doc, "_c.term_rank", "_c.term", "_c.tfidf")
-
-
-def idf_value(n_docs: int, doc_freq: int, eps: float = IDF_EPSILON) -> float:
-    """ln(N / (df + eps)) for one term."""
-    return math.log(n_docs / (doc_freq + eps))

@@ -199,7 +199,7 @@ def review_similar_by_tfidf(spark: SparkSession, data_dir: str,
                             threshold: float = TFIDF_DISTANCE, planes: int = TFIDF_PLANES,
                             width: int = TFIDF_BAND_WIDTH) -> DataFrame:
     """Pairs of reviews whose TF-IDF profiles are below ``threshold`` in cosine distance."""
-    signs = lsh.hyperplane_signs_batched("indices", "values", planes, TFIDF_SEED)
+    signs = lsh.hyperplane_signs("indices", "values", planes, TFIDF_SEED)
     items = review_tfidf_vectors(spark, data_dir).withColumn("signs", signs)
     return lsh.similarity_self_join(items, DOC, ["indices", "values", "norm"], "signs", planes,
                                     width, _profile_distance, lambda d: d < F.lit(threshold),

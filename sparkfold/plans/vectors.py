@@ -8,6 +8,7 @@ distance they report.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,21 +97,22 @@ def vector_jaccard_join(spark: SparkSession, data_dir: str,
 
 
 def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """The query is the smallest vec_id with a non-empty set."""
-    items = _signed_sets(spark, data_dir)
-    sets = vector_sets(spark, data_dir)
-    query = sets.where(F.size("members") > 0).agg(F.min("vec_id")).first()[0]
-    return lsh.nearest(items, "vec_id", query, "signature", MINHASH_COUNT, MINHASH_BAND_WIDTH,
-                       _jaccard_distance, ["members"], k, item_filter=_has_members())
+    """The k nearest non-empty sets to the one with the smallest vec_id; no rows without any."""
+    return lsh.nearest(_nonempty(vector_sets(spark, data_dir)), "vec_id", _jaccard_distance,
+                       ["members"], k, _has_members())
 
 
 def vector_hyperplane_signatures(spark: SparkSession, data_dir: str,
-                                 planes: int = SIGNATURE_PLANES,
+                                 planes: int | np.ndarray = SIGNATURE_PLANES,
                                  seed: int = PLANE_SEED) -> DataFrame:
-    """(vec_id, signs): one +1/-1 per hash-defined plane for every vector."""
-    vectors = feature_vectors(spark, data_dir)
-    return vectors.select("vec_id", lsh.hyperplane_signs_batched("indices", "values", planes, seed)
-                          .alias("signs"))
+    """(vec_id, signs): one +1/-1 per plane for every vector.
+
+    ``planes`` is a matrix of +1 and -1 (planes x dimension), or a number of
+    planes defined by a hash of ``seed``.
+    """
+    signs = (lsh.hyperplane_signs("indices", "values", planes, seed) if isinstance(planes, int)
+             else lsh.given_plane_signs("indices", "values", planes))
+    return feature_vectors(spark, data_dir).select("vec_id", signs.alias("signs"))
 
 
 def cosine_items(vectors: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def _cosine(a: Column, b: Column) -> Column:
 
 def _signed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     items = cosine_items(feature_vectors(spark, data_dir))
-    signs = lsh.hyperplane_signs_batched("indices", "values", COSINE_PLANES, PLANE_SEED)
+    signs = lsh.hyperplane_signs("indices", "values", COSINE_PLANES, PLANE_SEED)
     return items.withColumn("signs", signs)
 
 
@@ -148,12 +150,9 @@ def vector_cosine_join(spark: SparkSession, data_dir: str,
 
 
 def vector_cosine_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """The query is the smallest vec_id with a non-zero value."""
-    nonzero = F.exists(F.col("values"), lambda v: v != F.lit(0.0))
-    query = read_table(spark, data_dir, "feature_vectors").where(nonzero) \
-        .agg(F.min("vec_id")).first()[0]
-    return lsh.nearest(_signed_vectors(spark, data_dir), "vec_id", query, "signs", COSINE_PLANES,
-                       COSINE_BAND_WIDTH, _cosine, ["indices", "values", "norm"], k)
+    """The k nearest vectors to the non-zero one with the smallest vec_id; no rows without any."""
+    return lsh.nearest(cosine_items(feature_vectors(spark, data_dir)), "vec_id", _cosine,
+                       ["indices", "values", "norm"], k, F.col("norm") > 0)
 
 
 def cosine_pair_distances(pairs: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> Data
 
     The table is external: its files go to ``location`` (a fresh folder under the
     shared work folder by default), so a later session never meets a leftover
-    managed-table folder.
+    managed-table folder.  The files are written before the name moves to them: a
+    failed write leaves the earlier table as it was.
     """
     spark = df.sparkSession
     path = location or fresh_dir(spark, f"table-{name}")
+    df.write.parquet(path)
     drop_external(spark, name)
-    df.write.option("path", path).saveAsTable(name)
+    spark.catalog.createTable(name, path, source="parquet")
     return spark.table(name)
 
 
@@ -33,8 +35,3 @@ def drop_external(spark: SparkSession, name: str) -> None:
     if kind != "EXTERNAL":
         raise ValueError(f"table {name!r} is {kind.lower()}; refusing to replace it")
     spark.sql(f"DROP TABLE {name}")
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    """Whether ``name`` is a table in the session catalog."""
-    return spark.catalog.tableExists(name)

@@ -24,8 +24,8 @@ def summary_lines(df: DataFrame, n: str = "n", mean: str = "mean",
 
 
 def write_summary(df: DataFrame, path: str, variance: str | None = "variance") -> str:
-    """Write each summary row as one text line (a single file for a single row)."""
-    summary_lines(df, variance=variance).coalesce(1).write.text(path)
+    """Write each summary row as one text line, in as many files as ``df`` has partitions."""
+    summary_lines(df, variance=variance).write.text(path)
     return path
 
 

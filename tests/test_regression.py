@@ -41,9 +41,9 @@ def _planted(spark, n=2000, width=3, seed=7):
 
 
 def test_prediction_formula(spark):
-    df = spark.createDataFrame([([-1.9, -0.2, 1.3],), ([-2.1, 0.4, 1.6],)], "features array<double>")
-    got = [r[0] for r in df.select(dot(F.col("features"), [1.5, 0.3, -0.7], -1.0)).collect()]
-    assert got == pytest.approx([-4.82, -5.15])
+    df = spark.createDataFrame([([2.5, 1.0, -3.0],), ([0.0, -4.0, 2.0],)], "features array<double>")
+    got = [r[0] for r in df.select(dot(F.col("features"), [0.5, -1.5, 2.0], 0.25)).collect()]
+    assert got == pytest.approx([-6.0, 10.25])
 
 
 def test_sample_fits_recover_planted_model(spark, small_dir):

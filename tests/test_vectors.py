@@ -185,48 +185,43 @@ def test_threshold_is_strict(spark, tmp_path):
     assert cosine == {(1, 4): pytest.approx(0.0, abs=1e-12)}
 
 
-def test_batched_signs_equal_expression_signs(spark, small_dir):
-    df = spark.read.parquet(f"{small_dir}/feature_vectors.parquet")
-    expr = df.select("vec_id", lsh.hyperplane_signs("indices", "values", 130, 9).alias("s"))
-    batched = df.select("vec_id", lsh.hyperplane_signs_batched("indices", "values", 130, 9)
-                        .alias("s"))
-    assert dict(map(tuple, expr.collect())) == dict(map(tuple, batched.collect()))
-
-
-def test_crowded_buckets_are_split(spark, small_dir):
-    from sparkfold.plans.vectors import MINHASH_BAND_WIDTH, MINHASH_COUNT, _signed_sets
-    items = _signed_sets(spark, small_dir).where(F.size("members") > 0)
-    plain = lsh.band_rows(items, "vec_id", "signature", MINHASH_COUNT, MINHASH_BAND_WIDTH)
-    largest = plain.groupBy("band", "band_key").count().agg(F.max("count")).first()[0]
-    assert largest > 1
-    bounded = lsh.bounded_buckets(items, "vec_id", "signature", MINHASH_COUNT,
-                                  MINHASH_BAND_WIDTH, max_bucket=1)
-    sizes = bounded.groupBy("band", "band_key").count()
-    # Only items with identical signatures can still share a bucket.
-    signatures = {r["vec_id"]: tuple(r["signature"]) for r in items.collect()}
-    for row in bounded.join(sizes.where("count > 1"), ["band", "band_key"]).collect():
-        mates = [r["vec_id"] for r in bounded.where(
-            (F.col("band") == row["band"]) & (F.col("band_key") == F.lit(row["band_key"])))
-            .collect()]
-        assert len({signatures[m] for m in mates}) == 1
-    # Every item keeps one row per band.
-    assert bounded.count() == plain.count()
-
-
-def test_join_stays_exact_with_tiny_buckets(spark, small_dir):
-    from sparkfold.plans.vectors import (MINHASH_BAND_WIDTH, MINHASH_COUNT, _jaccard_distance,
-                                         _signed_sets)
-    rows = lsh.similarity_self_join(
-        _signed_sets(spark, small_dir), "vec_id", ["members"], "signature", MINHASH_COUNT,
-        MINHASH_BAND_WIDTH, _jaccard_distance, lambda d: d < F.lit(0.5),
-        item_filter=F.size("members") > 0, max_bucket=2).collect()
-    vecs = {k: _set(v) for k, v in _load(spark, small_dir).items()}
-    for r in rows:
-        a, b = vecs[r["vec_id_a"]], vecs[r["vec_id_b"]]
-        assert r["distance"] == pytest.approx(1.0 - len(a & b) / len(a | b), abs=1e-12)
-        assert r["distance"] < 0.5
-    pairs = {(r["vec_id_a"], r["vec_id_b"]) for r in rows}
-    assert len(pairs) == len(rows)
+def test_scaling_keeps_signs(spark):
+    rng = np.random.default_rng(3)
+    base = [[0.1, 0.2, 0.3], [0.1, 0.1, -0.2], [0.7, 0.1, 0.6], *np.round(rng.normal(size=(60, 3)), 1).tolist()]
+    rows = [(i, k, [1, 4, 9], [float(x) * f for x in v]) for i, v in enumerate(base) if any(v)
+            for k, f in enumerate((1.0, 3.0, 0.1, 7e-5))]
+    df = spark.createDataFrame(rows, "id int, k int, indices array<int>, values array<double>")
+    signed = df.select("id", lsh.hyperplane_signs("indices", "values", 192, 0).alias("s"))
+    assert signed.distinct().count() == signed.select("id").distinct().count()
+
+
+def test_given_planes(spark):
+    planes = np.array([[1, 1, -1, 1], [-1, 1, 1, 1], [-1, -1, -1, -1]])
+    df = spark.createDataFrame([(1, [0, 3], [2.0, -1.0]), (2, [], []), (3, [1, 2], [0.1, 0.1])],
+                               "id int, indices array<int>, values array<double>")
+    signs = {r.id: r.s for r in df.select("id", lsh.given_plane_signs("indices", "values", planes).alias("s")).collect()}
+    assert signs == {1: [1, -1, -1], 2: [1, 1, 1], 3: [1, 1, -1]}
+    with pytest.raises(ValueError):
+        lsh.given_plane_signs("indices", "values", np.zeros((2, 4)))
+
+
+def test_a_crowd_of_similar_sets_keeps_all_its_pairs(spark, tmp_path):
+    rows = [(i, 262144, [*range(20), 100 + i], [1.0] * 21) for i in range(300)]
+    rows += [(1000 + i, 262144, [7], [1.0]) for i in range(40)]  # copies of one set
+    spark.createDataFrame(rows, "vec_id long, size int, indices array<int>, values array<double>") \
+        .write.parquet(str(tmp_path / "feature_vectors.parquet"))
+    pairs = [(r.vec_id_a, r.vec_id_b) for r in V.vector_jaccard_join(spark, str(tmp_path)).collect()]
+    assert len(pairs) == len(set(pairs))
+    assert sum(a < 1000 for a, _ in pairs) >= 0.95 * 300 * 299 / 2
+    assert sum(a >= 1000 for a, _ in pairs) == 40 * 39 / 2
+
+
+def test_neighbours_without_a_query(spark, tmp_path):
+    spark.createDataFrame([(1, 9, [], []), (2, 9, [3], [0.0])],
+                          "vec_id long, size int, indices array<int>, values array<double>") \
+        .write.parquet(str(tmp_path / "feature_vectors.parquet"))
+    assert V.vector_jaccard_neighbors(spark, str(tmp_path)).count() == 0
+    assert V.vector_cosine_neighbors(spark, str(tmp_path)).count() == 0
 
 
 def test_signature_udf_runs_where_workers_cannot_import_the_package(tmp_path):
@@ -242,7 +237,7 @@ def test_signature_udf_runs_where_workers_cannot_import_the_package(tmp_path):
         "spark = SparkSession.builder.master('local[2]')"
         ".config('spark.ui.enabled', 'false').getOrCreate()\n"
         "df = spark.createDataFrame([([1, 5], [1.0, -2.0])], 'i array<int>, v array<double>')\n"
-        "print(df.select(lsh.hyperplane_signs_batched('i', 'v', 8, 0)).first()[0])\n")
+        "print(df.select(lsh.hyperplane_signs('i', 'v', 8, 0)).first()[0])\n")
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), env=env,
                           capture_output=True, text=True, timeout=300)
