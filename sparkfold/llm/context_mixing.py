@@ -68,7 +68,7 @@ def count_cells(texts: list[bytes], counts: np.ndarray) -> None:
     halves = data[real] >> 4, data[real] & 15
     for k in range(CONTEXTS):
         for h in range(2):
-            counts[k] += np.bincount(slots[k, h] << 4 | halves[h], minlength=TABLE).astype(counts.dtype)
+            np.add.at(counts[k], slots[k, h] << 4 | halves[h], counts.dtype.type(1))
 
 
 def _text_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -100,29 +100,29 @@ class ContextMixer:
     cells: np.ndarray
     weights: np.ndarray
 
-    def inputs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of every byte and end mark: log-odds (bytes x contexts * 8), whether its word is known, and the byte."""
-        data, starts = flat_texts(texts)
-        real = _text_bytes(data, starts)
-        slots = context_slots(data)[:, :, real] << 4
-        byte = data[real]
-        odds = np.empty((len(real), CONTEXTS * 8), np.int8)
-        for at in range(0, len(real), BLOCK):  # small enough for the processor's cache
-            part = slice(at, at + BLOCK)
+    def inputs(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the bytes at positions ``at``: log-odds (contexts * 8 x bytes), whether the word is known, and the byte."""
+        slots = context_slots(data)
+        byte = data[at]
+        odds = np.empty((CONTEXTS * 8, len(at)), np.int8)
+        for start in range(0, len(at), BLOCK):  # small enough for the processor's cache
+            part = slice(start, start + BLOCK)
             for half, value in enumerate((byte[part] >> 4, byte[part] & 15)):
-                for bit in range(4):
-                    node = (value | 16) >> (4 - bit)
-                    for k in range(CONTEXTS):
-                        odds[part, 8 * k + 4 * half + bit] = self.cells[k].take(slots[k, half, part] + node)
-        return odds, (odds[:, 8 * (CONTEXTS - 1)] != 0).astype(np.int64), byte
+                nodes = [((value | 16) >> (4 - bit)).astype(np.int64) for bit in range(4)]
+                for k in range(CONTEXTS):
+                    cells = slots[k, half, at[part]] << 4
+                    for bit, node in enumerate(nodes):
+                        odds[8 * k + 4 * half + bit, part] = self.cells[k].take(cells + node)
+        return odds, odds[8 * (CONTEXTS - 1)] != 0, byte
 
     def fit(self, texts: list[bytes], rounds: int = 12) -> None:
         """Gated weights by Newton steps on texts that the cells weren't counted on."""
-        odds, known, byte = self.inputs(texts)
-        bits = np.unpackbits(byte[:, None], axis=1)
+        data, starts = flat_texts(texts)
+        odds, known, byte = self.inputs(data, _text_bytes(data, starts))
+        bits = np.unpackbits(byte[None], axis=0)
         for gate in range(2):
             for bit in range(8):
-                x, y = odds[known == gate, bit::8] / SCALE, bits[known == gate, bit]
+                x, y = odds[bit::8, known == gate].T / SCALE, bits[bit, known == gate]
                 weights = np.full(CONTEXTS, 1 / CONTEXTS)
                 for _ in range(rounds if len(x) else 0):
                     p = 1 / (1 + np.exp(-np.clip(x @ weights, -20, 20)))
@@ -132,39 +132,37 @@ class ContextMixer:
 
     def log2_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """log2 of the probability of each text with its end."""
-        odds, known, byte = self.inputs(texts)
-        signs = np.unpackbits(byte[:, None], axis=1).astype(np.int8) * 2 - 1
+        data, starts = flat_texts(texts)
         sizes = np.array([len(t) + 1 for t in texts])
         # Texts are cut into segments that run side by side, the longest first.
         parts = -(-sizes // SEGMENT)
         text = np.repeat(np.arange(len(texts)), parts)
         number = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
-        first = (np.cumsum(sizes) - sizes)[text] + number * SEGMENT
         length = np.minimum(sizes[text] - number * SEGMENT, SEGMENT)
         order = np.argsort(-length, kind="stable")
-        first, length = first[order], length[order]
-        running = np.searchsorted(-length, -np.arange(SEGMENT), side="left")
-        gated = (self.weights / SCALE).astype(np.float32)
-        own = np.zeros((len(first), CONTEXTS, 1), np.float32)
+        first = (starts[text] + number * SEGMENT)[order]
+        running = np.searchsorted(-length[order], -np.arange(SEGMENT), side="left")
+        # The bytes in the order in which the segments take them.
+        odds, known, byte = self.inputs(data, np.concatenate([first[:n] + step for step, n in enumerate(running)]))
+        # Turned towards the bits that came: positive inputs speak for them.
+        odds.reshape(CONTEXTS, 8, -1)[:] *= np.unpackbits(byte[None], axis=0).astype(np.int8) * np.int8(2) - np.int8(1)
+        unknown, more = (w.astype(np.float32)[:, None] / np.float32(SCALE) for w in (self.weights[0], self.weights[1] - self.weights[0]))
+        own = np.zeros((CONTEXTS, 1, len(first)), np.float32)
         total = np.zeros(len(first))
-        rate = np.float32(RATE / SCALE)
-        for step in range(SEGMENT):
-            live = running[step]
-            if not live:
-                break
-            at = first[:live] + step
-            # Inputs turned towards the bits that came: positive ones speak for them.
-            x = odds[at].reshape(live, CONTEXTS, 8) * signs[at][:, None].astype(np.float32)
-            weights = gated[known[at]].reshape(live, CONTEXTS, 8)
-            weights += own[:live]
+        rate, at = np.float32(RATE / SCALE), 0
+        for live in running[running > 0]:
+            x = odds[:, at:at + live].astype(np.float32)
+            weights = (more * known[at:at + live].astype(np.float32) + unknown).reshape(CONTEXTS, 8, live)
+            x = x.reshape(CONTEXTS, 8, live)
+            weights += own[:, :, :live]
             weights *= x
-            p = weights.sum(axis=1)
+            p = weights.sum(axis=0)
             np.clip(p, -16, 16, out=p)
-            np.negative(p, out=p)
-            np.exp(p, out=p)
+            np.exp(-p, out=p)
             p += 1  # one over the probability of the bit
-            total[:live] -= np.log2(p.prod(axis=1, dtype=np.float64))
-            np.divide(1, p, out=p)
-            np.subtract(1, p, out=p)
-            own[:live] += rate * np.matmul(x, p[:, :, None])
+            total[:live] -= np.log2(p.prod(axis=0, dtype=np.float64))
+            np.subtract(1, 1 / p, out=p)
+            x *= p
+            own[:, 0, :live] += rate * x.sum(axis=1)
+            at += live
         return np.bincount(text[order], total, len(texts))
