@@ -38,3 +38,16 @@ def tag_sums(tags: DataFrame, measures: dict[str, str]) -> DataFrame:
     return tags.groupBy("tag").agg(*[
         F.coalesce(F.sum(F.col(src).cast("long")), F.lit(0).cast("long")).alias(alias)
         for alias, src in measures.items()])
+
+
+def tag_pairs(df: DataFrame, tags_col: str, separator: str = TAG_SEPARATOR) -> DataFrame:
+    """(tag_a, tag_b, artists): rows of ``df`` that carry both tags, for tag_a before tag_b.
+
+    Pairs are formed inside each row's own tags, so the only shuffle is that of the
+    counts, which are combined before it.
+    """
+    tags = F.array_sort(F.array_distinct(tag_array(tags_col, separator)))
+    pairs = F.flatten(F.transform(F.col("_tags"), lambda a, i: F.transform(
+        F.slice("_tags", i + 2, F.size("_tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
+    return df.select(tags.alias("_tags")).select(F.explode(pairs).alias("_pair")) \
+        .groupBy("_pair.tag_a", "_pair.tag_b").agg(F.count(F.lit(1)).alias("artists"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.operators.ranking import (group_leader, rows_at_max, top_k, top_k_ranked,
                                          top_per_group)
-from sparkfold.operators.tags import explode_tags, tag_occurrences, tag_sums
+from sparkfold.operators.tags import explode_tags, tag_occurrences, tag_pairs, tag_sums
 from sparkfold.sources.catalog import replace_table
 from sparkfold.sources.tables import read_table
 
@@ -90,6 +90,11 @@ def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_occurrences(artist_tags(spark, data_dir), "mbid")
 
 
+def tag_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of artists carrying both tags, for every pair of tags that occur together."""
+    return tag_pairs(artists(spark, data_dir), "tags_lastfm")
+
+
 def tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: listeners and plays summed over every occurrence, as BIGINT (0 if all NULL)."""
     return tag_sums(artist_tags(spark, data_dir),

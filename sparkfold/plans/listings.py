@@ -64,6 +64,18 @@ def listing_price_moments_by_group(spark: SparkSession, data_dir: str) -> DataFr
     return moments(prices, "value", by=["neighbourhood_group"])
 
 
+def listing_price_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of usable prices per neighbourhood group, interpolated linearly.
+
+    The aggregate keeps a count for each distinct price, combined before the shuffle.
+    """
+    prices = listing_prices(spark, data_dir, "neighbourhood_group")
+    found = prices.groupBy("neighbourhood_group").agg(
+        F.count("value").alias("n"), F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    return found.select("neighbourhood_group", "n", *[F.col("_q")[i].alias(name)
+                                                      for i, name in enumerate(("q1", "median", "q3"))])
+
+
 def listing_price_moments_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price moments per host.  Hosts are heavily skewed (one may hold a tenth of all
     listings); the moments aggregate combines each host map-side before the shuffle."""
