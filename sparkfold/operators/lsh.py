@@ -278,8 +278,9 @@ def nearest(items: DataFrame, key: str, distance: Callable[[Column, Column], Col
     one there are no rows.  Distances to one query are a single pass over the
     items: the query's row is broadcast, and the result is an ordered limit.
     """
-    query = items.where(can_ask).orderBy(key).limit(1).select(F.struct(*content).alias("_query"))
-    scored = items.join(F.broadcast(query), F.lit(True)).select(
+    named = F.col(key).isNotNull().alias("_named")
+    query = items.where(can_ask).orderBy(key).limit(1).select(F.struct(*content).alias("_query"), named)
+    scored = items.select(key, *content, named).join(F.broadcast(query), "_named").select(
         key, distance(F.struct(*content), F.col("_query")).alias("distance"))
     return top_k_ranked(scored, [F.col("distance").asc(), F.col(key).asc()], k) \
         .select("rank", key, "distance")
