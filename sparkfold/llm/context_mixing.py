@@ -1,16 +1,17 @@
 """A byte model that mixes hashed-context predictions bit by bit.
 
-Three contexts predict every bit of a text: the last two bytes, the last four,
+Three contexts predict every bit of a text: the last three bytes, the last five,
 and the current word so far.  Each context and half-byte hashes to a slot of a
 table, which holds the log-odds of the bits below it, counted over the whole
 training corpus.  A logistic mixer adds the predictions with weights gated by the
-position of the bit and by whether the word is known; inside a text the weights
-are refined after every byte.
+position of the bit and by whether the word is known.  Inside a text, the weights
+of this sum and of the word's own prediction are refined after every byte.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -18,45 +19,44 @@ CONTEXTS = 3
 SLOT_BITS = 20
 TABLE = 16 << SLOT_BITS  # cells of one context's table: 16 for each slot
 END = 0xFF  # closes a text; no UTF-8 text holds it
+WORD_BYTES = 8  # of a longer word, the last ones are the context
+ORDERS = np.uint64(24), np.uint64(40)  # bits of the contexts of the last bytes
 SEGMENT = 512  # bytes of a text that share one run of refined weights
 BLOCK = 1 << 14
 SCALE = 8.0  # cells hold log-odds times this
-RATE = 0.0005
+RATE = 0.003
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_STEP = 0x2545F4914F6CDD1D
-_STEP_BACK = pow(_STEP, -1, 1 << 64)
+# By high half-byte: where the slot of the low half-byte lies from that of the high one.
+_LOW_SLOTS = (np.arange(1, 17, dtype=np.uint64) * _ODD >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
 def flat_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, each after four end marks and closed by one; and the first byte of each."""
-    data = np.frombuffer(b"".join([b"\xff\xff\xff\xff" + t + b"\xff" for t in texts]), np.uint8)
-    lengths = np.array([len(t) + 5 for t in texts])
-    return data, np.cumsum(lengths) - lengths + 4
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    steps = np.full(count, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
-def context_slots(data: np.ndarray) -> np.ndarray:
-    """Slots (contexts x 2 half-bytes x bytes) that predict each byte from those before it."""
-    before = np.append(np.uint8(END), data[:-1]).astype(np.uint64)
-    two = before | np.append(np.uint64(END), before[:-1]) << np.uint64(8)
-    four = two | np.append(np.full(2, END << 8 | END, np.uint64), two[:-2]) << np.uint64(16)
-    # The word so far: a sum of its bytes weighted by their place, from running sums.
-    gap = (before <= 32) | (before == END)
-    start = np.maximum.accumulate(np.where(gap, np.arange(len(data)), 0))
-    sums = np.cumsum((before + np.uint64(1)) * _powers(_STEP_BACK, len(data)), dtype=np.uint64)
-    word = (sums - sums[start]) * _powers(_STEP, len(data))[start]
-    high = (data >> 4).astype(np.uint64) + np.uint64(1)
-    slots = np.empty((CONTEXTS, 2, len(data)), np.int64)
-    for k, context in enumerate((two, four, word)):
-        mixed = (context + np.uint64(k + 1)) * _ODD
-        mixed ^= mixed >> np.uint64(29)
-        slots[k, 0] = mixed * _ODD >> np.uint64(64 - SLOT_BITS)
-        slots[k, 1] = (mixed + high * np.uint64(0xD6E8FEB86659FD93)) * _ODD >> np.uint64(64 - SLOT_BITS)
+    """All texts in one array, each after eight end marks and closed by one; and the first byte of each."""
+    data = np.frombuffer(b"".join([b"\xff" * 8 + t + b"\xff" for t in texts]), np.uint8)
+    lengths = np.array([len(t) + 9 for t in texts])
+    return data, np.cumsum(lengths) - lengths + 8
+
+
+def context_slots(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Slots (contexts x 2 half-bytes x bytes) that predict the bytes at positions ``at`` from those before them."""
+    gap = (data <= 32) | (data == END)
+    places = np.arange(len(data), dtype=np.int32)
+    since = places - np.maximum.accumulate(np.where(gap, places, np.int32(0)))
+    # The eight bytes before each position from the ninth on, the last one highest.
+    before = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))
+    low = _LOW_SLOTS[data >> 4]
+    slots = np.empty((CONTEXTS, 2, len(at)), np.int32)
+    for start in range(0, len(at), BLOCK):  # small enough for the processor's cache
+        part = slice(start, start + BLOCK)
+        here = at[part]
+        last = before[here - 8]
+        word = np.minimum(since[here - 1] + 1, WORD_BYTES).astype(np.uint64) * np.uint64(8)
+        for k, bits in enumerate((*ORDERS, word)):
+            mixed = ((last >> (np.uint64(64) - bits)) + np.uint64(k + 1)) * _ODD
+            mixed ^= mixed >> np.uint64(29)
+            mixed *= _ODD
+            slots[k, 0, part] = mixed >> np.uint64(64 - SLOT_BITS)
+            np.bitwise_xor(slots[k, 0, part], low[here], out=slots[k, 1, part])
     return slots
 
 
@@ -64,17 +64,19 @@ def count_cells(texts: list[bytes], counts: np.ndarray) -> None:
     """Add to ``counts`` (contexts x cells) which half-byte followed in each slot."""
     data, starts = flat_texts(texts)
     real = _text_bytes(data, starts)
-    slots = context_slots(data)[:, :, real]
-    halves = data[real] >> 4, data[real] & 15
+    slots = context_slots(data, real)
+    slots <<= 4
+    slots[:, 0] |= data[real] >> 4
+    slots[:, 1] |= data[real] & 15
     for k in range(CONTEXTS):
-        for h in range(2):
-            np.add.at(counts[k], slots[k, h] << 4 | halves[h], counts.dtype.type(1))
+        for half in range(2):
+            np.add.at(counts[k], slots[k, half].astype(np.intp), counts.dtype.type(1))
 
 
 def _text_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Positions of the texts' bytes and end marks, without the marks before each text."""
     real = np.ones(len(data), bool)
-    for k in range(1, 5):
+    for k in range(1, 9):
         real[starts - k] = False
     return np.flatnonzero(real)
 
@@ -88,7 +90,7 @@ def cell_odds(counts: np.ndarray) -> np.ndarray:
     cells = np.zeros(counts.shape, np.int8)
     for depth in range(4):
         halves = counts.reshape(len(counts), 1 << depth, 2, -1).sum(axis=3)
-        odds = np.log((halves[:, :, 1] + 0.4) / (halves[:, :, 0] + 0.4))
+        odds = np.log((halves[:, :, 1] + 0.1) / (halves[:, :, 0] + 0.1))
         cells[:, 1 << depth:2 << depth] = np.clip(np.rint(odds * SCALE), -127, 127)
     return cells
 
@@ -100,36 +102,61 @@ class ContextMixer:
     cells: np.ndarray
     weights: np.ndarray
 
-    def inputs(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the bytes at positions ``at``: log-odds (contexts * 8 x bytes), whether the word is known, and the byte."""
-        slots = context_slots(data)
-        byte = data[at]
-        odds = np.empty((CONTEXTS * 8, len(at)), np.int8)
-        for start in range(0, len(at), BLOCK):  # small enough for the processor's cache
-            part = slice(start, start + BLOCK)
-            for half, value in enumerate((byte[part] >> 4, byte[part] & 15)):
-                nodes = [((value | 16) >> (4 - bit)).astype(np.int64) for bit in range(4)]
-                for k in range(CONTEXTS):
-                    cells = slots[k, half, at[part]] << 4
-                    for bit, node in enumerate(nodes):
-                        odds[8 * k + 4 * half + bit, part] = self.cells[k].take(cells + node)
-        return odds, odds[8 * (CONTEXTS - 1)] != 0, byte
+    @cached_property
+    def paths(self) -> np.ndarray:
+        """By context, slot and half-byte: the log-odds of its four bits, turned towards them, as one number."""
+        slots = self.cells.reshape(-1, 16)
+        paths = np.empty((len(slots), 16, 4), np.int8)
+        for value in range(16):
+            for bit in range(4):
+                odds = slots[:, (value | 16) >> (4 - bit)]
+                paths[:, value, bit] = odds if value >> (3 - bit) & 1 else -odds
+        return paths.view(np.uint32).reshape(CONTEXTS, -1)
+
+    def __getstate__(self) -> dict:
+        return {"cells": self.cells, "weights": self.weights}
+
+    def inputs(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-odds (bytes x contexts * 8) of the bits of the bytes at positions ``at``: positive ones speak for them."""
+        slots = context_slots(data, at)
+        slots <<= 4
+        slots[:, 0] |= data[at] >> 4
+        slots[:, 1] |= data[at] & 15
+        odds = np.empty((len(at), CONTEXTS, 2), np.uint32)
+        for k in range(CONTEXTS):
+            for half in range(2):
+                odds[:, k, half] = self.paths[k].take(slots[k, half])
+        return odds.view(np.int8).reshape(len(at), CONTEXTS * 8)
 
     def fit(self, texts: list[bytes], rounds: int = 12) -> None:
         """Gated weights by Newton steps on texts that the cells weren't counted on."""
         data, starts = flat_texts(texts)
-        odds, known, byte = self.inputs(data, _text_bytes(data, starts))
-        bits = np.unpackbits(byte[None], axis=0)
+        odds = self.inputs(data, _text_bytes(data, starts))
         for gate in range(2):
             for bit in range(8):
-                x, y = odds[bit::8, known == gate].T / SCALE, bits[bit, known == gate]
+                x = odds[:, bit::8]
+                x = x[(x[:, -1] != 0) == gate] / SCALE
                 weights = np.full(CONTEXTS, 1 / CONTEXTS)
                 for _ in range(rounds if len(x) else 0):
                     p = 1 / (1 + np.exp(-np.clip(x @ weights, -20, 20)))
-                    slope = x.T @ (y - p) - 0.1 * (weights - 1 / CONTEXTS)
+                    slope = x.T @ (1 - p) - 0.1 * (weights - 1 / CONTEXTS)
                     weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(CONTEXTS), slope)
                 self.weights[gate, bit::8] = weights
 
+    def mixed(self, odds: np.ndarray) -> np.ndarray:
+        """The gated sum and the word's own prediction (2 x 8 bits x bytes)."""
+        sums = np.zeros((2, 8, CONTEXTS * 8), np.float32)
+        for bit in range(8):
+            sums[:, bit, bit::8] = self.weights[:, bit::8] / SCALE
+        mixed = np.empty((2, 8, len(odds)), np.float32)
+        for start in range(0, len(odds), BLOCK):
+            x = odds[start:start + BLOCK].T.astype(np.float32, order="C")
+            word = x[-8:]
+            unknown, known = (sums.reshape(16, -1) @ x).reshape(2, 8, -1)
+            mixed[0, :, start:start + BLOCK] = np.where(word != 0, known, unknown)
+            mixed[1, :, start:start + BLOCK] = word / np.float32(SCALE)
+        return mixed
+
     def log2_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """log2 of the probability of each text with its end."""
         data, starts = flat_texts(texts)
@@ -143,26 +170,21 @@ class ContextMixer:
         first = (starts[text] + number * SEGMENT)[order]
         running = np.searchsorted(-length[order], -np.arange(SEGMENT), side="left")
         # The bytes in the order in which the segments take them.
-        odds, known, byte = self.inputs(data, np.concatenate([first[:n] + step for step, n in enumerate(running)]))
-        # Turned towards the bits that came: positive inputs speak for them.
-        odds.reshape(CONTEXTS, 8, -1)[:] *= np.unpackbits(byte[None], axis=0).astype(np.int8) * np.int8(2) - np.int8(1)
-        unknown, more = (w.astype(np.float32)[:, None] / np.float32(SCALE) for w in (self.weights[0], self.weights[1] - self.weights[0]))
-        own = np.zeros((CONTEXTS, 1, len(first)), np.float32)
-        total = np.zeros(len(first))
-        rate, at = np.float32(RATE / SCALE), 0
+        mixed = self.mixed(self.inputs(data, np.concatenate([first[:n] + step for step, n in enumerate(running)])))
+        own = np.zeros((2, len(first)), np.float32)
+        own[0] = 1
+        total, at = np.zeros(len(first)), 0
         for live in running[running > 0]:
-            x = odds[:, at:at + live].astype(np.float32)
-            weights = (more * known[at:at + live].astype(np.float32) + unknown).reshape(CONTEXTS, 8, live)
-            x = x.reshape(CONTEXTS, 8, live)
-            weights += own[:, :, :live]
-            weights *= x
-            p = weights.sum(axis=0)
+            both, word = mixed[:, :, at:at + live]
+            p = both * own[0, :live]
+            p += word * own[1, :live]
             np.clip(p, -16, 16, out=p)
             np.exp(-p, out=p)
             p += 1  # one over the probability of the bit
-            total[:live] -= np.log2(p.prod(axis=0, dtype=np.float64))
+            total[:live] -= np.log2(p[:4].prod(axis=0)) + np.log2(p[4:].prod(axis=0))
             np.subtract(1, 1 / p, out=p)
-            x *= p
-            own[:, 0, :live] += rate * x.sum(axis=1)
+            p *= np.float32(RATE)
+            own[0, :live] += (both * p).sum(axis=0)
+            own[1, :live] += (word * p).sum(axis=0)
             at += live
         return np.bincount(text[order], total, len(texts))
