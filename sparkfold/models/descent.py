@@ -11,10 +11,11 @@ factor 2).  ``maxIter`` counts iterations including the starting point, so it
 performs ``maxIter - 1`` updates, with no early stop.
 
 For squared loss ``g = G w - c`` with ``G = XᵀX/n`` and ``c = Xᵀy/n``; both come
-from one distributed aggregate, after which every update is a small
-matrix-vector product.  Inputs wider than ``GRAM_FEATURE_LIMIT`` features
-aggregate the gradient once per update over a projection written once to the
-shared folder instead.
+from one distributed aggregate.  Along an eigenvector of ``G`` an update only
+scales the distance to the solution, so any number of updates is applied at once.
+That is the ``solver`` "moments", whose aggregate grows with the square of the
+number of features.  For very wide inputs, choose "gradient": one aggregate per
+update over a projection written once to the shared folder.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.operators.regression import (GRAM_FEATURE_LIMIT, as_array, check_features, dot,
-                                            feature_width, gram_statistics, mean_gradient)
+from sparkfold.operators.regression import (as_array, check_features, dot, feature_width,
+                                            gram_statistics, mean_gradient)
 from sparkfold.session import materialize
 
 
@@ -38,24 +39,27 @@ class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter,
     initialWeights = Param(Params._dummy(), "initialWeights",
                            "starting weights with the bias last; zeros when unset",
                            typeConverter=TypeConverters.toListFloat)
+    solver = Param(Params._dummy(), "solver",
+                   "'moments' (one aggregate) or 'gradient' (one aggregate per update)",
+                   typeConverter=TypeConverters.toString)
 
     def __init__(self, *args):
         super().__init__(*args)
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
-                         maxIter=1000, stepSize=1e-3)
+                         maxIter=1000, stepSize=1e-3, solver="moments")
 
 
 class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
                              DefaultParamsWritable):
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                 maxIter=1000, stepSize=1e-3, initialWeights=None):
+                 maxIter=1000, stepSize=1e-3, initialWeights=None, solver="moments"):
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     @keyword_only
     def setParams(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                  maxIter=1000, stepSize=1e-3, initialWeights=None):
+                  maxIter=1000, stepSize=1e-3, initialWeights=None, solver="moments"):
         return self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "LinearDescentModel":
@@ -67,14 +71,12 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
         width = feature_width(rows, F.col("_x"))
         weights = self._start(width)
         step, updates = self.getStepSize(), max(self.getMaxIter() - 1, 0)
-        if width <= GRAM_FEATURE_LIMIT:
+        if self.getOrDefault(self.solver) == "moments":
             n, gram, cross = gram_statistics(rows, F.col("_x"), F.col("_y"), width)
             if n == 0:
                 raise ValueError("no rows with a label to fit")
-            with np.errstate(over="ignore", invalid="ignore"):
-                for _ in range(updates):
-                    weights = weights - step * (gram @ weights - cross)
-                    _check_finite(weights)
+            weights = _updated(weights, gram, cross, step, updates)
+            _check_finite(weights)
         else:
             projected = materialize(rows, "descent-rows")
             for _ in range(updates):
@@ -94,6 +96,18 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
         return np.zeros(width + 1)
 
 
+def _updated(weights: np.ndarray, gram: np.ndarray, cross: np.ndarray, step: float,
+             updates: int) -> np.ndarray:
+    """The weights after ``updates`` steps of ``w := w - step * (gram w - cross)``."""
+    values, vectors = np.linalg.eigh(gram)
+    with np.errstate(all="ignore"):
+        kept = np.power(1 - step * values, float(updates))
+        # 1 - kept, exact also where an update changes next to nothing.
+        gone = np.where(step * values < 0.5, -np.expm1(updates * np.log1p(-step * values)), 1 - kept)
+        moved = np.where(values == 0, step * updates, gone / values)
+        return vectors @ (kept * (vectors.T @ weights) + moved * (vectors.T @ cross))
+
+
 def _check_finite(weights: np.ndarray) -> None:
     if not np.all(np.isfinite(weights)):
         raise ArithmeticError("gradient descent diverged: weights are no longer finite")

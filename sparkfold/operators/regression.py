@@ -17,10 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Up to this many features the Gram matrix is aggregated in one pass; wider
-# inputs aggregate the gradient once per update instead.
-GRAM_FEATURE_LIMIT = 64
-
 
 def as_array(df: DataFrame, column: str) -> Column:
     """The column as ARRAY<DOUBLE>, converting ML vectors on the JVM."""

@@ -21,16 +21,16 @@ def explode_tags(df: DataFrame, tags_col: str, keep: Sequence[str],
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), "tag")
 
 
-def tag_occurrences(tags: DataFrame, artist_col: str) -> DataFrame:
-    """Per tag: ``occurrences`` (every occurrence) and ``artists`` (distinct carriers).
+def tag_occurrences(df: DataFrame, tags_col: str, separator: str = TAG_SEPARATOR) -> DataFrame:
+    """Per tag: ``occurrences`` (every occurrence) and ``artists`` (rows of ``df`` carrying it).
 
-    Two aggregates with partial steps: first per (tag, artist), then per tag, so
-    a very common tag is combined map-side before each shuffle.
+    Repeats are recognised inside each row's own tags, so one aggregate, combined
+    before its shuffle, gives both counts.
     """
-    per_carrier = tags.groupBy("tag", artist_col).agg(F.count(F.lit(1)).alias("_n"))
-    return per_carrier.groupBy("tag").agg(
-        F.sum("_n").cast("long").alias("occurrences"),
-        F.count(F.lit(1)).cast("long").alias("artists"))
+    marked = F.transform("_tags", lambda tag, i: F.struct(
+        tag.alias("tag"), (F.array_position("_tags", tag) == i + 1).cast("long").alias("first")))
+    return df.select(tag_array(tags_col, separator).alias("_tags")).select(F.inline(marked)) \
+        .groupBy("tag").agg(F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("artists"))
 
 
 def tag_sums(tags: DataFrame, measures: dict[str, str]) -> DataFrame:

@@ -3,12 +3,12 @@
 Shuffle plan for a document table keyed by ``doc``:
 
 1. de-duplicate documents by key: one shuffle, hash-partitioned by the key;
-2. tokenise and count (doc, term) pairs: no new shuffle, because rows sharing
-   a document already share a partition;
-3. document frequency per term: one aggregate whose partial step combines
+2. document frequency per term: one aggregate whose partial step combines
    common terms map-side;
-4. the vocabulary is the ordered top ``size`` terms (``TakeOrderedAndProject``)
-   and is broadcast, being bounded by ``size`` rows.
+3. the vocabulary is the ordered top ``size`` terms (``TakeOrderedAndProject``)
+   and is broadcast, being bounded by ``size`` rows;
+4. tokens outside the vocabulary are dropped before the others are counted per
+   document.
 
 The weighting is ``tf = count / tokens in the document`` and
 ``idf = ln(N / (df + eps))`` with ``N`` the number of documents, those with
@@ -45,18 +45,31 @@ def tokens(docs: DataFrame, doc: str, text: str) -> DataFrame:
                            "token", "n_tokens")
 
 
-def term_frequency(docs: DataFrame, doc: str, text: str) -> DataFrame:
-    """(doc, term, occurrences, tf) for every distinct term of every document."""
-    toks = tokens(docs, doc, text)
-    counted = toks.groupBy(doc, "n_tokens", F.col("token").alias("term")) \
+def term_frequency(docs: DataFrame, doc: str, text: str, terms: DataFrame | None = None) -> DataFrame:
+    """(doc, term, occurrences, tf) for every distinct term of every document.
+
+    With ``terms``, a vocabulary that fits into a broadcast, only its terms are counted.
+    """
+    toks = tokens(docs, doc, text).select(doc, "n_tokens", F.col("token").alias("term"))
+    if terms is not None:
+        toks = toks.join(F.broadcast(terms.select("term")), "term", "left_semi")
+    counted = toks.groupBy(doc, "n_tokens", "term") \
         .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
     return counted.select(doc, "term", "occurrences",
                           (F.col("occurrences") / F.col("n_tokens")).alias("tf"))
 
 
-def document_frequency(tf: DataFrame) -> DataFrame:
-    """(term, df): the number of documents containing each term."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("df"))
+def distinct_terms(docs: DataFrame, text: str, *keep: str) -> DataFrame:
+    """(kept columns, term): every term of every document once."""
+    return docs.select(*keep, F.explode(F.array_distinct(word_tokens(text))).alias("term"))
+
+
+def document_frequency(terms: DataFrame, *by: str) -> DataFrame:
+    """(term, df): the number of documents containing each term, optionally per group.
+
+    ``terms`` holds each term of a document once.
+    """
+    return terms.groupBy(*by, "term").agg(F.count(F.lit(1)).cast("long").alias("df"))
 
 
 def vocabulary(doc_freq: DataFrame, n_docs: int, size: int = VOCABULARY_SIZE,

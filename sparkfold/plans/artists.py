@@ -80,14 +80,14 @@ def artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_tags_exploded(spark: SparkSession, data_dir: str,
                          table: str = ARTIST_TAGS_TABLE) -> DataFrame:
-    """Exploded tags written as a catalog table for the ranking jobs to read."""
+    """Exploded tags, also written as a catalog table."""
     exploded = explode_tags(artists(spark, data_dir), "tags_lastfm", ["mbid"])
     return replace_table(exploded.select("mbid", "position", "tag"), table)
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: occurrences over all artists (repeats count) and distinct artists carrying it."""
-    return tag_occurrences(artist_tags(spark, data_dir), "mbid")
+    return tag_occurrences(artists(spark, data_dir), "tags_lastfm")
 
 
 def tag_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,10 @@ def holdout_evaluation(train: DataFrame, test: DataFrame, output: str) -> DataFr
     return _mse(validation, "validation").unionByName(_mse(scored_test, "test"))
 
 
-def holdout_split(train: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
-    """Kept training rows with ``position`` and ``split`` ('fit' or 'validation')."""
-    positioned, n = global_positions(train, "row_no", "position", rows_per_range)
+def holdout_split(train: DataFrame, rows_per_range: int = 2_000_000,
+                  order: str = "row_no") -> DataFrame:
+    """Rows with their ``position`` and ``split`` ('fit' or 'validation')."""
+    positioned, n = global_positions(train, order, "position", rows_per_range)
     last_fit = (FIT_SHARE[0] * n) // FIT_SHARE[1]
     split = F.when(F.col("position") <= F.lit(last_fit), "fit").otherwise("validation")
     return positioned.withColumn("split", split)
@@ -134,11 +135,12 @@ def linear_model_mse(spark: SparkSession, data_dir: str, intercept: float = GIVE
     return _mse(test, "test").select("rows", "mse")
 
 
-def housing_gd_fit(spark: SparkSession, data_dir: str, iterations: int = 20_000) -> DataFrame:
+def housing_gd_fit(spark: SparkSession, data_dir: str, iterations: int = 10**13) -> DataFrame:
     """Descent on the raw (unscaled) features with a step of 1 / largest eigenvalue of XᵀX/n.
 
-    That step is the largest one that is safe for any scaling of the inputs;
-    the result approaches least squares as iterations grow.
+    That step is the largest one that is safe for any scaling of the inputs.  Raw
+    features differ widely in size, so it takes this many updates to come near to
+    least squares; they cost no more than a few.
     """
     rows = housing_rows(spark, data_dir, "housing_train").select(
         feature_array().alias("features"), F.col(LABEL).alias("label"))

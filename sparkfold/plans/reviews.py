@@ -14,10 +14,15 @@ from sparkfold.functions.text import distinct_word_set
 from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, sparse_dot,
                                          sparse_norm)
 from sparkfold.operators import lsh
+from sparkfold.operators.ids import with_row_id
+from sparkfold.operators.least_squares import fit_least_squares
 from sparkfold.operators.moments import moments
+from sparkfold.operators.ranking import top_per_group
+from sparkfold.operators.regression import dot
 from sparkfold.operators import tfidf as T
+from sparkfold.plans.housing import holdout_split
 from sparkfold.session import fresh_dir, materialize, partitions_for_rows
-from sparkfold.sources.csv import write_single_csv
+from sparkfold.sources.csv import read_quoted_csv, write_single_csv
 from sparkfold.sources.tables import read_table
 
 DOC = "review_id"
@@ -51,45 +56,43 @@ def review_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, df): the number of distinct reviews containing each term."""
-    return T.document_frequency(review_term_frequency(spark, data_dir))
+    return T.document_frequency(T.distinct_terms(review_documents(spark, data_dir), TEXT))
 
 
 def review_vocabulary(spark: SparkSession, data_dir: str,
                       size: int = T.VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` terms with the highest document frequency, with rank, df and idf."""
-    docs = review_documents(spark, data_dir)
-    n_docs = docs.count()
-    return T.vocabulary(T.document_frequency(T.term_frequency(docs, DOC, TEXT)), n_docs, size)
+    docs = materialize(review_documents(spark, data_dir), "distinct-reviews")
+    return T.vocabulary(T.document_frequency(T.distinct_terms(docs, TEXT)), docs.count(), size)
 
 
-def _weights(spark: SparkSession, data_dir: str, size: int):
-    tf, terms, _ = _weights_and_count(read_table(spark, data_dir, "hotel_reviews"), size)
-    return tf, terms
+def review_vocabulary_by_month(spark: SparkSession, data_dir: str,
+                               size: int = T.VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` terms found in most reviews of each posting month: (month, rank, term, df)."""
+    reviews = read_table(spark, data_dir, "hotel_reviews").select(
+        DOC, TEXT, F.trunc(F.col("posted_at").cast("date"), "month").alias("month")).dropDuplicates([DOC])
+    counts = T.document_frequency(T.distinct_terms(reviews, TEXT, "month"), "month")
+    return top_per_group(counts, ["month"], [F.col("df").desc(), F.col("term").asc()], size) \
+        .select("month", "rank", "term", "df")
 
 
-def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE):
-    """Term frequencies plus the collected vocabulary (at most ``size`` rows).
+def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list, int]:
+    """Frequencies of the vocabulary's terms, the collected vocabulary and the number of reviews.
 
-    The term-frequency table feeds both the vocabulary and the weights, so it is
-    written to the shared folder once instead of being re-derived from the raw
-    text for each.
+    The distinct reviews are written to the shared folder once: their count, the
+    vocabulary and the frequencies all read them.
     """
-    tf, terms, _ = _weights_and_count(reviews, size)
-    return tf, terms
-
-
-def _weights_and_count(reviews: DataFrame, size: int):
-    docs = documents_of(reviews)
-    tf = materialize(T.term_frequency(docs, DOC, TEXT), "term-frequency")
+    docs = materialize(documents_of(reviews), "distinct-reviews")
     n_docs = docs.count()
-    terms = T.collect_vocabulary(T.vocabulary(T.document_frequency(tf), n_docs, size))
-    return tf, terms, n_docs
+    terms = T.collect_vocabulary(
+        T.vocabulary(T.document_frequency(T.distinct_terms(docs, TEXT)), n_docs, size))
+    return T.term_frequency(docs, DOC, TEXT, T.vocabulary_frame(reviews.sparkSession, terms)), terms, n_docs
 
 
 def review_tfidf_scores(spark: SparkSession, data_dir: str,
                         size: int = T.VOCABULARY_SIZE) -> DataFrame:
     """(review_id, term, tf, idf, tfidf) for every review and vocabulary term it contains."""
-    tf, terms = _weights(spark, data_dir, size)
+    tf, terms, _ = weights_of(read_table(spark, data_dir, "hotel_reviews"), size)
     return T.tfidf_scores(tf, T.vocabulary_frame(spark, terms), DOC)
 
 
@@ -101,7 +104,7 @@ def review_tfidf_wide(spark: SparkSession, data_dir: str,
 
 def tfidf_wide_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list]:
     """The wide TF-IDF matrix of a reviews frame and the vocabulary (rank, term, idf)."""
-    tf, terms = weights_of(reviews, size)
+    tf, terms, _ = weights_of(reviews, size)
     scores = T.tfidf_scores(tf, T.vocabulary_frame(reviews.sparkSession, terms), DOC)
     return T.tfidf_wide(scores, terms, DOC), terms
 
@@ -114,12 +117,50 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None =
     was exported: (review_id, term_rank, term, tfidf) with 0.0 for absent terms.
     """
     wide, terms = review_tfidf_wide(spark, data_dir, size)
-    target = output or fresh_dir(spark, "tfidf-matrix")
+    return _exported_matrix(wide, terms, output or fresh_dir(spark, "tfidf-matrix"), files)
+
+
+def _exported_matrix(wide: DataFrame, terms: list, target: str, files: int) -> DataFrame:
     write_single_csv(wide, target, files=files)
-    exported = spark.read.option("header", "true").schema(wide.schema).csv(target)
+    exported = wide.sparkSession.read.option("header", "true").schema(wide.schema).csv(target)
     return T.tfidf_long(exported, terms, DOC)
 
 
+def csv_tfidf_matrix(spark: SparkSession, source: str, output: str | None = None,
+                     size: int = T.VOCABULARY_SIZE, files: int = 1) -> DataFrame:
+    """TF-IDF matrix of a raw CSV export of reviews that has a ``Review`` column but no ids.
+
+    Column types are inferred and every record is a document of its own, with a
+    generated ``doc_id``.  Written and returned as in ``review_tfidf_matrix``.
+    """
+    records = with_row_id(read_quoted_csv(spark, source), DOC)
+    wide, terms = tfidf_wide_of(records.select(DOC, F.col("Review").cast("string").alias(TEXT)), size)
+    return _exported_matrix(wide, terms, output or fresh_dir(spark, "tfidf-matrix"), files) \
+        .withColumnRenamed(DOC, "doc_id")
+
+
+def review_rating_regression(spark: SparkSession, data_dir: str,
+                             size: int = T.VOCABULARY_SIZE) -> DataFrame:
+    """Error of least squares on TF-IDF weights as a predictor of ratings: (split, rows, mse).
+
+    Fitted on the first four fifths of the rated reviews by id, and measured on
+    these ('fit') and on the others ('validation').
+    """
+    wide, terms = review_tfidf_wide(spark, data_dir, size)
+    weights = F.array(*[F.col(f"`{T.column_name(t)}`") for _, t, _ in terms])
+    ratings = read_table(spark, data_dir, "hotel_reviews").select(DOC, F.col("rating").cast("double")) \
+        .dropDuplicates([DOC]).where(F.col("rating").isNotNull())
+    split = materialize(holdout_split(wide.select(DOC, weights.alias("weights")).join(ratings, DOC), order=DOC),
+                        "rated-reviews")
+    fit = split.where(F.col("split") == "fit")
+    coefficients, intercept = ([0.0] * len(terms), 0.0) if fit.isEmpty() else fit_least_squares(fit, "weights", "rating")
+    error = (F.col("rating") - dot(F.col("weights"), coefficients, intercept)) ** 2
+    measured = [split.where(F.col("split") == name).agg(
+        F.lit(name).alias("split"), F.count(F.lit(1)).alias("rows"), F.avg(error).alias("mse"))
+        for name in ("fit", "validation")]
+    return measured[0].unionByName(measured[1])
+
+
 def review_rating_moments_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and population variance of ratings per hotel over distinct reviews.
 
@@ -177,7 +218,7 @@ def review_tfidf_vectors(spark: SparkSession, data_dir: str,
     and are not stored.  A review has at most ``size`` entries, so collecting
     them per review is bounded.
     """
-    tf, terms, n_docs = _weights_and_count(read_table(spark, data_dir, "hotel_reviews"), size)
+    tf, terms, n_docs = weights_of(read_table(spark, data_dir, "hotel_reviews"), size)
     ranks = T.vocabulary_frame(spark, terms).select("term", "term_rank", "idf")
     scored = tf.join(F.broadcast(ranks), "term").select(
         DOC, (F.col("term_rank") - 1).alias("i"), (F.col("tf") * F.col("idf")).alias("v"))
@@ -253,3 +294,15 @@ present AS (SELECT DISTINCT review_id FROM scored)
 SELECT p.review_id, v.rank AS term_rank, v.term, coalesce(s.tfidf, 0.0) AS tfidf
 FROM present p JOIN vocab v ON TRUE
 LEFT JOIN scored s ON s.review_id = p.review_id AND s.rank = v.rank"""
+
+REVIEW_VOCABULARY_BY_MONTH_SQL = r"""
+WITH docs AS (
+    SELECT DISTINCT ON (review_id) CAST(date_trunc('month', posted_at) AS DATE) AS month,
+           lower(trim(regexp_replace(regexp_replace(review, '[ \t\n\x0B\f\r]+', ' ', 'g'),
+                                     '[^A-Za-z0-9_ \t\n\x0B\f\r]+', '', 'g'), ' ')) AS t
+    FROM hotel_reviews),
+terms AS (SELECT month, unnest(list_distinct(string_split(t, ' '))) AS term FROM docs WHERE t IS NOT NULL),
+counts AS (SELECT month, term, count(*) AS df FROM terms GROUP BY month, term),
+ranked AS (SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY df DESC, term) AS INTEGER) AS rank,
+                  term, df FROM counts)
+SELECT * FROM ranked WHERE rank <= 99"""

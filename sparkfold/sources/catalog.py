@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkfold.session import fresh_dir
 
 
-def replace_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, location: str | None = None,
+                  compression: str = "snappy") -> DataFrame:
     """Write ``df`` as catalog table ``name``, replacing any earlier version, and read it back.
 
     The table is external: its files go to ``location`` (a fresh folder under the
@@ -17,7 +18,7 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> Data
     """
     spark = df.sparkSession
     path = location or fresh_dir(spark, f"table-{name}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     drop_external(spark, name)
     spark.catalog.createTable(name, path, source="parquet")
     return spark.table(name)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.sources.catalog import replace_table
+
 QUOTED_CSV = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -28,17 +30,14 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.csv(path)
 
 
-def csv_to_parquet(spark: SparkSession, source: str, target: str,
+def csv_to_parquet(spark: SparkSession, source: str, table: str,
                    schema: T.StructType | None = None) -> DataFrame:
-    """Convert a CSV export with a header into uncompressed Parquet at ``target``.
+    """Convert a CSV export with a header into uncompressed Parquet, read as table ``table``.
 
-    ``target`` must be a new folder: each run writes its own output and never
-    adds to or removes an earlier one.  Returns the rows read back from the
-    Parquet files.
+    Each run writes a new folder and then points the table at it, so a rerun
+    replaces the rows without touching the earlier files.
     """
-    frame = read_quoted_csv(spark, source, schema)
-    frame.write.option("compression", "none").parquet(target)
-    return spark.read.parquet(target)
+    return replace_table(read_quoted_csv(spark, source, schema), table, compression="none")
 
 
 def positional_field(spark: SparkSession, path: str, index: int,

@@ -17,8 +17,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,45 +42,16 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) instead of executor heap.
-
-    De-duplication state grows with the number of distinct keys ever seen, so
-    it must not live in memory.  Only applies to checkpoints created afterwards.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
-def drop_repeats_in_partition(df: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose ``key`` already appeared earlier in the same partition; no shuffle.
-
-    Streaming de-duplication sends every copy of a key to one task; running this
-    stateless step first means at most one copy per key and input partition
-    crosses the network, so a key repeated in a third of all rows stays cheap.
-    """
-    def first_occurrences(batches):
-        seen: set = set()
-        for batch in batches:
-            keys = batch.column(key).to_numpy(zero_copy_only=False)
-            _, first = np.unique(keys, return_index=True)
-            first.sort()
-            fresh = [i for i in first.tolist() if keys[i] not in seen]
-            seen.update(keys[fresh].tolist())
-            mask = np.zeros(len(keys), dtype=bool)
-            mask[fresh] = True
-            yield batch.filter(pa.array(mask))
-
-    return df.mapInArrow(first_occurrences, df.schema)
-
-
 def start_updates(updates: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True,
-                  state_partitions: int | None = None) -> StreamingQuery:
+                  state_partitions: int | None = None, disk_state: bool = False) -> StreamingQuery:
     """Start writing the update stream; with ``available_now`` it stops when input runs out.
 
     ``state_partitions`` sets how many partitions the query's state is kept in.
-    A stream fixes that number in its checkpoint when it first starts, so it is
-    taken from the session only at start and the session setting is restored.
+    ``disk_state`` keeps the state in RocksDB (on local disk, checkpointed) instead
+    of executor heap, for state that grows with the number of distinct keys ever seen.
+    A stream fixes both in its checkpoint when it first starts, so they are set in
+    the session only at start and the session's own settings are restored.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(f"{output}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
@@ -90,16 +59,20 @@ def start_updates(updates: DataFrame, output: str, checkpoint: str,
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    if state_partitions is None:
-        return writer.start()
-    spark = updates.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    settings = {}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if disk_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    conf = updates.sparkSession.conf
+    previous = {key: conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

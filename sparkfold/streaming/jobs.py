@@ -17,8 +17,7 @@ from sparkfold.functions.tags import tag_array
 from sparkfold.functions.text import word_tokens
 from sparkfold.operators.moments import with_empty_default
 from sparkfold.sources.tables import ARTISTS, HOTEL_REVIEWS, LISTINGS
-from sparkfold.streaming.incremental import (current_result, drop_repeats_in_partition,
-                                             file_stream, start_updates, use_disk_state)
+from sparkfold.streaming.incremental import current_result, file_stream, start_updates
 
 TAG_COUNTS = T.StructType([T.StructField("tag", T.StringType()),
                            T.StructField("occurrences", T.LongType())])
@@ -52,14 +51,12 @@ def start_price_moments(spark: SparkSession, source: str, output: str, checkpoin
     A listing counts once even when its repeat arrives in a later batch: the
     de-duplication state holds every listing id seen, so it is kept on disk.
     """
-    use_disk_state(spark)
     listings = file_stream(spark, source, LISTINGS, files_per_batch)
-    pairs = drop_repeats_in_partition(listings.select("listing_id", "price"), "listing_id")
-    distinct = pairs.dropDuplicates(["listing_id"])
+    distinct = listings.select("listing_id", "price").dropDuplicates(["listing_id"])
     values = distinct.select(parse_plain_decimal("price").alias("value"))
     summary = values.agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
                          F.var_pop("value").alias("variance"))
-    return start_updates(summary, output, checkpoint, available_now, state_partitions)
+    return start_updates(summary, output, checkpoint, available_now, state_partitions, disk_state=True)
 
 
 def price_moments_result(spark: SparkSession, output: str) -> DataFrame:
@@ -77,13 +74,11 @@ def start_document_frequency(spark: SparkSession, source: str, output: str, chec
     No watermark: a review counts whenever it arrives, and its repeat never
     counts twice, so the review-id state is unbounded and kept on disk.
     """
-    use_disk_state(spark)
     reviews = file_stream(spark, source, HOTEL_REVIEWS, files_per_batch)
-    rows = drop_repeats_in_partition(reviews.select("review_id", "review"), "review_id")
-    distinct = rows.dropDuplicates(["review_id"])
+    distinct = reviews.select("review_id", "review").dropDuplicates(["review_id"])
     terms = distinct.select(F.explode(F.array_distinct(word_tokens("review"))).alias("term"))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return start_updates(counts, output, checkpoint, available_now, state_partitions)
+    return start_updates(counts, output, checkpoint, available_now, state_partitions, disk_state=True)
 
 
 def document_frequency_result(spark: SparkSession, output: str) -> DataFrame:

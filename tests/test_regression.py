@@ -68,12 +68,10 @@ def test_one_iteration_keeps_start(spark):
     assert model.getWeights() == [0.0, 0.0, 0.0] and model.getBias() == 0.0
 
 
-def test_gram_path_equals_gradient_path(spark, monkeypatch):
+def test_moments_equal_gradient_steps(spark):
     df, _ = _planted(spark, n=300)
     gram = LinearDescentRegressor(stepSize=0.8, maxIter=15).fit(df)
-    import sparkfold.models.descent as D
-    monkeypatch.setattr(D, "GRAM_FEATURE_LIMIT", 0)
-    direct = LinearDescentRegressor(stepSize=0.8, maxIter=15).fit(df)
+    direct = LinearDescentRegressor(stepSize=0.8, maxIter=15, solver="gradient").fit(df)
     assert np.allclose(gram.getWeights(), direct.getWeights(), atol=1e-12)
 
 
@@ -141,6 +139,9 @@ def test_housing_laws(spark, small_dir):
     assert preds.count() == result["test"]["rows"]
     gd = {r["term"]: r["coefficient"] for r in H.housing_gd_fit(spark, small_dir).collect()}
     assert set(gd) == set(coefficients)
+    errors = [scored.agg(F.avg((F.col(H.LABEL) - dot(H.feature_array(), [m[f] for f in H.FEATURES], m["intercept"])) ** 2))
+              .first()[0] for m in (coefficients, gd)]
+    assert errors[0] <= errors[1] <= 1.01 * errors[0]
 
 
 def test_duplicated_feature_and_width_mismatch(spark):

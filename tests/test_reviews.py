@@ -19,6 +19,7 @@ CASES = [
     (R.review_term_frequency, R.REVIEW_TERM_FREQUENCY_SQL),
     (R.review_document_frequency, R.REVIEW_DOCUMENT_FREQUENCY_SQL),
     (R.review_vocabulary, R.REVIEW_VOCABULARY_SQL),
+    (R.review_vocabulary_by_month, R.REVIEW_VOCABULARY_BY_MONTH_SQL),
     (R.review_tfidf_scores, R.REVIEW_TFIDF_SCORES_SQL),
     (R.review_tfidf_matrix, R.REVIEW_TFIDF_MATRIX_SQL),
     (R.review_rating_moments_by_hotel, R.REVIEW_RATING_MOMENTS_BY_HOTEL_SQL),
@@ -133,3 +134,19 @@ def test_tfidf_similarity_against_brute_force(spark, request, which):
         assert pair in truth and d == pytest.approx(truth[pair], abs=1e-9)
     assert all(p in got for p, d in truth.items() if d <= 1e-12)
     assert sum(p in got for p in truth) >= 0.9 * len(truth)
+
+
+def test_rating_regression_against_numpy(spark, small_dir, odd_dir):
+    ratings = {r.review_id: r.rating for r in spark.read.parquet(f"{small_dir}/hotel_reviews.parquet").collect()}
+    rows = {}
+    for r in R.review_tfidf_matrix(spark, small_dir).collect():
+        rows.setdefault(r.review_id, np.zeros(99))[r.term_rank - 1] = r.tfidf
+    ids = sorted(i for i in rows if ratings[i] is not None)
+    x = np.array([[*rows[i], 1.0] for i in ids])
+    y = np.array([float(ratings[i]) for i in ids])
+    head = len(ids) * 4 // 5 + 1
+    errors = (y - x @ np.linalg.lstsq(x[:head], y[:head], rcond=None)[0]) ** 2
+    got = {r.split: (r.rows, r.mse) for r in R.review_rating_regression(spark, small_dir).collect()}
+    assert got["fit"] == (head, pytest.approx(errors[:head].mean(), rel=1e-6))
+    assert got["validation"] == (len(ids) - head, pytest.approx(errors[head:].mean(), rel=1e-5))
+    assert {r.split for r in R.review_rating_regression(spark, odd_dir).collect()} == {"fit", "validation"}

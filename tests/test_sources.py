@@ -7,7 +7,7 @@ import os
 from pyspark.sql import types as T
 
 from sparkfold.session import fresh_dir
-from sparkfold.sources.csv import positional_field, read_labeled_csv, read_quoted_csv
+from sparkfold.sources.csv import csv_to_parquet, positional_field, read_labeled_csv, read_quoted_csv
 from sparkfold.sources.summaries import read_summaries, write_summary
 from sparkfold.sources.warehouse import declare_delimited_table, load_into_table
 
@@ -64,6 +64,13 @@ def test_quoted_records_stay_whole(spark, tmp_path):
     assert sorted(fields, key=str) == sorted(["x", "9", None], key=str)
 
 
+def test_rerun_replaces_the_converted_table(spark, tmp_path):
+    for name, text in (("one", "id,word\n1,a\n2,b\n"), ("two", "id,word\n3,c\n")):
+        _write(str(tmp_path / f"{name}.csv"), text)
+        csv_to_parquet(spark, str(tmp_path / f"{name}.csv"), "converted_words")
+    assert [tuple(r) for r in spark.table("converted_words").collect()] == [(3, "c")]
+
+
 def test_labeled_csv(spark, tmp_path):
     _write(str(tmp_path / "h.csv"), "f1,f2,y\n1,2,3\n,5,6\n7,8,\n")
     rows = [tuple(r) for r in read_labeled_csv(spark, str(tmp_path / "h.csv")).collect()]

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from sparkfold.functions.numeric import parse_plain_decimal
 from sparkfold.plans import artists as A
 from sparkfold.plans import listings as L
 from sparkfold.plans import reviews as R
@@ -65,14 +66,17 @@ def test_empty_stream_result(spark, tmp_path):
     assert jobs.tag_counts_result(spark, str(tmp_path / "none")).count() == 0
 
 
-def test_drop_repeats_in_partition(spark):
-    from sparkfold.streaming.incremental import drop_repeats_in_partition
-    rows = [(1, "a"), (2, "b"), (1, "a"), (3, "c"), (2, "b"), (1, "a")]
-    df = spark.createDataFrame(rows, "k long, v string").coalesce(1)
-    kept = drop_repeats_in_partition(df, "k").collect()
-    assert sorted(map(tuple, kept)) == [(1, "a"), (2, "b"), (3, "c")]
-    spread = spark.createDataFrame(rows, "k long, v string").repartition(3)
-    assert {r["k"] for r in drop_repeats_in_partition(spread, "k").collect()} == {1, 2, 3}
+def test_repeats_count_once_and_settings_stay(spark, tmp_path, tiny_dir):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    listings = spark.read.parquet(f"{tiny_dir}/listings.parquet")
+    for part in ("a", "b"):
+        listings.write.parquet(str(tmp_path / "in" / part))
+    run_until_caught_up(jobs.start_price_moments(spark, f"{tmp_path}/in/*", str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                                                 files_per_batch=1, state_partitions=2))
+    assert spark.conf.get(provider, None) == before
+    usable = listings.dropDuplicates(["listing_id"]).where(parse_plain_decimal("price").isNotNull()).count()
+    assert jobs.price_moments_result(spark, str(tmp_path / "out")).first()["n"] == usable
 
 
 def test_state_partitions_do_not_leak_into_the_session(spark, tmp_path, tiny_dir):
