@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sparkfold.llm.tagger import WINDOW, Tagger, character_classes, train_tagger
-from sparkfold.llm.texts import text_slices, whole_text
+from sparkfold.llm.texts import sample_texts, text_slices, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 STRIDE = 48
@@ -137,11 +137,10 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
 
 
 def fit_private_tagger(docs: DataFrame, *, max_texts: int = 300, text_col: str = "text") -> Tagger | None:
-    """Train on at most ``max_texts`` texts with a digit or at sign; None if the rules find nothing there."""
+    """Train on about ``max_texts`` texts with a digit or at sign; None if the rules find nothing there."""
     text = whole_text(text_col)
-    sample = docs.select(text.alias("text")).where(F.col("text").rlike(r"[0-9]{4}|[0-9]\.[0-9]|@")) \
-        .orderBy(F.xxhash64("text"), "text").limit(max_texts).collect()
-    windows, tags = training_windows([r.text for r in sample])
+    sample, _ = sample_texts(docs.select(text.alias("text")), max_texts, F.col("text").rlike(r"[0-9]{4}|[0-9]\.[0-9]|@"))
+    windows, tags = training_windows(sample)
     return train_tagger(windows, tags, tag_count=len(KINDS) + 1) if tags.any() else None
 
 

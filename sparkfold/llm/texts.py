@@ -24,6 +24,19 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def sample_texts(texts: DataFrame, size: int, only: Column, most: float = 1.0) -> tuple[list[str], int]:
+    """About ``size`` different texts of column ``text`` that meet ``only``, and the hash up to which they were taken.
+
+    The hash limit follows from the number of different texts, so only the sample
+    itself comes to the driver.  At most the share ``most`` of the texts is taken.
+    """
+    code = F.xxhash64("text")
+    different = texts.where(only).agg(F.approx_count_distinct(code)).first()[0]
+    last = min(int(min(most, size / max(different, 1)) * 2**64) - 2**63, 2**63 - 1)
+    rows = texts.where((code <= last) & only).groupBy(code.alias("hash")).agg(F.min("text").alias("text")).collect()
+    return [r.text for r in sorted(rows)], last
+
+
 def text_slices(batch: pa.Array, limit: int = SLICE_CHARS) -> Iterator[list[str]]:
     """The texts of an Arrow array in consecutive lists of about ``limit`` characters."""
     part: list[str] = []
