@@ -1,33 +1,41 @@
 """A byte model that mixes hashed-context predictions bit by bit.
 
 Three contexts predict every bit of a text: the last three bytes, the last five,
-and the current word so far.  Each context and half-byte hashes to a slot of a
-table, which holds the log-odds of the bits below it, counted over the whole
-training corpus.  A logistic mixer adds the predictions with weights gated by the
-position of the bit and by whether the word is known.  Inside a text, the weights
-of this sum and of the word's own prediction are refined after every byte.
+and the current word so far.  What followed each context is counted over the whole
+training corpus.  Every context met there has a slot of its own in a hash table,
+which grows with their number; a check value tells it from contexts never met.
+The slot leads to the log-odds of the next byte's bits.  A logistic mixer adds the
+predictions with weights gated by the position of the bit and by whether the word
+is known.  Inside a text, the weights of this sum and of the word's own prediction
+are refined after every byte.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
 CONTEXTS = 3
-SLOT_BITS = 20
-TABLE = 16 << SLOT_BITS  # cells of one context's table: 16 for each slot
+SHARDS = 256  # of one context's table, by the first byte of the hash
 END = 0xFF  # closes a text; no UTF-8 text holds it
 WORD_BYTES = 8  # of a longer word, the last ones are the context
 ORDERS = np.uint64(24), np.uint64(40)  # bits of the contexts of the last bytes
 SEGMENT = 512  # bytes of a text that share one run of refined weights
-BLOCK = 1 << 14
+BLOCK = 1 << 13
 SCALE = 8.0  # cells hold log-odds times this
 RATE = 0.003
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-# By high half-byte: where the slot of the low half-byte lies from that of the high one.
-_LOW_SLOTS = (np.arange(1, 17, dtype=np.uint64) * _ODD >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+_BYTE = np.uint64(0xFF)
+_HALF = np.uint64(0xFFFFFFFF)
+# By byte: how far the cells of the second to fourth bit of its high and of its low half
+# lie in the first, first and second eight cells, in bits.
+_SHIFTS = np.array([[[(2 | half >> 3) * 8, (4 | half >> 2) * 8, (half >> 1) * 8] for half in (value >> 4, value & 15)]
+                    for value in range(256)], np.uint64).transpose(1, 2, 0).copy()
+# By byte: -1 for each bit that is 0, else 0.
+_TURNED = -(np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1 ^ 1).astype(np.int8)
+# By half-byte: the bits of the smaller ones.
+_SMALLER = ((1 << np.arange(16)) - 1).astype(np.uint64)
 
 
 def flat_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -37,40 +45,70 @@ def flat_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum(lengths) - lengths + 8
 
 
-def context_slots(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Slots (contexts x 2 half-bytes x bytes) that predict the bytes at positions ``at`` from those before them."""
+def word_bits(data: np.ndarray) -> np.ndarray:
+    """By position: bits of the word up to there, with the gap before it."""
     gap = (data <= 32) | (data == END)
-    places = np.arange(len(data), dtype=np.int32)
-    since = places - np.maximum.accumulate(np.where(gap, places, np.int32(0)))
+    places = np.arange(len(data))
+    since = places - np.maximum.accumulate(np.where(gap, places, 0))
+    return (np.minimum(since + 1, WORD_BYTES) * 8).astype(np.uint8)
+
+
+def context_hashes(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes (contexts x bytes) of what stands before the positions ``at``; their last byte is 0."""
     # The eight bytes before each position from the ninth on, the last one highest.
-    before = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))
-    low = _LOW_SLOTS[data >> 4]
-    slots = np.empty((CONTEXTS, 2, len(at)), np.int32)
-    for start in range(0, len(at), BLOCK):  # small enough for the processor's cache
-        part = slice(start, start + BLOCK)
-        here = at[part]
-        last = before[here - 8]
-        word = np.minimum(since[here - 1] + 1, WORD_BYTES).astype(np.uint64) * np.uint64(8)
-        for k, bits in enumerate((*ORDERS, word)):
-            mixed = ((last >> (np.uint64(64) - bits)) + np.uint64(k + 1)) * _ODD
-            mixed ^= mixed >> np.uint64(29)
-            mixed *= _ODD
-            slots[k, 0, part] = mixed >> np.uint64(64 - SLOT_BITS)
-            np.bitwise_xor(slots[k, 0, part], low[here], out=slots[k, 1, part])
-    return slots
-
-
-def count_cells(texts: list[bytes], counts: np.ndarray) -> None:
-    """Add to ``counts`` (contexts x cells) which half-byte followed in each slot."""
-    data, starts = flat_texts(texts)
-    real = _text_bytes(data, starts)
-    slots = context_slots(data, real)
-    slots <<= 4
-    slots[:, 0] |= data[real] >> 4
-    slots[:, 1] |= data[real] & 15
-    for k in range(CONTEXTS):
-        for half in range(2):
-            np.add.at(counts[k], slots[k, half].astype(np.intp), counts.dtype.type(1))
+    last = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))[at - 8]
+    hashes = np.empty((CONTEXTS, len(at)), np.uint64)
+    for mixed, bits in zip(hashes, (*ORDERS, words[at - 1].astype(np.uint64))):
+        np.right_shift(last, np.uint64(64) - bits, out=mixed)
+        mixed += np.uint64(1)
+        mixed *= _ODD
+        mixed ^= mixed >> np.uint64(29)
+        mixed *= _ODD
+        mixed &= ~_BYTE
+    return hashes
+
+
+def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, each with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")  # merges sorted runs
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+class FollowerCounts:
+    """How often each byte followed each context.
+
+    A key is the hash of the context with the byte in its last place.  Every
+    context has sorted runs of keys and counts, each run at least twice as long as the next.
+    """
+
+    def __init__(self) -> None:
+        self.runs: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(CONTEXTS)]
+
+    def __len__(self) -> int:
+        return sum(len(keys) for runs in self.runs for keys, _ in runs)
+
+    def add(self, texts: list[bytes]) -> None:
+        data, starts = flat_texts(texts)
+        at = _text_bytes(data, starts)
+        for runs, keys in zip(self.runs, context_hashes(data, word_bits(data), at)):
+            keys |= data[at]
+            keys.sort()
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            runs.append((keys[first], np.diff(first, append=len(keys))))
+            while len(runs) > 1 and len(runs[-2][0]) < 2 * len(runs[-1][0]):
+                runs[-2:] = [added_up(*map(np.concatenate, zip(*runs[-2:])))]
+
+    def shards(self):
+        """(shard, keys, counts) of all that was counted, numbered through all contexts."""
+        for k, runs in enumerate(self.runs):
+            if runs:
+                keys, counts = added_up(*map(np.concatenate, zip(*runs)))
+                cuts = np.searchsorted(keys, np.arange(SHARDS, dtype=np.uint64) << np.uint64(56)).tolist()
+                for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
+                    if a < b:
+                        yield k * SHARDS + shard, keys[a:b], counts[a:b]
 
 
 def _text_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -95,37 +133,121 @@ def cell_odds(counts: np.ndarray) -> np.ndarray:
     return cells
 
 
+def shard_table(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots and cells of one shard from its sorted keys.
+
+    A used slot holds 16 bits of the hash as check value, 16 bits for the high
+    half-bytes that followed the context, and 32 for the place of its cells: those
+    of the high half-byte, then for each one met those of the low half-byte.  A
+    context lies in the first free slot from its hash's place on.  Half of the slots,
+    and the last one, stay empty.
+    """
+    halves = keys >> np.uint64(4)
+    new = np.append(True, halves[1:] != halves[:-1])
+    low = np.zeros((np.count_nonzero(new), 16), np.int64)
+    low[np.cumsum(new) - 1, keys & np.uint64(15)] = counts
+    halves = halves[new]
+    hashes = halves >> np.uint64(4) << np.uint64(8)
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    first, owner = np.flatnonzero(new), np.cumsum(new) - 1
+    high = np.zeros((len(first), 16), np.int64)
+    high[owner, halves & np.uint64(15)] = low.sum(axis=1)
+    number = np.arange(len(first))
+    cells = np.empty((len(low) + len(high), 16), np.int8)
+    cells[first + number] = cell_odds(high)
+    cells[np.arange(len(low)) + owner + 1] = cell_odds(low)
+
+    met = np.bitwise_or.reduceat(np.uint64(1) << (halves & np.uint64(15)), first)
+    hashes = hashes[new]
+    place = slot_places(hashes, np.uint64(2 * len(hashes))).astype(np.int64)
+    place = number + np.maximum.accumulate(place - number)
+    slots = np.zeros(max(2 * len(hashes), place[-1] + 1) + 1, np.uint64)
+    slots[place] = check_values(hashes) << np.uint64(48) | met << np.uint64(32) | (first + number).astype(np.uint64)
+    return slots, cells
+
+
+def slot_places(hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Where the search for a context starts among ``size`` slots of its shard; in the order of the hashes."""
+    return (hashes >> np.uint64(24) & _HALF) * size >> np.uint64(32)
+
+
+def check_values(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(8) & np.uint64(0xFFFF)
+
+
 @dataclass
 class ContextMixer:
-    """The cells of all contexts (contexts x cells) and the weights for unknown and known words (2 x contexts * 8)."""
+    """The tables of all shards and the weights for unknown and known words (2 x contexts * 8).
 
+    ``shards`` holds by shard the number of places, its first slot and its first
+    cells.  The first cells of all are those of unknown contexts and hold 0.
+    """
+
+    shards: np.ndarray
+    slots: np.ndarray
     cells: np.ndarray
     weights: np.ndarray
 
-    @cached_property
-    def paths(self) -> np.ndarray:
-        """By context, slot and half-byte: the log-odds of its four bits, turned towards them, as one number."""
-        slots = self.cells.reshape(-1, 16)
-        paths = np.empty((len(slots), 16, 4), np.int8)
-        for value in range(16):
-            for bit in range(4):
-                odds = slots[:, (value | 16) >> (4 - bit)]
-                paths[:, value, bit] = odds if value >> (3 - bit) & 1 else -odds
-        return paths.view(np.uint32).reshape(CONTEXTS, -1)
+    @classmethod
+    def of_sizes(cls, sizes: dict[int, tuple[int, int, int]]) -> ContextMixer:
+        """Empty tables for shards with so many contexts, slots and cells."""
+        shards = np.zeros((3, CONTEXTS * SHARDS), np.uint64)
+        slots, cells = 1, 1  # the first slot is that of shards without contexts
+        for shard, (contexts, more_slots, more_cells) in sizes.items():
+            shards[:, shard] = 2 * contexts, slots, cells
+            slots, cells = slots + more_slots, cells + more_cells
+        return cls(shards, np.zeros(slots, np.uint64), np.zeros((cells, 16), np.int8), np.full((2, 8 * CONTEXTS), 1 / CONTEXTS))
+
+    def put(self, shard: int, slots: np.ndarray, cells: np.ndarray) -> None:
+        _, slot, cell = self.shards[:, shard].tolist()
+        self.slots[slot:slot + len(slots)] = slots
+        self.cells[cell:cell + len(cells)] = cells
 
-    def __getstate__(self) -> dict:
-        return {"cells": self.cells, "weights": self.weights}
+    def places(self, k: int, hashes: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the cells of the high and the low half-byte lie for each context."""
+        shard = (hashes >> np.uint64(56)).view(np.int64) + k * SHARDS
+        size, slot, cell = (column.take(shard) for column in self.shards)
+        slot += slot_places(hashes, size)
+        slot = slot.view(np.int64)
+        found = self.slots.take(slot)
+        check = check_values(hashes)
+        others = np.flatnonzero((found >> np.uint64(48) != check) & (found != 0))
+        while len(others):
+            slot[others] += 1
+            found[others] = there = self.slots.take(slot[others])
+            others = others[(there >> np.uint64(48) != check[others]) & (there != 0)]
+        cell += found & _HALF
+        cell *= found != 0
+        met = found >> np.uint64(32)
+        below = cell + np.uint64(1)
+        below += np.bitwise_count(met & _SMALLER.take(high))
+        below *= met >> high & np.uint64(1)
+        return cell.view(np.int64), below.view(np.int64)
 
     def inputs(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-odds (bytes x contexts * 8) of the bits of the bytes at positions ``at``: positive ones speak for them."""
-        slots = context_slots(data, at)
-        slots <<= 4
-        slots[:, 0] |= data[at] >> 4
-        slots[:, 1] |= data[at] & 15
-        odds = np.empty((len(at), CONTEXTS, 2), np.uint32)
-        for k in range(CONTEXTS):
-            for half in range(2):
-                odds[:, k, half] = self.paths[k].take(slots[k, half])
+        words, cells = word_bits(data), self.cells.view("<u8").ravel()
+        odds = np.empty((len(at), CONTEXTS), "<u8")
+        for start in range(0, len(at), BLOCK):  # small enough for the processor's cache
+            here, part = at[start:start + BLOCK], odds[start:start + BLOCK]
+            value = data[here].astype(np.int64)
+            shifts = _SHIFTS.take(value, axis=2)
+            high = (value >> 4).view(np.uint64)
+            for k, hashes in enumerate(context_hashes(data, words, here)):
+                path = np.zeros(len(here), np.uint64)
+                for half, place in enumerate(self.places(k, hashes, high)):
+                    place *= 2
+                    first = cells.take(place)
+                    place += 1
+                    bits = first >> np.uint64(8), first >> shifts[half, 0], first >> shifts[half, 1], cells.take(place) >> shifts[half, 2]
+                    for bit, cell in enumerate(bits):
+                        cell &= _BYTE
+                        cell <<= np.uint64(32 * half + 8 * bit)
+                        path |= cell
+                part[:, k] = path
+            signed, turned = part.view(np.int8).reshape(-1, CONTEXTS, 8), _TURNED.take(value, axis=0)[:, None]
+            signed ^= turned
+            signed -= turned
         return odds.view(np.int8).reshape(len(at), CONTEXTS * 8)
 
     def fit(self, texts: list[bytes], rounds: int = 12) -> None:
