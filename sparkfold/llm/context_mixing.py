@@ -68,6 +68,12 @@ def context_hashes(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.nd
     return hashes
 
 
+def different_contexts(texts: list[bytes]) -> np.ndarray:
+    """The hashes of all contexts in the texts."""
+    data, starts = flat_texts(texts)
+    return np.unique(context_hashes(data, word_bits(data), _text_bytes(data, starts)))
+
+
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in order, each with the sum of its counts."""
     order = np.argsort(keys, kind="stable")  # merges sorted runs
@@ -142,6 +148,8 @@ def shard_table(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     context lies in the first free slot from its hash's place on.  Half of the slots,
     and the last one, stay empty.
     """
+    if not len(keys):
+        return np.zeros(1, np.uint64), np.zeros((0, 16), np.int8)
     halves = keys >> np.uint64(4)
     new = np.append(True, halves[1:] != halves[:-1])
     low = np.zeros((np.count_nonzero(new), 16), np.int64)
