@@ -6,8 +6,8 @@ training corpus.  Every context met there has a slot of its own in a hash table,
 which grows with their number; a check value tells it from contexts never met.
 The slot leads to the log-odds of the next byte's bits.  A logistic mixer adds the
 predictions with weights gated by the position of the bit and by whether the word
-is known.  Inside a text, the weights of this sum and of the word's own prediction
-are refined after every byte.
+is known.  From a text's first byte to its end, the weights of this sum and of the
+word's own prediction are refined after every byte.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 CONTEXTS = 3
 SHARDS = 256  # of one context's table, by the first byte of the hash
 END = 0xFF  # closes a text; no UTF-8 text holds it
 WORD_BYTES = 8  # of a longer word, the last ones are the context
 ORDERS = np.uint64(24), np.uint64(40)  # bits of the contexts of the last bytes
-SEGMENT = 512  # bytes of a text that share one run of refined weights
 BLOCK = 1 << 13
+MIXED_BYTES = 1 << 17  # of all texts, mixed at once; bounds the memory
 SCALE = 8.0  # cells hold log-odds times this
 RATE = 0.003
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -47,10 +48,12 @@ def flat_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def word_bits(data: np.ndarray) -> np.ndarray:
     """By position: bits of the word up to there, with the gap before it."""
-    gap = (data <= 32) | (data == END)
-    places = np.arange(len(data))
-    since = places - np.maximum.accumulate(np.where(gap, places, 0))
-    return (np.minimum(since + 1, WORD_BYTES) * 8).astype(np.uint8)
+    inside = ((data > 32) & (data != END)).view(np.uint8)
+    words, longer = np.full(len(data), 8, np.uint8), inside * np.uint8(8)
+    for length in range(1, WORD_BYTES):
+        words += longer
+        longer[length:] *= inside[:-length]
+    return words
 
 
 def context_hashes(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -183,6 +186,10 @@ def check_values(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(8) & np.uint64(0xFFFF)
 
 
+def _unpacked(packed: bytes, size: int) -> pa.Buffer:
+    return pa.decompress(packed, size, "zstd")
+
+
 @dataclass
 class ContextMixer:
     """The tables of all shards and the weights for unknown and known words (2 x contexts * 8).
@@ -206,6 +213,17 @@ class ContextMixer:
             slots, cells = slots + more_slots, cells + more_cells
         return cls(shards, np.zeros(slots, np.uint64), np.zeros((cells, 16), np.int8), np.full((2, 8 * CONTEXTS), 1 / CONTEXTS))
 
+    def __getstate__(self) -> dict:
+        """Packed, as every executor gets a copy on its disk."""
+        packed = {name: (pa.compress(table, "zstd", asbytes=True), table.nbytes)
+                  for name, table in (("slots", self.slots), ("cells", self.cells))}
+        return {"shards": self.shards, "weights": self.weights, **packed}
+
+    def __setstate__(self, state: dict) -> None:
+        self.shards, self.weights = state["shards"], state["weights"]
+        self.slots = np.frombuffer(_unpacked(*state["slots"]), np.uint64)
+        self.cells = np.frombuffer(_unpacked(*state["cells"]), np.int8).reshape(-1, 16)
+
     def put(self, shard: int, slots: np.ndarray, cells: np.ndarray) -> None:
         _, slot, cell = self.shards[:, shard].tolist()
         self.slots[slot:slot + len(slots)] = slots
@@ -232,9 +250,9 @@ class ContextMixer:
         below *= met >> high & np.uint64(1)
         return cell.view(np.int64), below.view(np.int64)
 
-    def inputs(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    def inputs(self, data: np.ndarray, at: np.ndarray, words: np.ndarray | None = None) -> np.ndarray:
         """Log-odds (bytes x contexts * 8) of the bits of the bytes at positions ``at``: positive ones speak for them."""
-        words, cells = word_bits(data), self.cells.view("<u8").ravel()
+        words, cells = word_bits(data) if words is None else words, self.cells.view("<u8").ravel()
         odds = np.empty((len(at), CONTEXTS), "<u8")
         for start in range(0, len(at), BLOCK):  # small enough for the processor's cache
             here, part = at[start:start + BLOCK], odds[start:start + BLOCK]
@@ -289,32 +307,53 @@ class ContextMixer:
 
     def log2_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """log2 of the probability of each text with its end."""
+        if not texts:
+            return np.zeros(0)
         data, starts = flat_texts(texts)
+        words = word_bits(data)
+        # The texts run side by side, the longest first.
         sizes = np.array([len(t) + 1 for t in texts])
-        # Texts are cut into segments that run side by side, the longest first.
-        parts = -(-sizes // SEGMENT)
-        text = np.repeat(np.arange(len(texts)), parts)
-        number = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
-        length = np.minimum(sizes[text] - number * SEGMENT, SEGMENT)
-        order = np.argsort(-length, kind="stable")
-        first = (starts[text] + number * SEGMENT)[order]
-        running = np.searchsorted(-length[order], -np.arange(SEGMENT), side="left")
-        # The bytes in the order in which the segments take them.
-        mixed = self.mixed(self.inputs(data, np.concatenate([first[:n] + step for step, n in enumerate(running)])))
-        own = np.zeros((2, len(first)), np.float32)
+        order = np.argsort(-sizes, kind="stable")
+        first = starts[order]
+        running = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
+        ends = np.cumsum(running)
+        own = np.zeros((2, 1, len(texts)), np.float32)
         own[0] = 1
-        total, at = np.zeros(len(first)), 0
-        for live in running[running > 0]:
-            both, word = mixed[:, :, at:at + live]
-            p = both * own[0, :live]
-            p += word * own[1, :live]
-            np.clip(p, -16, 16, out=p)
-            np.exp(-p, out=p)
-            p += 1  # one over the probability of the bit
-            total[:live] -= np.log2(p[:4].prod(axis=0)) + np.log2(p[4:].prod(axis=0))
-            np.subtract(1, 1 / p, out=p)
-            p *= np.float32(RATE)
-            own[0, :live] += (both * p).sum(axis=0)
-            own[1, :live] += (word * p).sum(axis=0)
-            at += live
-        return np.bincount(text[order], total, len(texts))
+        total, step = np.zeros(len(texts)), 0
+        while step < len(running):
+            stop = max(step + 1, int(np.searchsorted(ends, ends[step] + MIXED_BYTES)))
+            live = running[step:stop]
+            text = np.arange(live.sum()) - np.repeat(np.cumsum(live) - live, live)
+            against = self.mixed(self.inputs(data, first[text] + np.repeat(np.arange(step, stop), live), words))
+            np.negative(against, out=against)
+            inverse = refined(against, own, live.tolist())
+            logs = np.log2(inverse[:4].prod(axis=0)) + np.log2(inverse[4:].prod(axis=0))
+            total[:live[0]] -= np.bincount(text, logs)
+            step = stop
+        result = np.empty(len(texts))
+        result[order] = total
+        return result
+
+
+def refined(against: np.ndarray, own: np.ndarray, live: list[int]) -> np.ndarray:
+    """One over the probabilities of the bits (8 x bytes), refining the texts' weights ``own`` after each byte.
+
+    ``against`` holds both predictions (2 x 8 x bytes) as log-odds against the
+    bits: for each step one byte of each of the first ``live`` texts.
+    """
+    inverse = np.empty(against.shape[1:], np.float32)
+    rate, most, at = np.float32(RATE), np.float32(16), 0
+    for count in live:
+        x, p, weights = against[:, :, at:at + count], inverse[:, at:at + count], own[:, :, :count]
+        parts = x * weights
+        np.add(parts[0], parts[1], out=p)
+        np.minimum(p, most, out=p)
+        np.maximum(p, -most, out=p)
+        np.exp(p, out=p)
+        p += 1
+        wrong = rate / p
+        np.subtract(rate, wrong, out=wrong)
+        np.multiply(x, wrong, out=parts)
+        weights -= np.add.reduce(parts, axis=1, keepdims=True)
+        at += count
+    return inverse
