@@ -162,11 +162,17 @@ def simhash_groups(docs: DataFrame, *, width: int = 3, max_bits: int = 3) -> Dat
 
 
 def one_per_group(docs: DataFrame, *, width: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group, the smallest doc_id stays.
+    """The rows of ``docs`` without near-duplicates: of each group, the row with the smallest doc_id stays.
 
-    All columns are kept.  Repeated rows of one doc_id count as copies; rows
-    without a doc_id stay, as nothing names them.
+    All columns are kept.  Only texts decide what is a copy: rows that share a
+    doc_id but not their text are told apart by its hash.  Rows without a doc_id
+    stay, as nothing names them.
     """
-    kept = simhash_groups(docs, width=width, max_bits=max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns) \
+    named = docs.where("doc_id is not null").withColumn("_text_hash", F.xxhash64("text"))
+    prints = materialize(named.select("doc_id", "_text_hash", simhash("text", width).alias("fingerprint")).groupBy("fingerprint")
+                         .agg(F.min(F.struct("doc_id", "_text_hash")).alias("first")), "simhash-first")
+    roots = connected_components(near_links(prints.select("fingerprint", F.col("fingerprint").alias("item")), max_bits))
+    kept = prints.join(roots, prints["fingerprint"] == roots["node"], "left") \
+        .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.*")
+    return named.join(kept, ["doc_id", "_text_hash"], "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns) \
         .union(docs.where("doc_id is null"))

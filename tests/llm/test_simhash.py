@@ -76,5 +76,11 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3]
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    rows = [(1, "a b c d e f"), (1, "other words here now"), (2, "other words here now"), (3, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, simhash.one_per_group(docs).collect())) == rows[:2]
+
+
 def test_empty_table(spark):
     assert simhash.simhash_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
