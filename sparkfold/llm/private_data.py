@@ -3,9 +3,9 @@
 Plain rules find the usual notations.  A character tagger, trained on the spans
 that the rules find in a sample of the documents and on the same data in other
 notations, adds spans that the rules miss; each must pass a check of its kind.
-The tagger reads overlapping windows; every character takes its tag from the
-window in which it lies farthest from the edges, so spans are the same wherever
-the windows fall.
+The tagger reads overlapping windows.  Where two overlap, their scores are averaged,
+the more weight the farther a character lies from the window's edge; then one path
+of tags is chosen for all neighbouring windows, so no span is cut at a border.
 """
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ from sparkfold.llm.texts import sample_texts, text_slices, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 STRIDE = 48
-# Windows decoded at once inside a task.
+# Windows scored at once inside a task.
 WINDOWS_AT_ONCE = 2048
+# How much a window's score of each character counts; where two overlap, both add up to 1.
+_OVERLAP = WINDOW - STRIDE
+_RISING = (np.arange(1, _OVERLAP + 1, dtype=np.float32) / (_OVERLAP + 1))[:, None]
+_WEIGHTS = np.concatenate([_RISING, np.ones((STRIDE - _OVERLAP, 1), np.float32), 1 - _RISING])
 SPANS = "array<struct<kind:string,start:int,end:int,rule:boolean>>"
 Span = tuple[int, int, int]  # number of the kind, start, end in code points
 
@@ -144,6 +148,18 @@ def fit_private_tagger(docs: DataFrame, *, max_texts: int = 300, text_col: str =
     return train_tagger(windows, tags, tag_count=len(KINDS) + 1) if tags.any() else None
 
 
+def joined_scores(scores: np.ndarray) -> np.ndarray:
+    """Scores by character (characters x tags) from those of neighbouring windows (windows x time x tags)."""
+    count, _, tags = scores.shape
+    weighted = scores * _WEIGHTS
+    joined = np.zeros((count + 1, STRIDE, tags), scores.dtype)
+    joined[:-1] += weighted[:, :STRIDE]
+    joined[1:, :_OVERLAP] += weighted[:, STRIDE:]
+    joined[0, :_OVERLAP] = scores[0, :_OVERLAP]  # only one window reads the ends
+    joined[-1, :_OVERLAP] = scores[-1, STRIDE:]
+    return joined.reshape(-1, tags)[:count * STRIDE + _OVERLAP]
+
+
 class SpanFinder:
     """Finds all spans of texts: those of the rules, then those that the tagger adds."""
 
@@ -163,7 +179,7 @@ class SpanFinder:
         """Plausible spans by text.
 
         A span needs a digit or an at sign, so only windows with one, and their
-        neighbours, are decoded.
+        neighbours, are read.
         """
         margin = (WINDOW - STRIDE) // 2
         rows, windows = [], []
@@ -176,20 +192,29 @@ class SpanFinder:
                     if 0 <= k * STRIDE < len(text):
                         rows.append((row, k))
                         windows.append(padded[k * STRIDE:k * STRIDE + WINDOW])
+        if not rows:
+            return
+        scores = np.concatenate([self.tagger.scores(np.stack(windows[at:at + WINDOWS_AT_ONCE]).T).transpose(1, 0, 2)
+                                 for at in range(0, len(windows), WINDOWS_AT_ONCE)])
+        place = np.array(rows)
+        cuts = np.flatnonzero((np.diff(place[:, 0]) != 0) | (np.diff(place[:, 1]) != 1)) + 1
+        runs = []
+        for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+            row, k = rows[a]
+            start = k * STRIDE - margin
+            runs.append((row, max(start, 0), joined_scores(scores[a:b])[max(-start, 0):len(texts[row]) - start]))
         tags: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for at in range(0, len(windows), WINDOWS_AT_ONCE):
-            decoded = self.tagger.decode(np.stack(windows[at:at + WINDOWS_AT_ONCE]).T)[margin:margin + STRIDE].T
-            for (row, k), core in zip(rows[at:at + WINDOWS_AT_ONCE], decoded):
-                if core.any():
-                    tags.setdefault(row, []).append((k, core))
+        for (row, start, _), path in zip(runs, self.tagger.best_paths([run[2] for run in runs])):
+            if path.any():
+                tags.setdefault(row, []).append((start, path))
         for row, parts in tags.items():
             yield row, self._spans(texts[row], parts)
 
     @staticmethod
     def _spans(text: str, parts: list[tuple[int, np.ndarray]]) -> list[Span]:
-        """Runs of one tag over neighbouring windows, trimmed and checked."""
-        where = np.concatenate([np.arange(k * STRIDE, (k + 1) * STRIDE) for k, _ in parts])
-        tag = np.concatenate([core for _, core in parts])
+        """Runs of one tag, trimmed and checked."""
+        where = np.concatenate([np.arange(start, start + len(path)) for start, path in parts])
+        tag = np.concatenate([path for _, path in parts])
         cut = np.flatnonzero(np.append(True, (np.diff(where) != 1) | (np.diff(tag) != 0)))
         spans = []
         for a, b in zip(cut, np.append(cut[1:], len(tag))):

@@ -133,19 +133,26 @@ class Tagger:
                       *lstm_backward(x[::-1], self.recurrent_back, cache_back, d_states[::-1, :, units:]),
                       np.einsum("tbh,tbk->hk", states, slope), slope.sum(axis=(0, 1)), d_moves]
 
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The most likely tags (time x rows)."""
-        scores = self.scores(x)
-        best, steps = scores[0], []
-        for score in scores[1:]:
-            paths = best[:, :, None] + self.moves
-            steps.append(paths.argmax(axis=1))
-            best = paths.max(axis=1) + score
-        tags = [best.argmax(axis=1)]
-        rows = np.arange(x.shape[1])
-        for step in reversed(steps):
-            tags.append(step[rows, tags[-1]])
-        return np.stack(tags[::-1])
+    def best_paths(self, scores: list[np.ndarray]) -> list[np.ndarray]:
+        """The most likely tags of sequences of any length from their scores (time x tags)."""
+        lengths = np.array([len(s) for s in scores])
+        order = np.argsort(-lengths, kind="stable")
+        first = (np.cumsum(lengths) - lengths)[order]
+        flat = np.concatenate(scores)
+        # The sequences run side by side, the longest first.
+        live = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
+        best, steps = flat[first], []
+        for time, count in enumerate(live[1:].tolist(), 1):
+            paths = best[:count, :, None] + self.moves
+            steps.append(paths.argmax(axis=1).astype(np.uint8))
+            best[:count] = paths.max(axis=1) + flat[first[:count] + time]
+        tag, tags = best.argmax(axis=1), np.empty(len(flat), np.int64)
+        for time in range(len(live) - 1, -1, -1):
+            count = live[time]
+            tags[first[:count] + time] = tag[:count]
+            if time:
+                tag[:count] = steps[time - 1][np.arange(count), tag[:count]]
+        return np.split(tags, np.cumsum(lengths)[:-1])
 
 
 def train_tagger(windows: np.ndarray, tags: np.ndarray, *, tag_count: int, units: int = 12, steps: int = 300,

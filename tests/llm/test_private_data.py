@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from sparkfold.llm.private_data import (KINDS, fit_private_tagger, mask_private, passes_luhn, private_spans,
+from sparkfold.llm.private_data import (KINDS, SpanFinder, fit_private_tagger, mask_private, passes_luhn, private_spans,
                                         respelled, rule_spans)
 from sparkfold.llm.tagger import CLASSES, Tagger
 
@@ -82,6 +82,25 @@ def test_tagger_adds_other_notations(spark):
     assert sum(len(g) for g in got.values()) < 1.1 * len(held_out)
 
 
+class _EdgeBlind(Tagger):
+    """Knows an address only in windows that hold its at sign, and is undecided in others."""
+
+    def scores(self, x):
+        scores = np.zeros((*x.shape, len(KINDS) + 1), np.float32)
+        scores[:, :, 0] = x == 1
+        scores[:, :, 1] = np.where((x == 4).any(axis=0) & (x != 1), 1, 0)
+        return scores
+
+
+def test_spans_across_windows_stay_whole():
+    tagger = _EdgeBlind(*Tagger.fresh(2, len(KINDS) + 1).weights())
+    tagger.moves = np.eye(len(KINDS) + 1) * 2
+    address = "someone.with.a.rather.long.name @ example.com"
+    for left in range(100):
+        text = "!" * left + address + "!" * 90
+        assert SpanFinder(tagger).find([text, "", "1"])[0] == [(0, left, left + len(address), False)], left
+
+
 def test_masking_and_odd_texts(spark):
     texts = [None, "", "no data", "a.b@c.example.com, +1 (222) 555-1234!", "9" * 5000, "a" * 100_000 + "@", "@" * 3000]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
