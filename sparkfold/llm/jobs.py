@@ -9,6 +9,7 @@ from sparkfold.llm.fingerprints import edited_fingerprints
 from sparkfold.llm.packing import pack_documents
 from sparkfold.llm.pieces import decode_pieces, encode_pieces
 from sparkfold.llm.private_data import KINDS, fit_private_tagger, private_spans
+from sparkfold.llm.secret_ledger import secret_digests
 from sparkfold.llm.simhash import simhash_groups
 from sparkfold.llm.text_scores import score_texts
 from sparkfold.llm.texts import read_table, tokenizer_file, whole_text
@@ -92,3 +93,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, scanned through a new ledger."""
+    return secret_digests(read_table(spark, data_dir, "documents"))
