@@ -7,7 +7,7 @@ which grows with their number; a check value tells it from contexts never met.
 The slot leads to the log-odds of the next byte's bits.  A logistic mixer adds the
 predictions with weights gated by the position of the bit and by whether the word
 is known.  From a text's first byte to its end, the weights of this sum and of the
-word's own prediction are refined after every byte.
+word's own prediction are refined after every few bytes.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ END = 0xFF  # closes a text; no UTF-8 text holds it
 WORD_BYTES = 8  # of a longer word, the last ones are the context
 ORDERS = np.uint64(24), np.uint64(40)  # bits of the contexts of the last bytes
 BLOCK = 1 << 13
-MIXED_BYTES = 1 << 17  # of all texts, mixed at once; bounds the memory
+MIXED_BYTES = 1 << 18  # of all texts, mixed at once; bounds the memory
+SIDE_BY_SIDE = 128  # texts mixed at once
+STRIDE = 32  # bytes after which a text's weights are refined
+KEPT_BITS = 20  # of the number of predictions kept for reuse
 SCALE = 8.0  # cells hold log-odds times this
 RATE = 0.003
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -186,8 +189,8 @@ def check_values(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(8) & np.uint64(0xFFFF)
 
 
-def _unpacked(packed: bytes, size: int) -> pa.Buffer:
-    return pa.decompress(packed, size, "zstd")
+# Number, (contexts, slots, cells), and both tables compressed.
+PackedShard = tuple[int, tuple[int, int, int], bytes, bytes]
 
 
 @dataclass
@@ -202,6 +205,7 @@ class ContextMixer:
     slots: np.ndarray
     cells: np.ndarray
     weights: np.ndarray
+    kept: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def of_sizes(cls, sizes: dict[int, tuple[int, int, int]]) -> ContextMixer:
@@ -213,16 +217,16 @@ class ContextMixer:
             slots, cells = slots + more_slots, cells + more_cells
         return cls(shards, np.zeros(slots, np.uint64), np.zeros((cells, 16), np.int8), np.full((2, 8 * CONTEXTS), 1 / CONTEXTS))
 
-    def __getstate__(self) -> dict:
-        """Packed, as every executor gets a copy on its disk."""
-        packed = {name: (pa.compress(table, "zstd", asbytes=True), table.nbytes)
-                  for name, table in (("slots", self.slots), ("cells", self.cells))}
-        return {"shards": self.shards, "weights": self.weights, **packed}
-
-    def __setstate__(self, state: dict) -> None:
-        self.shards, self.weights = state["shards"], state["weights"]
-        self.slots = np.frombuffer(_unpacked(*state["slots"]), np.uint64)
-        self.cells = np.frombuffer(_unpacked(*state["cells"]), np.int8).reshape(-1, 16)
+    @classmethod
+    def unpacked(cls, shards: list[PackedShard], weights: np.ndarray | None = None) -> ContextMixer:
+        """The model of packed shards, with equal weights unless some are given."""
+        mixer = cls.of_sizes({shard: sizes for shard, sizes, _, _ in shards})
+        for shard, (_, slots, cells), packed_slots, packed_cells in shards:
+            mixer.put(shard, np.frombuffer(pa.decompress(packed_slots, slots * 8, "zstd"), "<u8"),
+                      np.frombuffer(pa.decompress(packed_cells, cells * 16, "zstd"), np.int8).reshape(-1, 16))
+        if weights is not None:
+            mixer.weights = weights
+        return mixer
 
     def put(self, shard: int, slots: np.ndarray, cells: np.ndarray) -> None:
         _, slot, cell = self.shards[:, shard].tolist()
@@ -292,68 +296,97 @@ class ContextMixer:
                 self.weights[gate, bit::8] = weights
 
     def mixed(self, odds: np.ndarray) -> np.ndarray:
-        """The gated sum and the word's own prediction (2 x 8 bits x bytes)."""
-        sums = np.zeros((2, 8, CONTEXTS * 8), np.float32)
+        """The gated sum and the word's own prediction for each bit (bytes x 16), as log-odds against it."""
+        sums = np.zeros((2, CONTEXTS * 8, 8), np.float32)
         for bit in range(8):
-            sums[:, bit, bit::8] = self.weights[:, bit::8] / SCALE
-        mixed = np.empty((2, 8, len(odds)), np.float32)
-        for start in range(0, len(odds), BLOCK):
-            x = odds[start:start + BLOCK].T.astype(np.float32, order="C")
-            word = x[-8:]
-            unknown, known = (sums.reshape(16, -1) @ x).reshape(2, 8, -1)
-            mixed[0, :, start:start + BLOCK] = np.where(word != 0, known, unknown)
-            mixed[1, :, start:start + BLOCK] = word / np.float32(SCALE)
-        return mixed
+            sums[:, bit::8, bit] = -self.weights[:, bit::8] / SCALE
+        x = odds.astype(np.float32)
+        word = x[:, -8:]
+        return np.concatenate([np.where(word != 0, x @ sums[1], x @ sums[0]), word / np.float32(-SCALE)], axis=1)
+
+    def predictions(self, data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """`mixed` for the bytes at the positions ``at``.
+
+        It depends on the byte and on the last five to eight before it.  Those met
+        lately are kept, as most of them come again soon.
+        """
+        if self.kept is None:
+            self.kept = np.zeros(1 << KEPT_BITS, np.uint64), np.zeros((1 << KEPT_BITS, 16), np.float32)
+        keys, values = self.kept
+        bits = np.maximum(words.take(at - 1), 40).astype(np.uint64)
+        window = np.ndarray(len(data) - 8, "<u8", data, strides=(1,)).take(at - 8)
+        window >>= np.uint64(64) - bits
+        window += bits << np.uint64(56)
+        window *= _ODD
+        window ^= window >> np.uint64(32)
+        window += data.take(at).astype(np.uint64) + np.uint64(1)
+        window *= _ODD
+        window ^= window >> np.uint64(29)
+        window *= _ODD
+        place = (window >> np.uint64(64 - KEPT_BITS)).view(np.int64)
+        result = values.take(place, axis=0)
+        new = np.flatnonzero(keys.take(place) != window)
+        if len(new):
+            different, first, which = np.unique(window[new], return_index=True, return_inverse=True)
+            found = self.mixed(self.inputs(data, at[new[first]], words))
+            result[new] = found.take(which, axis=0)
+            place = place[new[first]]  # in order, as the hashes are
+            last = np.flatnonzero(np.append(place[1:] != place[:-1], True))
+            keys[place[last]], values[place[last]] = different[last], found[last]
+        return result
 
     def log2_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """log2 of the probability of each text with its end."""
-        if not texts:
-            return np.zeros(0)
+        result = np.zeros(len(texts))
+        # Texts of about the same length run side by side, as many as fit the processor's cache.
+        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        for start in range(0, len(order), SIDE_BY_SIDE):
+            part = order[start:start + SIDE_BY_SIDE]
+            result[part] = self._side_by_side([texts[i] for i in part])
+        return result
+
+    def _side_by_side(self, texts: list[bytes]) -> np.ndarray:
+        """`log2_probabilities` of texts from the longest to the shortest, `STRIDE` bytes of each in a step."""
         data, starts = flat_texts(texts)
         words = word_bits(data)
-        # The texts run side by side, the longest first.
         sizes = np.array([len(t) + 1 for t in texts])
-        order = np.argsort(-sizes, kind="stable")
-        first = starts[order]
-        running = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
+        running = np.searchsorted(sizes // -STRIDE, -np.arange(-(-sizes[0] // STRIDE)), side="left")
         ends = np.cumsum(running)
-        own = np.zeros((2, 1, len(texts)), np.float32)
+        own = np.zeros((2, 1, len(texts), 1), np.float32)
         own[0] = 1
         total, step = np.zeros(len(texts)), 0
         while step < len(running):
-            stop = max(step + 1, int(np.searchsorted(ends, ends[step] + MIXED_BYTES)))
+            stop = max(step + 1, int(np.searchsorted(ends, ends[step] + MIXED_BYTES // STRIDE)))
             live = running[step:stop]
             text = np.arange(live.sum()) - np.repeat(np.cumsum(live) - live, live)
-            against = self.mixed(self.inputs(data, first[text] + np.repeat(np.arange(step, stop), live), words))
-            np.negative(against, out=against)
-            inverse = refined(against, own, live.tolist())
-            logs = np.log2(inverse[:4].prod(axis=0)) + np.log2(inverse[4:].prod(axis=0))
-            total[:live[0]] -= np.bincount(text, logs)
+            place = (np.repeat(np.arange(step, stop), live) * STRIDE)[:, None] + np.arange(STRIDE)
+            last = sizes[text, None] - 1
+            beyond = np.flatnonzero(place > last)
+            against = self.predictions(data, words, (np.minimum(place, last) + starts[text, None]).ravel())
+            against[beyond] = 0  # nothing is predicted after the end
+            at = 0
+            for count in live.tolist():
+                x = np.ascontiguousarray(against[at:at + count * STRIDE].T).reshape(2, 8, count, STRIDE)
+                total[:count] -= refined(x, own[:, :, :count])
+                at += count * STRIDE
+            total += 8 * np.bincount(text[beyond // STRIDE], minlength=len(texts))
             step = stop
-        result = np.empty(len(texts))
-        result[order] = total
-        return result
+        return total
 
 
-def refined(against: np.ndarray, own: np.ndarray, live: list[int]) -> np.ndarray:
-    """One over the probabilities of the bits (8 x bytes), refining the texts' weights ``own`` after each byte.
+def refined(against: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The information in bits of some bytes of each text, refining the texts' weights ``own`` after them.
 
-    ``against`` holds both predictions (2 x 8 x bytes) as log-odds against the
-    bits: for each step one byte of each of the first ``live`` texts.
+    ``against`` holds both predictions (2 x 8 bits x texts x bytes) as log-odds against the bits.
     """
-    inverse = np.empty(against.shape[1:], np.float32)
-    rate, most, at = np.float32(RATE), np.float32(16), 0
-    for count in live:
-        x, p, weights = against[:, :, at:at + count], inverse[:, at:at + count], own[:, :, :count]
-        parts = x * weights
-        np.add(parts[0], parts[1], out=p)
-        np.minimum(p, most, out=p)
-        np.maximum(p, -most, out=p)
-        np.exp(p, out=p)
-        p += 1
-        wrong = rate / p
-        np.subtract(rate, wrong, out=wrong)
-        np.multiply(x, wrong, out=parts)
-        weights -= np.add.reduce(parts, axis=1, keepdims=True)
-        at += count
-    return inverse
+    parts, rate = against * own, np.float32(RATE)
+    inverse = parts[0]
+    inverse += parts[1]
+    np.clip(inverse, -16, 16, out=inverse)
+    np.exp(inverse, out=inverse)
+    inverse += 1  # one over the probability
+    bits = np.log2(inverse[:4].prod(axis=0)) + np.log2(inverse[4:].prod(axis=0))
+    np.divide(-rate, inverse, out=inverse)
+    inverse += rate
+    own -= np.multiply(against, inverse, out=parts).sum(axis=1, keepdims=True).sum(axis=3, keepdims=True)
+    return bits.sum(axis=1, dtype=float)
