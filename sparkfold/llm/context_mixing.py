@@ -156,6 +156,15 @@ def shard_table(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     if not len(keys):
         return np.zeros(1, np.uint64), np.zeros((0, 16), np.int8)
+    contexts = keys >> np.uint64(8)
+    start = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+    # Contexts followed by one byte only, as often, share their cells; most contexts are such.
+    single = np.flatnonzero(np.diff(start, append=len(keys)) == 1)
+    _, sample, alike = np.unique(counts[start[single]] << 8 | (keys[start[single]] & _BYTE).astype(np.int64), return_index=True, return_inverse=True)
+    own = np.ones(len(start), bool)
+    own[single] = False
+    own[single[sample]] = True
+
     halves = keys >> np.uint64(4)
     new = np.append(True, halves[1:] != halves[:-1])
     low = np.zeros((np.count_nonzero(new), 16), np.int64)
@@ -167,16 +176,20 @@ def shard_table(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     high = np.zeros((len(first), 16), np.int64)
     high[owner, halves & np.uint64(15)] = low.sum(axis=1)
     number = np.arange(len(first))
-    cells = np.empty((len(low) + len(high), 16), np.int8)
-    cells[first + number] = cell_odds(high)
-    cells[np.arange(len(low)) + owner + 1] = cell_odds(low)
+    size = np.where(own, np.diff(first, append=len(low)) + 1, 0)
+    begin = np.cumsum(size) - size
+    begin[single] = begin[single[sample]][alike]
+    cells = np.empty((size.sum(), 16), np.int8)
+    cells[begin[own]] = cell_odds(high[own])
+    kept = np.flatnonzero(own[owner])
+    cells[begin[owner[kept]] + kept - first[owner[kept]] + 1] = cell_odds(low[kept])
 
     met = np.bitwise_or.reduceat(np.uint64(1) << (halves & np.uint64(15)), first)
     hashes = hashes[new]
     place = slot_places(hashes, np.uint64(2 * len(hashes))).astype(np.int64)
     place = number + np.maximum.accumulate(place - number)
     slots = np.zeros(max(2 * len(hashes), place[-1] + 1) + 1, np.uint64)
-    slots[place] = check_values(hashes) << np.uint64(48) | met << np.uint64(32) | (first + number).astype(np.uint64)
+    slots[place] = check_values(hashes) << np.uint64(48) | met << np.uint64(32) | begin.astype(np.uint64)
     return slots, cells
 
 
