@@ -11,13 +11,14 @@ Scale measures
   expressions (exact integer arithmetic), hyperplane signs as numpy on Arrow
   batches (a matrix of plane entries per batch instead of planes x entries
   interpreted lambda calls).
-* Every bucket keeps all its items; its pairs are spread over several tasks.
-* Items with identical content are collapsed to one representative before
-  banding.  Without that, k exact copies would fill a bucket with k² candidate
-  pairs; with it, copies cost one candidate each, and their pairs (all at
-  distance 0, which belong in the result) are produced by a join on the group.
-* Only (id, band, key) rows enter the candidate join; payloads are fetched for
-  the distinct candidate pairs afterwards.
+* Every bucket keeps all its items; large ones are dealt to the tasks as pairs of
+  blocks.
+* Items with identical content, told by a digest, are collapsed to one
+  representative before banding.  Without that, k exact copies would fill a bucket
+  with k² candidate pairs; with it, copies cost no candidate, and their pairs
+  (which belong in the result) are produced from the groups.
+* Only ids and hashes enter the candidate join; contents are fetched for the
+  distinct candidate pairs afterwards.
 * Hash parameters are derived from a digest of (seed, index), so signatures do
   not depend on partitioning or on the machine.
 """
@@ -28,17 +29,18 @@ import hashlib
 import math
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from sparkfold.operators.ranking import top_k_ranked
-from sparkfold.session import materialize
+from sparkfold.session import materialize, shuffle_partitions
 
 # The numpy kernels below run in Python workers.  Shipping this module by value means
 # executors need no installed copy of the package.
@@ -184,90 +186,113 @@ def given_plane_signs(indices: str, values: str, planes: np.ndarray) -> Column:
     return signs(F.col(indices), F.col(values))
 
 
-# Tasks over which the pairs of one bucket or copy group are spread.
-PAIR_SALTS = 8
+# Items of one bucket or copy group that are paired at once.
+BLOCK_ITEMS = 4000
 
 
-def pairs_within(rows: DataFrame, key: str, group: Sequence[str]) -> DataFrame:
-    """(_a, _b, *group) with _a < _b for all rows that share ``group``.
+def blocks_of(rows: DataFrame, key: str, group: str, size: int = BLOCK_ITEMS) -> DataFrame:
+    """(group, _block, _keys): the keys of each group in ascending order, at most ``size`` in a row."""
+    number = F.row_number().over(Window.partitionBy(group).orderBy(key))
+    return rows.select(key, group, F.floor((number - 1) / size).alias("_block")) \
+        .groupBy(group, "_block").agg(F.array_sort(F.collect_list(key)).alias("_keys"))
 
-    One side carries a salt and the other is repeated for every salt, the same way
-    for every group: the pairs of a large group are spread over several tasks, and
-    none is lost.
+
+def block_pairs(left: DataFrame, right: DataFrame | None, group: str) -> DataFrame:
+    """(_a, _b) for all keys of ``left`` and ``right`` that share a group; both are `blocks_of` some rows.
+
+    Without ``right`` the keys of ``left`` are paired with each other, _a < _b.  What
+    is joined and dealt to the tasks are pairs of blocks, so however large a group
+    is, a task expands a bounded number of pairs at a time.
     """
-    a = rows.select(F.col(key).alias("_a"), *group,
-                    F.pmod(F.xxhash64(key), F.lit(PAIR_SALTS)).alias("_salt"))
-    b = rows.select(F.col(key).alias("_b"), *group,
-                    F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PAIR_SALTS - 1).cast("long"))).alias("_salt"))
-    return a.join(b, [*group, "_salt"]).where(F.col("_a") < F.col("_b")).drop("_salt")
+    a = left.select(group, F.col("_block").alias("_i"), F.col("_keys").alias("_as"))
+    b = (left if right is None else right).select(group, F.col("_block").alias("_j"), F.col("_keys").alias("_bs"))
+    if right is None:
+        # Blocks are in the order of their keys; one key alone has no partner in its own block.
+        cells = a.join(b, group).where((F.col("_i") < F.col("_j")) | ((F.col("_i") == F.col("_j")) & (F.size("_as") > 1)))
+    else:
+        cells = a.join(b, group)
+    pairs = cells.repartition(shuffle_partitions(left.sparkSession)).select(F.explode("_as").alias("_a"), "_bs") \
+        .select("_a", F.explode("_bs").alias("_b"))
+    return pairs.where(F.col("_a") < F.col("_b")) if right is None else pairs
+
+
+@dataclass(frozen=True)
+class SimilarityRule:
+    """How items are compared: candidates share a band of ``width`` entries of their signature.
+
+    ``content`` names the columns that the signature (of ``length`` entries) was
+    computed from.  ``measure(a, b)`` gives the exact distance or similarity of two
+    structs of them, ``same`` is its value for equal contents, and ``keep`` says
+    which values are reported.
+    """
+
+    content: Sequence[str]
+    signature: str
+    length: int
+    width: int
+    measure: Callable[[Column, Column], Column]
+    keep: Callable[[Column], Column]
+    same: float = 0.0
 
 
-def candidate_pairs(buckets: DataFrame, key: str) -> DataFrame:
-    """Distinct (_a, _b), _a < _b, of items sharing some (band, band_key).
+def _represented(items: DataFrame, key: str, rule: SimilarityRule) -> DataFrame:
+    """(key, _rep, _digest, _bands): each item with the smallest key of those with its content.
 
-    Only the key and a 64-bit hash of the bucket are shuffled; a hash collision
-    adds a candidate, which the exact distance rejects.
+    Contents are compared by two 64-bit hashes.  Only these, the keys and the
+    hashes of the bands are shuffled.
     """
-    hashed = buckets.select(key, F.xxhash64("band", "band_key").alias("_bucket"))
-    return pairs_within(hashed, key, ["_bucket"]).select("_a", "_b").distinct()
-
-
-def similarity_self_join(items: DataFrame, key: str, content: Sequence[str], signature: str,
-                         signature_length: int, band_width: int,
-                         distance: Callable[[Column, Column], Column],
-                         keep: Callable[[Column], Column],
-                         distance_name: str = "distance",
-                         identical_value: float = 0.0,
-                         item_filter: Column | None = None) -> DataFrame:
-    """Pairs (key_a < key_b) whose exact distance passes ``keep``.
-
-    ``items`` holds one row per key with the ``content`` columns and a
-    ``signature`` array computed from the content; two items are candidates
-    when a band of ``band_width`` signature entries is equal.  ``distance(a, b)``
-    receives two struct columns holding the content fields.  Items with
-    identical content are paired with ``identical_value`` (0 for a distance,
-    1 for a similarity) when ``keep`` accepts it.
-
-    The items are written once to the shared folder, so grouping, banding,
-    payloads and expansion all read them instead of recomputing their lineage.
-    ``item_filter`` (for example "the set is not empty") is applied to the
-    written items, so an expensive content expression is never evaluated twice.
+    digest = F.struct(F.xxhash64(*rule.content).alias("x"), F.xxhash64(F.lit("second"), *rule.content).alias("y"))
+    banded = F.transform(bands(F.col(rule.signature), rule.length, rule.width), lambda band, i: F.xxhash64(i, band))
+    same = Window.partitionBy("_digest").orderBy(key)
+    return items.select(key, digest.alias("_digest"), banded.alias("_bands")) \
+        .withColumn("_rep", F.first(key).over(same))
+
+
+def similarity_join(left: DataFrame, right: DataFrame | None, key: str, rule: SimilarityRule, value: str = "distance",
+                    item_filter: Column | None = None) -> DataFrame:
+    """Pairs (key_a, key_b) of an item of ``left`` and one of ``right`` whose exact value passes the rule.
+
+    Both tables have one row for each key, with the content and the signature.
+    Without ``right``, ``left`` is joined with itself and key_a < key_b.  Items equal
+    in content are represented by one of them until the pairs are found, so copies
+    fill no bucket, and every pair of them is reported.
+
+    The items are written once to the shared folder.  ``item_filter`` (for example
+    "the set is not empty") is applied to the written items, so an expensive content
+    is never computed twice.
     """
-    items = _written_items(items, key, content, signature, item_filter)
-    # One representative (the smallest key) per distinct content; the minimum is
-    # combined map-side, so a content shared by a third of all items is cheap.
-    groups = materialize(items.groupBy(*content).agg(F.min(key).alias("_rep"),
-                                                     F.first(signature).alias("_signature")),
-                         "lsh-groups")
-    reps = groups.select(F.col("_rep").alias(key), *content, "_signature")
-    members = items.join(groups.select(*content, "_rep"), list(content)).select(key, "_rep")
-    buckets = band_rows(reps, key, "_signature", signature_length, band_width)
-    cands = candidate_pairs(buckets, key)
-    payload = reps.select(key, F.struct(*content).alias("_c"))
-    scored = (cands
-              .join(payload.select(F.col(key).alias("_a"), F.col("_c").alias("_ca")), "_a")
-              .join(payload.select(F.col(key).alias("_b"), F.col("_c").alias("_cb")), "_b")
-              .select("_a", "_b", distance(F.col("_ca"), F.col("_cb")).alias("_d"))
-              .where(keep(F.col("_d"))))
-    # Expand representative pairs to every member pair.
-    members_a = members.select(F.col(key).alias("_ia"), F.col("_rep").alias("_a"))
-    members_b = members.select(F.col(key).alias("_ib"), F.col("_rep").alias("_b"))
-    expanded = scored.join(members_a, "_a").join(members_b, "_b").select(
-        F.least("_ia", "_ib").alias(f"{key}_a"), F.greatest("_ia", "_ib").alias(f"{key}_b"),
-        F.col("_d").alias(distance_name))
-    # Items sharing a representative are identical.  These pairs are part of the
-    # result itself, so their number is bounded by the output, not by a bucket.
-    same = pairs_within(members, key, ["_rep"]).select(
-        F.col("_a").alias(f"{key}_a"), F.col("_b").alias(f"{key}_b"),
-        F.lit(float(identical_value)).alias(distance_name))
-    same = same.where(keep(F.col(distance_name)))
-    return expanded.unionByName(same)
-
-
-def _written_items(items: DataFrame, key: str, content: Sequence[str], signature: str,
-                   item_filter: Column | None) -> DataFrame:
-    written = materialize(items.select(key, *content, signature), "lsh-items")
-    return written.where(item_filter) if item_filter is not None else written
+    def prepared(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        items = materialize(table.select(key, *rule.content, rule.signature), "lsh-items")
+        items = items.where(item_filter) if item_filter is not None else items
+        return items, materialize(_represented(items, key, rule), "lsh-members")
+
+    def buckets(members: DataFrame) -> DataFrame:
+        rows = members.where(F.col(key) == F.col("_rep")).select(key, F.explode(F.array_distinct("_bands")).alias("_bucket"))
+        return blocks_of(rows, key, "_bucket")
+
+    def contents(items: DataFrame, members: DataFrame, side: str) -> DataFrame:
+        reps = members.where(F.col(key) == F.col("_rep")).select(key, "_digest")
+        return items.select(key, F.struct(*rule.content).alias("_c")).join(reps, key) \
+            .select(F.col(key).alias(f"_{side}"), F.col("_c").alias(f"_c{side}"), F.col("_digest").alias(f"_d{side}"))
+
+    items_a, members_a = prepared(left)
+    items_b, members_b = (items_a, members_a) if right is None else prepared(right)
+    candidates = block_pairs(buckets(members_a), None if right is None else buckets(members_b), "_bucket").distinct()
+    exact = F.when(F.col("_da") == F.col("_db"), F.lit(float(rule.same))).otherwise(rule.measure(F.col("_ca"), F.col("_cb")))
+    scored = candidates.join(contents(items_a, members_a, "a"), "_a").join(contents(items_b, members_b, "b"), "_b") \
+        .select("_a", "_b", exact.alias("_value")).where(rule.keep(F.col("_value")))
+
+    # From pairs of representatives to all pairs of their copies, as pairs of blocks.
+    copies_a, copies_b = (blocks_of(m, key, "_rep") for m in (members_a, members_b))
+    cells = scored.join(copies_a.select(F.col("_rep").alias("_a"), F.col("_keys").alias("_as")), "_a") \
+        .join(copies_b.select(F.col("_rep").alias("_b"), F.col("_keys").alias("_bs")), "_b")
+    pairs = cells.select("_value", "_as", "_bs").repartition(shuffle_partitions(left.sparkSession)) \
+        .select("_value", F.explode("_as").alias("_a"), "_bs").select("_value", "_a", F.explode("_bs").alias("_b"))
+    if right is None:
+        pairs = pairs.select("_value", F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"))
+        same = F.lit(float(rule.same)).alias("_value")
+        pairs = pairs.unionByName(block_pairs(copies_a, None, "_rep").select("_a", "_b", same).where(rule.keep(F.col("_value"))))
+    return pairs.select(F.col("_a").alias(f"{key}_a"), F.col("_b").alias(f"{key}_b"), F.col("_value").alias(value))
 
 
 def nearest(items: DataFrame, key: str, distance: Callable[[Column, Column], Column],

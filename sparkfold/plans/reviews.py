@@ -203,11 +203,9 @@ def review_near_duplicates(spark: SparkSession, data_dir: str,
     members = F.transform("words", lsh.member_id)
     items = _all_word_sets(spark, data_dir).withColumn(
         "signature", lsh.minhash_signature(members, coefficients))
-    return lsh.similarity_self_join(
-        items, DOC, ["words"], "signature", hashes, width,
-        lambda a, b: jaccard_similarity(a["words"], b["words"]),
-        lambda s: s >= F.lit(similarity), distance_name="jaccard", identical_value=1.0,
-        item_filter=F.size("words") > 0)
+    rule = lsh.SimilarityRule(["words"], "signature", hashes, width, lambda a, b: jaccard_similarity(a["words"], b["words"]),
+                              lambda s: s >= F.lit(similarity), same=1.0)
+    return lsh.similarity_join(items, None, DOC, rule, value="jaccard", item_filter=F.size("words") > 0)
 
 
 def review_tfidf_vectors(spark: SparkSession, data_dir: str,
@@ -242,9 +240,9 @@ def review_similar_by_tfidf(spark: SparkSession, data_dir: str,
     """Pairs of reviews whose TF-IDF profiles are below ``threshold`` in cosine distance."""
     signs = lsh.hyperplane_signs("indices", "values", planes, TFIDF_SEED)
     items = review_tfidf_vectors(spark, data_dir).withColumn("signs", signs)
-    return lsh.similarity_self_join(items, DOC, ["indices", "values", "norm"], "signs", planes,
-                                    width, _profile_distance, lambda d: d < F.lit(threshold),
-                                    item_filter=F.col("norm") > 0)
+    rule = lsh.SimilarityRule(["indices", "values", "norm"], "signs", planes, width, _profile_distance,
+                              lambda d: d < F.lit(threshold))
+    return lsh.similarity_join(items, None, DOC, rule, item_filter=F.col("norm") > 0)
 
 
 # --- DuckDB statements of the same results ---------------------------------

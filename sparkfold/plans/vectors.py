@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, nonzero_indices,
                                          sign_agreement, sparse_dot, sparse_norm)
 from sparkfold.operators import lsh
+from sparkfold.operators.search import jaccard_measure, nearest_to_queries
 from sparkfold.session import fresh_dir, spread
 from sparkfold.sources.tables import read_table
 
@@ -28,6 +29,7 @@ COSINE_BAND_WIDTH = 16      # signs per band: 12 bands
 PLANE_SEED = 0
 COSINE_THRESHOLD = 0.1      # report pairs with cosine distance below this
 NEIGHBOURS = 10
+SEARCHED_QUERIES = 100
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,24 +78,34 @@ def _jaccard_distance(a: Column, b: Column) -> Column:
     return F.lit(1.0) - jaccard_similarity(a["members"], b["members"])
 
 
-def _signed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets with their signatures; empty sets are removed after the items are written."""
+def signed_sets(vectors: DataFrame) -> DataFrame:
+    """(vec_id, members, signature) of feature vectors, empty sets included."""
+    members = F.array_sort(nonzero_indices(F.col("indices"), F.col("values")))
     coefficients = lsh.minhash_coefficients(MINHASH_COUNT, MINHASH_SEED)
-    items = vector_sets(spark, data_dir)
-    return items.withColumn("signature", lsh.minhash_signature(F.col("members"), coefficients))
+    return vectors.select("vec_id", members.alias("members")) \
+        .withColumn("signature", lsh.minhash_signature(F.col("members"), coefficients))
 
 
 def _has_members() -> Column:
     return F.size("members") > 0
 
 
+def jaccard_match(left: DataFrame, right: DataFrame | None, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+    """(vec_id_a, vec_id_b, distance): vectors of ``left`` with those of ``right`` below ``threshold`` in Jaccard distance.
+
+    Both are tables of feature vectors, which may hold the same ids.  Without
+    ``right``, the vectors of ``left`` are matched with each other.
+    """
+    rule = lsh.SimilarityRule(["members"], "signature", MINHASH_COUNT, MINHASH_BAND_WIDTH, _jaccard_distance,
+                              lambda d: d < F.lit(threshold))
+    return lsh.similarity_join(signed_sets(left), None if right is None else signed_sets(right), "vec_id", rule,
+                               item_filter=_has_members())
+
+
 def vector_jaccard_join(spark: SparkSession, data_dir: str,
                         threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Pairs (vec_id_a < vec_id_b) below ``threshold`` in Jaccard distance, with exact distance."""
-    return lsh.similarity_self_join(
-        _signed_sets(spark, data_dir), "vec_id", ["members"], "signature", MINHASH_COUNT,
-        MINHASH_BAND_WIDTH, _jaccard_distance, lambda d: d < F.lit(threshold),
-        item_filter=_has_members())
+    return jaccard_match(feature_vectors(spark, data_dir), None, threshold)
 
 
 def vector_jaccard_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -127,15 +139,8 @@ def _cosine(a: Column, b: Column) -> Column:
                            a["norm"], b["norm"])
 
 
-def _signed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = cosine_items(feature_vectors(spark, data_dir))
-    signs = lsh.hyperplane_signs("indices", "values", COSINE_PLANES, PLANE_SEED)
-    return items.withColumn("signs", signs)
-
-
-def vector_cosine_join(spark: SparkSession, data_dir: str,
-                       threshold: float = COSINE_THRESHOLD) -> DataFrame:
-    """Pairs below ``threshold`` in cosine distance.
+def cosine_match(left: DataFrame, right: DataFrame | None, threshold: float = COSINE_THRESHOLD) -> DataFrame:
+    """`jaccard_match` by cosine distance.
 
     Zero vectors are at distance exactly 1.0 from everything, so for thresholds
     up to 1 they can never pair and are left out before banding (otherwise they
@@ -143,10 +148,17 @@ def vector_cosine_join(spark: SparkSession, data_dir: str,
     """
     if threshold > 1.0:
         raise ValueError("cosine thresholds above 1 would pair every zero vector with all others")
-    return lsh.similarity_self_join(_signed_vectors(spark, data_dir), "vec_id",
-                                    ["indices", "values", "norm"], "signs", COSINE_PLANES,
-                                    COSINE_BAND_WIDTH, _cosine, lambda d: d < F.lit(threshold),
-                                    item_filter=F.col("norm") > 0)
+    signs = lsh.hyperplane_signs("indices", "values", COSINE_PLANES, PLANE_SEED)
+    items = [None if v is None else cosine_items(v).withColumn("signs", signs) for v in (left, right)]
+    rule = lsh.SimilarityRule(["indices", "values", "norm"], "signs", COSINE_PLANES, COSINE_BAND_WIDTH, _cosine,
+                              lambda d: d < F.lit(threshold))
+    return lsh.similarity_join(*items, "vec_id", rule, item_filter=F.col("norm") > 0)
+
+
+def vector_cosine_join(spark: SparkSession, data_dir: str,
+                       threshold: float = COSINE_THRESHOLD) -> DataFrame:
+    """Pairs (vec_id_a < vec_id_b) below ``threshold`` in cosine distance, with exact distance."""
+    return cosine_match(feature_vectors(spark, data_dir), None, threshold)
 
 
 def vector_cosine_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -155,6 +167,27 @@ def vector_cosine_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBO
                        ["indices", "values", "norm"], k, F.col("norm") > 0)
 
 
+def vector_cosine_search(spark: SparkSession, data_dir: str, queries: DataFrame | None = None, k: int = NEIGHBOURS) -> DataFrame:
+    """The k nearest vectors of each query by cosine distance: (query_id, rank, vec_id, distance).
+
+    ``queries`` is any table of feature vectors; by default the `SEARCHED_QUERIES`
+    vectors with the smallest vec_id among those with a non-zero value.
+    """
+    vectors = feature_vectors(spark, data_dir)
+    if queries is None:
+        queries = vectors.where(F.exists("values", lambda v: v != 0)).orderBy("vec_id").limit(SEARCHED_QUERIES)
+    return nearest_to_queries(vectors, queries, "vec_id", k)
+
+
+def jaccard_search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """The k nearest non-empty sets of each query by Jaccard distance; sets without a common index don't count."""
+    def ones(table: DataFrame) -> DataFrame:
+        members = nonzero_indices(F.col("indices"), F.col("values"))
+        return table.select("vec_id", members.alias("indices")).withColumn("values", F.transform("indices", lambda i: F.lit(1.0)))
+
+    return nearest_to_queries(ones(vectors), ones(queries), "vec_id", k, jaccard_measure)
+
+
 def cosine_pair_distances(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """(vec_id_a, vec_id_b, distance) for a table of pairs, joined to their vectors by key."""
     items = cosine_items(vectors)
