@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfold.functions.tags import tag_array
 from sparkfold.operators.ranking import (group_leader, rows_at_max, top_k, top_k_ranked,
                                          top_per_group)
+from sparkfold.operators.similar_sets import most_similar_sets
 from sparkfold.operators.tags import explode_tags, tag_occurrences, tag_pairs, tag_sums
 from sparkfold.sources.catalog import replace_table
 from sparkfold.sources.tables import read_table
@@ -183,6 +185,18 @@ def tag_leaders_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["artist_lastfm"], "max_scrobbles")
 
 
+def artist_similar_by_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every artist with tags, the k others whose tag sets are most similar: a recommendation table.
+
+    (mbid, rank, similar_mbid, similar_artist, jaccard); ties go to the most-played artist.
+    """
+    table = artists(spark, data_dir)
+    sets = table.select("mbid", "scrobbles_lastfm", F.array_distinct(tag_array("tags_lastfm")).alias("tags"))
+    names = table.select(F.col("mbid").alias("similar_mbid"), F.col("artist_lastfm").alias("similar_artist"))
+    return most_similar_sets(sets, "mbid", "tags", "scrobbles_lastfm", k).join(names, "similar_mbid") \
+        .select("mbid", "rank", "similar_mbid", "similar_artist", "jaccard")
+
+
 # --- DuckDB statements of the same results ---------------------------------
 
 _TAGS_CTE = """
