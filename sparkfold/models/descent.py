@@ -14,8 +14,9 @@ For squared loss ``g = G w - c`` with ``G = XᵀX/n`` and ``c = Xᵀy/n``; both
 from one distributed aggregate.  Along an eigenvector of ``G`` an update only
 scales the distance to the solution, so any number of updates is applied at once.
 That is the ``solver`` "moments", whose aggregate grows with the square of the
-number of features.  For very wide inputs, choose "gradient": one aggregate per
-update over a projection written once to the shared folder.
+number of features.  The solver "gradient" makes one aggregate per update over a
+projection written once to the shared folder.  "auto" takes the first for up to
+`UNROLLED` features and the second for wider rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.operators.regression import (as_array, check_features, dot, feature_width,
+from sparkfold.operators.regression import (UNROLLED, as_array, check_features, dot, feature_width,
                                             gram_statistics, mean_gradient)
 from sparkfold.session import materialize
 
@@ -40,26 +41,26 @@ class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter,
                            "starting weights with the bias last; zeros when unset",
                            typeConverter=TypeConverters.toListFloat)
     solver = Param(Params._dummy(), "solver",
-                   "'moments' (one aggregate) or 'gradient' (one aggregate per update)",
+                   "'moments' (one aggregate), 'gradient' (one aggregate per update) or 'auto' (by width)",
                    typeConverter=TypeConverters.toString)
 
     def __init__(self, *args):
         super().__init__(*args)
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
-                         maxIter=1000, stepSize=1e-3, solver="moments")
+                         maxIter=1000, stepSize=1e-3, solver="auto")
 
 
 class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
                              DefaultParamsWritable):
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                 maxIter=1000, stepSize=1e-3, initialWeights=None, solver="moments"):
+                 maxIter=1000, stepSize=1e-3, initialWeights=None, solver="auto"):
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     @keyword_only
     def setParams(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                  maxIter=1000, stepSize=1e-3, initialWeights=None, solver="moments"):
+                  maxIter=1000, stepSize=1e-3, initialWeights=None, solver="auto"):
         return self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "LinearDescentModel":
@@ -71,7 +72,8 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
         width = feature_width(rows, F.col("_x"))
         weights = self._start(width)
         step, updates = self.getStepSize(), max(self.getMaxIter() - 1, 0)
-        if self.getOrDefault(self.solver) == "moments":
+        solver = self.getOrDefault(self.solver)
+        if solver == "moments" or solver == "auto" and width <= UNROLLED:
             n, gram, cross = gram_statistics(rows, F.col("_x"), F.col("_y"), width)
             if n == 0:
                 raise ValueError("no rows with a label to fit")

@@ -3,7 +3,8 @@
 Features are ``ARRAY<DOUBLE>`` columns (or ML vectors, converted on the JVM).
 A linear model is a list of weights plus a bias; the intercept is a constant
 1 appended to every feature row.  Dot products of short arrays are unrolled
-into plain arithmetic so they stay inside generated code.
+into plain arithmetic so they stay inside generated code; those of wide arrays
+are single expressions, so plans don't grow with the number of features.
 """
 
 from __future__ import annotations
@@ -11,13 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Features up to which sums are written out one by one.
+UNROLLED = 64
+
+
 def as_array(df: DataFrame, column: str) -> Column:
     """The column as ARRAY<DOUBLE>, converting ML vectors on the JVM."""
     data_type = df.schema[column].dataType
@@ -56,8 +62,13 @@ def dot(features: Column, weights: Sequence[float], bias: float = 0.0) -> Column
     An array of another length raises an error instead of yielding a silent NULL.
     """
     total = F.lit(float(bias))
-    for i, w in enumerate(weights):
-        total = total + F.lit(float(w)) * F.element_at(features, i + 1)
+    if len(weights) > UNROLLED:
+        # One literal, however many weights there are.
+        given = F.split(F.lit(",".join(repr(float(w)) for w in weights)), ",").cast("array<double>")
+        total = F.aggregate(F.zip_with(features, given, lambda x, w: x * w), total, lambda a, b: a + b)
+    else:
+        for i, w in enumerate(weights):
+            total = total + F.lit(float(w)) * F.element_at(features, i + 1)
     size_ok = F.size(features) == len(weights)
     return F.when(features.isNull(), F.lit(None).cast("double")).when(size_ok, total).otherwise(
         F.raise_error(F.concat(F.lit(f"expected {len(weights)} features, got "),
@@ -84,6 +95,11 @@ def mean_gradient(df: DataFrame, features: Column, label: Column, weights: Seque
                                               label.cast("double").alias("_y"))
     residual = dot(F.col("_x"), weights, bias) - F.col("_y")
     rows = rows.select("_x", residual.alias("_r"))
+    if len(weights) > UNROLLED:
+        products = F.transform(with_intercept(F.col("_x")), lambda x: x * F.col("_r"))
+        # The constant group gives no row when there are none to sum up; the outer aggregate then gives NULL.
+        means = rows.groupBy(F.lit("all")).agg(Summarizer.mean(array_to_vector(products)).alias("_m"))
+        return means.agg(F.first(vector_to_array("_m")).alias("gradient"))
     parts = [F.avg(F.col("_r") * F.element_at("_x", i + 1)) for i in range(len(weights))]
     parts.append(F.avg("_r"))
     return rows.agg(F.when(F.count(F.lit(1)) > 0, F.array(*parts)).alias("gradient"))

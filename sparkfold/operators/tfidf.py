@@ -18,8 +18,7 @@ idf.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.functions.text import word_tokens
@@ -72,12 +71,16 @@ def document_frequency(terms: DataFrame, *by: str) -> DataFrame:
     return terms.groupBy(*by, "term").agg(F.count(F.lit(1)).cast("long").alias("df"))
 
 
+def inverse_frequency(found: Column, total: int, eps: float = IDF_EPSILON) -> Column:
+    """``ln(total / (found + eps))`` for the number of documents a term was found in."""
+    return F.log(F.lit(float(total)) / (found + F.lit(eps)))
+
+
 def vocabulary(doc_freq: DataFrame, n_docs: int, size: int = VOCABULARY_SIZE,
                eps: float = IDF_EPSILON) -> DataFrame:
     """(rank, term, df, idf) of the ``size`` terms with the highest df, ties by term."""
     top = top_k_ranked(doc_freq, [F.col("df").desc(), F.col("term").asc()], size)
-    idf = F.log(F.lit(float(n_docs)) / (F.col("df") + F.lit(eps)))
-    return top.select("rank", "term", "df", idf.alias("idf"))
+    return top.select("rank", "term", "df", inverse_frequency(F.col("df"), n_docs, eps).alias("idf"))
 
 
 def collect_vocabulary(vocab: DataFrame) -> list[tuple[int, str, float]]:
@@ -104,18 +107,19 @@ def column_name(term: str) -> str:
     return f"t_{term}"
 
 
-def tfidf_wide(scores: DataFrame, terms: list[tuple[int, str, float]], doc: str) -> DataFrame:
+def tfidf_wide(docs: DataFrame, terms: list[tuple[int, str, float]], doc: str, text: str) -> DataFrame:
     """One row per document with a vocabulary term; one zero-filled column per term in rank order.
 
-    The pivot values are the known ranks, so no extra job discovers them, and
-    the rows are already partitioned by document.
+    ``docs`` has one row for each document, and ``terms`` is a collected vocabulary.
+    Other tokens are dropped inside the document's own array; the rest are counted
+    per document and term in a single grouping.
     """
-    ranks = vocabulary_frame(scores.sparkSession, terms).select("term", "term_rank")
-    ranked = scores.join(F.broadcast(ranks), "term")
-    wide = ranked.groupBy(doc).pivot("term_rank", [r for r, _, _ in terms]) \
-        .agg(F.first("tfidf"))
-    names = [doc] + [column_name(t) for _, t, _ in terms]
-    return wide.toDF(*names).fillna(0.0)
+    words, known = [t for _, t, _ in terms], vocabulary_frame(docs.sparkSession, terms)
+    split = docs.select(doc, word_tokens(text).alias("_tokens"))
+    kept = split.select(doc, F.size("_tokens").alias("_n"), F.explode(F.filter("_tokens", lambda token: token.isin(words))).alias("term"))
+    counts = kept.join(F.broadcast(known), "term").groupBy(doc, "_n").agg(
+        *[F.count_if(F.col("term_rank") == rank).alias(f"_{rank}") for rank, _, _ in terms])
+    return counts.select(doc, *[(F.col(f"_{rank}") / F.col("_n") * F.lit(idf)).alias(column_name(t)) for rank, t, idf in terms])
 
 
 def tfidf_long(wide: DataFrame, terms: list[tuple[int, str, float]], doc: str) -> DataFrame:

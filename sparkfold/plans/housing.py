@@ -8,6 +8,7 @@ k+1..n-1.  Nothing is shuffled, and the model is never refitted on all rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -18,13 +19,14 @@ from sparkfold.models.descent import LinearDescentRegressor
 from sparkfold.operators.least_squares import fit_least_squares
 from sparkfold.operators.positions import global_positions
 from sparkfold.operators.regression import dot, gram_statistics
-from sparkfold.session import fresh_dir
+from sparkfold.session import fresh_dir, materialize
 from sparkfold.sources.csv import write_lines
 from sparkfold.sources.tables import HOUSING_FEATURES, HOUSING_LABEL, read_table
 
 FEATURES = HOUSING_FEATURES
 LABEL = HOUSING_LABEL
 FIT_SHARE = (4, 5)   # the fit set is the first floor(4n/5) + 1 positions
+LEARNING_PERCENTS = tuple(range(10, 90, 10))
 
 
 def _complete() -> Column:
@@ -60,10 +62,13 @@ def holdout_evaluation(train: DataFrame, test: DataFrame, output: str) -> DataFr
 
 
 def holdout_split(train: DataFrame, rows_per_range: int = 2_000_000,
-                  order: str = "row_no") -> DataFrame:
-    """Rows with their ``position`` and ``split`` ('fit' or 'validation')."""
+                  order: str = "row_no", share: tuple[int, int] = FIT_SHARE) -> DataFrame:
+    """Rows with their ``position`` and ``split`` ('fit' or 'validation').
+
+    ``share`` is the fraction of the rows to fit on, as a numerator and a denominator.
+    """
     positioned, n = global_positions(train, order, "position", rows_per_range)
-    last_fit = (FIT_SHARE[0] * n) // FIT_SHARE[1]
+    last_fit = (share[0] * n) // share[1]
     split = F.when(F.col("position") <= F.lit(last_fit), "fit").otherwise("validation")
     return positioned.withColumn("split", split)
 
@@ -116,6 +121,24 @@ def _coefficient_rows(spark: SparkSession, coefficients, intercept) -> DataFrame
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def housing_learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] = LEARNING_PERCENTS) -> DataFrame:
+    """(percent, fit_rows, fit_mse, validation_mse) of models fitted on growing shares of the training file.
+
+    Validation rows are those of the holdout split at every percent, so the errors
+    can be compared.  One pass measures all models.
+    """
+    split = materialize(holdout_split(housing_rows(spark, data_dir, "housing_train")), "learning-curve")
+    n = split.count()
+    cells = []
+    for percent in percents:
+        fit = F.col("position") <= n * percent // 100
+        coefficients, intercept = fit_least_squares(split.where(fit), FEATURES, LABEL) if n else ([0.0] * len(FEATURES), 0.0)
+        error = (F.col(LABEL) - dot(feature_array(), coefficients, intercept)) ** 2
+        cells.append(F.struct(F.lit(percent).alias("percent"), F.count_if(fit).alias("fit_rows"), F.avg(F.when(fit, error)).alias("fit_mse"),
+                              F.avg(F.when(F.col("split") == "validation", error)).alias("validation_mse")))
+    return split.agg(F.array(*cells).alias("models")).select(F.inline("models"))
+
+
 def housing_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients on all complete training rows, one row per term."""
     coefficients, intercept = fit_least_squares(housing_rows(spark, data_dir, "housing_train"),

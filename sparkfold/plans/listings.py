@@ -108,6 +108,20 @@ def merge_summary_files(spark: SparkSession, source: str, output: str | None = N
     return read_summaries(spark, target)
 
 
+def listing_price_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
+    """Listings whose price is more than ``limit`` standard deviations from the mean of their neighbourhood group.
+
+    (listing_id, neighbourhood_group, price, group_mean, deviations); negative below the mean.
+    """
+    prices = listing_prices(spark, data_dir, "neighbourhood_group").where(F.col("value").isNotNull())
+    groups = moments(prices, "value", by=["neighbourhood_group"]).where(F.col("variance") > 0) \
+        .select(F.col("neighbourhood_group").alias("_group"), F.col("mean").alias("group_mean"), F.sqrt("variance").alias("_deviation"))
+    deviations = (F.col("value") - F.col("group_mean")) / F.col("_deviation")
+    return prices.join(groups, F.col("neighbourhood_group").eqNullSafe(F.col("_group"))) \
+        .select("listing_id", "neighbourhood_group", F.col("value").alias("price"), "group_mean", deviations.alias("deviations")) \
+        .where(F.abs("deviations") > limit)
+
+
 def listings_preview(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Any k rows of the listings table, as stored, to check that a load worked."""
     return read_table(spark, data_dir, "listings").limit(k)
@@ -153,3 +167,9 @@ WINDOW w AS (ORDER BY listing_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT RO
 LISTING_PRICE_REJECTS_SQL = f"""
 WITH {_PRICES_CTE}
 SELECT listing_id, price FROM prices WHERE value IS NULL"""
+
+LISTING_PRICE_OUTLIERS_SQL = f"""
+WITH {_PRICES_CTE},
+groups AS (SELECT neighbourhood_group AS g, avg(value) AS m, stddev_pop(value) AS s FROM prices GROUP BY neighbourhood_group)
+SELECT listing_id, neighbourhood_group, value AS price, m AS group_mean, (value - m) / s AS deviations
+FROM prices JOIN groups ON neighbourhood_group IS NOT DISTINCT FROM g WHERE s > 0 AND abs(value - m) > 3 * s"""

@@ -7,10 +7,12 @@ as a document (it raises N) but has no tokens.  Tokens follow
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.functions.text import distinct_word_set
+from sparkfold.functions.text import distinct_word_set, word_tokens
 from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, sparse_dot,
                                          sparse_norm)
 from sparkfold.operators import lsh
@@ -76,16 +78,21 @@ def review_vocabulary_by_month(spark: SparkSession, data_dir: str,
         .select("month", "rank", "term", "df")
 
 
-def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list, int]:
-    """Frequencies of the vocabulary's terms, the collected vocabulary and the number of reviews.
+def vocabulary_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list, int]:
+    """The distinct reviews, their collected vocabulary and their number.
 
     The distinct reviews are written to the shared folder once: their count, the
-    vocabulary and the frequencies all read them.
+    vocabulary and what is built on it all read them.
     """
     docs = materialize(documents_of(reviews), "distinct-reviews")
     n_docs = docs.count()
-    terms = T.collect_vocabulary(
-        T.vocabulary(T.document_frequency(T.distinct_terms(docs, TEXT)), n_docs, size))
+    vocabulary = T.vocabulary(T.document_frequency(T.distinct_terms(docs, TEXT)), n_docs, size)
+    return docs, T.collect_vocabulary(vocabulary), n_docs
+
+
+def weights_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list, int]:
+    """Frequencies of the vocabulary's terms, the collected vocabulary and the number of reviews."""
+    docs, terms, n_docs = vocabulary_of(reviews, size)
     return T.term_frequency(docs, DOC, TEXT, T.vocabulary_frame(reviews.sparkSession, terms)), terms, n_docs
 
 
@@ -104,9 +111,8 @@ def review_tfidf_wide(spark: SparkSession, data_dir: str,
 
 def tfidf_wide_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list]:
     """The wide TF-IDF matrix of a reviews frame and the vocabulary (rank, term, idf)."""
-    tf, terms, _ = weights_of(reviews, size)
-    scores = T.tfidf_scores(tf, T.vocabulary_frame(reviews.sparkSession, terms), DOC)
-    return T.tfidf_wide(scores, terms, DOC), terms
+    docs, terms, _ = vocabulary_of(reviews, size)
+    return T.tfidf_wide(docs, terms, DOC, TEXT), terms
 
 
 def review_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -161,6 +167,57 @@ def review_rating_regression(spark: SparkSession, data_dir: str,
     return measured[0].unionByName(measured[1])
 
 
+def hotel_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms of every hotel with the largest TF-IDF weight, all its reviews taken as one document.
+
+    (hotel_id, rank, term, occurrences, hotels, tfidf), ties by term; ``hotels`` counts
+    those with the term.  The empty token counts in a document's length only.
+    """
+    reviews = read_table(spark, data_dir, "hotel_reviews").select(DOC, "hotel_id", TEXT).dropDuplicates([DOC])
+    counted = materialize(reviews.select("hotel_id", F.explode_outer(word_tokens(TEXT)).alias("term")).groupBy("hotel_id", "term")
+                          .agg(F.count("term").alias("occurrences")), "hotel-terms")
+    lengths = counted.groupBy("hotel_id").agg(F.sum("occurrences").alias("_length"))
+    hotels = counted.select("hotel_id").distinct().count()
+    terms = counted.where(F.col("term") != "")
+    spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("hotels"))
+    weight = F.col("occurrences") / F.col("_length") * T.inverse_frequency(F.col("hotels"), hotels)
+    weighted = terms.join(spread, "term").join(lengths, "hotel_id").withColumn("tfidf", weight)
+    return top_per_group(weighted, ["hotel_id"], [F.col("tfidf").desc(), F.col("term").asc()], k) \
+        .select("hotel_id", "rank", "term", "occurrences", "hotels", "tfidf")
+
+
+SEARCH_PHRASES = ("great location", "noisy room near the lobby", "clean pool and beach view")
+
+
+def review_search(spark: SparkSession, data_dir: str, phrases: Sequence[str] = SEARCH_PHRASES, k: int = 10) -> DataFrame:
+    """The ``k`` reviews that match each phrase best: (phrase, rank, review_id, score).
+
+    The score is the cosine of both TF-IDF profiles over all terms, rounded to six
+    decimals; ties go to the smaller id.  All phrases are answered in one pass.
+    """
+    docs = materialize(review_documents(spark, data_dir), "distinct-reviews")
+    n_docs = docs.count()
+    counted = materialize(T.term_frequency(docs, DOC, TEXT), "review-terms")
+    idf = T.document_frequency(counted).select("term", T.inverse_frequency(F.col("df"), n_docs).alias("idf"))
+    given = spark.createDataFrame([(i, p) for i, p in enumerate(dict.fromkeys(phrases))], "id int, phrase string")
+    # At most as many rows as the phrases have words.
+    asked = T.term_frequency(given, "id", "phrase").join(idf, "term").select("id", "term", (F.col("tf") * F.col("idf")).alias("_q"))
+    asked = materialize(asked, "phrase-terms")
+    lengths = asked.groupBy("id").agg(F.sqrt(F.sum(F.col("_q") ** 2)).alias("_asked"))
+    found = counted.join(F.broadcast(asked.select("term").distinct()), "term", "left_semi").select(DOC).distinct()
+    weights = counted.join(found, DOC).join(idf, "term").select(DOC, "term", (F.col("tf") * F.col("idf")).alias("_w"))
+    # A review's own length is the sum over all its terms; a phrase adds its product to the terms it has.
+    by_term = asked.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("id", "_q"))).alias("_by_phrase"))
+    matched = weights.join(F.broadcast(by_term), "term", "left")
+    dots = [F.sum(F.col("_w") * F.coalesce(F.col("_by_phrase")[i], F.lit(0.0))).alias(f"_{i}") for i in range(len(set(phrases)))]
+    products = matched.groupBy(DOC).agg(F.sqrt(F.sum(F.col("_w") ** 2)).alias("_length"), *dots)
+    pairs = products.select(DOC, "_length", F.posexplode(F.array(*[F.col(f"_{i}") for i in range(len(dots))])).alias("id", "_dot"))
+    score = F.round(F.col("_dot") / F.nullif(F.col("_length") * F.col("_asked"), F.lit(0.0)), 6)
+    scored = pairs.join(F.broadcast(lengths), "id").select("id", DOC, score.alias("score")).where(F.col("score") > 0)
+    return top_per_group(scored, ["id"], [F.col("score").desc(), F.col(DOC).asc()], k) \
+        .join(F.broadcast(given), "id").select("phrase", "rank", DOC, "score")
+
+
 def review_rating_moments_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and population variance of ratings per hotel over distinct reviews.
 
@@ -304,3 +361,33 @@ counts AS (SELECT month, term, count(*) AS df FROM terms GROUP BY month, term),
 ranked AS (SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY df DESC, term) AS INTEGER) AS rank,
                   term, df FROM counts)
 SELECT * FROM ranked WHERE rank <= 99"""
+
+HOTEL_KEYWORDS_SQL = r"""
+WITH docs AS (
+    SELECT DISTINCT ON (review_id) hotel_id,
+           lower(trim(regexp_replace(regexp_replace(review, '[ \t\n\x0B\f\r]+', ' ', 'g'),
+                                     '[^A-Za-z0-9_ \t\n\x0B\f\r]+', '', 'g'), ' ')) AS t
+    FROM hotel_reviews),
+counts AS (SELECT hotel_id, term, count(*) AS occurrences
+           FROM (SELECT hotel_id, unnest(string_split(t, ' ')) AS term FROM docs WHERE t IS NOT NULL) GROUP BY hotel_id, term),
+lengths AS (SELECT hotel_id, sum(occurrences) AS n FROM counts GROUP BY hotel_id),
+spread AS (SELECT term, count(*) AS hotels FROM counts GROUP BY term),
+weighted AS (SELECT hotel_id, term, occurrences, hotels,
+                    occurrences / n * ln((SELECT count(DISTINCT hotel_id) FROM docs) / (hotels + 0.001)) AS tfidf
+             FROM counts JOIN lengths USING (hotel_id) JOIN spread USING (term) WHERE term <> '')
+SELECT * FROM (SELECT hotel_id, CAST(row_number() OVER (PARTITION BY hotel_id ORDER BY tfidf DESC, term) AS INTEGER) AS rank,
+                      term, occurrences, hotels, tfidf FROM weighted) WHERE rank <= 10"""
+
+REVIEW_SEARCH_SQL = f"""
+WITH {_TOKENS_CTE},
+phrases AS (SELECT unnest(['great location', 'noisy room near the lobby', 'clean pool and beach view']) AS phrase),
+weights AS (SELECT review_id, tf.term, tf * ln((SELECT count(*) FROM docs) / (df + 0.001)) AS w FROM tf JOIN dfs ON tf.term = dfs.term),
+asked AS (SELECT phrase, q.term, count(*) * any_value(ln((SELECT count(*) FROM docs) / (df + 0.001))) AS w
+          FROM (SELECT phrase, unnest(string_split(phrase, ' ')) AS term FROM phrases) q JOIN dfs ON q.term = dfs.term GROUP BY phrase, q.term),
+lengths AS (SELECT review_id, sqrt(sum(w * w)) AS n FROM weights GROUP BY review_id),
+asked_lengths AS (SELECT phrase, sqrt(sum(w * w)) AS n FROM asked GROUP BY phrase),
+scores AS (SELECT a.phrase, w.review_id, round(sum(a.w * w.w) / (any_value(l.n) * any_value(q.n)), 6) AS score
+           FROM asked a JOIN weights w ON a.term = w.term JOIN lengths l ON l.review_id = w.review_id
+           JOIN asked_lengths q ON q.phrase = a.phrase GROUP BY a.phrase, w.review_id)
+SELECT * FROM (SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY score DESC, review_id) AS INTEGER) AS rank,
+                      review_id, score FROM scores WHERE score > 0) WHERE rank <= 10"""

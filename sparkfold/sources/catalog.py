@@ -24,6 +24,24 @@ def replace_table(df: DataFrame, name: str, location: str | None = None,
     return spark.table(name)
 
 
+def merge_into_table(newer: DataFrame, name: str, key: str) -> DataFrame:
+    """Refresh catalog table ``name`` from a newer export that holds each ``key`` once.
+
+    A row of the table takes every value of its newer row, nulls included; new keys
+    are added and keys missing from the export stay.  The merged rows are written to
+    a fresh folder before the table moves to it, so a failed or repeated merge leaves
+    the table right.
+    """
+    spark = newer.sparkSession
+    current = spark.table(name)
+    kept = current.join(newer.select(key), key, "left_anti")
+    path = fresh_dir(spark, f"table-{name}")
+    kept.unionByName(newer).select(current.columns).write.parquet(path)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def drop_external(spark: SparkSession, name: str) -> None:
     """Forget table ``name`` if it exists; its files stay where they are.
 

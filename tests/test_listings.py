@@ -19,6 +19,7 @@ CASES = [
     (L.listing_price_running_moments, L.LISTING_PRICE_RUNNING_MOMENTS_SQL),
     (L.listing_price_rejects, L.LISTING_PRICE_REJECTS_SQL),
     (L.listing_price_moments_by_host, L.LISTING_PRICE_MOMENTS_BY_HOST_SQL),
+    (L.listing_price_outliers, L.LISTING_PRICE_OUTLIERS_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.models.descent import LinearDescentModel, LinearDescentRegressor
 from sparkfold.operators.least_squares import fit_least_squares
-from sparkfold.operators.regression import dot
+from sparkfold.operators.regression import UNROLLED, dot, mean_gradient
 from sparkfold.plans import housing as H
 from sparkfold.plans import samples as S
 from tests.oracle import assert_matches
@@ -214,3 +214,44 @@ def test_descent_against_numpy(spark, small_dir):
     got = S.sample_gd_fit(spark, small_dir).first()
     assert np.allclose(got["weights"], w[:3], atol=1e-10)
     assert got["bias"] == pytest.approx(w[3], abs=1e-10)
+
+
+def test_wide_vectors(spark):
+    rng = np.random.default_rng(4)
+    width = 5000
+    planted = rng.normal(size=width)
+    x = rng.normal(size=(60, width)) / np.sqrt(width)
+    y = x @ planted + 2.0
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "features array<double>, label double").repartition(3).cache()
+    weights = rng.normal(size=width)
+    residual = x @ weights + 0.5 - y
+    gradient = mean_gradient(rows, F.col("features"), F.col("label"), weights.tolist(), 0.5)
+    assert np.allclose(gradient.first()[0], [*(residual @ x / len(x)), residual.mean()])
+    assert mean_gradient(rows.limit(0), F.col("features"), F.col("label"), weights.tolist(), 0.5).first()[0] is None
+    model = LinearDescentRegressor(stepSize=0.8, maxIter=8).fit(rows)
+    expected, ones = np.zeros(width + 1), np.column_stack([x, np.ones(len(x))])
+    for _ in range(7):
+        expected -= 0.8 * ones.T @ (ones @ expected - y) / len(x)
+    assert np.allclose([*model.getWeights(), model.getBias()], expected)
+    scored = model.transform(rows)
+    assert np.allclose(sorted(r.prediction for r in scored.collect()), sorted(ones @ expected))
+    # The plan has one literal for all weights.
+    assert scored._jdf.queryExecution().analyzed().toString().count("element_at") == 0 < UNROLLED < width
+
+
+def test_holdout_share(spark):
+    rows = spark.range(10).withColumnRenamed("id", "row_no")
+    assert H.holdout_split(rows, share=(1, 2)).where("split = 'fit'").count() == 6
+
+
+def test_learning_curve(spark, small_dir):
+    rows = {r.percent: r for r in H.housing_learning_curve(spark, small_dir).collect()}
+    table = H.housing_rows(spark, small_dir, "housing_train").orderBy("row_no").toPandas()
+    x = np.column_stack([np.ones(len(table)), table[H.FEATURES]])
+    y, n = table[H.LABEL].to_numpy(), len(table)
+    assert sorted(rows) == list(range(10, 90, 10))
+    for percent, r in rows.items():
+        last = n * percent // 100 + 1
+        error = (y - x @ np.linalg.lstsq(x[:last], y[:last], rcond=None)[0]) ** 2
+        assert r.fit_rows == last
+        assert (r.fit_mse, r.validation_mse) == (pytest.approx(error[:last].mean(), rel=1e-6), pytest.approx(error[4 * n // 5 + 1:].mean(), rel=1e-6))

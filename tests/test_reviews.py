@@ -23,6 +23,8 @@ CASES = [
     (R.review_tfidf_scores, R.REVIEW_TFIDF_SCORES_SQL),
     (R.review_tfidf_matrix, R.REVIEW_TFIDF_MATRIX_SQL),
     (R.review_rating_moments_by_hotel, R.REVIEW_RATING_MOMENTS_BY_HOTEL_SQL),
+    (R.hotel_keywords, R.HOTEL_KEYWORDS_SQL),
+    (R.review_search, R.REVIEW_SEARCH_SQL),
 ]
 
 
@@ -68,8 +70,7 @@ def test_matrix_columns_and_absent_documents(spark):
                                  "doc long, text string")
     tf = T.term_frequency(docs, "doc", "text")
     terms = T.collect_vocabulary(T.vocabulary(T.document_frequency(tf), 3, size=2))
-    scores = T.tfidf_scores(tf, T.vocabulary_frame(spark, terms), "doc")
-    wide = T.tfidf_wide(scores, terms, "doc")
+    wide = T.tfidf_wide(docs, terms, "doc", "text")
     assert wide.columns == ["doc", "t_x", "t_doc_id"]
     assert sorted(r["doc"] for r in wide.collect()) == [1, 2]
 
@@ -150,3 +151,28 @@ def test_rating_regression_against_numpy(spark, small_dir, odd_dir):
     assert got["fit"] == (head, pytest.approx(errors[:head].mean(), rel=1e-6))
     assert got["validation"] == (len(ids) - head, pytest.approx(errors[head:].mean(), rel=1e-5))
     assert {r.split for r in R.review_rating_regression(spark, odd_dir).collect()} == {"fit", "validation"}
+
+
+def test_search_of_given_phrases(spark, tmp_path):
+    # Made-up reviews; one without text, one that repeats another.
+    texts = ["A quiet room", "a noisy bar", None, "", "Room! room - room", "a quiet room", "the pool"]
+    rows = [(i, 1, None, t, None, None) for i, t in enumerate(texts)] + [(0, 1, None, texts[0], None, None)]
+    spark.createDataFrame(rows, "review_id long, hotel_id long, rating int, review string, posted_at timestamp_ntz, ingested_at timestamp_ntz") \
+        .write.parquet(str(tmp_path / "hotel_reviews.parquet"))
+    tokens = [t.lower().replace("!", "").replace("-", "").split(" ") if t is not None else [] for t in texts]
+    idf = {w: math.log(len(texts) / (sum(w in t for t in tokens) + 0.001)) for t in tokens for w in t}
+
+    def profile(words):
+        return {w: words.count(w) * idf[w] for w in words if w in idf}
+
+    def cosine(a, b):
+        lengths = math.hypot(*a.values()) * math.hypot(*b.values())
+        return round(sum(v * b.get(w, 0.0) for w, v in a.items()) / lengths, 6) if lengths else 0.0
+
+    phrases = ["ROOM quiet, quiet", "unknown", "bar", "bar", "the bar"]
+    expected = []
+    for phrase in set(phrases):
+        scores = [(-cosine(profile(phrase.lower().replace(",", "").split(" ")), profile(t)), i) for i, t in enumerate(tokens)]
+        expected += [(phrase, n + 1, i, pytest.approx(-s)) for n, (s, i) in enumerate(sorted(x for x in scores if x[0] < 0)[:2])]
+    got = R.review_search(spark, str(tmp_path), phrases, k=2).collect()
+    assert sorted(map(tuple, got)) == sorted(expected, key=lambda r: r[:2])

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import types as T
 
-from sparkfold.session import fresh_dir
+from sparkfold.session import fresh_dir, fresh_table_name
+from sparkfold.sources.catalog import merge_into_table, replace_table
 from sparkfold.sources.csv import csv_to_parquet, positional_field, read_labeled_csv, read_quoted_csv
 from sparkfold.sources.summaries import read_summaries, write_summary
 from sparkfold.sources.warehouse import declare_delimited_table, load_into_table
@@ -93,3 +94,14 @@ def test_partitions_for_rows(spark):
     assert partitions_for_rows(spark, 10) == min(ceiling, cores)
     assert partitions_for_rows(spark, 10**12) == ceiling
     assert 1 <= partitions_for_rows(spark, 0) <= ceiling
+
+
+def test_merge_into_table(spark):
+    schema = "id string, name string, n int"
+    name = fresh_table_name("merged")
+    replace_table(spark.createDataFrame([("a", "old", 1), ("b", " padded ", 2), ("c", "", 3)], schema), name)
+    newer = spark.createDataFrame([("n", 4, "a"), (None, None, "b"), ("", 5, "d")], "name string, n int, id string")
+    expected = [("a", "n", 4), ("b", None, None), ("c", "", 3), ("d", "", 5)]
+    assert sorted(map(tuple, merge_into_table(newer, name, "id").collect())) == expected
+    assert sorted(map(tuple, merge_into_table(newer, name, "id").collect())) == expected
+    assert sorted(map(tuple, spark.table(name).collect())) == expected
