@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfold.session import shuffle_partitions
+
 SKETCH_SIZE = 64
 SHINGLE_WORDS = 5
+RANGE_BYTES = 64 << 20  # of the texts that one task puts in order
 
 
 def sketch(text: Column | str, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS) -> Column:
@@ -102,10 +105,14 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     The edited text has the last half of the code points (rounded down) replaced
     by the first as many of the next document.  ``near_edited`` and ``near_next``
-    estimate the resemblance to the edited text and to the next document.
+    estimate the resemblance to the edited text and to the next document.  Null
+    texts count as empty, and two empty texts are fully alike.  Repeated rows stay;
+    each is followed by the next of them.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = with_next(texts.withColumn("sketch", sketch("text")), "doc_id", {"next_text": "text", "next_sketch": "sketch"})
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(shuffle_partitions(docs.sparkSession), -(-size // RANGE_BYTES))
+    rows = with_next(texts.withColumn("sketch", sketch("text")), "doc_id", {"next_text": "text", "next_sketch": "sketch"}, ranges)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
     return rows.withColumn("edited", edited).withColumn("edited_sketch", sketch("edited")).select(

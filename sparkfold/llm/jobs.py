@@ -24,7 +24,8 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data.
 
     The counts and the digest cover the spans of the plain rules; ``spans`` has
-    all, with those that the tagger adds.
+    all, with those that the tagger adds.  Null and empty texts have none, and
+    repeated rows stay.
     """
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", private_spans(whole_text(), fit_private_tagger(docs)).alias("found")) \

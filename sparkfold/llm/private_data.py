@@ -109,8 +109,12 @@ def respelled(kind: int, text: str, rng: np.random.Generator) -> str:
     return ["({}) {}-{}", "{}-{}-{}", "{}.{}.{}"][way].format(digits[:3], digits[3:6], digits[6:])
 
 
-def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Class windows and tags around the rules' spans, as written and respelled, and around other digits."""
+def training_windows(texts: list[str], seed: int = 0, spans_of_text: int = 20,
+                     numbers_of_text: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Class windows and tags around the rules' spans, as written and respelled, and around other digits.
+
+    A text gives at most ``spans_of_text`` and ``numbers_of_text`` of them, so that none outweighs the others.
+    """
     rng, classes = np.random.default_rng(seed), character_classes()
     windows, tags = [], []
 
@@ -126,24 +130,29 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
 
     for text in texts:
         spans = rule_spans(text)
-        for kind, a, b in spans[:20]:
+        for kind, a, b in spans[:spans_of_text]:
             add(text, spans, a)
             left, right = text[max(0, a - WINDOW):a], text[b:b + WINDOW]
             new = respelled(kind, text[a:b], rng)
             around = [(k, s, e) for k, s, e in rule_spans(left)] + [
                 (k, s + len(left) + len(new), e + len(left) + len(new)) for k, s, e in rule_spans(right)]
             add(left + new + right, [(kind, len(left), len(left) + len(new)), *around], len(left))
-        for m in list(re.finditer(r"[0-9]+", text))[:10]:
+        for m in list(re.finditer(r"[0-9]+", text))[:numbers_of_text]:
             if not any(a <= m.start() < b for _, a, b in spans):
                 add(text, spans, m.start())
         add(text, spans, int(rng.integers(0, len(text) + 1)))
     return np.array(windows, np.uint8).reshape(-1, WINDOW), np.array(tags, np.int64).reshape(-1, WINDOW)
 
 
-def fit_private_tagger(docs: DataFrame, *, max_texts: int = 300, text_col: str = "text") -> Tagger | None:
-    """Train on about ``max_texts`` texts with a digit or at sign; None if the rules find nothing there."""
+def fit_private_tagger(docs: DataFrame, *, max_texts: int = 300, max_chars: int = 200_000, text_col: str = "text") -> Tagger | None:
+    """Train on about ``max_texts`` texts with a digit or at sign; None if the rules find nothing there.
+
+    Both limits bound what the driver reads for training: texts longer than
+    ``max_chars`` are not drawn.  All texts are searched afterwards, whole.
+    """
     text = whole_text(text_col)
-    sample, _ = sample_texts(docs.select(text.alias("text")), max_texts, F.col("text").rlike(r"[0-9]{4}|[0-9]\.[0-9]|@"))
+    sample, _ = sample_texts(docs.select(text.alias("text")), max_texts,
+                             (F.length("text") <= max_chars) & F.col("text").rlike(r"[0-9]{4}|[0-9]\.[0-9]|@"))
     windows, tags = training_windows(sample)
     return train_tagger(windows, tags, tag_count=len(KINDS) + 1) if tags.any() else None
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkfold.session import fresh_dir, materialize
 
 LEDGER_SCHEMA = "blob binary, kind string, version int, spans array<struct<start: bigint, end: bigint>>"
+PARTS = 16  # tasks that share the paths of one blob
 BLOCK = 256  # matches whose places are added up together
 
 
@@ -113,7 +114,10 @@ def scan_ledger(versions: DataFrame, ledger: str, text: str = "text", rules: tup
             s["start"].alias("start"), F.array_position(kinds, F.col("kind")).alias("rank"), F.col("kind").alias("kind"), s["end"].alias("end"))).alias("spans")) \
         .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("findings"))
     none = F.expr("cast(array() as array<struct<start: bigint, rank: bigint, kind: string, end: bigint>>)")
-    return paths.join(found, "blob", "left").select(*[F.col("path")[k].alias(k) for k in keys], F.coalesce("findings", none).alias("findings"))
+    # A blob with very many paths is spread over several tasks.
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    named = paths.withColumn("part", F.pmod("row", F.lit(PARTS)).cast("int")).join(found.withColumn("part", part), ["blob", "part"], "left")
+    return named.select(*[F.col("path")[k].alias(k) for k in keys], F.coalesce("findings", none).alias("findings"))
 
 
 def secret_digests(docs: DataFrame, ledger: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from sparkfold.llm import jobs
 from tests.llm.test_private_data import _plain
 
 PER_DOCUMENT = [jobs.private_data_spans, jobs.language_model_scores, jobs.piece_round_trips, jobs.document_fingerprints,
-                jobs.toxicity_scores, jobs.simhash_components, jobs.document_token_counts]
+                jobs.toxicity_scores, jobs.simhash_components, jobs.document_token_counts, jobs.document_secrets]
 
 
 @pytest.mark.parametrize("job", PER_DOCUMENT, ids=lambda j: j.__name__)
@@ -15,6 +15,13 @@ def test_one_row_per_document(spark, odd_dir, job):
     assert len(rows) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
 
 
+@pytest.mark.parametrize("job", PER_DOCUMENT, ids=lambda j: j.__name__)
+def test_empty_tables(spark, tmp_path, odd_dir, job):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_one_row_per_vector(spark, odd_dir):
     assert len(jobs.vector_links(spark, odd_dir).collect()) == spark.read.parquet(f"{odd_dir}/embeddings.parquet").count()
 
