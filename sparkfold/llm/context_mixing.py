@@ -23,7 +23,7 @@ END = 0xFF  # closes a text; no UTF-8 text holds it
 WORD_BYTES = 8  # of a longer word, the last ones are the context
 ORDERS = np.uint64(24), np.uint64(40)  # bits of the contexts of the last bytes
 BLOCK = 1 << 13
-MIXED_BYTES = 1 << 18  # of all texts, mixed at once; bounds the memory
+MIXED_BYTES = 1 << 17  # of all texts, mixed at once; bounds the memory
 SIDE_BY_SIDE = 128  # texts mixed at once
 STRIDE = 32  # bytes after which a text's weights are refined
 KEPT_BITS = 20  # of the number of predictions kept for reuse
@@ -232,9 +232,13 @@ class ContextMixer:
 
     @classmethod
     def unpacked(cls, shards: list[PackedShard], weights: np.ndarray | None = None) -> ContextMixer:
-        """The model of packed shards, with equal weights unless some are given."""
+        """The model of packed shards, with equal weights unless some are given.
+
+        The list is emptied on the way, so that a shard isn't kept in both forms.
+        """
         mixer = cls.of_sizes({shard: sizes for shard, sizes, _, _ in shards})
-        for shard, (_, slots, cells), packed_slots, packed_cells in shards:
+        while shards:
+            shard, (_, slots, cells), packed_slots, packed_cells = shards.pop()
             mixer.put(shard, np.frombuffer(pa.decompress(packed_slots, slots * 8, "zstd"), "<u8"),
                       np.frombuffer(pa.decompress(packed_cells, cells * 16, "zstd"), np.int8).reshape(-1, 16))
         if weights is not None:
