@@ -77,15 +77,15 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
             n, gram, cross = gram_statistics(rows, F.col("_x"), F.col("_y"), width)
             if n == 0:
                 raise ValueError("no rows with a label to fit")
-            weights = _updated(weights, gram, cross, step, updates)
-            _check_finite(weights)
+            weights = updated_weights(weights, gram, cross, step, updates)
+            check_finite(weights)
         else:
             projected = materialize(rows, "descent-rows")
             for _ in range(updates):
                 grad = mean_gradient(projected, F.col("_x"), F.col("_y"),
                                      weights[:-1].tolist(), float(weights[-1])).first()[0]
                 weights = weights - step * np.asarray(grad, dtype=float)
-                _check_finite(weights)
+                check_finite(weights)
         model = LinearDescentModel(weights=weights[:-1].tolist(), bias=float(weights[-1]))
         return self._copyValues(model)
 
@@ -98,7 +98,7 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable,
         return np.zeros(width + 1)
 
 
-def _updated(weights: np.ndarray, gram: np.ndarray, cross: np.ndarray, step: float,
+def updated_weights(weights: np.ndarray, gram: np.ndarray, cross: np.ndarray, step: float,
              updates: int) -> np.ndarray:
     """The weights after ``updates`` steps of ``w := w - step * (gram w - cross)``."""
     values, vectors = np.linalg.eigh(gram)
@@ -110,7 +110,7 @@ def _updated(weights: np.ndarray, gram: np.ndarray, cross: np.ndarray, step: flo
         return vectors @ (kept * (vectors.T @ weights) + moved * (vectors.T @ cross))
 
 
-def _check_finite(weights: np.ndarray) -> None:
+def check_finite(weights: np.ndarray) -> None:
     if not np.all(np.isfinite(weights)):
         raise ArithmeticError("gradient descent diverged: weights are no longer finite")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkfold.functions.text import distinct_word_set, word_tokens
 from sparkfold.functions.vectors import (cosine_distance, jaccard_similarity, sparse_dot,
                                          sparse_norm)
+from sparkfold.models.sparse_descent import descent_predictions
 from sparkfold.operators import lsh
 from sparkfold.operators.ids import with_row_id
 from sparkfold.operators.least_squares import fit_least_squares
@@ -167,6 +168,28 @@ def review_rating_regression(spark: SparkSession, data_dir: str,
     return measured[0].unionByName(measured[1])
 
 
+def review_rating_estimates(spark: SparkSession, data_dir: str, step: float = 0.8, updates: int = 199) -> DataFrame:
+    """Ratings of all reviews, unrated ones too, estimated from all their words: (review_id, rating, prediction).
+
+    A linear model of the TF-IDF profiles over all terms, each scaled to length 1, fitted
+    to the rated reviews by gradient descent.  A review without text gets the model's
+    bias.  Without any rating, all predictions are NULL.
+    """
+    docs = materialize(read_table(spark, data_dir, "hotel_reviews").select(DOC, TEXT, "rating").dropDuplicates([DOC]),
+                       "distinct-reviews")
+    counted = materialize(T.term_frequency(docs, DOC, TEXT), "review-terms")
+    idf = T.document_frequency(counted).select("term", T.inverse_frequency(F.col("df"), docs.count()).alias("idf"))
+    weights = materialize(counted.join(idf, "term").select(DOC, "term", (F.col("tf") * F.col("idf")).alias("_w")), "review-weights")
+    # In the order of the terms, so equal texts have equal lengths to the last bit.
+    squares = F.array_sort(F.collect_list(F.struct("term", (F.col("_w") ** 2).alias("s"))))
+    lengths = weights.groupBy(DOC).agg(squares.alias("_s")).select(
+        DOC, F.sqrt(F.aggregate("_s.s", F.lit(0.0), lambda a, b: a + b)).alias("_length"))
+    entries = weights.join(lengths, DOC).where(F.col("_length") > 0) \
+        .select(DOC, F.col("term").alias("feature"), (F.col("_w") / F.col("_length")).alias("value"))
+    predicted = descent_predictions(docs.select(DOC, F.col("rating").alias("label")), entries, DOC, step=step, updates=updates)
+    return predicted.select(DOC, F.col("label").cast(docs.schema["rating"].dataType).alias("rating"), "prediction")
+
+
 def hotel_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` terms of every hotel with the largest TF-IDF weight, all its reviews taken as one document.
 
