@@ -238,13 +238,16 @@ class ContextMixer:
         """
         mixer = cls.of_sizes({shard: sizes for shard, sizes, _, _ in shards})
         while shards:
-            shard, (_, slots, cells), packed_slots, packed_cells = shards.pop()
-            mixer.put(shard, np.frombuffer(pa.decompress(packed_slots, slots * 8, "zstd"), "<u8"),
-                      np.frombuffer(pa.decompress(packed_cells, cells * 16, "zstd"), np.int8).reshape(-1, 16))
+            mixer.put_packed(shards.pop())
         if weights is not None:
             mixer.weights = weights
         return mixer
 
+    def put_packed(self, packed: PackedShard) -> None:
+        shard, (_, slots, cells), packed_slots, packed_cells = packed
+        self.put(shard, np.frombuffer(pa.decompress(packed_slots, slots * 8, "zstd"), "<u8"),
+                 np.frombuffer(pa.decompress(packed_cells, cells * 16, "zstd"), np.int8).reshape(-1, 16))
+
     def put(self, shard: int, slots: np.ndarray, cells: np.ndarray) -> None:
         _, slot, cell = self.shards[:, shard].tolist()
         self.slots[slot:slot + len(slots)] = slots
