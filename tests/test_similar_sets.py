@@ -1,6 +1,7 @@
 """The most similar tag sets against brute force."""
 
 import random
+import re
 
 import pytest
 
@@ -42,3 +43,14 @@ def test_artists(spark, request, which):
         assert r.similar_artist == table[r.similar_mbid].artist_lastfm
     true = sum(s for near in _nearest({m: s for m, s in sets.items() if s[0]}, 10).values() for s, _ in near)
     assert sum(r.jaccard for r in rows) >= 0.99 * true
+
+
+def test_subsets_are_joined_as_numbers(spark, tiny_dir):
+    """Keys and names repeated for every subset of a set would outgrow the table many times."""
+    steps = artist_similar_by_tags(spark, tiny_dir)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    dealt = [s for s in steps if "hashpartitioning(code#" in s]
+    assert dealt, steps
+    for step in dealt:
+        columns = re.findall(r"(\w+)#\d+", step.split("Input")[1].splitlines()[0])
+        assert set(columns) <= {"code", "_id", "shared"}, step
