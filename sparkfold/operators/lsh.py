@@ -30,6 +30,8 @@ import math
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -208,10 +210,12 @@ def block_pairs(left: DataFrame, right: DataFrame | None, group: str) -> DataFra
     b = (left if right is None else right).select(group, F.col("_block").alias("_j"), F.col("_keys").alias("_bs"))
     if right is None:
         # Blocks are in the order of their keys; one key alone has no partner in its own block.
-        cells = a.join(b, group).where((F.col("_i") < F.col("_j")) | ((F.col("_i") == F.col("_j")) & (F.size("_as") > 1)))
+        cells = a.join(b, group).where((F.col("_i") < F.col("_j")) | ((F.col("_i") == F.col("_j")) & (F.size("_as") > 1))) \
+            .select("_as", F.when(F.col("_i") < F.col("_j"), F.col("_bs")).alias("_bs"))  # a block's own pairs need it only once
     else:
-        cells = a.join(b, group)
-    pairs = cells.repartition(shuffle_partitions(left.sparkSession)).select(F.explode("_as").alias("_a"), "_bs") \
+        cells = a.join(b, group).select("_as", "_bs")
+    pairs = cells.repartition(shuffle_partitions(left.sparkSession)) \
+        .select(F.explode("_as").alias("_a"), F.coalesce("_bs", "_as").alias("_bs")) \
         .select("_a", F.explode("_bs").alias("_b"))
     return pairs.where(F.col("_a") < F.col("_b")) if right is None else pairs
 
@@ -223,7 +227,8 @@ class SimilarityRule:
     ``content`` names the columns that the signature (of ``length`` entries) was
     computed from.  ``measure(a, b)`` gives the exact distance or similarity of two
     structs of them, ``same`` is its value for equal contents, and ``keep`` says
-    which values are reported.
+    which values are reported.  Of signatures of signs, at most ``most_differing`` may
+    differ; other candidates are dropped where they are found, before any content is read.
     """
 
     content: Sequence[str]
@@ -233,18 +238,36 @@ class SimilarityRule:
     measure: Callable[[Column, Column], Column]
     keep: Callable[[Column], Column]
     same: float = 0.0
+    most_differing: int | None = None
+
+
+def most_differing_signs(planes: int, distance: float) -> int:
+    """How many of the signs of two vectors below a cosine distance can differ.
+
+    Each sign differs with a chance of their angle by 180 degrees.  About one pair in
+    30,000 right at the distance has more, and nearer ones hardly ever do.
+    """
+    chance = math.acos(max(-1.0, 1.0 - distance)) / math.pi
+    return math.ceil(planes * chance + 4 * math.sqrt(planes * chance * (1 - chance)))
+
+
+def _packed_signs(signs: str, count: int) -> list[Column]:
+    """The signs as bits of BIGINT columns, 64 in each."""
+    pack = lambda done, sign: F.shiftleft(done, 1).bitwiseOR((sign > 0).cast("bigint"))
+    return [F.aggregate(F.slice(signs, at + 1, 64), F.lit(0).cast("bigint"), pack).alias(f"s{at // 64}") for at in range(0, count, 64)]
 
 
 def _represented(items: DataFrame, key: str, rule: SimilarityRule) -> DataFrame:
-    """(key, _rep, _digest, _bands): each item with the smallest key of those with its content.
+    """(key, _rep, _digest, _bands, _item): each item with the smallest key of those with its content.
 
-    Contents are compared by two 64-bit hashes.  Only these, the keys and the
-    hashes of the bands are shuffled.
+    Contents are compared by two 64-bit hashes.  Only these, the keys, the hashes of
+    the bands and packed signs are shuffled.  ``_item`` holds the key and these signs.
     """
     digest = F.struct(F.xxhash64(*rule.content).alias("x"), F.xxhash64(F.lit("second"), *rule.content).alias("y"))
     banded = F.transform(bands(F.col(rule.signature), rule.length, rule.width), lambda band, i: F.xxhash64(i, band))
     same = Window.partitionBy("_digest").orderBy(key)
-    return items.select(key, digest.alias("_digest"), banded.alias("_bands")) \
+    signs = [] if rule.most_differing is None else _packed_signs(rule.signature, rule.length)
+    return items.select(key, digest.alias("_digest"), banded.alias("_bands"), F.struct(F.col(key).alias("key"), *signs).alias("_item")) \
         .withColumn("_rep", F.first(key).over(same))
 
 
@@ -267,8 +290,8 @@ def similarity_join(left: DataFrame, right: DataFrame | None, key: str, rule: Si
         return items, materialize(_represented(items, key, rule), "lsh-members")
 
     def buckets(members: DataFrame) -> DataFrame:
-        rows = members.where(F.col(key) == F.col("_rep")).select(key, F.explode(F.array_distinct("_bands")).alias("_bucket"))
-        return blocks_of(rows, key, "_bucket")
+        rows = members.where(F.col(key) == F.col("_rep")).select("_item", F.explode(F.array_distinct("_bands")).alias("_bucket"))
+        return blocks_of(rows, "_item", "_bucket")
 
     def contents(items: DataFrame, members: DataFrame, side: str) -> DataFrame:
         reps = members.where(F.col(key) == F.col("_rep")).select(key, "_digest")
@@ -277,7 +300,11 @@ def similarity_join(left: DataFrame, right: DataFrame | None, key: str, rule: Si
 
     items_a, members_a = prepared(left)
     items_b, members_b = (items_a, members_a) if right is None else prepared(right)
-    candidates = block_pairs(buckets(members_a), None if right is None else buckets(members_b), "_bucket").distinct()
+    candidates = block_pairs(buckets(members_a), None if right is None else buckets(members_b), "_bucket")
+    if rule.most_differing is not None:
+        differing = [F.bit_count(F.col(f"_a.s{i}").bitwiseXOR(F.col(f"_b.s{i}"))) for i in range(math.ceil(rule.length / 64))]
+        candidates = candidates.where(reduce(add, differing) <= rule.most_differing)
+    candidates = candidates.select(F.col("_a.key").alias("_a"), F.col("_b.key").alias("_b")).distinct()
     exact = F.when(F.col("_da") == F.col("_db"), F.lit(float(rule.same))).otherwise(rule.measure(F.col("_ca"), F.col("_cb")))
     scored = candidates.join(contents(items_a, members_a, "a"), "_a").join(contents(items_b, members_b, "b"), "_b") \
         .select("_a", "_b", exact.alias("_value")).where(rule.keep(F.col("_value")))

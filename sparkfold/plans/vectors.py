@@ -151,7 +151,7 @@ def cosine_match(left: DataFrame, right: DataFrame | None, threshold: float = CO
     signs = lsh.hyperplane_signs("indices", "values", COSINE_PLANES, PLANE_SEED)
     items = [None if v is None else cosine_items(v).withColumn("signs", signs) for v in (left, right)]
     rule = lsh.SimilarityRule(["indices", "values", "norm"], "signs", COSINE_PLANES, COSINE_BAND_WIDTH, _cosine,
-                              lambda d: d < F.lit(threshold))
+                              lambda d: d < F.lit(threshold), most_differing=lsh.most_differing_signs(COSINE_PLANES, threshold))
     return lsh.similarity_join(*items, "vec_id", rule, item_filter=F.col("norm") > 0)
 
 

@@ -87,3 +87,12 @@ def test_default_queries(spark, small_dir):
     first = min(r.query_id for r in rows)
     one = spark.read.parquet(f"{small_dir}/feature_vectors.parquet").where(f"vec_id = {first}")
     assert sorted(map(tuple, V.vector_cosine_search(spark, small_dir, one).collect())) == sorted(tuple(r) for r in rows if r.query_id == first)
+
+
+def test_candidates_with_other_signs_are_not_measured(spark):
+    """Vectors that share one band but few other signs are dropped before their contents are joined."""
+    signs = {1: [1] * 64, 2: [1] * 63 + [-1], 3: [1] * 16 + [-1] * 48}
+    items = spark.createDataFrame([(i, i, s) for i, s in signs.items()], "id long, content long, signs array<int>")
+    rule = lsh.SimilarityRule(["content"], "signs", 64, 16, lambda a, b: (a["content"] + b["content"]).cast("double"),
+                              lambda d: d > 0, most_differing=20)
+    assert [tuple(r) for r in lsh.similarity_join(items, None, "id", rule).collect()] == [(1, 2, 3.0)]
