@@ -321,7 +321,7 @@ def review_similar_by_tfidf(spark: SparkSession, data_dir: str,
     signs = lsh.hyperplane_signs("indices", "values", planes, TFIDF_SEED)
     items = review_tfidf_vectors(spark, data_dir).withColumn("signs", signs)
     rule = lsh.SimilarityRule(["indices", "values", "norm"], "signs", planes, width, _profile_distance,
-                              lambda d: d < F.lit(threshold))
+                              lambda d: d < F.lit(threshold), most_differing=lsh.most_differing_signs(planes, threshold))
     return lsh.similarity_join(items, None, DOC, rule, item_filter=F.col("norm") > 0)
 
 
