@@ -7,8 +7,7 @@ Shuffle plan for a document table keyed by ``doc``:
    common terms map-side;
 3. the vocabulary is the ordered top ``size`` terms (``TakeOrderedAndProject``)
    and is broadcast, being bounded by ``size`` rows;
-4. tokens outside the vocabulary are dropped before the others are counted per
-   document.
+4. terms are counted inside their document's row, which takes no shuffle.
 
 The weighting is ``tf = count / tokens in the document`` and
 ``idf = ln(N / (df + eps))`` with ``N`` the number of documents, those with
@@ -44,18 +43,30 @@ def tokens(docs: DataFrame, doc: str, text: str) -> DataFrame:
                            "token", "n_tokens")
 
 
+def _counted(tokens: Column) -> Column:
+    """array<struct<term, occurrences>>: the distinct tokens of an array with their counts, found by sorting it."""
+    bound = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)  # evaluates the value once
+
+    def counts(ordered: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+        return bound(first, lambda starts: F.transform(starts, lambda start, at: F.struct(
+            F.get(ordered, start).alias("term"),
+            (F.coalesce(F.get(starts, at + 1), F.size(ordered)) - start).cast("bigint").alias("occurrences"))))
+
+    return bound(F.array_sort(tokens), counts)
+
+
 def term_frequency(docs: DataFrame, doc: str, text: str, terms: DataFrame | None = None) -> DataFrame:
     """(doc, term, occurrences, tf) for every distinct term of every document.
 
-    With ``terms``, a vocabulary that fits into a broadcast, only its terms are counted.
+    ``docs`` has one row for each document, whose terms are counted in that row.
+    With ``terms``, a vocabulary that fits into a broadcast, only these are returned.
     """
-    toks = tokens(docs, doc, text).select(doc, "n_tokens", F.col("token").alias("term"))
+    split = docs.select(doc, word_tokens(text).alias("_tokens"))
+    counted = split.select(doc, F.size("_tokens").alias("_n"), F.inline(_counted(F.col("_tokens"))))
     if terms is not None:
-        toks = toks.join(F.broadcast(terms.select("term")), "term", "left_semi")
-    counted = toks.groupBy(doc, "n_tokens", "term") \
-        .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
-    return counted.select(doc, "term", "occurrences",
-                          (F.col("occurrences") / F.col("n_tokens")).alias("tf"))
+        counted = counted.join(F.broadcast(terms.select("term")), "term", "left_semi")
+    return counted.select(doc, "term", "occurrences", (F.col("occurrences") / F.col("_n")).alias("tf"))
 
 
 def distinct_terms(docs: DataFrame, text: str, *keep: str) -> DataFrame:

@@ -55,3 +55,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, tiny_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(country_lastfm), EqualTo(country_lastfm,Ireland)]" in plan
     assert "tags_lastfm" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_terms_are_counted_inside_their_review(spark, tiny_dir):
+    """The only aggregate removes repeated reviews; none holds all terms of many reviews."""
+    plan = _plan(reviews.review_term_frequency(spark, tiny_dir))
+    assert plan.count("Aggregate") == 2  # before and after the shuffle
