@@ -25,9 +25,11 @@ from sparkfold.operators.regression import dot
 from sparkfold.operators import tfidf as T
 from sparkfold.plans.housing import holdout_split
 from sparkfold.session import fresh_dir, materialize, partitions_for_rows
-from sparkfold.sources.csv import read_quoted_csv, write_single_csv
+from sparkfold.sources.csv import read_quoted_csv, write_csv
 from sparkfold.sources.tables import read_table
 
+# Reviews put in order by one task, which holds their TF-IDF weights meanwhile.
+RANGE_REVIEWS = 100_000
 DOC = "review_id"
 TEXT = "review"
 
@@ -157,7 +159,7 @@ def review_rating_regression(spark: SparkSession, data_dir: str,
     weights = F.array(*[F.col(f"`{T.column_name(t)}`") for _, t, _ in terms])
     ratings = read_table(spark, data_dir, "hotel_reviews").select(DOC, F.col("rating").cast("double")) \
         .dropDuplicates([DOC]).where(F.col("rating").isNotNull())
-    split = materialize(holdout_split(wide.select(DOC, weights.alias("weights")).join(ratings, DOC), order=DOC),
+    split = materialize(holdout_split(wide.select(DOC, weights.alias("weights")).join(ratings, DOC), RANGE_REVIEWS, DOC),
                         "rated-reviews")
     fit = split.where(F.col("split") == "fit")
     coefficients, intercept = ([0.0] * len(terms), 0.0) if fit.isEmpty() else fit_least_squares(fit, "weights", "rating")

@@ -176,3 +176,10 @@ def test_search_of_given_phrases(spark, tmp_path):
         expected += [(phrase, n + 1, i, pytest.approx(-s)) for n, (s, i) in enumerate(sorted(x for x in scores if x[0] < 0)[:2])]
     got = R.review_search(spark, str(tmp_path), phrases, k=2).collect()
     assert sorted(map(tuple, got)) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_regression_orders_reviews_in_small_ranges(spark, tiny_dir, monkeypatch):
+    whole = {r.split: (r.rows, r.mse) for r in R.review_rating_regression(spark, tiny_dir, size=5).collect()}
+    monkeypatch.setattr(R, "RANGE_REVIEWS", 20)
+    ranges = {r.split: (r.rows, r.mse) for r in R.review_rating_regression(spark, tiny_dir, size=5).collect()}
+    assert ranges == {split: (rows, pytest.approx(mse)) for split, (rows, mse) in whole.items()}
