@@ -14,7 +14,7 @@ import argparse
 from sparkfold.operators.tfidf import VOCABULARY_SIZE
 from sparkfold.plans.reviews import tfidf_wide_of
 from sparkfold.session import build_session
-from sparkfold.sources.csv import write_single_csv
+from sparkfold.sources.csv import write_csv
 from sparkfold.sources.tables import HOTEL_REVIEWS
 
 
@@ -29,8 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("tfidf-matrix")
     reviews = spark.read.schema(HOTEL_REVIEWS).parquet(args.reviews)
-    wide, _ = tfidf_wide_of(reviews, args.size)
-    write_single_csv(wide, args.output, files=args.files)
+    wide, _ = tfidf_wide_of(reviews, args.size, args.files)
+    write_csv(wide, args.output)
 
 
 if __name__ == "__main__":

@@ -118,18 +118,20 @@ def column_name(term: str) -> str:
     return f"t_{term}"
 
 
-def tfidf_wide(docs: DataFrame, terms: list[tuple[int, str, float]], doc: str, text: str) -> DataFrame:
+def tfidf_wide(docs: DataFrame, terms: list[tuple[int, str, float]], doc: str, text: str, parts: int | None = None) -> DataFrame:
     """One row per document with a vocabulary term; one zero-filled column per term in rank order.
 
     ``docs`` has one row for each document, and ``terms`` is a collected vocabulary.
     Other tokens are dropped inside the document's own array; the rest are counted
-    per document and term in a single grouping.
+    per document and term in a single grouping.  With ``parts``, the rows come in so
+    many partitions, and what is moved there are counts, which pack far better than weights.
     """
     words, known = [t for _, t, _ in terms], vocabulary_frame(docs.sparkSession, terms)
     split = docs.select(doc, word_tokens(text).alias("_tokens"))
     kept = split.select(doc, F.size("_tokens").alias("_n"), F.explode(F.filter("_tokens", lambda token: token.isin(words))).alias("term"))
     counts = kept.join(F.broadcast(known), "term").groupBy(doc, "_n").agg(
         *[F.count_if(F.col("term_rank") == rank).alias(f"_{rank}") for rank, _, _ in terms])
+    counts = counts if parts is None else counts.repartition(parts)
     return counts.select(doc, *[(F.col(f"_{rank}") / F.col("_n") * F.lit(idf)).alias(column_name(t)) for rank, t, idf in terms])
 
 

@@ -112,10 +112,10 @@ def review_tfidf_wide(spark: SparkSession, data_dir: str,
     return tfidf_wide_of(read_table(spark, data_dir, "hotel_reviews"), size)
 
 
-def tfidf_wide_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE) -> tuple[DataFrame, list]:
-    """The wide TF-IDF matrix of a reviews frame and the vocabulary (rank, term, idf)."""
+def tfidf_wide_of(reviews: DataFrame, size: int = T.VOCABULARY_SIZE, parts: int | None = None) -> tuple[DataFrame, list]:
+    """The wide TF-IDF matrix of a reviews frame, in ``parts`` partitions if given, and the vocabulary (rank, term, idf)."""
     docs, terms, _ = vocabulary_of(reviews, size)
-    return T.tfidf_wide(docs, terms, DOC, TEXT), terms
+    return T.tfidf_wide(docs, terms, DOC, TEXT, parts), terms
 
 
 def review_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -125,12 +125,12 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None =
     The long form is read back from the written files, so it shows exactly what
     was exported: (review_id, term_rank, term, tfidf) with 0.0 for absent terms.
     """
-    wide, terms = review_tfidf_wide(spark, data_dir, size)
-    return _exported_matrix(wide, terms, output or fresh_dir(spark, "tfidf-matrix"), files)
+    wide, terms = tfidf_wide_of(read_table(spark, data_dir, "hotel_reviews"), size, files)
+    return _exported_matrix(wide, terms, output or fresh_dir(spark, "tfidf-matrix"))
 
 
-def _exported_matrix(wide: DataFrame, terms: list, target: str, files: int) -> DataFrame:
-    write_single_csv(wide, target, files=files)
+def _exported_matrix(wide: DataFrame, terms: list, target: str) -> DataFrame:
+    write_csv(wide, target)
     exported = wide.sparkSession.read.option("header", "true").schema(wide.schema).csv(target)
     return T.tfidf_long(exported, terms, DOC)
 
@@ -143,8 +143,8 @@ def csv_tfidf_matrix(spark: SparkSession, source: str, output: str | None = None
     generated ``doc_id``.  Written and returned as in ``review_tfidf_matrix``.
     """
     records = with_row_id(read_quoted_csv(spark, source), DOC)
-    wide, terms = tfidf_wide_of(records.select(DOC, F.col("Review").cast("string").alias(TEXT)), size)
-    return _exported_matrix(wide, terms, output or fresh_dir(spark, "tfidf-matrix"), files) \
+    wide, terms = tfidf_wide_of(records.select(DOC, F.col("Review").cast("string").alias(TEXT)), size, files)
+    return _exported_matrix(wide, terms, output or fresh_dir(spark, "tfidf-matrix")) \
         .withColumnRenamed(DOC, "doc_id")
 
 

@@ -68,8 +68,12 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True, files: int =
     One file means one writing task: only the final write is serial, the
     upstream stages keep their parallelism.  Large exports should pass more files.
     """
-    (df.repartition(files).write.option("header", str(header).lower())
-     .option("escape", '"').csv(path))
+    return write_csv(df.repartition(files), path, header)
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
+    """Write every partition of ``df`` as one CSV part file; returns the folder."""
+    df.write.option("header", str(header).lower()).option("escape", '"').csv(path)
     return path
 
 

@@ -183,3 +183,10 @@ def test_regression_orders_reviews_in_small_ranges(spark, tiny_dir, monkeypatch)
     monkeypatch.setattr(R, "RANGE_REVIEWS", 20)
     ranges = {r.split: (r.rows, r.mse) for r in R.review_rating_regression(spark, tiny_dir, size=5).collect()}
     assert ranges == {split: (rows, pytest.approx(mse)) for split, (rows, mse) in whole.items()}
+
+
+def test_wide_matrix_comes_in_the_parts_asked_for(spark):
+    docs = spark.createDataFrame([(i, "good pool" if i % 2 else "pool") for i in range(40)], "doc long, text string").repartition(4)
+    wide = T.tfidf_wide(docs, [(1, "pool", 0.5), (2, "good", 2.0)], "doc", "text", parts=1)
+    assert wide.rdd.getNumPartitions() == 1
+    assert {tuple(r)[1:] for r in wide.collect()} == {(0.5, 0.0), (0.25, 1.0)}
