@@ -1,18 +1,18 @@
 """CSV readers and writers.
 
 Quoted exports can hold commas, doubled quotes and line breaks inside one
-field; such files are read with ``multiLine`` so a record never splits.  A
-multi-line file cannot be cut into byte ranges, so each file is read by one
-task: exports meant for large scale should arrive as many files.
+field.  Their records are cut apart first, by many tasks even for one large file,
+and then parsed, so a record never splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfold.sources.catalog import replace_table
+from sparkfold.sources.records import quoted_records
 
 QUOTED_CSV = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
@@ -30,6 +30,12 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.csv(path)
 
 
+def parsed(schema: T.StructType) -> Column:
+    """The fields of column ``record``; missing ones are NULL, further ones are left out."""
+    columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema)
+    return F.from_csv("record", columns, QUOTED_CSV | {"timestampNTZFormat": TIMESTAMP_TEXT})
+
+
 def csv_to_parquet(spark: SparkSession, source: str, table: str,
                    schema: T.StructType | None = None) -> DataFrame:
     """Convert a CSV export with a header into uncompressed Parquet, read as table ``table``.
@@ -47,9 +53,7 @@ def positional_field(spark: SparkSession, path: str, index: int,
     Records with fewer fields give NULL, as does an empty field.
     """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(index + 1)])
-    frame = (spark.read.options(**QUOTED_CSV).option("header", "false")
-             .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    return frame.select(F.col(f"_c{index}").alias(alias))
+    return quoted_records(spark, path).select(parsed(schema)[f"_c{index}"].alias(alias))
 
 
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:

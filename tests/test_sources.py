@@ -65,6 +65,22 @@ def test_quoted_records_stay_whole(spark, tmp_path):
     assert sorted(fields, key=str) == sorted(["x", "9", None], key=str)
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up records; some reach over several parts of the file.
+    names = ['plain', 'a, ""b""', 'x\n"",1\ny', '""', "long\n" * 90, '""\n""', '5"" pipe\n\n,', 'é\r\n']
+    rows = [(i, names[i * i % 8].replace('""', '"') or None) for i in range(400)]
+    text = "".join(f'{i},"{names[i * i % 8]}",{i}\n' if i % 3 else f'{i},5" pipe,{i}\n' for i, _ in rows)
+    _write(str(tmp_path / "q.csv"), "id,name,n\n" + text)
+    expected = [(i, name if i % 3 else '5" pipe', i) for i, name in rows]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        fields = [r[0] for r in positional_field(spark, str(tmp_path / "q.csv"), 1, "f").collect()]
+        assert sorted(fields) == sorted(["name", *(name for _, name, _ in expected)])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_rerun_replaces_the_converted_table(spark, tmp_path):
     for name, text in (("one", "id,word\n1,a\n2,b\n"), ("two", "id,word\n3,c\n")):
         _write(str(tmp_path / f"{name}.csv"), text)
