@@ -21,13 +21,18 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
                     header: bool = True) -> DataFrame:
     """Read a quoted CSV export; with ``schema`` the header names are checked against it."""
-    reader = spark.read.options(**QUOTED_CSV).option("header", str(header).lower())
-    reader = reader.option("timestampNTZFormat", TIMESTAMP_TEXT)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    records = quoted_records(spark, path)
+    names = spark.read.options(**QUOTED_CSV).option("header", str(header).lower()).csv(path).columns
+    if header:
+        texts = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        wanted = [F.lit(name.lower()) for name in (schema.names if schema else names)]
+        found = F.array(*[F.lower(parsed(texts)[name]) for name in names])
+        records = records.where(F.when(~F.col("first"), True).when(found == F.array(*wanted), False)
+                                .otherwise(F.raise_error(F.concat(F.lit("CSV header does not conform to the schema: "), "record"))))
+    if schema is None:
+        types = spark.read.options(**QUOTED_CSV).option("inferSchema", "true").csv(records.select("record").rdd.map(lambda r: r[0])).schema
+        schema = T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, types)])
+    return records.select(parsed(schema).alias("fields")).select("fields.*")
 
 
 def parsed(schema: T.StructType) -> Column:

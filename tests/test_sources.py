@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from sparkfold.session import fresh_dir, fresh_table_name
@@ -71,16 +72,27 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     rows = [(i, names[i * i % 8].replace('""', '"') or None) for i in range(400)]
     text = "".join(f'{i},"{names[i * i % 8]}",{i}\n' if i % 3 else f'{i},5" pipe,{i}\n' for i, _ in rows)
     _write(str(tmp_path / "q.csv"), "id,name,n\n" + text)
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())])
     expected = [(i, name if i % 3 else '5" pipe', i) for i, name in rows]
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        for kind in (schema, None):
+            frame = read_quoted_csv(spark, str(tmp_path / "q.csv"), kind)
+            assert frame.rdd.getNumPartitions() > 20
+            assert frame.schema == schema and sorted(map(tuple, frame.collect())) == expected
         fields = [r[0] for r in positional_field(spark, str(tmp_path / "q.csv"), 1, "f").collect()]
         assert sorted(fields) == sorted(["name", *(name for _, name, _ in expected)])
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_other_headers_are_refused(spark, tmp_path):
+    _write(str(tmp_path / "q.csv"), "b,a,n\nx,y,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_quoted_csv(spark, str(tmp_path / "q.csv"), SCHEMA).collect()
+
+
 def test_rerun_replaces_the_converted_table(spark, tmp_path):
     for name, text in (("one", "id,word\n1,a\n2,b\n"), ("two", "id,word\n3,c\n")):
         _write(str(tmp_path / f"{name}.csv"), text)
