@@ -74,10 +74,19 @@ def context_hashes(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.nd
     return hashes
 
 
-def different_contexts(texts: list[bytes]) -> np.ndarray:
-    """The hashes of all contexts in the texts."""
-    data, starts = flat_texts(texts)
-    return np.unique(context_hashes(data, word_bits(data), _text_bytes(data, starts)))
+def predicting_windows(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of all that the inputs for the bytes at ``at`` depend on: the byte and the last five to eight before it."""
+    bits = np.maximum(words.take(at - 1), 40).astype(np.uint64)
+    window = np.ndarray(len(data) - 8, "<u8", data, strides=(1,)).take(at - 8)
+    window >>= np.uint64(64) - bits
+    window += bits << np.uint64(56)
+    window *= _ODD
+    window ^= window >> np.uint64(32)
+    window += data.take(at).astype(np.uint64) + np.uint64(1)
+    window *= _ODD
+    window ^= window >> np.uint64(29)
+    window *= _ODD
+    return window
 
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -300,20 +309,37 @@ class ContextMixer:
             signed -= turned
         return odds.view(np.int8).reshape(len(at), CONTEXTS * 8)
 
-    def fit(self, texts: list[bytes], rounds: int = 12) -> None:
-        """Gated weights by Newton steps on texts that the cells weren't counted on."""
+    def fitting_sums(self, texts: list[bytes]) -> np.ndarray:
+        """What `fit_to` needs of texts that the cells weren't counted on (2 x 8 bits x contexts x contexts + 1).
+
+        Sums of different texts add up.  They are those of a Newton step from the
+        present weights: the curvature of the texts' probability, and where it leads.
+        """
         data, starts = flat_texts(texts)
-        odds = self.inputs(data, _text_bytes(data, starts))
-        for gate in range(2):
-            for bit in range(8):
-                x = odds[:, bit::8]
-                x = x[(x[:, -1] != 0) == gate] / SCALE
-                weights = np.full(CONTEXTS, 1 / CONTEXTS)
-                for _ in range(rounds if len(x) else 0):
-                    p = 1 / (1 + np.exp(-np.clip(x @ weights, -20, 20)))
-                    slope = x.T @ (1 - p) - 0.1 * (weights - 1 / CONTEXTS)
-                    weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(CONTEXTS), slope)
-                self.weights[gate, bit::8] = weights
+        words, at = word_bits(data), _text_bytes(data, starts)
+        _, first, times = np.unique(predicting_windows(data, words, at), return_index=True, return_counts=True)
+        at, times = at[first], times.astype(np.float32)
+        sums = np.zeros((2, 8, CONTEXTS, CONTEXTS + 1))
+        for start in range(0, len(at), BLOCK):
+            odds = self.inputs(data, at[start:start + BLOCK], words).reshape(-1, CONTEXTS, 8)
+            x = np.ascontiguousarray(odds.transpose(2, 1, 0), np.float32)
+            x /= np.float32(SCALE)
+            known = x[:, -1] != 0
+            weights = self.weights.reshape(2, CONTEXTS, 8).transpose(0, 2, 1)[:, :, None].astype(np.float32)
+            total = np.where(known, *((weights[gate] @ x)[:, 0] for gate in (1, 0)))
+            missed = 1 / (1 + np.exp(np.clip(total, -20, 20)))
+            bend = missed * (1 - missed)
+            sides = np.stack([bend, missed + bend * total]) * times[start:start + BLOCK]
+            for gate, part in enumerate((sides * ~known, sides * known)):
+                sums[gate, :, :, :CONTEXTS] += (x * part[0][:, None]) @ x.transpose(0, 2, 1)
+                sums[gate, :, :, CONTEXTS] += (x @ part[1][:, :, None])[:, :, 0]
+        return sums
+
+    def fit_to(self, sums: np.ndarray) -> None:
+        """Set the weights to where a Newton step over all summed texts leads; without texts they are equal."""
+        own = 0.1 * np.eye(CONTEXTS)
+        solved = np.linalg.solve(sums[..., :CONTEXTS] + own, sums[..., CONTEXTS:] + 0.1 / CONTEXTS)
+        self.weights = solved[..., 0].transpose(0, 2, 1).reshape(2, CONTEXTS * 8)
 
     def mixed(self, odds: np.ndarray) -> np.ndarray:
         """The gated sum and the word's own prediction for each bit (bytes x 16), as log-odds against it."""
@@ -333,16 +359,7 @@ class ContextMixer:
         if self.kept is None:
             self.kept = np.zeros(1 << KEPT_BITS, np.uint64), np.zeros((1 << KEPT_BITS, 16), np.float32)
         keys, values = self.kept
-        bits = np.maximum(words.take(at - 1), 40).astype(np.uint64)
-        window = np.ndarray(len(data) - 8, "<u8", data, strides=(1,)).take(at - 8)
-        window >>= np.uint64(64) - bits
-        window += bits << np.uint64(56)
-        window *= _ODD
-        window ^= window >> np.uint64(32)
-        window += data.take(at).astype(np.uint64) + np.uint64(1)
-        window *= _ODD
-        window ^= window >> np.uint64(29)
-        window *= _ODD
+        window = predicting_windows(data, words, at)
         place = (window >> np.uint64(64 - KEPT_BITS)).view(np.int64)
         result = values.take(place, axis=0)
         new = np.flatnonzero(keys.take(place) != window)

@@ -1,7 +1,7 @@
 """Language-model scores of whole texts, learned from a training part of the corpus.
 
 Two models score every text: smoothed word frequencies, and the context-mixing
-byte model.  Both are counted over all training texts.
+byte model.  Both are counted, and the latter's weights fitted, over all training texts.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.llm.context_mixing import ContextMixer, FollowerCounts, PackedShard, added_up, different_contexts, shard_table
-from sparkfold.llm.texts import sample_texts, text_slices, whole_text
+from sparkfold.llm.context_mixing import CONTEXTS, ContextMixer, FollowerCounts, PackedShard, added_up, shard_table
+from sparkfold.llm.texts import text_slices, whole_text
 from sparkfold.session import materialize
 
 # The most frequent tokens, looked up inside each task; the others are joined.
@@ -34,6 +34,8 @@ MERGED_TASKS = 64  # whose counts of one shard are added up at once
 # as it works through texts of about the same length side by side.
 SCORED_CHARS = 500_000
 MIXED_CHARS = 4_000_000
+# Steps over a task's first characters, after which the weights it fits have settled.
+FIRST_STEPS, FIRST_CHARS = 6, 50_000
 
 
 def text_tokens(text: bytes) -> list[bytes]:
@@ -112,25 +114,13 @@ def follower_counts(texts: DataFrame) -> DataFrame:
     return counts
 
 
-def context_tables(counts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """The packed byte model of all counts, written one shard a row; or of the contexts with the sorted hashes ``only``."""
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part = batch.slice(row, 1)
-                keys, found = _unpacked(pa.Table.from_batches([part]))
-                hashes = keys & ~np.uint64(0xFF)
-                wanted = only[np.minimum(np.searchsorted(only, hashes), len(only) - 1)] == hashes
-                yield pa.record_batch([part["shard"], pa.array([keys[wanted].tobytes()]), pa.array([found[wanted].tobytes()])],
-                                      names=["shard", "keys", "counts"])
-
+def context_tables(counts: DataFrame) -> DataFrame:
+    """The packed byte model of all counts, written one shard a row."""
     def build(rows: pa.Table) -> pa.Table:
         slots, cells = shard_table(*_unpacked(rows))
         return pa.table({"shard": rows["shard"][:1], "contexts": [int(np.count_nonzero(slots))], "n_slots": [len(slots)], "n_cells": [len(cells)],
                          "slots": [pa.compress(slots.astype("<u8"), "zstd", asbytes=True)], "cells": [pa.compress(cells, "zstd", asbytes=True)]})
 
-    if only is not None:
-        counts = counts.mapInArrow(asked, "shard bigint, keys binary, counts binary")
     return materialize(counts.groupBy("shard").applyInArrow(
         build, "shard bigint, contexts bigint, n_slots bigint, n_cells bigint, slots binary, cells binary"), "context-tables")
 
@@ -140,35 +130,71 @@ def packed_shards(tables: DataFrame) -> list[PackedShard]:
     return [(r.shard, (r.contexts, r.n_slots, r.n_cells), bytes(r.slots), bytes(r.cells)) for r in tables.toLocalIterator()]
 
 
-def fetched_mixer(files: list[str], sizes: dict[int, tuple[int, int, int]], weights: np.ndarray | None) -> ContextMixer:
+# Names of the table files and by shard the number of contexts, slots and cells.
+SharedTables = tuple[list[str], dict[int, tuple[int, int, int]]]
+
+
+def shared_tables(tables: DataFrame) -> SharedTables:
+    """Let every executor fetch the table files itself."""
+    files = tables.inputFiles()
+    for file in files:
+        tables.sparkSession.sparkContext.addFile(file)
+    return ([os.path.basename(f) for f in files],
+            {r.shard: (r.contexts, r.n_slots, r.n_cells) for r in tables.select("shard", "contexts", "n_slots", "n_cells").collect()})
+
+
+def fetched_mixer(files: list[str], sizes: dict[int, tuple[int, int, int]]) -> ContextMixer:
     """The model of the table files that Spark copied to this executor, unpacked shard by shard."""
     mixer = ContextMixer.of_sizes(sizes)
     for name in files:
         for row in pq.ParquetFile(SparkFiles.get(name), memory_map=True).iter_batches(1, columns=["shard", "slots", "cells"]):
             shard, slots, cells = (column[0] for column in row.columns)
             mixer.put_packed((shard.as_py(), sizes[shard.as_py()], slots.as_buffer(), cells.as_buffer()))
-    if weights is not None:
-        mixer.weights = weights
     return mixer
 
 
-def fit_tables(texts: DataFrame, tune_texts: int = 200, tune_chars: int = 50_000) -> tuple[DataFrame, np.ndarray | None]:
+def fitting_sums(texts: DataFrame, tables: DataFrame) -> np.ndarray:
+    """`ContextMixer.fitting_sums` of all texts, which the tables weren't counted on.
+
+    Every task starts with steps over its first texts until its weights settle, and
+    refines them as it goes on; only a few numbers of each task are brought together.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast({"tables": shared_tables(tables)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, total = shared.value, None  # which a worker keeps for its later tasks
+        for batch in batches:
+            for part in text_slices(batch.column(0), MIXED_CHARS):
+                if "mixer" not in state:
+                    state["mixer"] = fetched_mixer(*state["tables"])
+                mixer, data = state["mixer"], [t.encode() for t in part]
+                if total is None:
+                    total, first = 0, [t.encode() for t in next(text_slices(pa.array(part), FIRST_CHARS))]
+                    mixer.fit_to(np.zeros((2, 8, CONTEXTS, CONTEXTS + 1)))
+                    for _ in range(FIRST_STEPS):
+                        mixer.fit_to(mixer.fitting_sums(first))
+                total = total + mixer.fitting_sums(data)
+                mixer.fit_to(total)
+        if total is not None:
+            yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([total.tobytes()])], names=["task", "sums"])
+
+    rows = texts.mapInArrow(add, "task bigint, sums binary").collect()
+    return sum((np.frombuffer(r.sums).reshape(2, 8, CONTEXTS, CONTEXTS + 1) for r in sorted(rows)),
+               np.zeros((2, 8, CONTEXTS, CONTEXTS + 1)))
+
+
+def fit_tables(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """The packed byte model of all texts, whose tables grow with the number of different contexts, and its weights.
 
-    The weights are fitted on about ``tune_texts`` of the texts shorter than
-    ``tune_chars``, with the counts of the others, as for texts not seen before.
-    Then these are counted as well.
+    The weights are fitted on all texts: on each half of the different texts with the
+    counts of the other half, as for texts not seen before.
     """
-    short = F.length("text") < tune_chars
-    tune, last = sample_texts(texts, tune_texts, short, most=0.1)
-    counts = follower_counts(texts.select("text", ((F.xxhash64("text") <= last) & short).alias("drawn")))
-    weights = None
-    if tune:
-        drawn = [t.encode() for t in tune]
-        others = ContextMixer.unpacked(packed_shards(context_tables(counts.where(~F.col("drawn")), only=different_contexts(drawn))))
-        others.fit(drawn)
-        weights = others.weights
-    return context_tables(counts), weights
+    halves = texts.select("text", (F.xxhash64("text") % 2 == 0).alias("drawn"))
+    counts = follower_counts(halves)
+    mixer = ContextMixer.of_sizes({})
+    mixer.fit_to(sum(fitting_sums(halves.where(F.col("drawn") == drawn).select("text"), context_tables(counts.where(F.col("drawn") != drawn)))
+                     for drawn in (False, True)))
+    return context_tables(counts), mixer.weights
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -185,19 +211,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = materialize(token_counts(train), "token-counts")
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = dict(counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toPandas().itertuples(index=False, name=None))
-    context = docs.sparkSession.sparkContext
     tables, weights = fit_tables(train)
-    sizes = {r.shard: (r.contexts, r.n_slots, r.n_cells) for r in tables.select("shard", "contexts", "n_slots", "n_cells").collect()}
-    files = tables.inputFiles()
-    for file in files:  # executors fetch these themselves
-        context.addFile(file)
     # Plain values only, as a broadcast names classes, which workers may lack.
-    shared = context.broadcast({"tables": ([os.path.basename(f) for f in files], sizes, weights), "known": {t.encode(): float(np.log10(n + 1)) for t, n in frequent.items()}})
+    shared = docs.sparkSession.sparkContext.broadcast({"tables": shared_tables(tables), "weights": weights,
+                                                       "known": {t.encode(): float(np.log10(n + 1)) for t, n in frequent.items()}})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value  # which a worker keeps for its later tasks
         if "mixer" not in state:
             state["mixer"] = fetched_mixer(*state["tables"])
+            state["mixer"].weights = state["weights"]
         mixer, known = state["mixer"], state["known"]
         row = TaskContext.get().partitionId() << 40
         for batch in batches:

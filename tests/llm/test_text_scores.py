@@ -122,6 +122,39 @@ def test_texts_that_fit_the_weights_are_learned_too(spark):
     assert (got.weights != expected.weights).any()
 
 
+def _fitted(mixer, texts):
+    """The weights by Newton's method over all bits, one gate after the other."""
+    data, _ = flat_texts(texts)
+    at = np.concatenate([np.arange(s, s + len(t) + 1) for s, t in zip(flat_texts(texts)[1], texts)])
+    odds, weights = mixer.inputs(data, at), np.empty((2, 24))
+    for gate in range(2):
+        for bit in range(8):
+            x = odds[:, bit::8]
+            x, w = x[(x[:, -1] != 0) == gate] / 8.0, np.full(3, 1 / 3)
+            for _ in range(12):
+                p = 1 / (1 + np.exp(-np.clip(x @ w, -20, 20)))
+                w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (1 - p) - 0.1 * (w - 1 / 3))
+            weights[gate, bit::8] = w
+    return weights
+
+
+def test_weights_follow_newtons_method():
+    texts = [t.encode() for _, t in _rows(200) if t]
+    mixer = _mixer(texts[:100])
+    expected = _fitted(mixer, texts[100:])
+    for _ in range(12):
+        mixer.fit_to(mixer.fitting_sums(texts[100:150]) + mixer.fitting_sums(texts[150:]))
+    assert mixer.weights == pytest.approx(expected, abs=1e-3)
+
+
+def test_weights_are_fitted_on_all_texts(spark):
+    # Made-up texts: most are words, and a few, longer than the others together, are digits.
+    rng = random.Random(4)
+    texts = [t for _, t in _rows(100) if t] + ["".join(rng.choice("0123456789 ") for _ in range(60_000)) for _ in range(4)]
+    weights = [text_scores.fit_tables(spark.createDataFrame([(t,) for t in part], "text string").repartition(2))[1] for part in (texts, texts[:-4])]
+    assert np.abs(weights[0] - weights[1]).max() > 0.05
+
+
 def test_tables_without_training_texts(spark):
     schema = "doc_id bigint, text string"
     assert text_scores.score_texts(spark.createDataFrame([], schema), F.lit(False)).count() == 0
