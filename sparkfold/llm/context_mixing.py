@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 
 CONTEXTS = 3
-SHARDS = 256  # of one context's table, by the first byte of the hash
+SHARDS = 256  # of one context's table, and of the counted windows
 END = 0xFF  # closes a text; no UTF-8 text holds it
 WORD_BYTES = 8  # of a longer word, the last ones are the context
+SHARED_BITS = 24  # of a context; shorter ones lie in the windows of several shards
 ORDERS = np.uint64(24), np.uint64(40)  # bits of the contexts of the last bytes
 BLOCK = 1 << 13
 MIXED_BYTES = 1 << 17  # of all texts, mixed at once; bounds the memory
@@ -31,6 +32,7 @@ SCALE = 8.0  # cells hold log-odds times this
 RATE = 0.003
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.uint64(0xFF)
+_PLACE = np.uint64(0x00FFFFFFFFFFFF00)
 _HALF = np.uint64(0xFFFFFFFF)
 # By byte: how far the cells of the second to fourth bit of its high and of its low half
 # lie in the first, first and second eight cells, in bits.
@@ -59,21 +61,66 @@ def word_bits(data: np.ndarray) -> np.ndarray:
     return words
 
 
+def last_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes before the positions ``at``, the last one highest."""
+    return np.ndarray(len(data) - 8, "<u8", data, strides=(1,))[at - 8]
+
+
 def context_hashes(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Hashes (contexts x bytes) of what stands before the positions ``at``; their last byte is 0."""
-    # The eight bytes before each position from the ninth on, the last one highest.
-    last = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))[at - 8]
-    hashes = np.empty((CONTEXTS, len(at)), np.uint64)
-    for mixed, bits in zip(hashes, (*ORDERS, words[at - 1].astype(np.uint64))):
+    """`hashed_contexts` of what stands before the positions ``at``."""
+    return hashed_contexts(last_bytes(data, at), words[at - 1])
+
+
+def hashed_contexts(last: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes (contexts x bytes) of the contexts that end with the bytes ``last``; their last byte is 0.
+
+    The first byte is the shard.  It follows from the last three bytes, so that a shard
+    has all contexts of its windows; words of less than three bytes are in the first one.
+    """
+    hashes, shards = np.empty((CONTEXTS, len(last)), np.uint64), window_shards(last) << np.uint64(56)
+    for mixed, bits in zip(hashes, (*ORDERS, words.astype(np.uint64))):
         np.right_shift(last, np.uint64(64) - bits, out=mixed)
         mixed += np.uint64(1)
         mixed *= _ODD
         mixed ^= mixed >> np.uint64(29)
         mixed *= _ODD
-        mixed &= ~_BYTE
+        mixed >>= np.uint64(8)
+        mixed &= _PLACE
+        mixed |= shards
+    hashes[-1, words < SHARED_BITS] &= _PLACE
     return hashes
 
 
+def _turns(pairs: np.ndarray) -> np.ndarray:
+    """By two bytes: how far the shard lies from the byte after them; a text's start is in the first shard."""
+    return ((pairs ^ np.uint64(0xFFFF)) * _ODD >> np.uint64(48)) + np.uint64(1)
+
+
+def window_shards(last: np.ndarray) -> np.ndarray:
+    return (last >> np.uint64(56)) + _turns(last >> np.uint64(40) & np.uint64(0xFFFF)) & _BYTE
+
+
+def window_keys(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shards and keys of the bytes at ``at`` with the five to eight bytes before them that make up the contexts.
+
+    A key lacks the byte just before, which follows from the shard.
+    """
+    last = last_bytes(data, at)
+    unused = np.uint64(64) - np.maximum(words[at - 1], 40).astype(np.uint64)
+    return window_shards(last).astype(np.uint8), last >> unused << unused + np.uint64(8) | data[at]
+
+
+def keyed_windows(shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What `window_keys` were made from: the bytes before, the bits of the word there, and the byte."""
+    last = keys >> np.uint64(8) | (np.uint64(shard) - _turns(keys >> np.uint64(48))) << np.uint64(56)
+    words, inside = np.full(len(keys), 8, np.uint8), np.ones(len(keys), bool)
+    for back in range(WORD_BYTES - 1):
+        byte = last >> np.uint64(56 - 8 * back) & _BYTE
+        inside &= (byte > 32) & (byte != END)
+        words += inside * np.uint8(8)
+    return last, words, (keys & _BYTE).astype(np.int64)
+
+
 def predicting_windows(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Hashes of all that the inputs for the bytes at ``at`` depend on: the byte and the last five to eight before it."""
     bits = np.maximum(words.take(at - 1), 40).astype(np.uint64)
@@ -98,38 +145,94 @@ def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class FollowerCounts:
-    """How often each byte followed each context.
+    """How often each byte followed each window of the bytes before it, which hold all contexts.
 
-    A key is the hash of the context with the byte in its last place.  Every
-    context has sorted runs of keys and counts, each run at least twice as long as the next.
+    Runs hold the keys of every shard in order with their counts; each run is at
+    least twice as long as the next.
     """
 
     def __init__(self) -> None:
-        self.runs: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(CONTEXTS)]
+        self.runs: list[list[tuple[np.ndarray, np.ndarray]]] = []
 
     def __len__(self) -> int:
-        return sum(len(keys) for runs in self.runs for keys, _ in runs)
+        return sum(map(_run_length, self.runs))
 
     def add(self, texts: list[bytes]) -> None:
         data, starts = flat_texts(texts)
-        at = _text_bytes(data, starts)
-        for runs, keys in zip(self.runs, context_hashes(data, word_bits(data), at)):
-            keys |= data[at]
-            keys.sort()
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            runs.append((keys[first], np.diff(first, append=len(keys))))
-            while len(runs) > 1 and len(runs[-2][0]) < 2 * len(runs[-1][0]):
-                runs[-2:] = [added_up(*map(np.concatenate, zip(*runs[-2:])))]
+        words, at = word_bits(data), _text_bytes(data, starts)
+        shards, keys = map(np.concatenate, zip(*(window_keys(data, words, at[i:i + BLOCK]) for i in range(0, len(at), BLOCK))))
+        keys = keys[np.argsort(shards, kind="stable")]
+        ends = np.cumsum(np.bincount(shards, minlength=SHARDS)).tolist()
+        run = []
+        for start, end in zip([0, *ends], ends):
+            part = keys[start:end]
+            part.sort()
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+            run.append((part[first], np.diff(first, append=len(part))))
+        self.runs.append(run)
+        while len(self.runs) > 1 and _run_length(self.runs[-2]) < 2 * _run_length(self.runs[-1]):
+            self.runs[-2:] = [_merged(self.runs[-2:])]
+
+    def windows(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """(shard, keys, counts) of all windows."""
+        self.runs = [_merged(self.runs)] if self.runs else []
+        return [(shard, *part) for run in self.runs for shard, part in enumerate(run) if len(part[0])]
 
     def shards(self):
-        """(shard, keys, counts) of all that was counted, numbered through all contexts."""
-        for k, runs in enumerate(self.runs):
-            if runs:
-                keys, counts = added_up(*map(np.concatenate, zip(*runs)))
-                cuts = np.searchsorted(keys, np.arange(SHARDS, dtype=np.uint64) << np.uint64(56)).tolist()
-                for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
-                    if a < b:
-                        yield k * SHARDS + shard, keys[a:b], counts[a:b]
+        """(shard, keys, counts) of all contexts, the shards numbered through all of them."""
+        windows = self.windows()
+        shared = shared_contexts(windows)
+        for window in windows:
+            yield from context_counts(*window, shared)
+
+
+Counted = tuple[np.ndarray, np.ndarray]  # keys, counts
+
+
+def _run_length(run: list[Counted]) -> int:
+    return sum(len(keys) for keys, _ in run)
+
+
+def _merged(runs: list[list[Counted]]) -> list[Counted]:
+    return [added_up(*map(np.concatenate, zip(*parts))) for parts in zip(*runs)] if len(runs) > 1 else runs[0]
+
+
+def shared_contexts(windows: list[tuple[int, np.ndarray, np.ndarray]]) -> Counted:
+    """What followed the words of less than three bytes: hashes with the byte in their last place, and counts."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for shard, keys, counts in windows:
+        last, words, value = keyed_windows(shard, keys)
+        short = np.flatnonzero(words < SHARED_BITS)
+        found.append((hashed_contexts(last[short], words[short])[-1] | value[short].astype(np.uint64), counts[short]))
+    return added_up(*map(np.concatenate, zip(*found)))
+
+
+def half_inputs(shard: int, keys: np.ndarray, halves: np.ndarray, shared: Counted) -> tuple[np.ndarray, np.ndarray]:
+    """`ContextMixer.inputs` of one shard of windows, each half of the texts with the counts of the other, and how often they were met.
+
+    ``halves`` has the counts of both halves (windows x 2), and so has ``shared``.
+    """
+    windows, counts = keyed_windows(shard, keys), context_counts(shard, keys, halves, shared)
+    if shard:
+        counts.append((2 * SHARDS, *shared))
+    parts = []
+    for half in range(2):
+        met = np.flatnonzero(halves[:, half])
+        others = ContextMixer.counted([(number, k, n[:, 1 - half]) for number, k, n in counts])
+        parts.append((others.window_inputs(*(column[met] for column in windows)), halves[met, half]))
+    inputs, times = map(np.concatenate, zip(*parts))
+    return inputs, times
+
+
+def context_counts(shard: int, keys: np.ndarray, counts: np.ndarray, shared: Counted) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(shard, keys, counts) of each context in one shard of windows; a key is the hash with the byte in its last place."""
+    last, words, value = keyed_windows(shard, keys)
+    hashes = hashed_contexts(last, words) | value.astype(np.uint64)
+    own = words >= SHARED_BITS
+    parts = [(hashes[0], counts), (hashes[1], counts), (hashes[2, own], counts[own])]
+    if shard == 0:
+        parts[2] = tuple(map(np.concatenate, zip(parts[2], shared)))
+    return [(k * SHARDS + shard, *added_up(*part)) for k, part in enumerate(parts)]
 
 
 def _text_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -211,6 +314,7 @@ def check_values(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(8) & np.uint64(0xFFFF)
 
 
+NO_SUMS = np.zeros((2, 8, CONTEXTS, CONTEXTS + 1))
 # Number, (contexts, slots, cells), and both tables compressed.
 PackedShard = tuple[int, tuple[int, int, int], bytes, bytes]
 
@@ -239,6 +343,15 @@ class ContextMixer:
             slots, cells = slots + more_slots, cells + more_cells
         return cls(shards, np.zeros(slots, np.uint64), np.zeros((cells, 16), np.int8), np.full((2, 8 * CONTEXTS), 1 / CONTEXTS))
 
+    @classmethod
+    def counted(cls, counts: list[tuple[int, np.ndarray, np.ndarray]]) -> ContextMixer:
+        """The model of the shards' keys and counts, with equal weights."""
+        tables = {shard: shard_table(keys[found > 0], found[found > 0]) for shard, keys, found in counts}
+        mixer = cls.of_sizes({shard: (np.count_nonzero(slots), len(slots), len(cells)) for shard, (slots, cells) in tables.items()})
+        for shard, table in tables.items():
+            mixer.put(shard, *table)
+        return mixer
+
     @classmethod
     def unpacked(cls, shards: list[PackedShard], weights: np.ndarray | None = None) -> ContextMixer:
         """The model of packed shards, with equal weights unless some are given.
@@ -285,15 +398,20 @@ class ContextMixer:
 
     def inputs(self, data: np.ndarray, at: np.ndarray, words: np.ndarray | None = None) -> np.ndarray:
         """Log-odds (bytes x contexts * 8) of the bits of the bytes at positions ``at``: positive ones speak for them."""
-        words, cells = word_bits(data) if words is None else words, self.cells.view("<u8").ravel()
-        odds = np.empty((len(at), CONTEXTS), "<u8")
-        for start in range(0, len(at), BLOCK):  # small enough for the processor's cache
-            here, part = at[start:start + BLOCK], odds[start:start + BLOCK]
-            value = data[here].astype(np.int64)
+        words = word_bits(data) if words is None else words
+        return self.window_inputs(last_bytes(data, at), words[at - 1], data[at].astype(np.int64))
+
+    def window_inputs(self, lasts: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """`inputs` for the bytes ``values`` after the bytes ``lasts``."""
+        cells = self.cells.view("<u8").ravel()
+        odds = np.empty((len(values), CONTEXTS), "<u8")
+        for start in range(0, len(values), BLOCK):  # small enough for the processor's cache
+            here, part = slice(start, start + BLOCK), odds[start:start + BLOCK]
+            value = values[here]
             shifts = _SHIFTS.take(value, axis=2)
             high = (value >> 4).view(np.uint64)
-            for k, hashes in enumerate(context_hashes(data, words, here)):
-                path = np.zeros(len(here), np.uint64)
+            for k, hashes in enumerate(hashed_contexts(lasts[here], words[here])):
+                path = np.zeros(len(value), np.uint64)
                 for half, place in enumerate(self.places(k, hashes, high)):
                     place *= 2
                     first = cells.take(place)
@@ -307,7 +425,7 @@ class ContextMixer:
             signed, turned = part.view(np.int8).reshape(-1, CONTEXTS, 8), _TURNED.take(value, axis=0)[:, None]
             signed ^= turned
             signed -= turned
-        return odds.view(np.int8).reshape(len(at), CONTEXTS * 8)
+        return odds.view(np.int8).reshape(len(values), CONTEXTS * 8)
 
     def fitting_sums(self, texts: list[bytes]) -> np.ndarray:
         """What `fit_to` needs of texts that the cells weren't counted on (2 x 8 bits x contexts x contexts + 1).
@@ -315,13 +433,15 @@ class ContextMixer:
         Sums of different texts add up.  They are those of a Newton step from the
         present weights: the curvature of the texts' probability, and where it leads.
         """
-        data, starts = flat_texts(texts)
-        words, at = word_bits(data), _text_bytes(data, starts)
-        _, first, times = np.unique(predicting_windows(data, words, at), return_index=True, return_counts=True)
-        at, times = at[first], times.astype(np.float32)
-        sums = np.zeros((2, 8, CONTEXTS, CONTEXTS + 1))
-        for start in range(0, len(at), BLOCK):
-            odds = self.inputs(data, at[start:start + BLOCK], words).reshape(-1, CONTEXTS, 8)
+        counts = FollowerCounts()
+        counts.add(texts)
+        return sum((self.summed(self.window_inputs(*keyed_windows(shard, keys)), times) for shard, keys, times in counts.windows()), NO_SUMS)
+
+    def summed(self, inputs: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """`fitting_sums` of bytes with these inputs, each met so many times."""
+        sums, times = NO_SUMS.copy(), times.astype(np.float32)
+        for start in range(0, len(inputs), BLOCK):
+            odds = inputs[start:start + BLOCK].reshape(-1, CONTEXTS, 8)
             x = np.ascontiguousarray(odds.transpose(2, 1, 0), np.float32)
             x /= np.float32(SCALE)
             known = x[:, -1] != 0

@@ -18,7 +18,8 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.llm.context_mixing import CONTEXTS, ContextMixer, FollowerCounts, PackedShard, added_up, shard_table
+from sparkfold.llm.context_mixing import (
+    NO_SUMS, SHARDS, ContextMixer, FollowerCounts, PackedShard, added_up, context_counts, half_inputs, shard_table, shared_contexts)
 from sparkfold.llm.texts import text_slices, whole_text
 from sparkfold.session import materialize
 
@@ -27,15 +28,15 @@ FREQUENT_TOKENS = 100_000
 # Distinct tokens counted in a task before their counts are passed on.
 COUNTED_TOKENS = 500_000
 TEXT_END = b""  # no word is empty
-# Contexts with a following byte counted in a task before their counts are passed on.
+# Windows with a following byte counted in a task before their counts are passed on.
 COUNTED_FOLLOWERS = 12_000_000
+# Steps over about so many windows, from which the step over all of them starts, and the fewest shards they come from.
+FIRST_STEPS, FIRST_WINDOWS, FIRST_SHARDS = 10, 200_000, 8
 MERGED_TASKS = 64  # whose counts of one shard are added up at once
 # Characters scored at once; bounds the memory of a task.  The byte model takes more,
 # as it works through texts of about the same length side by side.
 SCORED_CHARS = 500_000
 MIXED_CHARS = 4_000_000
-# Steps over a task's first characters, after which the weights it fits have settled.
-FIRST_STEPS, FIRST_CHARS = 6, 50_000
 
 
 def text_tokens(text: bytes) -> list[bytes]:
@@ -68,31 +69,39 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of packed rows of one shard with their summed counts."""
-    keys, counts = (np.concatenate([np.frombuffer(v.as_py(), kind) for v in rows.column(name)])
-                    for name, kind in (("keys", "<u8"), ("counts", "<i8")))
-    return added_up(keys, counts)
+    """The keys of packed rows of one shard with their summed counts, those of the drawn texts in the second column."""
+    keys = [np.frombuffer(k.as_buffer(), "<u8") for k in rows["keys"]]
+    halves = np.zeros((sum(map(len, keys)), 2), np.int64)
+    at = 0
+    for part, counts, drawn in zip(keys, rows["counts"], rows["drawn"].to_pylist()):
+        halves[at:at + len(part), int(drawn)] = np.frombuffer(pa.decompress(counts.as_buffer(), len(part) * 8, "zstd"), "<i8")
+        at += len(part)
+    return added_up(np.concatenate(keys), halves)
 
 
 def follower_counts(texts: DataFrame) -> DataFrame:
-    """How often each byte followed each context in all texts (text, drawn), packed by shards of the contexts.
+    """How often each byte followed each window of bytes in all texts (text, drawn), packed by shards of the windows.
 
-    Texts that are ``drawn`` are counted apart from the others.  Every task sums up its own counts first.  These are added up `MERGED_TASKS` at a
-    time, in as many passes as the number of tasks needs, so no group grows with it.
+    Texts that are ``drawn`` are counted apart from the others.  Every task sums up its
+    own counts first.  These are added up `MERGED_TASKS` at a time, in as many passes as
+    the number of tasks needs, so no group grows with it.  The contexts that several
+    shards share are counted in a shard of their own, the last one.
     """
     schema = "shard bigint, drawn boolean, task bigint, keys binary, counts binary"
 
     def packed(shard: int, drawn: bool, task: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         return pa.table({"shard": [shard], "drawn": [drawn], "task": [task], "keys": [keys.astype("<u8").tobytes()],
-                         "counts": [counts.astype("<i8").tobytes()]})
+                         "counts": [pa.compress(counts.astype("<i8").tobytes(), "zstd", asbytes=True)]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, found = TaskContext.get().partitionId(), {False: FollowerCounts(), True: FollowerCounts()}
 
         def flush(drawn: bool) -> Iterator[pa.RecordBatch]:
-            for shard, keys, counts in found[drawn].shards():
-                yield from packed(shard, drawn, task, keys, counts).to_batches()
+            windows = found[drawn].windows()
             found[drawn] = FollowerCounts()
+            if windows:
+                for shard, keys, counts in [*windows, (SHARDS, *shared_contexts(windows))]:
+                    yield from packed(shard, drawn, task, keys, counts).to_batches()
 
         for batch in batches:
             for drawn in found:
@@ -104,25 +113,64 @@ def follower_counts(texts: DataFrame) -> DataFrame:
             yield from flush(drawn)
 
     def merge(rows: pa.Table) -> pa.Table:
-        return packed(rows["shard"][0].as_py(), rows["drawn"][0].as_py(), rows["task"][0].as_py() // MERGED_TASKS, *_unpacked(rows))
+        keys, halves = _unpacked(rows)
+        drawn = rows["drawn"][0].as_py()
+        return packed(rows["shard"][0].as_py(), drawn, rows["task"][0].as_py() // MERGED_TASKS, keys, halves[:, int(drawn)])
 
     counts = materialize(texts.mapInArrow(count, schema), "follower-counts")
     tasks = (counts.agg(F.max("task")).first()[0] or 0) + 1
     while tasks > MERGED_TASKS:
-        counts = counts.groupBy("shard", "drawn", F.floor(F.col("task") / MERGED_TASKS)).applyInArrow(merge, schema)
+        counts = materialize(counts.groupBy("shard", "drawn", F.floor(F.col("task") / MERGED_TASKS)).applyInArrow(merge, schema), "follower-counts")
         tasks = -(-tasks // MERGED_TASKS)
     return counts
 
 
+def first_weights(counts: DataFrame, shared: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Weights close to those that suit all windows, fitted on some shards of large counts or on all of small ones."""
+    windows = (counts.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+    shards = min(SHARDS, max(FIRST_SHARDS, SHARDS * FIRST_WINDOWS // max(windows, 1)))
+
+    def some(rows: pa.Table) -> pa.Table:
+        inputs, times = half_inputs(rows["shard"][0].as_py(), *_unpacked(rows), shared)
+        step = len(times) * shards // FIRST_WINDOWS + 1
+        return pa.table({"shard": rows["shard"][:1], "inputs": [inputs[::step].tobytes()], "times": [times[::step].astype("<i8").tobytes()]})
+
+    rows = counts.where(F.col("shard") < shards).groupBy("shard").applyInArrow(some, "shard bigint, inputs binary, times binary").collect()
+    mixer = ContextMixer.of_sizes({})
+    if rows:
+        inputs, times = (np.frombuffer(b"".join(r[name] for r in sorted(rows)), kind) for name, kind in (("inputs", np.int8), ("times", "<i8")))
+        for _ in range(FIRST_STEPS):
+            mixer.fit_to(mixer.summed(inputs.reshape(len(times), -1), times))
+    return mixer.weights
+
+
 def context_tables(counts: DataFrame) -> DataFrame:
-    """The packed byte model of all counts, written one shard a row."""
-    def build(rows: pa.Table) -> pa.Table:
-        slots, cells = shard_table(*_unpacked(rows))
-        return pa.table({"shard": rows["shard"][:1], "contexts": [int(np.count_nonzero(slots))], "n_slots": [len(slots)], "n_cells": [len(cells)],
-                         "slots": [pa.compress(slots.astype("<u8"), "zstd", asbytes=True)], "cells": [pa.compress(cells, "zstd", asbytes=True)]})
+    """The packed byte model of all counts, written one shard a row, with what the shards' windows say about its weights.
+
+    The weights are fitted on each half of the texts with the counts of the other
+    half.  A shard of windows has all counts that this takes, except for the short
+    contexts that shards share, which are few.
+    """
+    rows = counts.where(F.col("shard") == SHARDS).toArrow()
+    shared = _unpacked(rows) if len(rows) else (np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))
 
-    return materialize(counts.groupBy("shard").applyInArrow(
-        build, "shard bigint, contexts bigint, n_slots bigint, n_cells bigint, slots binary, cells binary"), "context-tables")
+    weights = first_weights(counts, shared)
+
+    def build(rows: pa.Table) -> pa.Table:
+        window, mixer = (rows["shard"][0].as_py(), *_unpacked(rows)), ContextMixer.of_sizes({})
+        mixer.weights = weights
+        sums, built = mixer.summed(*half_inputs(*window, shared)).tobytes(), []
+        for shard, keys, halves in context_counts(*window, shared):
+            slots, cells = shard_table(keys, halves.sum(axis=1))
+            built.append({"shard": shard, "contexts": int(np.count_nonzero(slots)), "n_slots": len(slots), "n_cells": len(cells),
+                          "slots": pa.compress(slots.astype("<u8"), "zstd", asbytes=True), "cells": pa.compress(cells, "zstd", asbytes=True),
+                          "sums": sums})
+            sums = None
+        return pa.Table.from_pylist(built, pa.schema([*((name, pa.int64()) for name in ("shard", "contexts", "n_slots", "n_cells")),
+                                                      *((name, pa.binary()) for name in ("slots", "cells", "sums"))]))
+
+    return materialize(counts.where(F.col("shard") < SHARDS).groupBy("shard").applyInArrow(
+        build, "shard bigint, contexts bigint, n_slots bigint, n_cells bigint, slots binary, cells binary, sums binary"), "context-tables")
 
 
 def packed_shards(tables: DataFrame) -> list[PackedShard]:
@@ -153,48 +201,17 @@ def fetched_mixer(files: list[str], sizes: dict[int, tuple[int, int, int]]) -> C
     return mixer
 
 
-def fitting_sums(texts: DataFrame, tables: DataFrame) -> np.ndarray:
-    """`ContextMixer.fitting_sums` of all texts, which the tables weren't counted on.
-
-    Every task starts with steps over its first texts until its weights settle, and
-    refines them as it goes on; only a few numbers of each task are brought together.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast({"tables": shared_tables(tables)})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, total = shared.value, None  # which a worker keeps for its later tasks
-        for batch in batches:
-            for part in text_slices(batch.column(0), MIXED_CHARS):
-                if "mixer" not in state:
-                    state["mixer"] = fetched_mixer(*state["tables"])
-                mixer, data = state["mixer"], [t.encode() for t in part]
-                if total is None:
-                    total, first = 0, [t.encode() for t in next(text_slices(pa.array(part), FIRST_CHARS))]
-                    mixer.fit_to(np.zeros((2, 8, CONTEXTS, CONTEXTS + 1)))
-                    for _ in range(FIRST_STEPS):
-                        mixer.fit_to(mixer.fitting_sums(first))
-                total = total + mixer.fitting_sums(data)
-                mixer.fit_to(total)
-        if total is not None:
-            yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([total.tobytes()])], names=["task", "sums"])
-
-    rows = texts.mapInArrow(add, "task bigint, sums binary").collect()
-    return sum((np.frombuffer(r.sums).reshape(2, 8, CONTEXTS, CONTEXTS + 1) for r in sorted(rows)),
-               np.zeros((2, 8, CONTEXTS, CONTEXTS + 1)))
-
-
 def fit_tables(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """The packed byte model of all texts, whose tables grow with the number of different contexts, and its weights.
 
     The weights are fitted on all texts: on each half of the different texts with the
     counts of the other half, as for texts not seen before.
     """
-    halves = texts.select("text", (F.xxhash64("text") % 2 == 0).alias("drawn"))
-    counts = follower_counts(halves)
+    tables = context_tables(follower_counts(texts.select("text", (F.xxhash64("text") % 2 == 0).alias("drawn"))))
+    sums = tables.where(F.col("sums").isNotNull()).orderBy("shard").select("sums").collect()
     mixer = ContextMixer.of_sizes({})
-    mixer.fit_to(sum(fitting_sums(halves.where(F.col("drawn") == drawn).select("text"), context_tables(counts.where(F.col("drawn") != drawn)))
-                     for drawn in (False, True)))
-    return context_tables(counts), mixer.weights
+    mixer.fit_to(sum((np.frombuffer(r.sums).reshape(NO_SUMS.shape) for r in sums), NO_SUMS))
+    return tables, mixer.weights
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:

@@ -155,6 +155,21 @@ def test_weights_are_fitted_on_all_texts(spark):
     assert np.abs(weights[0] - weights[1]).max() > 0.05
 
 
+def test_fitting_copies_no_tables_to_the_executors(spark):
+    rows = spark.createDataFrame([(t,) for _, t in _rows(200) if t], "text string").repartition(2)
+    files = sorted(spark.sparkContext.listFiles)
+    weights = text_scores.fit_tables(rows)[1]
+    assert sorted(spark.sparkContext.listFiles) == files
+    # They are still those of either half with the tables of the other.
+    halves = [[r.text.encode() for r in rows.where((F.xxhash64("text") % 2 == 0) == drawn).collect()] for drawn in (False, True)]
+    mixers = [_mixer(half) for half in halves]
+    for _ in range(8):
+        sums = mixers[1].fitting_sums(halves[0]) + mixers[0].fitting_sums(halves[1])
+        for mixer in mixers:
+            mixer.fit_to(sums)
+    assert weights == pytest.approx(mixers[0].weights, abs=0.01)
+
+
 def test_tables_without_training_texts(spark):
     schema = "doc_id bigint, text string"
     assert text_scores.score_texts(spark.createDataFrame([], schema), F.lit(False)).count() == 0
