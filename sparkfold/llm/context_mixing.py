@@ -34,6 +34,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.uint64(0xFF)
 _PLACE = np.uint64(0x00FFFFFFFFFFFF00)
 _HALF = np.uint64(0xFFFFFFFF)
+_AHEAD = np.arange(1, 9)
 # By byte: how far the cells of the second to fourth bit of its high and of its low half
 # lie in the first, first and second eight cells, in bits.
 _SHIFTS = np.array([[[(2 | half >> 3) * 8, (4 | half >> 2) * 8, (half >> 1) * 8] for half in (value >> 4, value & 15)]
@@ -121,19 +122,23 @@ def keyed_windows(shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return last, words, (keys & _BYTE).astype(np.int64)
 
 
-def predicting_windows(data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Hashes of all that the inputs for the bytes at ``at`` depend on: the byte and the last five to eight before it."""
-    bits = np.maximum(words.take(at - 1), 40).astype(np.uint64)
-    window = np.ndarray(len(data) - 8, "<u8", data, strides=(1,)).take(at - 8)
-    window >>= np.uint64(64) - bits
-    window += bits << np.uint64(56)
+def predicting_windows(last: np.ndarray, words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all that the inputs for the bytes ``values`` depend on, and numbers that bring those of like contexts together.
+
+    That is the byte and the last five to eight before it, which tell how many they are.
+    """
+    unused, values = np.uint64(64) - np.maximum(words, 40).astype(np.uint64), values.astype(np.uint64)
+    window = last >> unused
+    order = window << unused
+    order ^= values
     window *= _ODD
     window ^= window >> np.uint64(32)
-    window += data.take(at).astype(np.uint64) + np.uint64(1)
+    window += values
+    window += np.uint64(1)
     window *= _ODD
     window ^= window >> np.uint64(29)
     window *= _ODD
-    return window
+    return window, order
 
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -331,7 +336,7 @@ class ContextMixer:
     slots: np.ndarray
     cells: np.ndarray
     weights: np.ndarray
-    kept: tuple[np.ndarray, np.ndarray] | None = None
+    kept: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def of_sizes(cls, sizes: dict[int, tuple[int, int, int]]) -> ContextMixer:
@@ -384,10 +389,14 @@ class ContextMixer:
         found = self.slots.take(slot)
         check = check_values(hashes)
         others = np.flatnonzero((found >> np.uint64(48) != check) & (found != 0))
-        while len(others):
-            slot[others] += 1
-            found[others] = there = self.slots.take(slot[others])
-            others = others[(there >> np.uint64(48) != check[others]) & (there != 0)]
+        while len(others):  # the next eight slots at once; beyond the last slot, which is empty, it is read again
+            there = self.slots.take(slot.take(others)[:, None] + _AHEAD, mode="clip")
+            ends = (there >> np.uint64(48) == check.take(others)[:, None]) | (there == 0)
+            ends = ends.view("<u8")[:, 0]
+            before = np.bitwise_count(ends - np.uint64(1) & ~ends) >> 3  # the first end, or all eight
+            slot[others] += np.minimum(before + 1, 8)
+            found[others] = self.slots.take(slot.take(others), mode="clip")
+            others = others[ends == 0]
         cell += found & _HALF
         cell *= found != 0
         met = found >> np.uint64(32)
@@ -403,7 +412,7 @@ class ContextMixer:
 
     def window_inputs(self, lasts: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarray:
         """`inputs` for the bytes ``values`` after the bytes ``lasts``."""
-        cells = self.cells.view("<u8").ravel()
+        cells = self.cells.view("<c16").ravel()  # all 16 of a slot are fetched together
         odds = np.empty((len(values), CONTEXTS), "<u8")
         for start in range(0, len(values), BLOCK):  # small enough for the processor's cache
             here, part = slice(start, start + BLOCK), odds[start:start + BLOCK]
@@ -413,10 +422,8 @@ class ContextMixer:
             for k, hashes in enumerate(hashed_contexts(lasts[here], words[here])):
                 path = np.zeros(len(value), np.uint64)
                 for half, place in enumerate(self.places(k, hashes, high)):
-                    place *= 2
-                    first = cells.take(place)
-                    place += 1
-                    bits = first >> np.uint64(8), first >> shifts[half, 0], first >> shifts[half, 1], cells.take(place) >> shifts[half, 2]
+                    first, second = cells.take(place).view("<u8").reshape(-1, 2).T
+                    bits = first >> np.uint64(8), first >> shifts[half, 0], first >> shifts[half, 1], second >> shifts[half, 2]
                     for bit, cell in enumerate(bits):
                         cell &= _BYTE
                         cell <<= np.uint64(32 * half + 8 * bit)
@@ -461,36 +468,46 @@ class ContextMixer:
         solved = np.linalg.solve(sums[..., :CONTEXTS] + own, sums[..., CONTEXTS:] + 0.1 / CONTEXTS)
         self.weights = solved[..., 0].transpose(0, 2, 1).reshape(2, CONTEXTS * 8)
 
+    def gated(self, odds: np.ndarray) -> np.ndarray:
+        """The gated sum of the inputs for each bit (bytes x 8), as log-odds against it."""
+        sums = np.zeros((CONTEXTS * 8, 2, 8), np.float32)
+        for bit in range(8):
+            sums[bit::8, :, bit] = -self.weights[:, bit::8].T / SCALE
+        both = odds.astype(np.float32) @ sums.reshape(-1, 16)
+        return np.where(odds[:, -8:] != 0, both[:, 8:], both[:, :8])
+
     def mixed(self, odds: np.ndarray) -> np.ndarray:
         """The gated sum and the word's own prediction for each bit (bytes x 16), as log-odds against it."""
-        sums = np.zeros((2, CONTEXTS * 8, 8), np.float32)
-        for bit in range(8):
-            sums[:, bit::8, bit] = -self.weights[:, bit::8] / SCALE
-        x = odds.astype(np.float32)
-        word = x[:, -8:]
-        return np.concatenate([np.where(word != 0, x @ sums[1], x @ sums[0]), word / np.float32(-SCALE)], axis=1)
+        return np.concatenate([self.gated(odds), odds[:, -8:] / np.float32(-SCALE)], axis=1)
 
-    def predictions(self, data: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """`mixed` for the bytes at the positions ``at``.
+    def predictions(self, data: np.ndarray, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`gated` for the bytes at the positions ``at``, and the word's inputs for them (both bytes x 8).
 
-        It depends on the byte and on the last five to eight before it.  Those met
+        They depend on the byte and on the last five to eight before it.  Those met
         lately are kept, as most of them come again soon.
         """
         if self.kept is None:
-            self.kept = np.zeros(1 << KEPT_BITS, np.uint64), np.zeros((1 << KEPT_BITS, 16), np.float32)
-        keys, values = self.kept
-        window = predicting_windows(data, words, at)
+            self.kept = np.zeros(1 << KEPT_BITS, np.uint64), np.zeros((1 << KEPT_BITS, 8), np.float32), np.zeros(1 << KEPT_BITS, np.uint64)
+        keys, sums, own = self.kept
+        last, words, values = last_bytes(data, at), words.take(at - 1), data.take(at)
+        window, order = predicting_windows(last, words, values)
         place = (window >> np.uint64(64 - KEPT_BITS)).view(np.int64)
-        result = values.take(place, axis=0)
         new = np.flatnonzero(keys.take(place) != window)
+        result = sums.take(place, axis=0), own.take(place)
         if len(new):
-            different, first, which = np.unique(window[new], return_index=True, return_inverse=True)
-            found = self.mixed(self.inputs(data, at[new[first]], words))
-            result[new] = found.take(which, axis=0)
-            place = place[new[first]]  # in order, as the hashes are
-            last = np.flatnonzero(np.append(place[1:] != place[:-1], True))
-            keys[place[last]], values[place[last]] = different[last], found[last]
-        return result
+            new = new[np.argsort(order.take(new))]  # neighbours share contexts, which the processor's cache then holds
+            window = window.take(new)
+            first = np.append(True, window[1:] != window[:-1])
+            which, different = np.cumsum(first) - 1, new[first]
+            odds = self.window_inputs(last.take(different), words.take(different), values.take(different).astype(np.int64))
+            found = self.gated(odds), odds.view(np.uint64)[:, -1]
+            window, place = window[first], place.take(different)
+            keys[place] = window
+            kept = np.flatnonzero(keys.take(place) == window)  # the others had their place taken
+            for all_kept, part, values in zip((sums, own), result, found):
+                part[new] = values.take(which, axis=0)
+                all_kept[place[kept]] = values[kept]
+        return result[0], result[1].view(np.int8).reshape(-1, 8)
 
     def log2_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """log2 of the probability of each text with its end."""
@@ -509,7 +526,7 @@ class ContextMixer:
         sizes = np.array([len(t) + 1 for t in texts])
         running = np.searchsorted(sizes // -STRIDE, -np.arange(-(-sizes[0] // STRIDE)), side="left")
         ends = np.cumsum(running)
-        own = np.zeros((2, 1, len(texts), 1), np.float32)
+        own = np.zeros((2, len(texts), 1), np.float32)
         own[0] = 1
         total, step = np.zeros(len(texts)), 0
         while step < len(running):
@@ -520,30 +537,36 @@ class ContextMixer:
             last = sizes[text, None] - 1
             beyond = np.flatnonzero(place > last)
             against = self.predictions(data, words, (np.minimum(place, last) + starts[text, None]).ravel())
-            against[beyond] = 0  # nothing is predicted after the end
+            for part in against:
+                part[beyond] = 0  # nothing is predicted after the end
             at = 0
             for count in live.tolist():
-                x = np.ascontiguousarray(against[at:at + count * STRIDE].T).reshape(2, 8, count, STRIDE)
-                total[:count] -= refined(x, own[:, :, :count])
+                total[:count] -= refined(*(part[at:at + count * STRIDE].reshape(count, -1) for part in against), own[:, :count])
                 at += count * STRIDE
             total += 8 * np.bincount(text[beyond // STRIDE], minlength=len(texts))
             step = stop
         return total
 
 
-def refined(against: np.ndarray, own: np.ndarray) -> np.ndarray:
+def refined(sums: np.ndarray, word: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The information in bits of some bytes of each text, refining the texts' weights ``own`` after them.
 
-    ``against`` holds both predictions (2 x 8 bits x texts x bytes) as log-odds against the bits.
+    ``sums`` holds the gated sums for all bits of these bytes (texts x bits) as log-odds
+    against the bits, ``word`` the word's inputs for them.
     """
-    parts, rate = against * own, np.float32(RATE)
-    inverse = parts[0]
-    inverse += parts[1]
-    np.clip(inverse, -16, 16, out=inverse)
+    word, scale, rate = word.astype(np.float32), np.float32(-1 / SCALE), np.float32(RATE)
+    inverse, more = sums * own[0], word * (own[1] * scale)
+    inverse += more
+    np.minimum(inverse, np.float32(16), out=inverse)
+    np.maximum(inverse, np.float32(-16), out=inverse)
     np.exp(inverse, out=inverse)
     inverse += 1  # one over the probability
-    bits = np.log2(inverse[:4].prod(axis=0)) + np.log2(inverse[4:].prod(axis=0))
+    bits = inverse
+    for _ in range(2):  # four factors have one logarithm
+        half = bits.shape[1] // 2
+        bits = bits[:, :half] * bits[:, half:]
     np.divide(-rate, inverse, out=inverse)
     inverse += rate
-    own -= np.multiply(against, inverse, out=parts).sum(axis=1, keepdims=True).sum(axis=3, keepdims=True)
-    return bits.sum(axis=1, dtype=float)
+    own[0, :, 0] -= np.vecdot(sums, inverse)
+    own[1, :, 0] -= np.vecdot(word, inverse) * scale
+    return np.log2(bits).sum(axis=1, dtype=float)

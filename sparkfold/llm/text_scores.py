@@ -7,7 +7,6 @@ byte model.  Both are counted, and the latter's weights fitted, over all trainin
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,45 +24,53 @@ from sparkfold.session import materialize
 
 # The most frequent tokens, looked up inside each task; the others are joined.
 FREQUENT_TOKENS = 100_000
-# Distinct tokens counted in a task before their counts are passed on.
-COUNTED_TOKENS = 500_000
-TEXT_END = b""  # no word is empty
+# Bytes of text whose tokens are counted before their counts are passed on.
+COUNTED_BYTES = 8_000_000
+TEXT_END = ""  # no word is empty
 # Windows with a following byte counted in a task before their counts are passed on.
 COUNTED_FOLLOWERS = 12_000_000
 # Steps over about so many windows, from which the step over all of them starts, and the fewest shards they come from.
 FIRST_STEPS, FIRST_WINDOWS, FIRST_SHARDS = 10, 200_000, 8
 MERGED_TASKS = 64  # whose counts of one shard are added up at once
-# Characters scored at once; bounds the memory of a task.  The byte model takes more,
+# Bytes of text scored at once; bounds the memory of a task.  The byte model takes more,
 # as it works through texts of about the same length side by side.
-SCORED_CHARS = 500_000
-MIXED_CHARS = 4_000_000
+SCORED_BYTES = 1_000_000
+MIXED_BYTES = 4_000_000
 
 
-def text_tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then the end of the text."""
-    return [*text.lower().split(), TEXT_END]
+def text_parts(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """The texts in consecutive parts of about ``limit`` bytes."""
+    parts = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // limit
+    ends = [*(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
+    for start, end in zip([0, *ends], ends):
+        if end > start:
+            yield texts.slice(start, end - start)
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Words between ASCII white space with A-Z in lower case; white space around a text leaves empty ones."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
+
+
+def text_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, then the texts' ends, and by token the number of its text."""
+    split = split_words(texts)
+    words, owners = pc.list_flatten(split), pc.list_parent_indices(split)
+    real = pc.not_equal(words, TEXT_END)
+    return (pa.concat_arrays([words.filter(real), pa.array([TEXT_END] * len(texts), pa.string())]),
+            np.append(owners.filter(real).to_numpy(), np.arange(len(texts))))
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
     """(token, n) over all texts; each task sums up its own tokens first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            tokens = list(found)
-            for at in range(0, len(tokens), 100_000):
-                part = tokens[at:at + 100_000]
-                yield pa.record_batch([pa.array(part, pa.string()), pa.array([found[t] for t in part], pa.int64())],
-                                      names=["token", "n"])
-            found.clear()
-
         for batch in batches:
-            for part in text_slices(batch.column(0)):
-                for text in part:
-                    found.update(text_tokens(text.encode()))
-                if len(found) > COUNTED_TOKENS:
-                    yield from flush()
-        yield from flush()
+            for part in text_parts(batch.column(0), COUNTED_BYTES):
+                words, n = pc.value_counts(pc.list_flatten(split_words(part))).flatten()
+                found = pa.record_batch([words, n], names=["token", "n"])
+                yield found.filter(pc.not_equal(words, TEXT_END))
+                yield pa.record_batch([pa.array([TEXT_END], pa.string()), pa.array([len(part)], pa.int64())], names=["token", "n"])
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return texts.mapInArrow(count, "token string, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
@@ -193,6 +200,7 @@ def shared_tables(tables: DataFrame) -> SharedTables:
 
 def fetched_mixer(files: list[str], sizes: dict[int, tuple[int, int, int]]) -> ContextMixer:
     """The model of the table files that Spark copied to this executor, unpacked shard by shard."""
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
     mixer = ContextMixer.of_sizes(sizes)
     for name in files:
         for row in pq.ParquetFile(SparkFiles.get(name), memory_map=True).iter_batches(1, columns=["shard", "slots", "cells"]):
@@ -231,29 +239,30 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     tables, weights = fit_tables(train)
     # Plain values only, as a broadcast names classes, which workers may lack.
     shared = docs.sparkSession.sparkContext.broadcast({"tables": shared_tables(tables), "weights": weights,
-                                                       "known": {t.encode(): float(np.log10(n + 1)) for t, n in frequent.items()}})
+                                                       "known": list(frequent), "logs": np.log10([*(n + 1 for n in frequent.values()), 1])})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value  # which a worker keeps for its later tasks
         if "mixer" not in state:
             state["mixer"] = fetched_mixer(*state["tables"])
             state["mixer"].weights = state["weights"]
-        mixer, known = state["mixer"], state["known"]
+        mixer, known, logs = state["mixer"], pa.array(state["known"], pa.string()), state["logs"]
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            at, log2 = 0, np.concatenate([np.zeros(0), *(mixer.log2_probabilities([t.encode() for t in part])
-                                                         for part in text_slices(batch.column(2), MIXED_CHARS))])
-            for part in text_slices(batch.column(2), SCORED_CHARS):
-                data = [t.encode() for t in part]
-                tokens = [text_tokens(d) for d in data]
-                logs = [list(map(known.get, ts)) for ts in tokens]
-                rare = [[t for t, log in zip(ts, found) if log is None] for ts, found in zip(tokens, logs)]
+            at, log2 = 0, np.concatenate([np.zeros(0), *(mixer.log2_probabilities([t.encode() for t in part.to_pylist()])
+                                                         for part in text_parts(batch.column(2), MIXED_BYTES))])
+            for part in text_parts(batch.column(2), SCORED_BYTES):
+                tokens, owners = text_tokens(part)
+                found = pc.index_in(tokens, known).fill_null(len(known)).to_numpy()  # the last logarithm, 0, is that of rare tokens
+                rare = np.flatnonzero(found == len(known))
+                rare = rare[np.argsort(owners[rare], kind="stable")]
+                n_tokens, n_rare = (np.bincount(which, minlength=len(part)) for which in (owners, owners[rare]))
                 ids = batch.slice(at, len(part))
                 yield pa.record_batch(
-                    [pa.array(np.arange(row, row + len(part))), ids.column(0), ids.column(1),
-                     pa.array([len(t) for t in tokens], pa.int64()), pa.array([len(t) - len(r) for t, r in zip(tokens, rare)], pa.int64()),
-                     pa.array([sum(filter(None, found)) for found in logs], pa.float64()), pa.array(rare, pa.list_(pa.string())),
-                     pa.array(log2[at:at + len(part)]), pa.array([len(d) for d in data], pa.int64())],
+                    [pa.array(np.arange(row, row + len(part))), ids.column(0), ids.column(1), pa.array(n_tokens), pa.array(n_tokens - n_rare),
+                     pa.array(np.bincount(owners, logs[found], len(part))),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), tokens.take(pa.array(rare))),
+                     pa.array(log2[at:at + len(part)]), pc.binary_length(part).cast(pa.int64())],
                     names=["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "rare", "log2", "n_bytes"])
                 row, at = row + len(part), at + len(part)
 

@@ -64,6 +64,30 @@ def test_every_context_has_its_own_statistics():
     assert np.count_nonzero(mixer.slots) == different > 3 << 19
 
 
+def test_a_search_reads_several_slots_at_once():
+    text = np.random.default_rng(5).integers(33, 127, 400_000).astype(np.uint8).tobytes()
+    mixer, reads = _mixer([text]), []
+
+    class Slots(np.ndarray):
+        def take(self, *args, **more):
+            reads.append(1)
+            return np.asarray(self).take(*args, **more)
+
+    data, _ = flat_texts([text])
+    at = np.arange(8, len(data))
+    expected, mixer.slots = mixer.inputs(data, at), mixer.slots.view(Slots)
+    assert (mixer.inputs(data, at) == expected).all()
+    assert len(reads) < 5 * 3 * len(at) / context_mixing.BLOCK
+
+
+def test_words_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(text_scores, "COUNTED_BYTES", 500)
+    texts = [t or "" for _, t in _rows(60)] + ["  Low\tlow ", "É\x1f"]
+    counts = text_scores.token_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
+    expected = Counter(t.decode() for text in texts for t in [*text.encode().lower().split(), b""])
+    assert {r.token: r.n for r in counts.collect()} == expected
+
+
 def test_bytes_have_a_proper_distribution():
     mixer = _mixer([b"the river and the water"] * 20)
     one = mixer.log2_probabilities([b"the r" + bytes([b]) for b in range(255)] + [b"the r"])
